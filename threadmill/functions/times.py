@@ -8,18 +8,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
+_DAYS_BEFORE_1970 = 719_162
 
 Rounding = Literal["floor", "two_decimals"]
 
 
-def epoch_seconds(time: Column | str) -> Column:
-    """A time cut to whole seconds since 1970."""
-    return F.unix_timestamp(time)
+def duration(*, days: int = 0, hours: int = 0, minutes: int = 0) -> Column:
+    return F.expr(f"INTERVAL {days:d} DAYS {hours:d} HOURS {minutes:d} MINUTES")
+
+
+def whole_seconds(time: str) -> Column:
+    """A time cut to whole seconds. They count from the year 1, as Spark would cut times before 1970 upwards."""
+    return F.unix_timestamp(F.col(time) + duration(days=_DAYS_BEFORE_1970))
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """Elapsed seconds, with each time cut to whole seconds before subtracting."""
-    return epoch_seconds(end) - epoch_seconds(start)
+    return whole_seconds(end) - whole_seconds(start)
 
 
 def whole_days(seconds: Column, rounding: Rounding = "floor") -> Column:
@@ -31,13 +36,9 @@ def whole_days(seconds: Column, rounding: Rounding = "floor") -> Column:
     raise ValueError(f"rounding must be 'floor' or 'two_decimals', not {rounding!r}")
 
 
-def time_slot(time: Column | str, seconds: int) -> Column:
+def time_slot(time: str, seconds: int) -> Column:
     """The number of the fixed slot, `seconds` long, that a time falls into."""
-    return F.floor(epoch_seconds(time) / seconds)
-
-
-def duration(*, days: int = 0, hours: int = 0, minutes: int = 0) -> Column:
-    return F.make_dt_interval(F.lit(days), F.lit(hours), F.lit(minutes))
+    return F.floor(whole_seconds(time) / seconds)
 
 
 def month_start(time: str) -> Column:

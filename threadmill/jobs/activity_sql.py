@@ -6,7 +6,8 @@ _VOTES = "(SELECT DISTINCT * FROM votes)"
 _COMMENTS = "(SELECT DISTINCT * FROM post_comments)"
 
 USER_ACTIVITY_PROFILE = f"""
-WITH moments AS (SELECT owner_user_id AS who, created_at FROM posts UNION ALL SELECT user_id, created_at FROM post_comments),
+WITH moments AS (
+    SELECT owner_user_id AS who, created_at FROM posts UNION ALL SELECT user_id, created_at FROM post_comments),
 received AS (SELECT owner_user_id AS who, vote_type_id FROM posts JOIN {_VOTES} USING (post_id))
 SELECT user_id,
     (SELECT count(*) FROM posts WHERE owner_user_id = u.user_id AND post_type_id = 1) AS questions,

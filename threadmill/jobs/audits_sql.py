@@ -28,7 +28,8 @@ FROM {validated(ALL_LINES)} GROUP BY file_name"""
 
 ATTRIBUTE_PROFILE = f"""
 WITH records AS MATERIALIZED (SELECT folder, attributes FROM {validated(ALL_LINES)} WHERE is_valid),
-entries AS (SELECT folder, unnest(map_keys(attributes)) AS attribute, unnest(map_values(attributes)) AS text FROM records)
+entries AS (
+    SELECT folder, unnest(map_keys(attributes)) AS attribute, unnest(map_values(attributes)) AS text FROM records)
 SELECT folder, attribute, count(*) AS present, any_value(n) - count(*) AS absent,
        count(*) FILTER (text = '') AS empty_values, max(length(text)) AS max_length
 FROM entries JOIN (SELECT folder, count(*) AS n FROM records GROUP BY folder) USING (folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill import dump
 from threadmill.models import evaluation, logistic, retention
 from threadmill.models.labels import TrainingSet, has_any_tag
 from threadmill.models.linear import LinearClassifier
@@ -13,11 +14,13 @@ from threadmill.models.suggestions import TagSuggester
 from threadmill.plans.posts import question_bodies, questions
 from threadmill.schema import POSTS, SCORABLE_POSTS, TRAINING_POSTS, USERS, Profile
 from threadmill.sources.records import usable_records
-from threadmill.sources.tables import dump_records, read_archive, read_table, read_tables
+from threadmill.sources.tables import dump_folders, read_archive, read_table, read_tables
 from threadmill.sources.workspace import new_folder, store
 
 
-def _archived_questions(spark: SparkSession, data_dir: str, archive: str, profile: Profile = TRAINING_POSTS) -> DataFrame:
+def _archived_questions(
+    spark: SparkSession, data_dir: str, archive: str, profile: Profile = TRAINING_POSTS
+) -> DataFrame:
     return questions(usable_records(read_archive(spark, data_dir, archive), profile))
 
 
@@ -26,30 +29,20 @@ def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet.from_posts(_archived_questions(spark, data_dir, "train_lines"))
 
 
-def _folders(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame]:
-    """The training set and the questions to predict, both read from XML files."""
-    training = TrainingSet.from_posts(dump_records(spark, data_dir, TRAINING_POSTS, "train_lines"))
-    return training, questions(dump_records(spark, data_dir, SCORABLE_POSTS, "test_lines"))
-
-
-def predict_top_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict from its body whether each test question has a top-ten tag, by logistic regression."""
-    training, test = _folders(spark, data_dir)
-    return evaluation.in_id_order(LogisticClassifier.fit(training).score(test), "probability", "prediction")
+def predict_top_tag(spark: SparkSession, data_dir: str, model: str = "logistic") -> DataFrame:
+    """From the dump files: predict from its body whether each test question has a top-ten tag."""
+    train_dir, test_dir = dump_folders(spark, data_dir, "train_lines", "test_lines")
+    return dump.predict_top_tag(spark, train_dir, test_dir, model)
 
 
 def predict_top_tag_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `predict_top_tag`, with the setting that does best in five-fold cross-validation."""
-    training, test = _folders(spark, data_dir)
-    classifier = LogisticClassifier.tune(training)
-    setting = [F.lit(value).alias(name) for name, value in classifier.setting._asdict().items()]
-    return evaluation.in_id_order(classifier.score(test), "probability", "prediction", *setting)
+    """Like `predict_top_tag`, with the logistic setting that does best in five-fold cross-validation."""
+    return predict_top_tag(spark, data_dir, "tuned")
 
 
 def predict_top_tag_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `predict_top_tag`, by least squares on TF-IDF weights."""
-    training, test = _folders(spark, data_dir)
-    return evaluation.in_id_order(LinearClassifier.fit(training).score(test), "score", "prediction")
+    return predict_top_tag(spark, data_dir, "tfidf")
 
 
 def label_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +55,8 @@ def label_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_by_post_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test questions in the order in which predictions are delivered."""
-    return evaluation.in_id_order(_archived_questions(spark, data_dir, "test_lines", SCORABLE_POSTS), "body")
+    test = _archived_questions(spark, data_dir, "test_lines", SCORABLE_POSTS)
+    return evaluation.in_id_order(test.select("post_id", "body"))
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,22 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.dump import compare_veterans
 from threadmill.plans import cohorts
-from threadmill.plans.cohorts import VETERAN_WINDOW, ActivityWindow
 from threadmill.plans.posts import first_questions
-from threadmill.schema import DATED_USERS, MEASURED_POSTS, METRICS, POSTS, USERS
-from threadmill.sources.lines import read_lines
-from threadmill.sources.records import usable_records
-from threadmill.sources.tables import POST_ARCHIVES, dump_folder, read_table, read_tables
-
-
-def compare_veterans_in_folders(
-    spark: SparkSession, posts_dirs: Sequence[str], users_dir: str, window: ActivityWindow = VETERAN_WINDOW
-) -> DataFrame:
-    """The veteran comparison over any number of folders of posts files and one of users files."""
-    posts = usable_records(read_lines(spark, *posts_dirs), MEASURED_POSTS)
-    users = usable_records(read_lines(spark, users_dir), DATED_USERS)
-    return cohorts.veteran_comparison(posts, users, window)
+from threadmill.schema import METRICS, POSTS, USERS
+from threadmill.sources.tables import POST_ARCHIVES, dump_folders, read_table, read_tables
 
 
 def veteran_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +19,12 @@ def veteran_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return veteran_comparison_full(spark, data_dir, ["post_lines"])
 
 
-def veteran_comparison_full(spark: SparkSession, data_dir: str, post_archives: Sequence[str] = POST_ARCHIVES) -> DataFrame:
+def veteran_comparison_full(
+    spark: SparkSession, data_dir: str, post_archives: Sequence[str] = POST_ARCHIVES
+) -> DataFrame:
     """The veteran comparison over all posts folders together."""
-    posts_dir, users_dir = dump_folder(spark, data_dir, *post_archives), dump_folder(spark, data_dir, "user_lines")
-    return compare_veterans_in_folders(spark, [posts_dir], users_dir)
+    *posts_dirs, users_dir = dump_folders(spark, data_dir, *post_archives, "user_lines")
+    return compare_veterans(spark, posts_dirs, users_dir)
 
 
 def _site(spark: SparkSession, data_dir: str) -> list[DataFrame]:

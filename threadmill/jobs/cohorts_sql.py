@@ -22,8 +22,10 @@ def _first_questions(posts: str) -> str:
 
 
 def _cohort_questions(posts: str, users: str) -> str:
-    flags = f"SELECT user_id, min(signed_up_at) AS signed_up_at, max(in_window) AS is_veteran FROM {_aged(posts, users)}"
-    return f"(FROM {_first_questions(posts)} JOIN ({flags} GROUP BY user_id) ON owner_user_id = user_id)"
+    flags = f"""
+    SELECT user_id, min(signed_up_at) AS signed_up_at, max(in_window) AS is_veteran
+    FROM {_aged(posts, users)} GROUP BY user_id"""
+    return f"(FROM {_first_questions(posts)} JOIN ({flags}) ON owner_user_id = user_id)"
 
 
 def _comparison(posts: str, users: str) -> str:
@@ -39,6 +41,7 @@ def _comparison(posts: str, users: str) -> str:
 
 AGED_POSTS = _aged("posts", "site_users")
 _COHORT_QUESTIONS = _cohort_questions("posts", "site_users")
+_METRICS = ", ".join(METRICS)
 _MEANS = ", ".join(f"avg({metric}) AS avg_{name}" for metric, name in METRICS.items())
 _FIGURES = f"count(DISTINCT user_id) AS users, count(*) AS first_questions, {_MEANS}"
 _RATES = "count(*) AS users, count(*) FILTER (is_veteran = 1) AS veterans, veterans / users AS veteran_rate"
@@ -55,8 +58,8 @@ VETERAN_FLAG = f"""
 SELECT user_id, count(*) AS posts, count(*) FILTER (in_window = 1) AS window_posts, max(in_window) AS is_veteran
 FROM {AGED_POSTS} GROUP BY user_id"""
 
-FIRST_QUESTION_ROWS = f"SELECT post_id, owner_user_id, created_at, {', '.join(METRICS)} FROM {_first_questions('posts')}"
-JOIN_COHORT_FIRST_QUESTION = f"SELECT post_id, user_id, is_veteran, {', '.join(METRICS)} FROM {_COHORT_QUESTIONS}"
+FIRST_QUESTION_ROWS = f"SELECT post_id, owner_user_id, created_at, {_METRICS} FROM {_first_questions('posts')}"
+JOIN_COHORT_FIRST_QUESTION = f"SELECT post_id, user_id, is_veteran, {_METRICS} FROM {_COHORT_QUESTIONS}"
 COHORT_MEANS = f"SELECT is_veteran, {_FIGURES} FROM {_COHORT_QUESTIONS} GROUP BY is_veteran"
 
 COHORT_MEANS_BY_SIGNUP_YEAR = f"""
@@ -80,7 +83,8 @@ WHERE age_seconds >= 0 GROUP BY 1, 2, 3"""
 
 VETERAN_RATE_BY_FIRST_TAG = f"""
 SELECT tag, {_RATES}
-FROM (SELECT DISTINCT user_id, is_veteran, unnest({tag_set("tags_raw")}) AS tag FROM {_COHORT_QUESTIONS}) GROUP BY tag"""
+FROM (SELECT DISTINCT user_id, is_veteran, unnest({tag_set("tags_raw")}) AS tag FROM {_COHORT_QUESTIONS})
+GROUP BY tag"""
 
 VETERAN_RATE_BY_FIRST_RESPONSE = f"""
 WITH asked AS (FROM {_COHORT_QUESTIONS} QUALIFY post_id = min(post_id) OVER (PARTITION BY user_id)),

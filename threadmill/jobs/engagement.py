@@ -10,26 +10,32 @@ from threadmill.functions.times import Rounding, whole_days
 from threadmill.plans import engagement
 from threadmill.plans.engagement import Overall
 from threadmill.plans.posts import first_question_times, questions
-from threadmill.schema import POSTS, USERS
-from threadmill.sources.tables import dump_records, read_table, read_tables
+from threadmill.schema import POSTS, USERS, Profile
+from threadmill.sources.lines import read_lines
+from threadmill.sources.records import usable_records
+from threadmill.sources.tables import dump_folders, dump_lines, read_table, read_tables
+
+
+def _from_files(spark: SparkSession, data_dir: str, posts: Profile, users: Profile) -> tuple[DataFrame, DataFrame]:
+    posts_dir, users_dir = dump_folders(spark, data_dir, "post_lines", "user_lines")
+    return usable_records(read_lines(spark, posts_dir), posts), usable_records(read_lines(spark, users_dir), users)
 
 
 def favorites_vs_score(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """From the posts files: the mean score at each of the `k` lowest favorite counts."""
-    return engagement.favorites_vs_score(dump_records(spark, data_dir, schema.FAVORITE_POSTS, "post_lines"), k)
+    posts = usable_records(dump_lines(spark, data_dir, "post_lines"), schema.FAVORITE_POSTS)
+    return engagement.favorites_vs_score(posts, k)
 
 
 def top_user_answer_share(spark: SparkSession, data_dir: str, k: int = 99, overall: Overall = "mean") -> DataFrame:
     """From the dump files: the share of answers among the posts of the `k` most reputable users, and of all."""
-    posts = dump_records(spark, data_dir, schema.OWNED_POSTS, "post_lines")
-    users = dump_records(spark, data_dir, schema.RANKED_USERS, "user_lines")
+    posts, users = _from_files(spark, data_dir, schema.OWNED_POSTS, schema.RANKED_USERS)
     return engagement.top_user_answer_share(posts, users, k, overall)
 
 
 def days_to_first_question(spark: SparkSession, data_dir: str, k: int = 100, rounding: Rounding = "floor") -> DataFrame:
     """From the dump files: the days from sign-up to first question for the `k` most reputable askers."""
-    posts = dump_records(spark, data_dir, schema.DATED_POSTS, "post_lines")
-    users = dump_records(spark, data_dir, schema.RANKED_DATED_USERS, "user_lines")
+    posts, users = _from_files(spark, data_dir, schema.DATED_POSTS, schema.RANKED_DATED_USERS)
     return engagement.days_to_first_question(posts, users, k, rounding)
 
 

@@ -37,7 +37,8 @@ FAVORITES_VS_SCORE = _lowest_favorites(usable("post_lines", schema.FAVORITE_POST
 MEAN_SCORE_BY_FAVORITES = _favorite_means("posts")
 LOWEST_FAVORITE_COUNTS = _lowest_favorites("posts")
 
-_DUMP_USERS = f"(SELECT user_id, max(reputation) AS reputation FROM {usable('user_lines', schema.RANKED_USERS)} GROUP BY 1)"
+_DUMP_USERS = f"""(
+SELECT user_id, max(reputation) AS reputation FROM {usable("user_lines", schema.RANKED_USERS)} GROUP BY 1)"""
 TOP_USER_ANSWER_SHARE = _top_shares(_fractions(usable("post_lines", schema.OWNED_POSTS), _DUMP_USERS), "avg(fraction)")
 
 ANSWER_FRACTION_BY_USER = _fractions("posts", "site_users")

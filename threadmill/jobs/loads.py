@@ -11,7 +11,8 @@ from threadmill.schema import TABLE_OF_FOLDER
 from threadmill.sources import files
 from threadmill.sources.lines import folder_of, list_files, read_lines
 from threadmill.sources.loading import QUARANTINED, STORED, DumpLoad, load_table, stored_records
-from threadmill.sources.tables import dump_folder, read_archive, unpack
+from threadmill.sources.publishing import publish_tables
+from threadmill.sources.tables import ALL_ARCHIVES, dump_folder, read_archive, unpack
 from threadmill.sources.upserts import POST_VERSIONS
 from threadmill.sources.workspace import new_folder
 
@@ -90,7 +91,16 @@ def resume_dump_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return resumed.file_summary()
 
 
-def merge_post_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:
+def publish_dump_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the whole dump and publish it as a data folder with one row per id, which all other jobs can read."""
+    load = DumpLoad(spark, new_folder(spark, "load"))
+    load.run(unpack(read_archive(spark, data_dir, *ALL_ARCHIVES)))
+    return publish_tables(load, output_dir or new_folder(spark, "tables"))
+
+
+def merge_post_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+) -> DataFrame:
     """Merge the posts files, batch by batch, into a table of the newest version of each post.
 
     The first batch is delivered once more at the end, as a retrying sender would; that changes nothing.
@@ -101,5 +111,5 @@ def merge_post_updates(spark: SparkSession, data_dir: str, output_dir: str | Non
     table = POST_VERSIONS.open(spark, output_dir or new_folder(spark, "current_posts"))
     for delivery in deliveries + deliveries[:1]:
         table.merge(POST_VERSIONS.versions(read_lines(spark, *delivery)))
-    identity = ("post_id", "post_type_id", "owner_user_id", "created_at")
-    return table.read().select(*identity, "last_activity_date", "score", "view_count", "favorite_count", "tags_raw", "file_name")
+    identity = ("post_id", "post_type_id", "owner_user_id", "created_at", "last_activity_date")
+    return table.read().select(*identity, "score", "view_count", "favorite_count", "tags_raw", "file_name")

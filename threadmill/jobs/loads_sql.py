@@ -1,7 +1,7 @@
 """DuckDB SQL for the load jobs."""
 
 from threadmill import schema
-from threadmill.jobs.parsing_sql import loaded, typed_columns, typed_value, validated
+from threadmill.jobs.parsing_sql import ALL_LINES, loaded, typed_columns, typed_value, validated
 
 
 def _lines_of(folder: str) -> str:
@@ -30,6 +30,13 @@ SELECT file_name, folder, count(*) FILTER (is_valid) AS stored_rows, count(*) FI
        min({typed_value(schema.RECORD_ID)}) AS min_id, max({typed_value(schema.RECORD_ID)}) AS max_id
 FROM {validated("activity_lines")} WHERE is_valid IS NOT NULL GROUP BY ALL"""
 
+PUBLISH_DUMP_TABLES = f"""
+WITH folders(folder, table_name) AS (
+    VALUES {", ".join(f"('{folder}', '{table.name}')" for folder, table in schema.TABLE_OF_FOLDER.items())})
+SELECT table_name, count(is_valid) AS loaded_rows,
+       if(table_name = 'badges', count(is_valid), count(DISTINCT {typed_value(schema.RECORD_ID)})) AS published_rows
+FROM folders LEFT JOIN (FROM {validated(ALL_LINES)} WHERE is_valid) USING (folder) GROUP BY table_name"""
+
 MERGE_POST_UPDATES = f"""
 SELECT post_id, post_type_id, owner_user_id, created_at, last_activity_date, score, view_count, favorite_count,
        tags_raw, file_name

@@ -4,7 +4,8 @@ _DUPLICATES = "(FROM post_links WHERE post_link_type_id = 3 AND post_id <> relat
 
 DUPLICATE_QUESTION_GROUPS = f"""
 WITH RECURSIVE arcs AS (
-    SELECT post_id AS a, related_post_id AS b FROM {_DUPLICATES} UNION SELECT related_post_id, post_id FROM {_DUPLICATES}),
+    SELECT post_id AS a, related_post_id AS b FROM {_DUPLICATES}
+    UNION SELECT related_post_id, post_id FROM {_DUPLICATES}),
 reached(origin, post_id) AS (
     SELECT a, a FROM arcs GROUP BY a HAVING a < min(b)
     UNION SELECT origin, b FROM reached JOIN arcs ON a = post_id WHERE origin < b)
@@ -32,7 +33,8 @@ _RANK_STEPS = ", ".join(
 
 USER_EXPERTISE_RANK = f"""
 WITH helped AS MATERIALIZED (
-    SELECT q.owner_user_id AS asker, a.owner_user_id AS helper, 1 / count(*) OVER (PARTITION BY q.owner_user_id) AS share
+    SELECT q.owner_user_id AS asker, a.owner_user_id AS helper,
+           1 / count(*) OVER (PARTITION BY q.owner_user_id) AS share
     FROM posts a JOIN posts q ON a.parent_id = q.post_id
     WHERE a.post_type_id = 2 AND q.post_type_id = 1 AND a.owner_user_id <> q.owner_user_id),
 step_0 AS MATERIALIZED (

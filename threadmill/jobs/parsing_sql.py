@@ -62,7 +62,8 @@ def typed_value(field: Field) -> str:
         return raw
     if field.type == TIME:
         written = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
-        return f"CASE WHEN regexp_full_match({raw}, '{written}') AND {raw} >= '0001' THEN try_cast({raw} AS TIMESTAMP) END"
+        fits = f"regexp_full_match({raw}, '{written}') AND {raw} >= '0001'"
+        return f"CASE WHEN {fits} THEN try_cast({raw} AS TIMESTAMP) END"
     return f"CASE WHEN regexp_full_match({raw}, '[+-]?[0-9]+') THEN try_cast({raw} AS {field.type}) END"
 
 
@@ -77,7 +78,8 @@ def typed_columns(table: Table) -> str:
 def loaded(lines: str, table: Table) -> str:
     """The typed records with their `bad_fields`."""
     bad_fields = ", ".join(f"CASE WHEN {is_garbled(field)} THEN '{field.column}' END" for field in sorted(table.fields))
-    return f"SELECT {typed_columns(table)}, concat_ws(',', {bad_fields}) AS bad_fields FROM {validated(lines)} WHERE is_valid"
+    return f"""
+    SELECT {typed_columns(table)}, concat_ws(',', {bad_fields}) AS bad_fields FROM {validated(lines)} WHERE is_valid"""
 
 
 def usable(lines: str, profile: Profile) -> str:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.plans.report import write_report
-from threadmill.sources.tables import dump_folder
+from threadmill.dump import write_report
+from threadmill.sources.tables import dump_folders
 from threadmill.sources.workspace import new_folder
 
 
 def dump_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the five descriptive analyses, each to its own folder, and list all their figures."""
-    posts_dir, users_dir = dump_folder(spark, data_dir, "post_lines"), dump_folder(spark, data_dir, "user_lines")
+    posts_dir, users_dir = dump_folders(spark, data_dir, "post_lines", "user_lines")
     return write_report(spark, posts_dir, users_dir, output_dir or new_folder(spark, "report"))

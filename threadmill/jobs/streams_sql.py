@@ -28,9 +28,9 @@ FROM (SELECT DISTINCT * FROM votes) WHERE created_at IS NOT NULL AND vote_type_i
 
 STREAM_TAG_WINDOWS = f"""
 WITH counts AS (
-    SELECT DATE '1970-01-01' + (7 * (floor((created_at::DATE - DATE '1970-01-01') / 7) - weeks_back))::INT AS window_start,
-           tag, count(*) AS questions
-    FROM (SELECT *, unnest([0, 1, 2, 3]) AS weeks_back FROM {QUESTION_TAGS}) WHERE created_at IS NOT NULL GROUP BY 1, 2)
+    SELECT DATE '1970-01-01' + (7 * (weeks - back))::INT AS window_start, tag, count(*) AS questions
+    FROM (SELECT *, floor(epoch(created_at) / (7 * 86400)) AS weeks, unnest([0, 1, 2, 3]) AS back FROM {QUESTION_TAGS})
+    WHERE created_at IS NOT NULL GROUP BY 1, 2)
 SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY questions DESC, tag)::INT AS rank
 FROM counts QUALIFY rank <= 10"""
 
@@ -41,10 +41,12 @@ SELECT user_id, count(*) AS posts,
 FROM {AGED_POSTS} GROUP BY user_id"""
 
 STREAM_QUICK_ANSWERS = f"""
-SELECT a.post_id AS answer_id, q.post_id AS question_id, {seconds_between("q.created_at", "a.created_at")} AS wait_seconds,
+SELECT a.post_id AS answer_id, q.post_id AS question_id,
+       {seconds_between("q.created_at", "a.created_at")} AS wait_seconds,
        coalesce(a.owner_user_id = q.owner_user_id, false) AS is_self_answer
 FROM posts a JOIN posts q ON a.parent_id = q.post_id
-WHERE a.post_type_id = 2 AND q.post_type_id = 1 AND a.created_at BETWEEN q.created_at AND q.created_at + INTERVAL 24 HOUR"""
+WHERE a.post_type_id = 2 AND q.post_type_id = 1
+  AND a.created_at BETWEEN q.created_at AND q.created_at + INTERVAL 24 HOUR"""
 
 STREAM_USER_SESSIONS = """
 WITH moments AS (
@@ -53,8 +55,8 @@ WITH moments AS (
           UNION ALL SELECT owner_user_id, created_at, NULL FROM posts)
     WHERE user_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2),
 gaps AS (
-    SELECT *, created_at > lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at) + INTERVAL 30 MINUTE AS is_break
-    FROM moments)
+    SELECT *, created_at > lag(created_at) OVER in_order + INTERVAL 30 MINUTE AS is_break
+    FROM moments WINDOW in_order AS (PARTITION BY user_id ORDER BY created_at))
 SELECT user_id, min(created_at) AS started_at, max(created_at) AS ended_at, sum(n_posts)::BIGINT AS posts,
        sum(n_comments)::BIGINT AS comments
 FROM (SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY user_id ORDER BY created_at) AS number FROM gaps)

@@ -35,7 +35,8 @@ WITH counts AS (
     SELECT tag, date_trunc('month', created_at)::DATE AS month_start, count(*) AS questions
     FROM {QUESTION_TAGS} GROUP BY 1, 2),
 totals AS (
-    SELECT date_trunc('month', created_at)::DATE AS month_start, count(*) AS n FROM posts WHERE post_type_id = 1 GROUP BY 1)
+    SELECT date_trunc('month', created_at)::DATE AS month_start, count(*) AS n
+    FROM posts WHERE post_type_id = 1 GROUP BY 1)
 SELECT c.tag, c.month_start, c.questions, c.questions / n AS share, coalesce(p.questions, 0) AS previous_questions,
        row_number() OVER (PARTITION BY c.month_start ORDER BY c.questions DESC, c.tag)::INT AS rank
 FROM counts c JOIN totals USING (month_start)
@@ -54,6 +55,7 @@ EXACT_TAG_AUDIENCE = f"""
 SELECT tag, period, count(*) AS contributions, count(DISTINCT owner_user_id) AS users
 FROM (
     SELECT tag, p.owner_user_id, unnest([year(p.created_at)::VARCHAR, 'all']) AS period
-    FROM posts p JOIN {QUESTION_TAGS} q ON q.post_id = CASE p.post_type_id WHEN 1 THEN p.post_id WHEN 2 THEN p.parent_id END
+    FROM posts p JOIN {QUESTION_TAGS} q
+      ON q.post_id = CASE p.post_type_id WHEN 1 THEN p.post_id WHEN 2 THEN p.parent_id END
     WHERE p.owner_user_id IS NOT NULL AND p.created_at IS NOT NULL)
 GROUP BY 1, 2"""

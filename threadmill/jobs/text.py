@@ -30,7 +30,7 @@ def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def body_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that are neither rare nor in nearly every question."""
-    return text.vocabulary(question_bodies(read_table(spark, data_dir, POSTS)))
+    return text.vocabulary(text.with_terms(question_bodies(read_table(spark, data_dir, POSTS))))
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ FROM (SELECT post_id, {_words(1)} AS words FROM {_DOCUMENTS})"""
 
 BODY_VOCABULARY = f"""
 SELECT term, doc_freq, total_count, ln((1 + n) / (1 + doc_freq)) + 1 AS idf
-FROM (SELECT term, count(DISTINCT post_id) AS doc_freq, count(*) AS total_count, (SELECT count(*) FROM {_DOCUMENTS}) AS n
+FROM (SELECT term, count(DISTINCT post_id) AS doc_freq, count(*) AS total_count,
+             (SELECT count(*) FROM {_DOCUMENTS}) AS n
       FROM {_TERMS} GROUP BY term)
 WHERE 100 * doc_freq BETWEEN n AND 98 * n"""
 
@@ -43,12 +44,14 @@ chosen AS (
     SELECT post_id FROM posts SEMI JOIN weights USING (post_id) ORDER BY coalesce(view_count, 0) DESC, post_id LIMIT 1),
 scored AS (
     SELECT q.post_id AS query_id, d.post_id, sum(q.weight * d.weight) AS similarity
-    FROM chosen JOIN weights q USING (post_id) JOIN weights d ON d.term = q.term AND d.post_id <> q.post_id GROUP BY 1, 2)
+    FROM chosen JOIN weights q USING (post_id) JOIN weights d ON d.term = q.term AND d.post_id <> q.post_id
+    GROUP BY 1, 2)
 SELECT *, row_number() OVER (ORDER BY round(similarity, 9) DESC, post_id)::INT AS rank FROM scored QUALIFY rank <= 25"""
 
 TAG_KEYWORDS = f"""
 WITH tagged AS (SELECT post_id, tag, count(*) OVER (PARTITION BY tag) AS n FROM {QUESTION_TAGS} WHERE body IS NOT NULL),
-worded AS (SELECT *, count(*) OVER (PARTITION BY word) AS m FROM (SELECT DISTINCT post_id, word FROM ({TOKENIZE_BODIES}))),
+worded AS (
+    SELECT *, count(*) OVER (PARTITION BY word) AS m FROM (SELECT DISTINCT post_id, word FROM ({TOKENIZE_BODIES}))),
 pairs AS (
     SELECT tag, word, count(*) AS shared, count(*) / (n + m - count(*)) AS overlap
     FROM tagged JOIN worded USING (post_id) GROUP BY tag, word, n, m)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadmill import dump
 from threadmill.models import tag_vectors
 from threadmill.operators.neighbours import approximate_neighbours, nearest_to
-from threadmill.schema import POSTS, TAGGED_POSTS
-from threadmill.sources.tables import POST_ARCHIVES, dump_records, read_table, table_path
+from threadmill.schema import POSTS
+from threadmill.sources.tables import POST_ARCHIVES, dump_folders, read_table, table_path
 from threadmill.sources.workspace import new_folder, store
 
 
 def related_tags(spark: SparkSession, data_dir: str, tag: str = "ggplot2", k: int = 25) -> DataFrame:
     """Learn tag vectors from all posts files and list the `k` tags closest to `tag`."""
-    sentences = tag_vectors.tag_sentences(dump_records(spark, data_dir, TAGGED_POSTS, *POST_ARCHIVES))
-    return tag_vectors.related_tags(tag_vectors.learn_tag_vectors(sentences), tag, k)
+    return dump.related_tags(spark, dump_folders(spark, data_dir, *POST_ARCHIVES), tag, k)
 
 
 def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:

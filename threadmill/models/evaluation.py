@@ -21,9 +21,9 @@ FITTERS = {"logistic": LogisticClassifier.fit, "tuned": LogisticClassifier.tune,
 THRESHOLDS = tuple(tenths / 10 for tenths in range(1, 10))
 
 
-def in_id_order(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Some columns by ascending `post_id`. They are stored first, or the sort's sampling would score all twice."""
-    return materialize(rows.select("post_id", *columns)).orderBy("post_id")
+def in_id_order(rows: DataFrame) -> DataFrame:
+    """Sort by `post_id`. The rows are stored first, or the sort's sampling would compute them all twice."""
+    return materialize(rows).orderBy("post_id")
 
 
 def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
@@ -61,4 +61,4 @@ def evaluate(classifiers: Mapping[str, Classifier], labelled: DataFrame) -> Data
 def compare_models(training: TrainingSet, held_out_posts: DataFrame) -> DataFrame:
     """Fit the three classifiers side by side and evaluate them on questions that none has seen."""
     classifiers = dict(zip(FITTERS, run_concurrently(lambda fit: fit(training), FITTERS.values())))
-    return evaluate(classifiers, questions(held_out_posts).select("body", has_any_tag(training.top_tags).alias("label")))
+    return evaluate(classifiers, questions(held_out_posts).withColumn("label", has_any_tag(training.top_tags)))

@@ -15,6 +15,8 @@ from threadmill.sources.workspace import materialize_and_measure
 
 THRESHOLD = 0.5
 
+_MIN_ROWS_PER_TASK = 4_000
+
 
 def has_any_tag(tags: Sequence[str]) -> Column:
     """The 0/1 label; null for a post without a tag list."""
@@ -38,6 +40,8 @@ class TrainingSet:
     def from_posts(cls, posts: DataFrame, top_k: int = 10) -> TrainingSet:
         stored, measured = materialize_and_measure(questions(posts), size=F.count("*"))
         tags = [row.tag for row in top_tags(stored, top_k).collect()]
+        # Fitting runs hundreds of short jobs, which should not be spread over nearly empty partitions.
+        stored = stored.coalesce(1 + measured["size"] // _MIN_ROWS_PER_TASK)
         return cls(stored.withColumn("label", has_any_tag(tags)), measured["size"], tags)
 
     @property
@@ -46,4 +50,4 @@ class TrainingSet:
         if self.size:
             return self.questions
         classes = self.questions.sparkSession.range(2, numPartitions=1)
-        return classes.select(F.col("id").alias("post_id"), F.lit("").alias("body"), F.col("id").cast("int").alias("label"))
+        return classes.select("id", F.lit(""), F.col("id").cast("int")).toDF("post_id", "body", "label")

@@ -10,9 +10,9 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from threadmill.functions.text import terms
 from threadmill.models.labels import TrainingSet, above_threshold
-from threadmill.plans.text import vocabulary
+from threadmill.plans.text import vocabulary, with_terms
+from threadmill.sources.workspace import cached
 
 INTERCEPT_TERM = "(intercept)"
 
@@ -32,16 +32,17 @@ class LinearClassifier:
 
     @classmethod
     def fit(cls, training: TrainingSet) -> LinearClassifier:
-        known = sorted(vocabulary(training.questions).collect())
-        weighting = _weighting(known)
-        solver = "normal" if len(known) <= _MAX_TERMS_FOR_ONE_PASS else "l-bfgs"
-        weighted = weighting.transform(training.examples.withColumn("terms", terms()))
-        regression = LinearRegression(regParam=0.0, solver=solver, maxIter=_MAX_ITERATIONS).fit(weighted)
+        with cached(with_terms(training.examples).select("post_id", "label", "terms")) as documents:
+            known = sorted(vocabulary(documents).collect())
+            weighting = _weighting(known)
+            solver = "normal" if len(known) <= _MAX_TERMS_FOR_ONE_PASS else "l-bfgs"
+            least_squares = LinearRegression(regParam=0.0, solver=solver, maxIter=_MAX_ITERATIONS)
+            regression = least_squares.fit(weighting.transform(documents))
         return cls(weighting, regression, known, training.size)
 
     def score(self, questions: DataFrame, name: str = "score") -> DataFrame:
         """Add the model's value, which is not confined to [0, 1], and the 0/1 `prediction`."""
-        weighted = self.weighting.transform(questions.withColumn("terms", terms()))
+        weighted = self.weighting.transform(with_terms(questions))
         scored = self.regression.transform(weighted, {self.regression.predictionCol: name})
         return scored.select(*questions.columns, name, above_threshold(name).alias("prediction"))
 
@@ -56,10 +57,11 @@ class LinearClassifier:
 def _weighting(known: list[Row]) -> PipelineModel:
     """Counts, times idf, scaled to unit length. Spark needs a vocabulary, so an empty one gets a blank term."""
     known = known or [Row(term="", idf=1.0)]
+    idf = Vectors.dense([row.idf for row in known])
     return PipelineModel(
         [
             CountVectorizerModel.from_vocabulary([row.term for row in known], inputCol="terms", outputCol="counts"),
-            ElementwiseProduct(scalingVec=Vectors.dense([row.idf for row in known]), inputCol="counts", outputCol="raw"),
+            ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="raw"),
             Normalizer(inputCol="raw", outputCol="features"),
         ]
     )

@@ -21,6 +21,7 @@ from threadmill.operators.ranking import top_rows
 from threadmill.operators.statistics import roc_areas, with_all_groups
 from threadmill.plans.text import HASH_BUCKETS
 from threadmill.sources import files
+from threadmill.sources.workspace import cached
 
 MAX_ITERATIONS = 10
 
@@ -73,8 +74,9 @@ class LogisticClassifier:
 
     @classmethod
     def fit(cls, training: TrainingSet, setting: Setting = DEFAULT_SETTING) -> LogisticClassifier:
-        hashed = _hashing(setting.num_features).transform(training.examples.withColumn("words", words()))
-        return cls(fit_detached(_regression(setting), hashed), setting, training.top_tags)
+        tokenized = training.examples.select("label", words().alias("words"))
+        with cached(_hashing(setting.num_features).transform(tokenized).drop("words")) as hashed:
+            return cls(fit_detached(_regression(setting), hashed), setting, training.top_tags)
 
     @classmethod
     def tune(cls, training: TrainingSet, grid: Sequence[Setting] = GRID, folds: int = 5) -> LogisticClassifier:
@@ -103,12 +105,10 @@ class LogisticClassifier:
 
 def cross_validate(training: TrainingSet, grid: Sequence[Setting] = GRID, folds: int = 5) -> DataFrame:
     """Each setting's mean held-out area under the ROC curve, and which setting `is_best`."""
-    hashed = _hashed_folds(training, grid, folds).persist()
-    try:
-        areas = roc_areas(held_out_scores(hashed, grid), ["setting", "fold"])
-    finally:
-        hashed.unpersist()
-    means = with_all_groups(areas.groupBy("setting").agg(F.avg("auc").alias("mean_auc")), "setting", range(len(grid)), [])
+    with cached(_hashed_folds(training, grid, folds)) as hashed:
+        areas = roc_areas(_held_out_scores(hashed, grid), ["setting", "fold"])
+    measured = areas.groupBy("setting").agg(F.avg("auc").alias("mean_auc"))
+    means = with_all_groups(measured, "setting", range(len(grid)), counts=[])
     return top_rows(means, [F.desc_nulls_last("mean_auc"), "setting"], len(grid)).select(
         *(F.lit(list(values))[F.col("setting")].alias(name) for name, values in zip(Setting._fields, zip(*grid))),
         F.lit(training.size).cast("bigint").alias("questions"),
@@ -126,7 +126,7 @@ def _hashed_folds(training: TrainingSet, grid: Sequence[Setting], folds: int) ->
     return hashed.drop("words")
 
 
-def held_out_scores(hashed: DataFrame, grid: Sequence[Setting]) -> DataFrame:
+def _held_out_scores(hashed: DataFrame, grid: Sequence[Setting]) -> DataFrame:
     """Every question's `score` under every `setting`, from a model fitted to the other folds."""
     folds = sorted(hashed.agg(F.collect_set("fold")).first()[0])
     no_scores = hashed.limit(0).select(F.lit(0).alias("setting"), "fold", "label", F.lit(0.0).alias("score"))

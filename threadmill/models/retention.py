@@ -11,7 +11,7 @@ from threadmill.functions.tags import tag_set
 from threadmill.models.logistic import fit_detached, with_probability
 from threadmill.plans.cohorts import with_cohort
 from threadmill.plans.posts import single_first_questions
-from threadmill.schema import METRICS
+from threadmill.schema import DATED_POSTS, METRICS
 from threadmill.sources.workspace import materialize_and_measure
 
 COUNTERS = (*METRICS, "comment_count")
@@ -19,18 +19,18 @@ COUNTERS = (*METRICS, "comment_count")
 
 def question_features() -> Column:
     """How a question was received and how much effort went into it, on a log scale against heavy tails."""
-    effort = [F.length("body"), F.length("title"), F.array_size(tag_set()), F.col("body").contains("<code>").cast("int")]
+    effort = [F.length("body"), F.length("title"), F.array_size(tag_set()), F.col("body").contains("<code>")]
     amounts = [F.coalesce(amount.cast("double"), F.lit(0.0)) for amount in (*map(F.col, COUNTERS), *effort)]
     return F.array(*(F.signum(amount) * F.log1p(F.abs(amount)) for amount in amounts))
 
 
 def predict_veterans(posts: DataFrame, users: DataFrame, train_before: str) -> DataFrame:
     """Learn from the askers who signed up before a time, and give each later asker a `probability`."""
-    described = posts.select("post_id", "post_type_id", "owner_user_id", "created_at", question_features().alias("amounts"))
+    described = posts.select("post_id", *DATED_POSTS.required, question_features().alias("amounts"))
+    asked = with_cohort(single_first_questions(described), posts, users)
     is_training = (F.col("created_at") < F.lit(train_before).cast("timestamp_ntz")).alias("is_training")
     askers, measured = materialize_and_measure(
-        with_cohort(single_first_questions(described), posts, users).join(users.select("user_id", is_training), "user_id"),
-        training=F.count_if("is_training"),
+        asked.join(users.select("user_id", is_training), "user_id"), training=F.count_if("is_training")
     )
     askers = askers.withColumn("features", array_to_vector("amounts"))
     later = askers.where(~F.col("is_training"))

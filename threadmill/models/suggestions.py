@@ -1,8 +1,8 @@
 """Suggesting specific tags from the words of a question's body.
 
-The model is a noisy-or: each word has some chance of bringing a tag about, on top of the tag's base
-rate. Only pairs that meet clearly more often than chance are kept, which leaves out filler words. The
-model is a table and scoring is a join, so neither the vocabulary nor the questions have a size limit.
+The model is naive Bayes, one tag against the rest: each word of a body multiplies the tag's base odds by
+a likelihood ratio. Only pairs that meet clearly more often than chance are kept, which leaves out filler
+words. The model is a table and scoring is a join, so the vocabulary has no size limit.
 """
 
 from __future__ import annotations
@@ -22,12 +22,11 @@ from threadmill.plans.text import tag_word_counts
 from threadmill.sources.workspace import materialize
 
 _STANDARD_DEVIATIONS = 3
-_SMOOTHING_QUESTIONS = 5
 
 
-def _weight(chance: Column) -> Column:
-    """Weights add up where chances combine. As decimals they do so exactly, in any order."""
-    return (-F.log1p(-chance)).cast("decimal(8, 6)")
+def _log_odds(hits: Column, misses: Column) -> Column:
+    """Smoothed, and as a decimal, so that sums do not depend on their order and equal bodies score equally."""
+    return F.log((hits + 0.5) / (misses + 0.5)).cast("decimal(7, 5)")
 
 
 @dataclass(frozen=True)
@@ -44,11 +43,13 @@ class TagSuggester:
         base_rates = (
             training.questions.select(F.explode(tags).alias("tag"))
             .groupBy("tag")
-            .agg(_weight(F.count("*") / (training.size + 1)).alias("base"))
+            .agg(_log_odds(F.count("*"), training.size - F.count("*")).alias("base"))
         )
         expected = F.col("with_word") * (F.col("with_tag") / (training.size + 1))
         excess = F.col("shared") - expected - _STANDARD_DEVIATIONS * F.sqrt(expected)
-        hint = F.struct("tag", _weight(excess / (F.col("with_word") + _SMOOTHING_QUESTIONS)).alias("weight"))
+        given_word = _log_odds(F.col("shared"), F.col("with_word") - F.col("shared"))
+        overall = _log_odds(F.col("with_tag"), training.size - F.col("with_tag"))
+        hint = F.struct("tag", (given_word - overall).alias("weight"))
         evidence = (
             tag_word_counts(training.questions, tags)
             .where((F.col("shared") > 1) & (excess > 0))
@@ -58,7 +59,7 @@ class TagSuggester:
         return cls(materialize(base_rates), materialize(evidence))
 
     def suggest(self, posts: DataFrame, k: int = 3) -> DataFrame:
-        """The `k` likeliest tags per question. Of several bodies under one id, the greatest is used."""
+        """The `k` likeliest tags per question, by log odds. Of several bodies under one id, the greatest counts."""
         bodies = materialize(questions(posts).groupBy("post_id").agg(F.max("body").alias("body")))
         appearances = bodies.select("post_id", F.explode(F.array_distinct(words())).alias("word"))
         hints = join_lookup(appearances, self.evidence, "word").select("post_id", F.inline("hints"))
@@ -69,6 +70,6 @@ class TagSuggester:
             .groupBy("post_id", "tag")
             .agg(F.sum("weight").alias("weight"))
             .join(F.broadcast(self.base_rates), "tag")
-            .select("post_id", "tag", (-F.expm1(-F.col("weight") - F.col("base"))).alias("score"))
+            .select("post_id", "tag", (F.col("base") + F.col("weight")).cast("double").alias("score"))
         )
         return top_per_group(totals, ["post_id"], [F.desc("score"), "tag"], k).select("post_id", "rank", "tag", "score")

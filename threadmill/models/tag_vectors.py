@@ -83,8 +83,8 @@ def _train(sentences: DataFrame, words: int, dimensions: int, min_count: int, se
 def _sentence_pairs(sentences: DataFrame) -> DataFrame:
     """How often `tag` and `other` share a sentence, in both orders."""
     combinations = sentences.groupBy(F.sort_array(F.array_distinct("tags")).alias("tags")).count()
-    ends = [F.struct(F.col(a).alias("tag"), F.col(b).alias("other")) for a, b in (("tag_a", "tag_b"), ("tag_b", "tag_a"))]
-    return tag_pairs(combinations).select(F.inline(F.array(*ends)), "together")
+    both_orders = F.stack(F.lit(2), "tag_a", "tag_b", "tag_b", "tag_a").alias("tag", "other")
+    return tag_pairs(combinations).select(both_orders, "together")
 
 
 def _fold_in(vocabulary: DataFrame, trained: DataFrame, sentences: DataFrame, dimensions: int, seed: int) -> DataFrame:
@@ -92,7 +92,8 @@ def _fold_in(vocabulary: DataFrame, trained: DataFrame, sentences: DataFrame, di
     context = join_lookup(_sentence_pairs(sentences), trained.withColumnRenamed("tag", "other"), "other")
     mean = Summarizer.mean(array_to_vector("vector"), F.col("together").cast("double"))
     placed = context.groupBy("tag").agg(vector_to_array(mean).alias("placed"))
-    start = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda i: F.hash("tag", i, F.lit(seed)) / 2**32 / dimensions)
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    start = F.transform(axes, lambda axis: F.hash("tag", axis, F.lit(seed)) / 2**32 / dimensions)
     return (
         vocabulary.join(trained, "tag", "left")
         .join(placed, "tag", "left")

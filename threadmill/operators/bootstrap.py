@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.functions.arrays import each_element
 from threadmill.operators.joins import join_lookup
 
 
@@ -24,11 +25,12 @@ def resampled_means(
     widths = histogram.groupBy(*keys).agg(F.ceil(F.count("*") / values_per_shard).alias("shards"))
     shards = (
         join_lookup(histogram, widths, keys)
+        .withColumn("value", F.col("value").cast("double"))
         .groupBy(*keys, F.pmod(F.xxhash64("value"), F.col("shards")).alias("shard"))
         .agg(
-            F.sort_array(F.collect_list(F.struct(F.col("value").cast("double").alias("value"), "count"))).alias("cells"),
+            F.sort_array(F.collect_list(F.struct("value", "count"))).alias("cells"),
             F.sum("count").alias("rows"),
-            F.sum(F.col("value").cast("double") * F.col("count")).alias("total"),
+            F.sum(F.col("value") * F.col("count")).alias("total"),
         )
     )
 
@@ -53,7 +55,7 @@ def resampled_means(
         "totals", redrawn_totals(F.struct("draw.*", "cells.value", "cells.count"))
     )
     return (
-        drawn.select(*keys, "rows", "total", F.posexplode("totals").alias("replicate", "redrawn"))
+        drawn.select(*keys, "rows", "total", each_element("totals").alias("replicate", "redrawn"))
         .groupBy(*keys, "replicate")
         .agg((F.sum("total") / F.sum("rows")).alias("mean"), (F.sum("redrawn") / F.sum("rows")).alias("resampled_mean"))
     )

@@ -18,11 +18,11 @@ from threadmill.sources.workspace import materialize, materialize_and_measure
 def modularity_communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """From undirected edges (`src`, `dst`, `weight`): each `node`, its `strength` and its `community`.
 
-    A community is connected within one component and is named by its smallest node. The search ends when
+    A community never spans two components and is named by its smallest node. The search ends when
     no step raises modularity by `tolerance`.
     """
-    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    arcs, measured = materialize_and_measure(edges.select(F.inline(ends), "weight"), weight=total("weight"))
+    both_ways = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst")
+    arcs, measured = materialize_and_measure(edges.select(both_ways, "weight"), weight=total("weight"))
     members = _strengths(arcs).select(F.col("src").alias("node"), "strength", F.col("src").alias("group"))
     while measured["weight"] and (labels := _settle(arcs, measured["weight"], tolerance)) is not None:
         members = _relabel(members, "group", labels)

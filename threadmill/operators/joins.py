@@ -1,4 +1,4 @@
-"""The many-to-one join for keys that may be hot."""
+"""Many-to-one joins for keys that may be hot."""
 
 from __future__ import annotations
 
@@ -14,12 +14,21 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     Spark broadcasts the lookup if it measures small enough. Beyond that, adaptive execution splits a hot
     key's partition over many tasks, but only if both sides come straight from a shuffle and nothing
     later relies on the join's partitioning. A plain join next to a `groupBy` on the same key fails that
-    test and silently runs the hot key in one task. Adding the key's hash to the join keys matches the
+    test and silently runs the hot key in one task. Joining on a copy of the key as well matches the
     same rows and gives the join a partitioning of its own, so that it can always be split.
 
     Where the facts can be aggregated by the key first, do that instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
-    joined = facts.withColumn("_hash", key_hash).join(lookup.withColumn("_hash", key_hash), [*keys, "_hash"], how)
-    return joined.drop("_hash")
+    copy = F.col(keys[0]).alias("_key_copy")
+    return facts.select("*", copy).join(lookup.select("*", copy), [*keys, "_key_copy"], how).drop("_key_copy")
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, salts: int) -> DataFrame:
+    """An inner join for stateful streams, where Spark does not adapt plans.
+
+    Each key's facts are dealt over `salts` tasks by the column `spread_by`, and its lookup row goes to all.
+    """
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")

@@ -32,7 +32,9 @@ def nearest_pivots(vectors: pd.Series, pivots: np.ndarray) -> pd.Series:
     return pd.Series(np.concatenate([part.argmax(axis=1) for _, part in _products(unit_rows(vectors), pivots)]))
 
 
-def routes(vectors: pd.Series, pivots: np.ndarray, sizes: np.ndarray, shard_rows: int, probes: int, keep: int) -> pd.DataFrame:
+def routes(
+    vectors: pd.Series, pivots: np.ndarray, sizes: np.ndarray, shard_rows: int, probes: int, keep: int
+) -> pd.DataFrame:
     """Per query: the `shards` of its nearest cells, and its `reach`, the similarity to the last of their pivots.
 
     A query probes more than `probes` cells if those hold fewer than `keep` rows.
@@ -66,8 +68,9 @@ def best_in_shard(block: pd.DataFrame, shard: pd.DataFrame, keep: int, pivots: n
         if pivots is not None:
             probing = probing[queries @ pivots[cell] >= block["reach"].to_numpy() - _ROUNDING_SLACK]
         for part, similarities in _products(queries[probing], members[in_cell]):
-            rows = probing[part]
-            pool = np.hstack([best[rows], similarities])
+            improves = similarities.max(axis=1) > best[probing[part]].min(axis=1)
+            rows = probing[part][improves]
+            pool = np.hstack([best[rows], similarities[improves]])
             kept = np.argpartition(pool, -keep, axis=1)[:, -keep:]
             earlier = np.take_along_axis(best_member[rows], np.minimum(kept, keep - 1), axis=1)
             best[rows] = np.take_along_axis(pool, kept, axis=1)

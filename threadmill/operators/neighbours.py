@@ -14,7 +14,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from threadmill.functions.vectors import cosine, has_direction
@@ -24,10 +24,13 @@ from threadmill.operators.ranking import top_per_group, top_rows
 from threadmill.sources.workspace import materialize
 
 SHARD_ROWS = 32_768
-SMALL_TABLE_ROWS = 1_024
+MIN_INDEXED_ROWS = 4_096
 
+# The pivots are broadcast; this keeps them within 32 MB for a table of any size.
 _MAX_PIVOT_VALUES = 1 << 23
 _CALIBRATION_QUERIES = 256
+_MIN_BLOCK_ROWS = 256
+_BLOCKS_PER_CORE = 3
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -35,14 +38,14 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_to(vectors: DataFrame, query_id: int | str | None, k: int) -> DataFrame:
-    """The exact `k` nearest rows to one row, by default the one with the smallest id, in a single scan."""
+    """The exact `k` nearest rows to one row, by default the one with the smallest id. Nothing is shuffled."""
     usable = usable_vectors(vectors)
     eligible = usable if query_id is None else usable.where(F.col("id") == query_id)
-    query = eligible.agg(F.min_by(F.struct("id", "vector"), "id")).scalar()
+    similarity = cosine(F.col("vector"), F.col("query.vector"))
     scored = (
-        usable.withColumn("query", query)
+        usable.withColumn("query", eligible.agg(F.min_by(F.struct("id", "vector"), "id")).scalar())
         .where((F.col("id") != F.col("query.id")) & (F.size("vector") == F.size("query.vector")))
-        .select(F.col("query.id").alias("query_id"), "id", cosine(F.col("vector"), F.col("query.vector")).alias("similarity"))
+        .select(F.col("query.id").alias("query_id"), "id", similarity.alias("similarity"))
     )
     return top_rows(scored, [F.round("similarity", 9).desc(), "id"], k)
 
@@ -53,25 +56,37 @@ def exact_neighbours(vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -
     Every query visits every shard, which suits vocabularies. Use `approximate_neighbours` for tables.
     """
     usable = usable_vectors(vectors)
-    rows = usable.count()
-    shards = max(1, math.ceil(rows / shard_rows))
-    members = usable.withColumns({"cell": F.lit(0), "shard": F.pmod(F.hash("id"), F.lit(shards))})
-    visits = usable.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    return _search(visits, members, k, _block_rows(usable, rows, shard_rows), pivots=None).drop("cell")
+    return _exhaustive_neighbours(usable, usable.count(), k, shard_rows)
 
 
-def approximate_neighbours(vectors: DataFrame, k: int, recall: float = 0.9, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def approximate_neighbours(
+    vectors: DataFrame, k: int, recall: float = 0.9, shard_rows: int = SHARD_ROWS, min_rows: int = MIN_INDEXED_ROWS
+) -> DataFrame:
     """Like `exact_neighbours`, finding about `recall` of the true pairs. Reported similarities are true.
 
     This is an inverted-file index. Each row belongs to the cell of its nearest pivot, and a query searches
     only the cells of its nearest pivots. How many it needs is measured against exact answers for a few
     hundred queries, so clustered data is searched narrowly and shapeless data still reaches the recall.
+    Vector lengths with fewer than `min_rows` rows are not worth an index and are searched exactly.
     """
-    usable = usable_vectors(vectors)
-    width = F.size("vector")
-    large = dict(usable.groupBy(width).count().where(F.col("count") > SMALL_TABLE_ROWS).collect())
-    parts = [_indexed_neighbours(usable.where(width == w), rows, w, k, recall, shard_rows) for w, rows in large.items()]
-    return reduce(DataFrame.union, parts, exact_neighbours(usable.where(~width.isin(*large)), k, shard_rows))
+    usable, length = usable_vectors(vectors), F.size("vector")
+    rows_by_width = dict(usable.groupBy(length).count().collect())
+    small = {width: rows for width, rows in rows_by_width.items() if rows < min_rows}
+    parts = [
+        _indexed_neighbours(usable.where(length == width), rows, width, k, recall, shard_rows)
+        for width, rows in rows_by_width.items()
+        if width not in small
+    ]
+    if small or not parts:
+        parts.append(_exhaustive_neighbours(usable.where(length.isin(*small)), sum(small.values()), k, shard_rows))
+    return reduce(DataFrame.union, parts)
+
+
+def _exhaustive_neighbours(vectors: DataFrame, rows: int, k: int, shard_rows: int) -> DataFrame:
+    shards = max(1, math.ceil(rows / shard_rows))
+    members = vectors.withColumns({"cell": F.lit(0), "shard": F.pmod(F.hash("id"), F.lit(shards))})
+    visits = vectors.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    return _search(visits, members, k, _block_rows(vectors, rows, shard_rows), pivots=None).drop("cell")
 
 
 def _indexed_neighbours(vectors: DataFrame, rows: int, width: int, k: int, recall: float, shard_rows: int) -> DataFrame:
@@ -82,8 +97,9 @@ def _indexed_neighbours(vectors: DataFrame, rows: int, width: int, k: int, recal
 
     trial = vectors.orderBy(F.xxhash64("id"), "id").limit(_CALIBRATION_QUERIES)
     truth = _search(index.visits(trial, len(index.sizes), k), index.members, k, block_rows, index.pivots)
-    found_in = truth.groupBy("id").agg(F.collect_list("cell").alias("cells")).join(trial, "id").collect()
-    probes = probes_for(recall, index.pivots.value, unit_rows([row.vector for row in found_in]), [row.cells for row in found_in])
+    answers = truth.groupBy("id").agg(F.collect_list("cell").alias("cells")).join(trial, "id").collect()
+    trial_vectors = unit_rows(answer.vector for answer in answers)
+    probes = probes_for(recall, index.pivots.value, trial_vectors, [answer.cells for answer in answers])
 
     return _search(index.visits(vectors, probes, k), index.members, k, block_rows, index.pivots).drop("cell")
 
@@ -100,7 +116,8 @@ class _Index:
     @classmethod
     def build(cls, candidates: DataFrame, cells: int, shard_rows: int) -> _Index:
         drawn = candidates.select("vector").orderBy(F.xxhash64("vector")).limit(cells).collect()
-        pivots = candidates.sparkSession.sparkContext.broadcast(np.unique(unit_rows([row.vector for row in drawn]), axis=0))
+        directions = np.unique(unit_rows(row.vector for row in drawn), axis=0)
+        pivots = candidates.sparkSession.sparkContext.broadcast(directions)
 
         @F.pandas_udf("int")
         def nearest_pivot(vectors: pd.Series) -> pd.Series:
@@ -108,7 +125,7 @@ class _Index:
 
         assigned = materialize(candidates.withColumn("cell", nearest_pivot("vector")))
         counted = dict(assigned.groupBy("cell").count().collect())
-        sizes = np.array([counted.get(cell, 0) for cell in range(len(pivots.value))])
+        sizes = np.array([counted.get(cell, 0) for cell in range(len(directions))])
         place = _at_cell(sizes.cumsum() - sizes) + F.pmod(F.xxhash64("id"), _at_cell(sizes))
         return cls(pivots, sizes, shard_rows, assigned.withColumn("shard", F.floor(place / shard_rows).cast("int")))
 
@@ -125,34 +142,35 @@ class _Index:
 
 
 def _at_cell(values: np.ndarray) -> Column:
+    """Look a row's cell up in a constant array. As one JSON text it costs one call to the JVM, not one per cell."""
     return F.from_json(F.lit(str(values.tolist())), "array<bigint>")[F.col("cell")]
 
 
 def _block_rows(vectors: DataFrame, rows: int, shard_rows: int) -> int:
-    """Blocks as large as shards, unless smaller ones are needed to give every core a task."""
-    per_core = math.ceil(rows / vectors.sparkSession.sparkContext.defaultParallelism)
-    return min(shard_rows, max(per_core, _CALIBRATION_QUERIES))
+    """Blocks as large as shards, unless smaller ones are needed to keep every core busy."""
+    blocks = _BLOCKS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
+    return min(shard_rows, max(math.ceil(rows / blocks), _MIN_BLOCK_ROWS))
 
 
 def _search(visits: DataFrame, members: DataFrame, k: int, block_rows: int, pivots: Broadcast | None) -> DataFrame:
     """Let each visit search its shard. A popular shard is copied to as many tasks as its visitors need."""
     tasks = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    width = F.size("vector").alias("width")
-    queries = join_lookup(visits, tasks, "shard").select("*", width, F.pmod(F.hash("id"), F.col("blocks")).alias("block"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    copies = join_lookup(members, tasks, "shard").select("*", width, every_block)
+    # The work per task is far greater than its bytes suggest, so Spark must not coalesce these partitions.
+    partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_task(rows: DataFrame, block: Column) -> GroupedData:
+        keyed = join_lookup(rows, tasks, "shard").withColumn("width", F.size("vector")).withColumn("block", block)
+        keys = ("width", "shard", "block")
+        return keyed.toDF(*keyed.columns).repartition(partitions, *keys).groupBy(*keys)
 
     def search_task(block: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         return best_in_shard(block, shard, k + 1, pivots.value if pivots else None)
 
     id_type = members.schema["id"].dataType.simpleString()
-    keys = ("width", "shard", "block")
-    # The work per task is far greater than its bytes suggest, so Spark must not coalesce these partitions.
-    partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = (
-        queries.repartition(partitions, *keys)
-        .groupBy(*keys)
-        .cogroup(copies.toDF(*copies.columns).repartition(partitions, *keys).groupBy(*keys))
+        by_task(visits, F.pmod(F.hash("id"), F.col("blocks")))
+        .cogroup(by_task(members, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
         .applyInPandas(search_task, f"id {id_type}, neighbor_id {id_type}, similarity double, cell int")
+        .where(F.col("id") != F.col("neighbor_id"))
     )
-    return top_per_group(found.where(F.col("id") != F.col("neighbor_id")), ["id"], [F.desc("similarity"), "neighbor_id"], k)
+    return top_per_group(found, ["id"], [F.desc("similarity"), "neighbor_id"], k)

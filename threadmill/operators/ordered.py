@@ -32,16 +32,14 @@ def scan_in_order(
     neighbouring row, and are null at a group's ends. Without `keys` the table is one group.
     """
     running, previous, following = running or {}, previous or {}, following or {}
+    carried = [value.alias(name) for name, value in {**previous, **following}.items()]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = (
         rows.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumns(
-            {
-                "_group": F.struct(*keys) if keys else F.lit(0),
-                "_order": F.struct(*order),
-                "_values": F.struct(F.lit(0), *(value.alias(name) for name, value in {**previous, **following}.items())),
-            }
-        )
+        .repartitionById(partitions, "_slice")
+        .withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+        .withColumns({"_order": F.struct(*order), "_values": F.struct(F.lit(0), *carried)})
     )
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -19,6 +19,15 @@ from threadmill.schema import DOWN_VOTE, FAVORITE_VOTE, UP_VOTE
 from threadmill.sources.workspace import materialize
 
 _VOTE_COUNTS = {"up_votes": UP_VOTE, "down_votes": DOWN_VOTE, "favorite_votes": FAVORITE_VOTE}
+_PROFILE_COUNTS = (
+    "questions",
+    "answers",
+    "accepted_answers",
+    "comments",
+    "badges",
+    "up_votes_received",
+    "down_votes_received",
+)
 
 
 def _stack(*parts: DataFrame) -> DataFrame:
@@ -61,7 +70,7 @@ def score_timeline(votes: DataFrame) -> DataFrame:
         .agg(*_vote_counts())
     )
     change = F.col("up_votes") - F.col("down_votes")
-    so_far = Window.partitionBy("post_id").orderBy("vote_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("post_id").orderBy("vote_date")
     return daily.select(
         "post_id",
         "vote_date",
@@ -127,7 +136,6 @@ def user_profiles(
 ) -> DataFrame:
     """One row per user that sums up their activity. All sources meet in a single aggregation by user."""
     owner, one = F.col("owner_user_id").alias("user_id"), F.lit(1)
-    counters = ["questions", "answers", "accepted_answers", "comments", "badges", "up_votes_received", "down_votes_received"]
     contributions = _stack(
         with_vote_counts(posts, votes).select(
             owner,
@@ -145,7 +153,7 @@ def user_profiles(
     return (
         contributions.groupBy("user_id")
         .agg(
-            *(total(counter).alias(counter) for counter in counters),
+            *(total(counter).alias(counter) for counter in _PROFILE_COUNTS),
             F.min("created_at").alias("first_active_at"),
             F.max("created_at").alias("last_active_at"),
             F.bool_or("is_account").alias("is_account"),

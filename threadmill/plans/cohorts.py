@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.tags import tag_set
-from threadmill.functions.times import DAY_SECONDS, duration, epoch_seconds, month_start, seconds_between, time_slot
+from threadmill.functions.times import DAY_SECONDS, duration, month_start, seconds_between, time_slot, whole_seconds
 from threadmill.operators.bootstrap import resampled_means
 from threadmill.operators.joins import join_lookup
 from threadmill.operators.ranking import top_per_group
@@ -55,23 +55,26 @@ VETERAN_WINDOW = ActivityWindow()
 SWEPT_WINDOWS = tuple(ActivityWindow(start, start + 50) for start in range(50, 301, 50))
 
 
-def _signups(users: DataFrame) -> DataFrame:
+def signups(users: DataFrame) -> DataFrame:
     return users.where(F.col("created_at").isNotNull()).select("user_id", F.col("created_at").alias("signed_up_at"))
 
 
-def aged_posts(posts: DataFrame, users: DataFrame, window: ActivityWindow = VETERAN_WINDOW) -> DataFrame:
-    """The dated posts of known users, with `signed_up_at`, `age_seconds` and the 0/1 flag `in_window`."""
+def with_age(posts: DataFrame, window: ActivityWindow) -> DataFrame:
+    """To posts with their owner's `signed_up_at`, add the account's `age_seconds` and the 0/1 flag `in_window`."""
     age = seconds_between("signed_up_at", "created_at")
-    joined = join_lookup(user_posts(posts), _signups(users), "user_id")
-    return joined.withColumns({"age_seconds": age, "in_window": window.contains(age).cast("int")})
+    return posts.withColumns({"age_seconds": age, "in_window": window.contains(age).cast("int")})
+
+
+def aged_posts(posts: DataFrame, users: DataFrame, window: ActivityWindow = VETERAN_WINDOW) -> DataFrame:
+    """The dated posts of known users, each placed in the life of its owner's account."""
+    return with_age(join_lookup(user_posts(posts), signups(users), "user_id"), window)
 
 
 def veteran_flags(posts: DataFrame, users: DataFrame, window: ActivityWindow = VETERAN_WINDOW) -> DataFrame:
     """Every posting user's number of `posts` and `window_posts`, and `is_veteran`."""
-    return (
-        aged_posts(posts, users, window)
-        .groupBy("user_id")
-        .agg(F.count("*").alias("posts"), F.sum("in_window").alias("window_posts"), F.max("in_window").alias("is_veteran"))
+    by_user = aged_posts(posts, users, window).groupBy("user_id")
+    return by_user.agg(
+        F.count("*").alias("posts"), F.sum("in_window").alias("window_posts"), F.max("in_window").alias("is_veteran")
     )
 
 
@@ -96,12 +99,6 @@ def asker_summaries(
     user record. However much a user posts, they reach the join with a few rows per year.
     """
     slot_seconds = min(window.seconds for window in windows)
-    signup = epoch_seconds("signed_up_at")
-    signups = (
-        _signups(users)
-        .groupBy("user_id", time_slot("signed_up_at", slot_seconds))
-        .agg(F.min("signed_up_at").alias("signed_up_at"), F.min(signup).alias("joined"), F.max(signup).alias("rejoined"))
-    )
     ages = F.array(*(F.col(post) - F.col(start) for post in ("earliest", "latest") for start in ("joined", "rejoined")))
     verdicts = [
         F.struct(
@@ -112,17 +109,29 @@ def asker_summaries(
     ]
     return (
         _activity_by_slot(posts, slot_seconds)
-        .join(signups, "user_id")
+        .join(_signups_by_slot(users, slot_seconds), "user_id")
         .groupBy("user_id")
-        .agg(F.min("signed_up_at").alias("signed_up_at"), F.min("asked").alias("asked"), F.array(*verdicts).alias("verdicts"))
+        .agg(
+            F.min("signed_up_at").alias("signed_up_at"),
+            F.min("asked").alias("asked"),
+            F.array(*verdicts).alias("verdicts"),
+        )
         .where(F.col("asked").isNotNull())
         .select("user_id", "signed_up_at", "asked.*", F.inline("verdicts"))
     )
 
 
+def _signups_by_slot(users: DataFrame, slot_seconds: int) -> DataFrame:
+    second = whole_seconds("signed_up_at")
+    by_slot = signups(users).groupBy("user_id", time_slot("signed_up_at", slot_seconds))
+    return by_slot.agg(
+        F.min("signed_up_at").alias("signed_up_at"), F.min(second).alias("joined"), F.max(second).alias("rejoined")
+    )
+
+
 def _activity_by_slot(posts: DataFrame, slot_seconds: int) -> DataFrame:
     """Per user and slot: the `earliest` and `latest` post, and the totals of the questions `asked` first."""
-    second = epoch_seconds("created_at")
+    second = whole_seconds("created_at")
     asked_at = F.when(is_question(), F.col("created_at")).alias("asked_at")
     asked = F.when(F.col("asked_at").isNotNull(), F.struct("asked_at", "first_questions", *METRICS))
     return (
@@ -228,7 +237,7 @@ def signup_retention(posts: DataFrame, users: DataFrame, period_days: int = 50)
         .groupBy(month, start_day.alias("start_day"))
         .agg(F.count_distinct("user_id").alias("active_users"), F.count("*").alias("posts"))
     )
-    sizes = _signups(users).groupBy(month).agg(F.count("*").alias("cohort_users"))
+    sizes = signups(users).groupBy(month).agg(F.count("*").alias("cohort_users"))
     retention = (F.col("active_users") / F.col("cohort_users")).alias("retention")
     return activity.join(sizes, "signup_month").select(
         "signup_month", "start_day", "cohort_users", "active_users", "posts", retention

@@ -47,7 +47,8 @@ def favorite_predictor_areas(posts: DataFrame, predictors: Sequence[str] = FAVOR
 def merge_user_records(users: DataFrame) -> DataFrame:
     """One row per user from a dump that may repeat them: the highest reputation and the earliest sign-up."""
     rules = {"reputation": F.max, "created_at": F.min}
-    return users.groupBy("user_id").agg(*(rule(name).alias(name) for name, rule in rules.items() if name in users.columns))
+    merged = [rule(name).alias(name) for name, rule in rules.items() if name in users.columns]
+    return users.groupBy("user_id").agg(*merged)
 
 
 def top_users(users: DataFrame, k: int) -> DataFrame:

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill import schema
 from threadmill.concurrency import run_concurrently
 from threadmill.plans import audits, cohorts, engagement
-from threadmill.sources.lines import read_lines
 from threadmill.sources.records import read_records, require_fields, type_lines
 from threadmill.sources.workspace import materialize
 
+ANALYSES = (
+    "malformed_row_count",
+    "favorites_vs_score",
+    "top_user_answer_share",
+    "days_to_first_question",
+    "veteran_comparison",
+)
+
 _POST_PROFILES = (schema.FAVORITE_POSTS, schema.OWNED_POSTS, schema.DATED_POSTS, schema.MEASURED_POSTS)
 _USER_PROFILES = (schema.RANKED_USERS, schema.RANKED_DATED_USERS, schema.DATED_USERS)
 
@@ -43,19 +51,9 @@ def describe_dump(post_lines: DataFrame, user_lines: DataFrame) -> dict[str, Dat
     }
 
 
-def write_report(spark: SparkSession, posts_dir: str, users_dir: str, output_dir: str) -> DataFrame:
-    """Write each analysis as the table `output_dir/<analysis>`, replacing an earlier result there.
-
-    Returns the written figures as rows of `analysis`, `item` and `value`.
-    """
-    results = describe_dump(read_lines(spark, posts_dir), read_lines(spark, users_dir))
-
-    def publish(analysis: str) -> DataFrame:
-        result, path = results[analysis], f"{output_dir}/{analysis}"
-        result.write.mode("overwrite").parquet(path)
-        return _figures(analysis, spark.read.schema(result.schema).parquet(path))
-
-    return reduce(DataFrame.union, run_concurrently(publish, results))
+def figures(results: Mapping[str, DataFrame]) -> DataFrame:
+    """The analyses' results in one long table of `analysis`, `item` and `value`."""
+    return reduce(DataFrame.union, (_figures(analysis, result) for analysis, result in results.items()))
 
 
 def _figures(analysis: str, result: DataFrame) -> DataFrame:

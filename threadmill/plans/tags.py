@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.functions.arrays import each_element
 from threadmill.functions.tags import lower_tags, tag_set
 from threadmill.functions.times import month_start
 from threadmill.operators.communities import modularity_communities
@@ -29,7 +30,7 @@ def top_tags(posts: DataFrame, k: int = 10) -> DataFrame:
 
 def tag_counts(posts: DataFrame) -> DataFrame:
     """Every tag's occurrences, the different questions that carry it, and its rank."""
-    appearances = questions(posts).select(lower_tags().alias("tags")).select("tags", F.posexplode("tags"))
+    appearances = questions(posts).select(lower_tags().alias("tags")).select("tags", each_element("tags"))
     is_first_on_question = F.array_position("tags", F.col("col")) == F.col("pos") + 1
     counts = appearances.groupBy(F.col("col").alias("tag")).agg(
         F.count("*").alias("occurrences"), F.count_if(is_first_on_question).alias("questions")
@@ -39,7 +40,8 @@ def tag_counts(posts: DataFrame) -> DataFrame:
 
 def tag_combinations(posts: DataFrame) -> DataFrame:
     """Each different sorted set of `tags`, with its `count` of questions."""
-    return questions(posts).groupBy(F.sort_array(tag_set()).alias("tags")).count().where(F.size("tags") > 0)
+    tagged = questions(posts).where(F.btrim("tags_raw", F.lit("<>")) != "")
+    return tagged.groupBy(F.sort_array(tag_set()).alias("tags")).count()
 
 
 def tag_pairs(combinations: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def tag_pairs(combinations: DataFrame) -> DataFrame:
     """
     later_tags = F.slice("tags", F.col("place") + 2, F.size("tags"))
     return (
-        combinations.select("tags", "count", F.posexplode("tags").alias("place", "tag_a"))
+        combinations.select("tags", "count", each_element("tags").alias("place", "tag_a"))
         .select("tag_a", "count", F.explode(later_tags).alias("tag_b"))
         .groupBy("tag_a", "tag_b")
         .agg(F.sum("count").alias("together"))
@@ -99,9 +101,9 @@ def monthly_trends(posts: DataFrame) -> DataFrame:
 
 def top_answerers(posts: DataFrame, k: int = 10) -> DataFrame:
     """Per tag, the `k` users whose answers earned most score."""
-    answered = answers_to_questions(posts, F.col("tags_raw").alias("topic"), F.col("accepted_answer_id").alias("chosen"))
     totals = (
-        answered.where(F.col("owner_user_id").isNotNull())
+        answers_to_questions(posts, F.col("tags_raw").alias("topic"), F.col("accepted_answer_id").alias("chosen"))
+        .where(F.col("owner_user_id").isNotNull())
         .withColumn("tag", F.explode(tag_set("topic")))
         .groupBy("tag", F.col("owner_user_id").alias("user_id"))
         .agg(

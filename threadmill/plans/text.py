@@ -6,6 +6,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.functions.arrays import each_element
 from threadmill.functions.tags import tag_set
 from threadmill.functions.text import plain_pieces, terms, words
 from threadmill.operators.joins import join_lookup
@@ -30,35 +31,44 @@ def hashed_term_frequencies(posts: DataFrame, buckets: int = HASH_BUCKETS) -> Da
     vectors = hashing.transform(question_bodies(posts).select("post_id", words().alias("words")))
     sparse = vectors.select("post_id", F.unwrap_udt("counts").alias("sparse"))
     entries = sparse.select("post_id", F.inline(F.arrays_zip("sparse.indices", "sparse.values")))
-    return entries.select("post_id", F.col("indices").alias("bucket"), F.col("values").cast("bigint").alias("term_count"))
+    return entries.select("post_id", "indices", F.col("values").cast("bigint")).toDF("post_id", "bucket", "term_count")
+
+
+def with_terms(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("terms", terms())
+
+
+def _term_counts(documents: DataFrame) -> DataFrame:
+    """Each `term` of each document with its `term_count`, read off the sorted `terms` without a shuffle."""
+    ordered, length = F.col("ordered"), F.size("ordered")
+    run_starts = F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i - 1)), i))
+    runs = (
+        documents.select("post_id", F.sort_array("terms").alias("ordered"))
+        .withColumn("starts", F.array_compact(run_starts))
+        .select("*", each_element("starts").alias("run", "start"))
+    )
+    run_length = F.coalesce(F.get("starts", F.col("run") + 1), length) - F.col("start")
+    return runs.select("post_id", ordered[F.col("start")].alias("term"), run_length.cast("bigint").alias("term_count"))
 
 
 def vocabulary(documents: DataFrame, min_percent: int = 1, max_percent: int = 98) -> DataFrame:
-    """The terms found in `min_percent` to `max_percent` of all bodies, with their counts and smoothed `idf`.
+    """The `terms` found in `min_percent` to `max_percent` of the documents, with counts and smoothed `idf`.
 
-    Each body's terms are sorted so that its repeats can be told on the spot. Both counts then combine on
-    the map side, and the shuffle carries one row per term and task.
+    However many documents there are, it has at most 100 / `min_percent` times the terms of an average one.
     """
     n = documents.agg(F.count("*")).scalar()
-    appearances = documents.select(F.sort_array(terms()).alias("terms")).select("terms", F.posexplode("terms"))
-    is_repeat = F.get("terms", F.col("pos") - 1).eqNullSafe(F.col("col"))
     return (
-        appearances.groupBy(F.col("col").alias("term"))
-        .agg(F.count_if(~is_repeat).alias("doc_freq"), F.count("*").alias("total_count"))
+        _term_counts(documents)
+        .groupBy("term")
+        .agg(F.count("*").alias("doc_freq"), F.sum("term_count").alias("total_count"))
         .where((100 * F.col("doc_freq")).between(min_percent * n, max_percent * n))
         .withColumn("idf", F.log((1 + n) / (1 + F.col("doc_freq"))) + 1)
     )
 
 
-def _known_terms(documents: DataFrame, known: DataFrame) -> DataFrame:
-    """Per `post_id` and `term` of a vocabulary: its `idf` and `term_count`."""
-    appearances = documents.select("post_id", F.explode(terms()).alias("term"))
-    return (
-        join_lookup(appearances, known.select("term", "idf"), "term")
-        .repartition("post_id")
-        .groupBy("post_id", "term", "idf")
-        .agg(F.count("*").alias("term_count"))
-    )
+def _stored_idf(documents: DataFrame) -> DataFrame:
+    """With the vocabulary's true size known, the planner can broadcast it, and rare words never reach a shuffle."""
+    return materialize(vocabulary(documents).select("term", "idf"))
 
 
 def _raw_weight() -> Column:
@@ -66,45 +76,51 @@ def _raw_weight() -> Column:
 
 
 def bag_of_words(posts: DataFrame) -> DataFrame:
-    """Each question's counts of the vocabulary's terms.
-
-    The vocabulary is written first. It has at most 100 times as many terms as an average body, and with
-    its true size known the planner broadcasts it, so rare words never reach a shuffle.
-    """
-    documents = question_bodies(posts)
-    return _known_terms(documents, materialize(vocabulary(documents)))
+    """Each question's counts of the vocabulary's terms, with their `idf`."""
+    documents = with_terms(question_bodies(posts))
+    known = join_lookup(_term_counts(documents), _stored_idf(documents), "term")
+    return known.select("post_id", "term", "term_count", "idf")
 
 
 def tfidf_weights(posts: DataFrame) -> DataFrame:
     """Each question's term counts and TF-IDF weights, scaled to unit length."""
-    length = F.sqrt(F.sum(_raw_weight() * _raw_weight()).over(Window.partitionBy("post_id")))
+    length = F.sqrt(F.sum(_raw_weight() ** 2).over(Window.partitionBy("post_id")))
     return bag_of_words(posts).select("post_id", "term", "term_count", (_raw_weight() / length).alias("weight"))
 
 
 def similar_questions(posts: DataFrame, query_id: int | None = None, k: int = 25) -> DataFrame:
     """The `k` questions closest by TF-IDF cosine to a given one, by default the most viewed with any term."""
-    documents = question_bodies(posts)
-    known = materialize(vocabulary(documents))
-    eligible = documents if query_id is None else documents.where(F.col("post_id") == query_id)
-    has_term = F.arrays_overlap(terms(), known.agg(F.collect_list("term")).scalar())
-    query = eligible.where(has_term).orderBy(F.desc(F.coalesce("view_count", F.lit(0))), "post_id").limit(1)
-    query_weights = _known_terms(query, known).select("term", F.col("post_id").alias("query_id"), _raw_weight().alias("own"))
-    query_weights = materialize(query_weights)
-    query_length = query_weights.agg(F.sqrt(F.sum(F.col("own") * F.col("own")))).scalar()
+    documents = with_terms(question_bodies(posts))
+    idf = _stored_idf(documents)
+    if query_id is None:
+        query_id = _most_viewed_with_terms(documents, idf)
+    query = F.lit(query_id).cast("bigint")
+    own_counts = _term_counts(documents.where(F.col("post_id") == query))
+    weights = materialize(idf.join(own_counts, "term", "left").select("term", "idf", _raw_weight().alias("own")))
+    own_length = weights.agg(F.sqrt(F.sum(F.col("own") ** 2))).scalar()
     similarities = (
-        _known_terms(documents, known)
-        .join(query_weights, "term", "left")
+        join_lookup(_term_counts(documents.where(F.col("post_id") != query)), weights, "term")
         .groupBy("post_id")
-        .agg(
-            F.max("query_id").alias("query_id"),
-            (F.sum(_raw_weight() * F.col("own")) / F.sqrt(F.sum(_raw_weight() * _raw_weight()))).alias("projection"),
-        )
-        .where(F.col("post_id") != F.col("query_id"))
-        .select("query_id", "post_id", (F.col("projection") / query_length).alias("similarity"))
+        .agg(F.sqrt(F.sum(_raw_weight() ** 2)).alias("length"), F.sum(_raw_weight() * F.col("own")).alias("product"))
+        .where(F.col("product").isNotNull())
+        .withColumn("similarity", F.col("product") / F.col("length") / own_length)
+        .select(query.alias("query_id"), "post_id", "similarity")
     )
     return top_rows(similarities, [F.round("similarity", 9).desc(), "post_id"], k)
 
 
+def _most_viewed_with_terms(documents: DataFrame, known: DataFrame) -> int | None:
+    """Usually that is the most viewed of all, so the other bodies are only read if it has no known term."""
+    most_viewed = F.max_by("post_id", F.struct(F.coalesce("view_count", F.lit(0)), F.bitwise_not("post_id")))
+    favorite = documents.agg(most_viewed).first()[0]
+    for candidates in (documents.where(F.col("post_id") == favorite), documents):
+        having_terms = join_lookup(_term_counts(candidates), known, "term").select("post_id").distinct()
+        found = candidates.join(having_terms, "post_id").agg(most_viewed).first()[0]
+        if found is not None:
+            return found
+    return None
+
+
 def tag_word_counts(documents: DataFrame, tags: Column) -> DataFrame:
     """Per `tag` and `word` that meet: the documents they have `shared`, `with_tag` and `with_word`."""
     sets = documents.select(F.coalesce(tags, F.array()).alias("tags"), F.array_distinct(words()).alias("words"))
@@ -125,7 +141,8 @@ def tag_word_counts(documents: DataFrame, tags: Column) -> DataFrame:
 def tag_keywords(posts: DataFrame, k: int = 10) -> DataFrame:
     """Per tag, the `k` words whose set of questions overlaps most with the tag's (Jaccard index)."""
     overlap = F.col("shared") / (F.col("with_tag") + F.col("with_word") - F.col("shared"))
-    scored = tag_word_counts(question_bodies(posts), tag_set()).select("tag", "word", "shared", overlap.alias("overlap"))
+    pairs = tag_word_counts(question_bodies(posts), tag_set())
+    scored = pairs.select("tag", "word", "shared", overlap.alias("overlap"))
     return top_per_group(scored, ["tag"], [F.desc("overlap"), "word"], k)
 
 
@@ -136,5 +153,5 @@ def frequent_words(posts: DataFrame, k: int = 100) -> DataFrame:
     counts are exact.
     """
     counts = posts.select(F.explode(words()).alias("word")).groupBy("word").count()
-    total_words = counts.agg(F.sum("count")).scalar()
-    return top_rows(counts, [F.desc("count"), "word"], k).select("rank", "word", "count", total_words.alias("total_words"))
+    total_words = counts.agg(F.sum("count")).scalar().alias("total_words")
+    return top_rows(counts, [F.desc("count"), "word"], k).select("rank", "word", "count", total_words)

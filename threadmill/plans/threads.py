@@ -101,5 +101,6 @@ def summarize_threads(threads: DataFrame) -> DataFrame:
             F.max(F.array_max(times)).alias("last_activity_at"),
         )
         .join(participants, "question_id")
-        .select(F.col("question_id").alias("post_id"), "title", "answer_ids", "comments", "participants", "last_activity_at")
+        .withColumnRenamed("question_id", "post_id")
+        .select("post_id", "title", "answer_ids", "comments", "participants", "last_activity_at")
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects behind a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
@@ -20,13 +22,13 @@ def escape_glob(path: str) -> str:
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path or glob pattern."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return bool(file_system.globStatus(path))
 
 
 def list_data(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder, without markers and drafts; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(path))
@@ -34,14 +36,14 @@ def list_data(spark: SparkSession, folder: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     file_system.mkdirs(path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. An existing target is an error and is never replaced."""
-    file_system, source_path = _resolve(spark, source)
-    _, target_path = _resolve(spark, target)
+    file_system, source_path = resolve(spark, source)
+    _, target_path = resolve(spark, target)
     if file_system.exists(target_path):
         raise FileExistsError(target)
     if not file_system.rename(source_path, target_path):
@@ -51,7 +53,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, draft)
+    file_system, path = resolve(spark, draft)
     stream = file_system.create(path, False)
     try:
         stream.write(bytearray(text, "utf-8"))
@@ -62,7 +64,7 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
 
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small file written by `publish_text`."""
-    file_system, path = _resolve(spark, file)
+    file_system, path = resolve(spark, file)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,75 +13,69 @@ from pyspark.sql.types import StructType
 
 from threadmill.operators.ranking import first_per_group
 from threadmill.sources import files
+from threadmill.sources.workspace import cached
 
 SHARDS = 1024
 IDS_PER_RANGE = 1 << 24
 
 
-def id_range(column: str) -> Column:
-    """A `locality` for ids that are handed out in sequence."""
-    return F.floor(F.col(column) / IDS_PER_RANGE)
-
-
+@dataclass(frozen=True)
 class KeyedTable:
-    """A stored table that holds, for each key, the row with the greatest `newest_by` values.
+    """A stored table that holds, for each integer `key`, the row with the greatest `newest_by` values.
 
     Merging is idempotent and does not depend on the order of batches, so a batch may be delivered again
-    after a failure. Rows lie in up to `SHARDS` folders chosen by `locality`, a whole number derived from
-    the key, and a merge rewrites only the shards that its batch touches. It writes them to a new folder
-    and then publishes a new list of shards, so a merge that stops leaves the table as it was.
-    One writer at a time is supported.
+    after a failure. Rows lie in up to `SHARDS` folders by ranges of the key, and a merge rewrites only the
+    shards that its batch touches. It writes them to a new folder and then publishes a new list of shards,
+    so a merge that stops leaves the table as it was. One writer at a time is supported.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        newest_by: Sequence[str],
-        locality: Column,
-    ):
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-        self._keys = keys
-        self._newest_first = [F.desc_nulls_last(column) for column in newest_by]
-        self._shard = F.pmod(locality, F.lit(SHARDS)).cast("int").alias("shard")
+    spark: SparkSession
+    path: str
+    schema: StructType
+    key: str
+    newest_by: Sequence[str]
 
     def read(self) -> DataFrame:
-        _, shards = self._latest()
-        return self._read_shards(list(shards.values()))
+        return self._read_shards(self._latest()[1].values())
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys and replace the rows that it has newer versions of."""
-        batch = batch.select(*self._schema.names).persist()
-        try:
-            touched = [f"shard={shard}" for shard in batch.agg(F.collect_set(self._shard)).first()[0]]
+        with cached(batch.select(*self.schema.names)) as rows:
+            touched = [f"shard={shard}" for shard in rows.agg(F.collect_set(self._shard())).first()[0]]
             if touched:
-                self._rewrite(touched, batch)
-        finally:
-            batch.unpersist()
+                self._rewrite(touched, rows)
 
     def live_folders(self) -> list[str]:
         """The data folders in use. Any other folder under `data/` may be expired once no one reads it."""
-        _, shards = self._latest()
-        return sorted(f"{self._path}/{folder}" for folder in shards.values())
+        return sorted(f"{self.path}/{folder}" for folder in self._latest()[1].values())
 
     def _rewrite(self, touched: list[str], batch: DataFrame) -> None:
+        """Only the keys in the batch are ranked; the other rows of its shards are copied across."""
         version, shards = self._latest()
-        current = self._read_shards([shards[name] for name in touched if name in shards])
-        merged = first_per_group(current.union(batch), self._keys, self._newest_first).select("*", self._shard)
+        stored = [shards[name] for name in touched if name in shards]
+        if stored:
+            current, keys = self._read_shards(stored), batch.select(self.key).distinct()
+            contested, others = (current.join(keys, self.key, how) for how in ("left_semi", "left_anti"))
+            merged = self._newest(contested.unionByName(batch)).union(others.withColumn("shard", self._shard()))
+        else:
+            merged = self._newest(batch)
         folder = f"data/{uuid.uuid4().hex}"
-        merged.hint("rebalance", "shard").write.partitionBy("shard").parquet(f"{self._path}/{folder}")
+        merged.write.partitionBy("shard").parquet(f"{self.path}/{folder}")
         shards.update({name: f"{folder}/{name}" for name in touched})
-        files.publish_text(self._spark, f"{self._path}/versions", f"{version + 1:012d}", json.dumps(shards))
+        files.publish_text(self.spark, f"{self.path}/versions", f"{version + 1:012d}", json.dumps(shards))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = first_per_group(rows, [self.key], [F.desc_nulls_last(column) for column in self.newest_by])
+        return newest.withColumn("shard", self._shard()).hint("rebalance", "shard")
+
+    def _shard(self) -> Column:
+        return F.pmod(F.floor(F.col(self.key) / IDS_PER_RANGE), F.lit(SHARDS))
 
     def _latest(self) -> tuple[int, dict[str, str]]:
-        versions = files.list_data(self._spark, f"{self._path}/versions")
+        versions = files.list_data(self.spark, f"{self.path}/versions")
         if not versions:
             return 0, {}
-        return int(versions[-1]), json.loads(files.read_text(self._spark, f"{self._path}/versions/{versions[-1]}"))
+        return int(versions[-1]), json.loads(files.read_text(self.spark, f"{self.path}/versions/{versions[-1]}"))
 
-    def _read_shards(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
+    def _read_shards(self, folders: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))

@@ -6,14 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions import xml
+from threadmill.functions.arrays import evaluated_once
 from threadmill.schema import STRING, Profile, Table
 
 
-def _evaluated_once(*columns: Column) -> Column:
-    """Columns behind a generator. Catalyst would otherwise copy them into every later filter."""
-    return F.inline(F.array(F.struct(*columns)))
-
-
 def row_lines(lines: DataFrame) -> DataFrame:
     return lines.where(xml.is_row_line(F.col("line_text")))
 
@@ -25,7 +21,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     other line. Only records have attributes.
     """
     line = F.col("line_text")
-    parsed = lines.select("*", _evaluated_once(xml.parse_attributes(line).alias("attributes")))
+    parsed = lines.select("*", evaluated_once(xml.parse_attributes(line).alias("attributes")))
     return parsed.withColumn("is_valid", F.when(xml.is_row_line(line), F.col("attributes").isNotNull()))
 
 
@@ -52,7 +48,7 @@ def type_lines(lines: DataFrame, table: Table) -> DataFrame:
     conversions = [xml.read_as(F.col(field.column), field.type).alias(f"_{field.column}") for field in converted]
     typed = {field.column: F.col(f"_{field.column}") for field in converted}
     bad_fields = [F.when(F.col(name).isNotNull() & typed[name].isNull(), name) for name in sorted(typed)]
-    return rows.select("*", _evaluated_once(*conversions)).select(
+    return rows.select("*", evaluated_once(*conversions)).select(
         *(typed[name].alias(name) if name in typed else name for name in rows.columns),
         F.concat_ws(",", *bad_fields).alias("bad_fields"),
     )

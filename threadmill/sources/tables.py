@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.schema import Profile, Table
+from threadmill.concurrency import run_concurrently
+from threadmill.schema import Table
 from threadmill.sources.lines import read_lines, write_lines
-from threadmill.sources.records import usable_records
 from threadmill.sources.workspace import new_folder
 
 POST_ARCHIVES = ("post_lines", "train_lines", "test_lines")
@@ -37,16 +39,15 @@ def unpack(lines: DataFrame) -> str:
     return write_lines(lines, new_folder(lines.sparkSession, "dump"))
 
 
-def dump_folder(spark: SparkSession, data_dir: str, *archives: str) -> str:
-    """A folder with the XML files of some archives."""
-    return unpack(read_archive(spark, data_dir, *archives))
+def dump_folder(spark: SparkSession, data_dir: str, archive: str) -> str:
+    """A folder with the XML files of an archive."""
+    return unpack(read_archive(spark, data_dir, archive))
 
 
-def dump_lines(spark: SparkSession, data_dir: str, *archives: str) -> DataFrame:
-    """The lines of some archives, read from their XML files."""
-    return read_lines(spark, dump_folder(spark, data_dir, *archives))
+def dump_folders(spark: SparkSession, data_dir: str, *archives: str) -> list[str]:
+    return run_concurrently(partial(dump_folder, spark, data_dir), archives)
 
 
-def dump_records(spark: SparkSession, data_dir: str, profile: Profile, *archives: str) -> DataFrame:
-    """The records in the XML files of some archives that an analysis can use."""
-    return usable_records(dump_lines(spark, data_dir, *archives), profile)
+def dump_lines(spark: SparkSession, data_dir: str, *archives: str) -> DataFrame:
+    """The pooled lines of some archives, read from their XML files."""
+    return read_lines(spark, *dump_folders(spark, data_dir, *archives))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.schema import POSTS, USERS, Table
-from threadmill.sources.keyed_table import KeyedTable, id_range
+from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.records import read_records
 
 
@@ -28,7 +28,7 @@ class Versioning:
 
     def open(self, spark: SparkSession, path: str) -> KeyedTable:
         schema = StructType.fromDDL(f"{self.table.ddl}, file_name string, line_text string")
-        return KeyedTable(spark, path, schema, [self.key], self.newest_by, id_range(self.key))
+        return KeyedTable(spark, path, schema, self.key, self.newest_by)
 
 
 POST_VERSIONS = Versioning(POSTS, "post_id", ("last_activity_date", "file_name", "line_text"))

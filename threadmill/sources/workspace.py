@@ -9,11 +9,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from threadmill.sources.files import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scratch_spaces: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -29,7 +35,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/threadmill-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/threadmill-{spark.sparkContext.applicationId}-{purpose}-{uuid.uuid4().hex}"
+    if _open_scratch_spaces:
+        _open_scratch_spaces[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that `new_folder` handed out meanwhile, in any thread.
+
+    Results are lazy and may read those folders, so write or collect them inside the block.
+    """
+    _open_scratch_spaces.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_scratch_spaces.pop():
+            file_system, path = resolve(spark, folder)
+            file_system.delete(path, True)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -47,3 +71,12 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     """Like `materialize`, and also return some aggregates over the whole table."""
     table = materialize(rows)
     return table, table.agg(*(measure.alias(name) for name, measure in measures.items())).first()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a few actions in a row. Lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

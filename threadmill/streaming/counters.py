@@ -10,16 +10,15 @@ from threadmill.operators.ranking import top_per_group
 from threadmill.operators.statistics import total
 from threadmill.plans.engagement import mean_score_by_favorites
 from threadmill.plans.posts import questions
-from threadmill.sources.keyed_table import id_range
-from threadmill.streaming.sinks import MergeSink
+from threadmill.streaming.sinks import ChangeSink
 
 
-def favorite_means(posts: DataFrame, output_dir: str) -> MergeSink:
+def favorite_means(posts: DataFrame, output_dir: str) -> ChangeSink:
     """The mean score per favorite count, by the same plan as in batch."""
-    return MergeSink.of_aggregate(mean_score_by_favorites(posts), output_dir, ["favorite_count"], id_range("favorite_count"))
+    return ChangeSink(mean_score_by_favorites(posts), output_dir, ["favorite_count"])
 
 
-def daily_votes(votes: DataFrame, output_dir: str) -> MergeSink:
+def daily_votes(votes: DataFrame, output_dir: str) -> ChangeSink:
     """Votes and bounties per day and type. Vote ids are remembered, so a copy is dropped however late it is."""
     counts = (
         votes.dropna(subset=["created_at", "vote_type_id"])
@@ -27,10 +26,10 @@ def daily_votes(votes: DataFrame, output_dir: str) -> MergeSink:
         .groupBy(F.col("created_at").cast("date").alias("vote_date"), "vote_type_id")
         .agg(F.count("*").alias("votes"), total("bounty_amount").alias("bounty_total"))
     )
-    return MergeSink.of_aggregate(counts, output_dir, ["vote_date", "vote_type_id"], F.year("vote_date"))
+    return ChangeSink(counts, output_dir, ["vote_date", "vote_type_id"])
 
 
-def tag_windows(posts: DataFrame, output_dir: str, length: str = "28 days", step: str = "7 days") -> MergeSink:
+def tag_windows(posts: DataFrame, output_dir: str, length: str = "28 days", step: str = "7 days") -> ChangeSink:
     """Questions per tag in sliding windows. All tags are kept, as a late question can lift any into the top."""
     counts = (
         questions(posts)
@@ -39,7 +38,7 @@ def tag_windows(posts: DataFrame, output_dir: str, length: str = "28 days", step
         .agg(F.count("*").alias("questions"))
         .select(F.col("window.start").cast("date").alias("window_start"), "tag", "questions")
     )
-    return MergeSink.of_aggregate(counts, output_dir, ["window_start", "tag"], F.year("window_start"))
+    return ChangeSink(counts, output_dir, ["window_start", "tag"])
 
 
 def top_tags_per_window(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -1,72 +1,100 @@
-"""Streams tied to stored tables. A sink may be stopped and started again without losing or doubling rows.
-
-`start()` works through what has arrived and then stops; `start(every="1 minute")` keeps running.
-"""
+"""Streams tied to stored tables. A sink may be stopped and started again without losing or doubling rows."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from threadmill.operators.ranking import first_per_group
 from threadmill.sources import files
 from threadmill.sources.keyed_table import KeyedTable
 
-_BATCH = "updated_in_batch"
-
-
-def _start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
-    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", f"{output_dir}/checkpoint").start()
-
 
 def table_dir(output_dir: str) -> str:
     return f"{output_dir}/table"
 
 
-class AppendSink:
-    """Appends a stream's rows to a Parquet table. Spark's file log hides the output of unfinished batches."""
+@dataclass(frozen=True)
+class Sink(ABC):
+    """A stream of `rows` that is stored in `output_dir/table`, with its progress in `output_dir/checkpoint`."""
 
-    def __init__(self, rows: DataFrame, output_dir: str, partition_by: Sequence[str] = ()):
-        self._rows = rows
-        self._output_dir = output_dir
-        self._partition_by = partition_by
+    rows: DataFrame
+    output_dir: str
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        writer = self._rows.writeStream.format("parquet").partitionBy(*self._partition_by)
-        return _start(writer.option("path", table_dir(self._output_dir)), self._output_dir, every)
+        """Work through what has arrived and stop, or keep running at an interval such as `1 minute`."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return self._writer().trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        spark, path = self._rows.sparkSession, table_dir(self._output_dir)
+        """The result as it is stored now."""
+
+    @abstractmethod
+    def _writer(self) -> DataStreamWriter:
+        """How a batch gets into the table."""
+
+    def _read_table(self, schema: StructType) -> DataFrame:
+        spark, path = self.rows.sparkSession, table_dir(self.output_dir)
         files.make_folder(spark, path)
-        return spark.read.schema(self._rows.schema).parquet(path)
+        return spark.read.schema(schema).parquet(path)
 
 
-class MergeSink:
-    """Merges a stream's rows into a `KeyedTable`. A batch that is repeated after a failure changes nothing."""
+@dataclass(frozen=True)
+class AppendSink(Sink):
+    """Appends rows to a Parquet table. Spark's file log hides the output of unfinished batches."""
 
-    def __init__(self, rows: DataFrame, output_dir: str, table: KeyedTable):
-        self._rows = rows
-        self._output_dir = output_dir
-        self._table = table
+    partition_by: Sequence[str] = ()
 
-    @classmethod
-    def of_aggregate(cls, totals: DataFrame, output_dir: str, keys: Sequence[str], locality: Column) -> MergeSink:
-        """Publish an aggregation. After each batch, just the groups that it changed replace their stored rows."""
-        schema = totals.withColumn(_BATCH, F.lit(0).cast("bigint")).schema
-        table = KeyedTable(totals.sparkSession, table_dir(output_dir), schema, keys, [_BATCH], locality)
-        return cls(totals, output_dir, table)
+    def read(self) -> DataFrame:
+        return self._read_table(self.rows.schema)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        return _start(self._rows.writeStream.outputMode("update").foreachBatch(self._merge), self._output_dir, every)
+    def _writer(self) -> DataStreamWriter:
+        writer = self.rows.writeStream.format("parquet").partitionBy(*self.partition_by)
+        return writer.option("path", table_dir(self.output_dir))
+
+
+@dataclass(frozen=True)
+class ChangeSink(Sink):
+    """Publishes an aggregation: every batch appends the groups that it changed, and rewrites nothing.
+
+    A group's current row is that of its latest batch, so a batch repeated after a failure does no harm.
+    """
+
+    keys: Sequence[str]
+
+    def changes(self) -> DataFrame:
+        """Every published version of every group, with its `batch_id`."""
+        return self._read_table(self._numbered(self.rows, 0).schema)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(_BATCH)
+        return first_per_group(self.changes(), self.keys, [F.desc("batch_id")]).drop("batch_id")
+
+    def _writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.outputMode("update").foreachBatch(self._publish)
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        self._numbered(batch, batch_id).write.mode("append").parquet(table_dir(self.output_dir))
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
+    @staticmethod
+    def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
-Sink = AppendSink | MergeSink
+@dataclass(frozen=True)
+class MergeSink(Sink):
+    """Upserts every batch into a `KeyedTable`, which ignores a batch that it has seen before."""
+
+    table: KeyedTable
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.foreachBatch(lambda batch, _: self.table.merge(batch))

@@ -6,24 +6,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.times import duration, seconds_between, time_slot
-from threadmill.plans.cohorts import VETERAN_WINDOW, ActivityWindow, aged_posts
-from threadmill.plans.posts import answers, is_question, questions
-from threadmill.sources.keyed_table import id_range
-from threadmill.streaming.sinks import AppendSink, MergeSink
+from threadmill.operators.joins import salted_join
+from threadmill.plans.cohorts import VETERAN_WINDOW, ActivityWindow, signups, with_age
+from threadmill.plans.posts import answers, is_question, questions, user_posts
+from threadmill.streaming.sinks import AppendSink, ChangeSink
 
 SESSION_GAP_MINUTES = 30
 
+_SPANS_PER_SLOT = 7
+
 
 def veteran_status(
-    posts: DataFrame, users: DataFrame, output_dir: str, window: ActivityWindow = VETERAN_WINDOW
-) -> MergeSink:
+    posts: DataFrame, users: DataFrame, output_dir: str, window: ActivityWindow = VETERAN_WINDOW, salts: int = 8
+) -> ChangeSink:
     """Each user's first question and veteran status, from a stream of posts and a table of users.
 
     The state is a count and two minima per user, so an old post that arrives late simply corrects it.
     """
     first_question = F.min(F.when(is_question(), F.struct("created_at", "post_id")))
     status = (
-        aged_posts(posts, users, window)
+        with_age(salted_join(user_posts(posts), signups(users), ["user_id"], "post_id", salts), window)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("posts"),
@@ -32,32 +34,38 @@ def veteran_status(
             F.max("in_window").alias("is_veteran"),
         )
     )
-    return MergeSink.of_aggregate(status, output_dir, ["user_id"], id_range("user_id"))
+    return ChangeSink(status, output_dir, ["user_id"])
 
 
-def quick_answers(question_posts: DataFrame, answer_posts: DataFrame, output_dir: str, hours: int = 24) -> AppendSink:
+def quick_answers(
+    question_posts: DataFrame, answer_posts: DataFrame, output_dir: str, hours: int = 24, salts: int = 4
+) -> AppendSink:
     """Report once each answer given within `hours` of its question, whichever of the two arrives first.
 
-    Time slots are part of the join key: a question waits in the two slots that its span touches. The
-    answers to a much-answered question thus spread over the state store instead of piling up on one key.
+    Besides the salt, a time slot is part of the join key, and a question waits only in the slots that its
+    span touches. The answers to a much-answered question thus spread over the whole state store.
     """
-    slot = time_slot("created_at", hours * 3_600)
-    asked = questions(question_posts).select(
-        F.col("post_id").alias("question_id"),
-        F.col("owner_user_id").alias("asker"),
-        F.col("created_at").alias("asked_at"),
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
+    slot_seconds = _SPANS_PER_SLOT * hours * 3_600
+    asked = (
+        questions(question_posts)
+        .select(
+            F.col("post_id").alias("question_id"),
+            F.col("owner_user_id").alias("asker"),
+            F.col("created_at").alias("asked_at"),
+            (F.col("created_at") + duration(hours=hours)).alias("deadline"),
+        )
+        .withColumn("slot", F.explode(F.sequence(*(time_slot(end, slot_seconds) for end in ("asked_at", "deadline")))))
     )
     answered = answers(answer_posts).select(
         F.col("post_id").alias("answer_id"),
         F.col("parent_id").alias("question_id"),
         F.col("owner_user_id").alias("answerer"),
         F.col("created_at").alias("answered_at"),
-        slot.alias("slot"),
+        time_slot("created_at", slot_seconds).alias("slot"),
     )
     matches = (
-        answered.join(asked, ["question_id", "slot"])
-        .where(F.col("answered_at").between(F.col("asked_at"), F.col("asked_at") + duration(hours=hours)))
+        salted_join(answered, asked, ["question_id", "slot"], "answer_id", salts)
+        .where(F.col("answered_at").between(F.col("asked_at"), F.col("deadline")))
         .select(
             "answer_id",
             "question_id",
@@ -70,7 +78,7 @@ def quick_answers(question_posts: DataFrame, answer_posts: DataFrame, output_dir
 
 def activity_bursts(
     posts: DataFrame, comments: DataFrame, output_dir: str, gap_minutes: int = SESSION_GAP_MINUTES
-) -> MergeSink:
+) -> ChangeSink:
     """Each user's posts and comments, summed up per time slot of one session gap. See `sessions`.
 
     Events in one slot always share a session, so a burst never has to be split or withdrawn. That lets
@@ -88,7 +96,7 @@ def activity_bursts(
             F.count("comment_id").alias("comments"),
         )
     )
-    return MergeSink.of_aggregate(bursts, output_dir, ["user_id", "slot"], F.year("started_at"))
+    return ChangeSink(bursts, output_dir, ["user_id", "slot"])
 
 
 def sessions(bursts: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
