@@ -98,3 +98,7 @@ def test_command_line_explains_mistakes(spark, awkward_dir, tmp_path):
         cli.main(["run", "top_tags", str(tmp_path / "absent")])
     with pytest.raises(SystemExit, match="no option 'n'; it takes: k"):
         cli.main(["run", "top_tags", awkward_dir, "n=3"])
+    with pytest.raises(SystemExit, match="Input not found: .*posts.parquet"):
+        cli.main(["run", "top_tags", str(tmp_path)])
+    with pytest.raises(SystemExit, match="Output already exists"):
+        cli.main(["run", "top_tags", awkward_dir, "--save", str(tmp_path)])

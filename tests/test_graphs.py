@@ -37,7 +37,7 @@ def test_pointers_end_at_a_root_or_nowhere(spark):
     assert_rows(follow_pointers(frame(spark, EDGES, chain + rings)), expected)
 
 
-def test_page_rank_equals_the_matrix_iteration(spark):
+def test_page_rank_equals_the_matrix_iteration(spark, as_if_large):
     rng = random.Random(2)
     edges = [(rng.randrange(8), rng.randrange(2, 12)) for _ in range(80)]
     weights = np.zeros((12, 12))
@@ -46,7 +46,7 @@ def test_page_rank_equals_the_matrix_iteration(spark):
     values = np.full(12, 1 / 12)
     for _ in range(4):
         values = 0.15 / 12 + 0.85 * values @ (weights / weights.sum(axis=1, keepdims=True))
-    assert_rows(page_rank(frame(spark, EDGES, edges), iterations=4), enumerate(values.tolist()))
+    assert_rows(page_rank(frame(spark, EDGES, edges), iterations=4, edges_per_salt=2), enumerate(values.tolist()))
 
 
 def merged_graph(arcs, label):

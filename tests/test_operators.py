@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import threading
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame, pairwise_auc, plan_of, rows_of
+from threadmill.concurrency import run_concurrently
 from threadmill.operators.bootstrap import resampled_means
 from threadmill.operators.joins import join_lookup
 from threadmill.operators.ordered import number_rows, scan_in_order
@@ -124,3 +126,15 @@ def test_sharded_bootstrap_has_the_distribution_of_plain_resampling(spark, value
     plain = rng.choice(sample, (40_000, len(sample))).mean(axis=1)
     for share in (0.025, 0.25, 0.5, 0.75, 0.975):
         assert (plain <= np.quantile(ours, share)).mean() == pytest.approx(share, abs=0.02)
+
+
+def test_concurrent_actions_inherit_properties_but_do_not_share_them(spark):
+    context, both_written = spark.sparkContext, threading.Barrier(2, timeout=30)
+
+    def action(name):
+        context.setLocalProperty("own", name)
+        both_written.wait()
+        return context.getLocalProperty("inherited"), context.getLocalProperty("own")
+
+    context.setLocalProperty("inherited", "yes")
+    assert run_concurrently(action, "ab") == [("yes", "a"), ("yes", "b")]

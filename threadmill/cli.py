@@ -7,6 +7,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill import dump
@@ -20,6 +21,7 @@ from threadmill.sources.publishing import publish_tables
 from threadmill.sources.workspace import scratch_space
 
 _OPTION_TYPES = {"int": int, "int | None": int, "float": float, "Sequence[str]": lambda text: text.split(",")}
+_PATH_PROBLEMS = {"PATH_NOT_FOUND": "Input not found", "PATH_ALREADY_EXISTS": "Output already exists"}
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -130,3 +132,8 @@ def main(argv: Sequence[str] | None = None) -> None:
                 result.show(args.show, truncate=60)
     except (FileNotFoundError, ValueError) as error:
         sys.exit(f"threadmill: {error}")
+    except AnalysisException as error:
+        if error.getCondition() not in _PATH_PROBLEMS:
+            raise
+        (path,) = error.getMessageParameters().values()
+        sys.exit(f"threadmill: {_PATH_PROBLEMS[error.getCondition()]}: {path}")

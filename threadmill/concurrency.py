@@ -18,7 +18,8 @@ def run_concurrently(action: Callable[[Item], Result], items: Iterable[Item], pa
 
     Results keep the order of `items`. The jobs inherit the caller's job group, tags and scheduler pool.
     """
-    inherit = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
     with ThreadPoolExecutor(parallelism) as pool:
-        futures = [pool.submit(inherit(action), item) for item in items]
+        # Wrapping once per item gives each thread its own copy of the properties, which Spark writes to.
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -18,8 +18,8 @@ def duration(*, days: int = 0, hours: int = 0, minutes: int = 0) -> Column:
 
 
 def whole_seconds(time: str) -> Column:
-    """A time cut to whole seconds. They count from the year 1, as Spark would cut times before 1970 upwards."""
-    return F.unix_timestamp(F.col(time) + duration(days=_DAYS_BEFORE_1970))
+    """A time cut to whole seconds since 1970. Spark cuts towards 1970, so the time is moved past it meanwhile."""
+    return F.unix_timestamp(F.col(time) + duration(days=_DAYS_BEFORE_1970)) - _DAYS_BEFORE_1970 * DAY_SECONDS
 
 
 def seconds_between(start: str, end: str) -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.concurrency import run_concurrently
+from threadmill.functions.arrays import each_element
 from threadmill.functions.text import words
 from threadmill.models.labels import TrainingSet, above_threshold
 from threadmill.operators.ranking import top_rows
-from threadmill.operators.statistics import roc_areas, with_all_groups
+from threadmill.operators.statistics import roc_areas
 from threadmill.plans.text import HASH_BUCKETS
 from threadmill.sources import files
 from threadmill.sources.workspace import cached
@@ -50,7 +51,7 @@ def fit_detached(regression: LogisticRegression, rows: DataFrame) -> LogisticReg
 
 def with_probability(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
     """Add the model's probability of class 1 as a plain number."""
-    scored = model.transform(rows, {model.rawPredictionCol: "", model.predictionCol: "", model.probabilityCol: name})
+    scored = model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(name).transform(rows)
     return scored.withColumn(name, vector_to_array(name)[1])
 
 
@@ -107,8 +108,7 @@ def cross_validate(training: TrainingSet, grid: Sequence[Setting] = GRID, folds:
     """Each setting's mean held-out area under the ROC curve, and which setting `is_best`."""
     with cached(_hashed_folds(training, grid, folds)) as hashed:
         areas = roc_areas(_held_out_scores(hashed, grid), ["setting", "fold"])
-    measured = areas.groupBy("setting").agg(F.avg("auc").alias("mean_auc"))
-    means = with_all_groups(measured, "setting", range(len(grid)), counts=[])
+    means = areas.groupBy("setting").agg(F.avg("auc").alias("mean_auc"))
     return top_rows(means, [F.desc_nulls_last("mean_auc"), "setting"], len(grid)).select(
         *(F.lit(list(values))[F.col("setting")].alias(name) for name, values in zip(Setting._fields, zip(*grid))),
         F.lit(training.size).cast("bigint").alias("questions"),
@@ -127,17 +127,21 @@ def _hashed_folds(training: TrainingSet, grid: Sequence[Setting], folds: int) ->
 
 
 def _held_out_scores(hashed: DataFrame, grid: Sequence[Setting]) -> DataFrame:
-    """Every question's `score` under every `setting`, from a model fitted to the other folds."""
+    """Every question's `score` under every `setting`, from a model fitted to the other folds.
+
+    The fits run side by side. Scoring is then a single pass, in which a row meets only its own fold's models.
+    """
     folds = sorted(hashed.agg(F.collect_set("fold")).first()[0])
-    no_scores = hashed.limit(0).select(F.lit(0).alias("setting"), "fold", "label", F.lit(0.0).alias("score"))
-    if len(folds) < 2:
-        return no_scores
+    trials = list(itertools.product(range(len(grid)), folds)) if len(folds) > 1 else []
 
-    def score_fold(trial: tuple[int, int]) -> DataFrame:
+    def fit(trial: tuple[int, int]) -> LogisticRegressionModel:
         setting, fold = trial
-        model = fit_detached(_regression(grid[setting]), hashed.where(F.col("fold") != fold))
-        scored = with_probability(model, hashed.where(F.col("fold") == fold), "score")
-        return scored.select(F.lit(setting), "fold", "label", "score")
-
-    trials = [(setting, fold) for setting in range(len(grid)) for fold in folds]
-    return reduce(DataFrame.union, run_concurrently(score_fold, trials), no_scores)
+        return fit_detached(_regression(grid[setting]), hashed.where(F.col("fold") != fold))
+
+    scored, scores = hashed, [F.lit(0.0)] * len(grid)
+    for (setting, fold), model in zip(trials, run_concurrently(fit, trials)):
+        scored = with_probability(model, scored, f"score_{setting}_{fold}")
+        scores[setting] = F.when(F.col("fold") == fold, F.col(f"score_{setting}_{fold}")).otherwise(scores[setting])
+    return scored.select("fold", "label", F.array(*scores).alias("scores")).select(
+        "fold", "label", each_element("scores").alias("setting", "score")
+    )

@@ -31,7 +31,7 @@ def _log_odds(hits: Column, misses: Column) -> Column:
 
 @dataclass(frozen=True)
 class TagSuggester:
-    """`base_rates` has a row per candidate tag; `evidence` has a row per word that speaks for any."""
+    """`base_rates` has at most `candidates` rows and is broadcast; `evidence` has a row per telling word."""
 
     base_rates: DataFrame
     evidence: DataFrame

@@ -103,7 +103,7 @@ def _fold_in(vocabulary: DataFrame, trained: DataFrame, sentences: DataFrame, di
 
 def related_tags(tag_vectors: DataFrame, tag: str, k: int = 25) -> DataFrame:
     """The `k` tags closest to `tag`, best first; none if it has no vector."""
-    nearest = nearest_to(tag_vectors.withColumnRenamed("tag", "id"), tag, k)
+    nearest = nearest_to(tag_vectors.withColumnRenamed("tag", "id"), tag, k, tie_decimals=17)
     return nearest.select("rank", F.col("id").alias("tag"), "similarity")
 
 

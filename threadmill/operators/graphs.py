@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.joins import join_lookup
 from threadmill.operators.statistics import total
-from threadmill.sources.workspace import materialize, materialize_and_measure
+from threadmill.session import shuffle_partitions
+from threadmill.sources.workspace import cached, materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -82,29 +83,53 @@ def _double_paths(paths: DataFrame) -> DataFrame:
     return extended.union(paths.where("done"))
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_salt: int = 100_000
+) -> DataFrame:
     """Each `node` with its PageRank `value`. Repeated edges add weight; dead ends spread their value evenly.
 
     A node's value is `base + damping * inflow`, with one `base` for all. Only inflows are stored, and
     their total tells how much value sat in dead ends, so an iteration is one join and one aggregation.
+    The edges are partitioned once and stay where they are; only the inflows travel to them.
     """
     weighted = materialize(edges.groupBy("src", "dst").count())
     nodes, size = materialize_and_measure(
-        weighted.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), nodes=F.count("*")
+        weighted.select(F.stack(F.lit(2), "src", "count", "dst", F.lit(None)).alias("node", "count"))
+        .groupBy("node")
+        .agg(F.sum("count").alias("outgoing"), F.count("count").alias("edges"))
+        .withColumn("salts", 1 + F.floor(F.col("edges") / edges_per_salt)),
+        nodes=F.count("*"),
+        edges=total("edges"),
     )
-    node_count = max(size["nodes"], 1)
-    outgoing = weighted.groupBy("src").agg(F.sum("count").alias("outgoing"))
-    shares = materialize(
-        join_lookup(weighted, outgoing, "src").select(
-            F.col("src").alias("node"), "dst", (F.col("count") / F.col("outgoing")).alias("share")
-        )
+    partitions = min(shuffle_partitions(edges.sparkSession), 1 + size["edges"] // edges_per_salt)
+    placed = _salted_shares(weighted, nodes).repartition(partitions, "node", "salt")
+
+    even_share = 1 / max(size["nodes"], 1)
+    inflows, base = nodes.select("node", "salts", F.lit(0.0).alias("inflow")), even_share
+    with cached(placed.sortWithinPartitions("node", "salt")) as shares:
+        for _ in range(iterations):
+            inflows, passed = materialize_and_measure(_pass_on(shares, inflows, base, damping), value=total("inflow"))
+            base = (1 - damping * passed["value"]) * even_share
+    value = base + damping * F.coalesce("inflow", F.lit(0.0))
+    return nodes.join(inflows, "node", "left").select("node", value.alias("value"))
+
+
+def _salted_shares(weighted: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge's `share` of its source `node`, whose edges are dealt over salts, and its `dst`'s `salts`."""
+    shares = join_lookup(weighted.withColumnRenamed("src", "node"), nodes, "node").select(
+        "node",
+        F.pmod(F.xxhash64("dst"), F.col("salts")).alias("salt"),
+        "dst",
+        (F.col("count") / F.col("outgoing")).alias("share"),
     )
+    return materialize(join_lookup(shares, nodes.select(F.col("node").alias("dst"), "salts"), "dst"))
 
-    inflows = nodes.limit(0).withColumn("inflow", F.lit(0.0))
-    value = F.lit(1 / node_count)
-    for _ in range(iterations):
-        flows = join_lookup(shares, inflows, "node", "left").groupBy("dst").agg(F.sum(value * F.col("share")))
-        inflows, passed_on = materialize_and_measure(flows.toDF("node", "inflow"), value=total("inflow"))
-        base = (1 - damping * passed_on["value"]) / node_count
-        value = base + damping * F.coalesce("inflow", F.lit(0.0))
-    return nodes.join(inflows, "node", "left").select("node", value.alias("value"))
+
+def _pass_on(shares: DataFrame, inflows: DataFrame, base: float, damping: float) -> DataFrame:
+    """The next inflows. `base` stays outside the sums, so every iteration reuses the join's generated code."""
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    return (
+        shares.join(inflows.select("node", every_salt, "inflow"), ["node", "salt"], "left")
+        .groupBy(F.col("dst").alias("node"), "salts")
+        .agg((base * F.sum("share") + damping * total(F.col("share") * F.col("inflow"))).alias("inflow"))
+    )

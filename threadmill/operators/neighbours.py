@@ -21,6 +21,7 @@ from threadmill.functions.vectors import cosine, has_direction
 from threadmill.operators.joins import join_lookup
 from threadmill.operators.neighbour_kernels import best_in_shard, nearest_pivots, probes_for, routes, unit_rows
 from threadmill.operators.ranking import top_per_group, top_rows
+from threadmill.session import shuffle_partitions
 from threadmill.sources.workspace import materialize
 
 SHARD_ROWS = 32_768
@@ -37,8 +38,11 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("id", "vector").where(has_direction(F.col("vector")))
 
 
-def nearest_to(vectors: DataFrame, query_id: int | str | None, k: int) -> DataFrame:
-    """The exact `k` nearest rows to one row, by default the one with the smallest id. Nothing is shuffled."""
+def nearest_to(vectors: DataFrame, query_id: int | str | None, k: int, tie_decimals: int = 9) -> DataFrame:
+    """The exact `k` nearest rows to one row, by default the one with the smallest id. Nothing is shuffled.
+
+    Similarities that agree to `tie_decimals` places count as tied, and the smaller id comes first.
+    """
     usable = usable_vectors(vectors)
     eligible = usable if query_id is None else usable.where(F.col("id") == query_id)
     similarity = cosine(F.col("vector"), F.col("query.vector"))
@@ -47,7 +51,7 @@ def nearest_to(vectors: DataFrame, query_id: int | str | None, k: int) -> DataFr
         .where((F.col("id") != F.col("query.id")) & (F.size("vector") == F.size("query.vector")))
         .select(F.col("query.id").alias("query_id"), "id", similarity.alias("similarity"))
     )
-    return top_rows(scored, [F.round("similarity", 9).desc(), "id"], k)
+    return top_rows(scored, [F.round("similarity", tie_decimals).desc(), "id"], k)
 
 
 def exact_neighbours(vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -156,7 +160,7 @@ def _search(visits: DataFrame, members: DataFrame, k: int, block_rows: int, pivo
     """Let each visit search its shard. A popular shard is copied to as many tasks as its visitors need."""
     tasks = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
     # The work per task is far greater than its bytes suggest, so Spark must not coalesce these partitions.
-    partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(visits.sparkSession)
 
     def by_task(rows: DataFrame, block: Column) -> GroupedData:
         keyed = join_lookup(rows, tasks, "shard").withColumn("width", F.size("vector")).withColumn("block", block)

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.session import shuffle_partitions
 from threadmill.sources.workspace import materialize
 
 Columns = Mapping[str, Column]
@@ -33,11 +34,10 @@ def scan_in_order(
     """
     running, previous, following = running or {}, previous or {}, following or {}
     carried = [value.alias(name) for name, value in {**previous, **following}.items()]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = (
         rows.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
-        .repartitionById(partitions, "_slice")
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         .withColumn("_group", F.struct(*keys) if keys else F.lit(0))
         .withColumns({"_order": F.struct(*order), "_values": F.struct(F.lit(0), *carried)})
     )

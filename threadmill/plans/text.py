@@ -56,14 +56,15 @@ def vocabulary(documents: DataFrame, min_percent: int = 1, max_percent: int = 98
 
     However many documents there are, it has at most 100 / `min_percent` times the terms of an average one.
     """
-    n = documents.agg(F.count("*")).scalar()
-    return (
-        _term_counts(documents)
+    # Every document gets one blank term, whose frequency counts the documents without another pass.
+    counts = materialize(
+        _term_counts(documents.withColumn("terms", F.array_append("terms", "")))
         .groupBy("term")
         .agg(F.count("*").alias("doc_freq"), F.sum("term_count").alias("total_count"))
-        .where((100 * F.col("doc_freq")).between(min_percent * n, max_percent * n))
-        .withColumn("idf", F.log((1 + n) / (1 + F.col("doc_freq"))) + 1)
     )
+    n = counts.agg(F.max("doc_freq")).scalar()
+    kept = counts.where((F.col("term") != "") & (100 * F.col("doc_freq")).between(min_percent * n, max_percent * n))
+    return kept.withColumn("idf", F.log((1 + n) / (1 + F.col("doc_freq"))) + 1)
 
 
 def _stored_idf(documents: DataFrame) -> DataFrame:

@@ -22,3 +22,9 @@ RECOMMENDED_SETTINGS = {
 def build_session(name: str = "threadmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle width come from `spark-submit` or from `settings`."""
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How wide the session shuffles before adaptive execution coalesces."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -35,6 +35,11 @@ def list_data(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, path = resolve(spark, folder)
     file_system.mkdirs(path)

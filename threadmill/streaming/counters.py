@@ -10,6 +10,7 @@ from threadmill.operators.ranking import top_per_group
 from threadmill.operators.statistics import total
 from threadmill.plans.engagement import mean_score_by_favorites
 from threadmill.plans.posts import questions
+from threadmill.streaming.lateness import window_start_date, with_event_time
 from threadmill.streaming.sinks import ChangeSink
 
 
@@ -18,25 +19,28 @@ def favorite_means(posts: DataFrame, output_dir: str) -> ChangeSink:
     return ChangeSink(mean_score_by_favorites(posts), output_dir, ["favorite_count"])
 
 
-def daily_votes(votes: DataFrame, output_dir: str) -> ChangeSink:
-    """Votes and bounties per day and type. Vote ids are remembered, so a copy is dropped however late it is."""
+def daily_votes(votes: DataFrame, output_dir: str, horizon: str | None = None) -> ChangeSink:
+    """Votes and bounties per day and type. Vote ids are remembered across batches, so copies count once."""
     counts = (
-        votes.dropna(subset=["created_at", "vote_type_id"])
-        .dropDuplicates(["vote_id"])
-        .groupBy(F.col("created_at").cast("date").alias("vote_date"), "vote_type_id")
+        with_event_time(votes.where(F.col("vote_type_id").isNotNull()), horizon)
+        .dropDuplicates(["vote_id", "event_time"])
+        .groupBy(F.window("event_time", "1 day"), "vote_type_id")
         .agg(F.count("*").alias("votes"), total("bounty_amount").alias("bounty_total"))
+        .select(window_start_date().alias("vote_date"), "vote_type_id", "votes", "bounty_total")
     )
     return ChangeSink(counts, output_dir, ["vote_date", "vote_type_id"])
 
 
-def tag_windows(posts: DataFrame, output_dir: str, length: str = "28 days", step: str = "7 days") -> ChangeSink:
+def tag_windows(
+    posts: DataFrame, output_dir: str, length: str = "28 days", step: str = "7 days", horizon: str | None = None
+) -> ChangeSink:
     """Questions per tag in sliding windows. All tags are kept, as a late question can lift any into the top."""
     counts = (
-        questions(posts)
-        .select("created_at", F.explode(tag_set()).alias("tag"))
-        .groupBy(F.window("created_at", length, step), "tag")
+        with_event_time(questions(posts), horizon)
+        .select("event_time", F.explode(tag_set()).alias("tag"))
+        .groupBy(F.window("event_time", length, step), "tag")
         .agg(F.count("*").alias("questions"))
-        .select(F.col("window.start").cast("date").alias("window_start"), "tag", "questions")
+        .select(window_start_date().alias("window_start"), "tag", "questions")
     )
     return ChangeSink(counts, output_dir, ["window_start", "tag"])
 

@@ -15,6 +15,8 @@ from threadmill.operators.ranking import first_per_group
 from threadmill.sources import files
 from threadmill.sources.keyed_table import KeyedTable
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def table_dir(output_dir: str) -> str:
     return f"{output_dir}/table"
@@ -27,10 +29,20 @@ class Sink(ABC):
     rows: DataFrame
     output_dir: str
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Work through what has arrived and stop, or keep running at an interval such as `1 minute`."""
+    def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Work through what has arrived and stop, or keep running at an interval such as `1 minute`.
+
+        The first start fixes the number of state partitions for good, by default at the session's shuffle width.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self._writer().trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
+        writer = self._writer().trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/checkpoint")
+        settings = self.rows.sparkSession.conf
+        usual = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_PARTITIONS_SETTING, usual)
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -9,6 +9,7 @@ from threadmill.functions.times import duration, seconds_between, time_slot
 from threadmill.operators.joins import salted_join
 from threadmill.plans.cohorts import VETERAN_WINDOW, ActivityWindow, signups, with_age
 from threadmill.plans.posts import answers, is_question, questions, user_posts
+from threadmill.streaming.lateness import with_event_time
 from threadmill.streaming.sinks import AppendSink, ChangeSink
 
 SESSION_GAP_MINUTES = 30
@@ -38,34 +39,43 @@ def veteran_status(
 
 
 def quick_answers(
-    question_posts: DataFrame, answer_posts: DataFrame, output_dir: str, hours: int = 24, salts: int = 4
+    question_posts: DataFrame,
+    answer_posts: DataFrame,
+    output_dir: str,
+    hours: int = 24,
+    salts: int = 4,
+    horizon: str | None = None,
 ) -> AppendSink:
     """Report once each answer given within `hours` of its question, whichever of the two arrives first.
 
     Besides the salt, a time slot is part of the join key, and a question waits only in the slots that its
     span touches. The answers to a much-answered question thus spread over the whole state store.
     """
-    slot_seconds = _SPANS_PER_SLOT * hours * 3_600
+    span, slot_seconds = duration(hours=hours), _SPANS_PER_SLOT * hours * 3_600
     asked = (
-        questions(question_posts)
+        with_event_time(questions(question_posts), horizon, "question_time")
         .select(
+            "question_time",
             F.col("post_id").alias("question_id"),
             F.col("owner_user_id").alias("asker"),
             F.col("created_at").alias("asked_at"),
-            (F.col("created_at") + duration(hours=hours)).alias("deadline"),
+            (F.col("created_at") + span).alias("deadline"),
         )
         .withColumn("slot", F.explode(F.sequence(*(time_slot(end, slot_seconds) for end in ("asked_at", "deadline")))))
     )
-    answered = answers(answer_posts).select(
+    answered = with_event_time(answers(answer_posts), horizon, "answer_time").select(
+        "answer_time",
         F.col("post_id").alias("answer_id"),
         F.col("parent_id").alias("question_id"),
         F.col("owner_user_id").alias("answerer"),
         F.col("created_at").alias("answered_at"),
         time_slot("created_at", slot_seconds).alias("slot"),
     )
+    # The exact times decide. The same bounds on the event times tell Spark when state can be let go.
     matches = (
         salted_join(answered, asked, ["question_id", "slot"], "answer_id", salts)
         .where(F.col("answered_at").between(F.col("asked_at"), F.col("deadline")))
+        .where(F.col("answer_time").between(F.col("question_time"), F.col("question_time") + span))
         .select(
             "answer_id",
             "question_id",
@@ -77,24 +87,30 @@ def quick_answers(
 
 
 def activity_bursts(
-    posts: DataFrame, comments: DataFrame, output_dir: str, gap_minutes: int = SESSION_GAP_MINUTES
+    posts: DataFrame,
+    comments: DataFrame,
+    output_dir: str,
+    gap_minutes: int = SESSION_GAP_MINUTES,
+    horizon: str | None = None,
 ) -> ChangeSink:
     """Each user's posts and comments, summed up per time slot of one session gap. See `sessions`.
 
     Events in one slot always share a session, so a burst never has to be split or withdrawn. That lets
     the stream run in update mode without a watermark, which Spark's own session windows cannot.
     """
-    posted = posts.select(F.col("owner_user_id").alias("user_id"), "created_at").dropna()
-    commented = comments.select("comment_id", "user_id", "created_at").dropna().dropDuplicates(["comment_id"])
+    posted = with_event_time(posts.select(F.col("owner_user_id").alias("user_id"), "created_at").dropna(), horizon)
+    commented = with_event_time(comments.select("comment_id", "user_id", "created_at").dropna(), horizon)
     bursts = (
-        posted.unionByName(commented, allowMissingColumns=True)
-        .groupBy("user_id", time_slot("created_at", gap_minutes * 60).alias("slot"))
+        posted.unionByName(commented.dropDuplicates(["comment_id", "event_time"]), allowMissingColumns=True)
+        .groupBy("user_id", F.window("event_time", f"{gap_minutes} minutes"))
         .agg(
             F.min("created_at").alias("started_at"),
             F.max("created_at").alias("ended_at"),
             F.count_if(F.col("comment_id").isNull()).alias("posts"),
             F.count("comment_id").alias("comments"),
         )
+        .withColumn("slot", F.unix_seconds("window.start"))
+        .drop("window")
     )
     return ChangeSink(bursts, output_dir, ["user_id", "slot"])
 
