@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from tests.awkward_site import write_awkward_site
-from threadmill.session import build_session
+from threadmill.session import build_session, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -44,16 +45,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(new):
-        for key, value in new.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda new: stack.enter_context(changed_settings(spark, new))
 
 
 @pytest.fixture

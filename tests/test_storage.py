@@ -5,11 +5,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import at, lines_frame, rows_of, write_file, xml_row
 from threadmill.schema import POSTS
-from threadmill.sources import files, workspace
-from threadmill.sources.keyed_table import IDS_PER_RANGE
+from threadmill.sources import files, keyed_table, workspace
 from threadmill.sources.loading import DumpLoad, load_table, quarantined_lines, stored_records
 from threadmill.sources.publishing import publish_tables
 from threadmill.sources.tables import read_table
@@ -106,13 +106,26 @@ def test_a_merge_that_stops_leaves_the_table_intact(spark, tmp_path, monkeypatch
     assert scores(table) == [(1, 11)]
 
 
-def test_a_merge_rewrites_only_the_shards_it_touches(spark, tmp_path):
-    table = POST_VERSIONS.open(spark, str(tmp_path))
-    table.merge(versions(spark, (1, 10, None), (IDS_PER_RANGE, 20, None)))
-    before = set(table.live_folders())
-    table.merge(versions(spark, (2, 30, None)))
-    assert len(before) == 2 and len(before & set(table.live_folders())) == 1
-    assert scores(table) == [(1, 10), (2, 30), (IDS_PER_RANGE, 20)]
+def test_small_merges_leave_the_snapshot_alone_until_they_add_up(spark, tmp_path, monkeypatch):
+    def batch(ids, version):
+        rows = spark.range(ids.start, ids.stop, ids.step, numPartitions=1)
+        return rows.select(F.lit(version).alias("version"), "id", F.xxhash64("id", F.lit(version)).alias("payload"))
+
+    def merge(ids, version):
+        table.merge(batch(ids, version))
+        expected.update({key: max(version, expected.get(key, 0)) for key in ids})
+        assert rows_of(table.read().select("id", "version")) == sorted(expected.items())
+        assert table.read().columns == ["version", "id", "payload"]
+        return table.live_folders()
+
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_BATCHES", 2)
+    table, expected = keyed_table.KeyedTable(spark, str(tmp_path), batch(range(0), 0).schema, ["id"], ["version"]), {}
+    (snapshot,) = merge(range(10_000), 5)
+    for version, folders in [(7, 2), (3, 3), (6, 2)]:
+        live = merge(range(0, 12_000, 100 * version), version)
+        assert snapshot in live and len(live) == folders
+    (rewritten,) = merge(range(0, 12_000, 3), 6)
+    assert rewritten != snapshot
 
 
 def test_scratch_space_removes_its_own_tables_and_no_others(spark):

@@ -10,7 +10,7 @@ from threadmill.schema import ANY_RECORD
 from threadmill.sources.lines import folder_of
 from threadmill.sources.loading import STORED, load_table, quarantined_lines
 from threadmill.sources.records import validate_lines
-from threadmill.sources.tables import ALL_ARCHIVES, dump_lines, read_archive, read_table
+from threadmill.sources.tables import ALL_ARCHIVES, dump_lines, read_archive, read_table, restored_lines
 from threadmill.sources.workspace import new_folder
 
 
@@ -33,7 +33,7 @@ def split_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def dump_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every file, to find damaged or unfinished ones."""
-    return audits.file_audit(dump_lines(spark, data_dir, *ALL_ARCHIVES))
+    return audits.file_audit(restored_lines(read_archive(spark, data_dir, *ALL_ARCHIVES)))
 
 
 def attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from threadmill.sources import files
 from threadmill.sources.lines import folder_of, list_files, read_lines
 from threadmill.sources.loading import QUARANTINED, STORED, DumpLoad, load_table, stored_records
 from threadmill.sources.publishing import publish_tables
-from threadmill.sources.tables import ALL_ARCHIVES, dump_folder, read_archive, unpack
+from threadmill.sources.tables import ALL_ARCHIVES, read_archive, restore_files, restored_lines
 from threadmill.sources.upserts import POST_VERSIONS
 from threadmill.sources.workspace import new_folder
 
@@ -21,7 +21,7 @@ ACTIVITY_FOLDERS = ("votes", "comments", "badges", "posthistory", "postlinks")
 
 def _load(archived: DataFrame, folder: str, output_dir: str | None) -> DataFrame:
     spark, table = archived.sparkSession, TABLE_OF_FOLDER[folder]
-    routed = load_table(read_lines(spark, unpack(archived)), table, output_dir or new_folder(spark, table.name))
+    routed = load_table(restored_lines(archived), table, output_dir or new_folder(spark, table.name))
     return stored_records(routed, table)
 
 
@@ -68,7 +68,7 @@ def load_post_links(spark: SparkSession, data_dir: str, output_dir: str | None =
 def load_dump_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all five activity folders in one go, and report what each table received."""
     load = DumpLoad(spark, output_dir or new_folder(spark, "activity"))
-    load.run(dump_folder(spark, data_dir, "activity_lines"))
+    load.run(restore_files(read_archive(spark, data_dir, "activity_lines")))
     summaries = (
         load.read(folder).agg(
             F.lit(folder).alias("folder"),
@@ -83,7 +83,8 @@ def load_dump_table(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def resume_dump_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the activity files in two sittings that share only the ledger, and report what each file gave."""
-    dump, output_dir = dump_folder(spark, data_dir, "activity_lines"), output_dir or new_folder(spark, "activity")
+    dump = restore_files(read_archive(spark, data_dir, "activity_lines"))
+    output_dir = output_dir or new_folder(spark, "activity")
     half = max(1, list_files(spark, dump).count() // 2)
     DumpLoad(spark, output_dir).run(dump, files_per_batch=half, max_batches=1)
     resumed = DumpLoad(spark, output_dir)
@@ -94,7 +95,7 @@ def resume_dump_load(spark: SparkSession, data_dir: str, output_dir: str | None
 def publish_dump_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the whole dump and publish it as a data folder with one row per id, which all other jobs can read."""
     load = DumpLoad(spark, new_folder(spark, "load"))
-    load.run(unpack(read_archive(spark, data_dir, *ALL_ARCHIVES)))
+    load.run(restore_files(read_archive(spark, data_dir, *ALL_ARCHIVES)))
     return publish_tables(load, output_dir or new_folder(spark, "tables"))
 
 
@@ -105,7 +106,7 @@ def merge_post_updates(
 
     The first batch is delivered once more at the end, as a retrying sender would; that changes nothing.
     """
-    dump = dump_folder(spark, data_dir, "post_lines")
+    dump = restore_files(read_archive(spark, data_dir, "post_lines"))
     paths = [f"{dump}/{name}" for name in files.list_data(spark, dump)]
     deliveries = [paths[start::batches] for start in range(min(batches, len(paths)))]
     table = POST_VERSIONS.open(spark, output_dir or new_folder(spark, "current_posts"))

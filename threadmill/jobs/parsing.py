@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmill.plans.posts import with_default_metrics
 from threadmill.schema import BIGINT, INT, MEASURED_POSTS, POSTS, TIME, Profile
 from threadmill.sources import records
-from threadmill.sources.tables import dump_lines, read_archive
+from threadmill.sources.tables import read_archive, restored_lines
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the posts files, with the name of its file."""
-    return dump_lines(spark, data_dir, "post_lines")
+    return restored_lines(read_archive(spark, data_dir, "post_lines"))
 
 
 def filter_row_lines(spark: SparkSession, data_dir: str) -> DataFrame:

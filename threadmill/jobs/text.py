@@ -35,7 +35,7 @@ def body_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's counts of the vocabulary's terms."""
-    return text.bag_of_words(read_table(spark, data_dir, POSTS)).drop("idf")
+    return tfidf_weights(spark, data_dir).drop("weight")
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:

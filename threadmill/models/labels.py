@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.tags import lower_tags
 from threadmill.plans.posts import questions
 from threadmill.plans.tags import top_tags
+from threadmill.session import task_slots
 from threadmill.sources.workspace import materialize_and_measure
 
 THRESHOLD = 0.5
@@ -40,8 +41,8 @@ class TrainingSet:
     def from_posts(cls, posts: DataFrame, top_k: int = 10) -> TrainingSet:
         stored, measured = materialize_and_measure(questions(posts), size=F.count("*"))
         tags = [row.tag for row in top_tags(stored, top_k).collect()]
-        # Fitting runs hundreds of short jobs, which should not be spread over nearly empty partitions.
-        stored = stored.coalesce(1 + measured["size"] // _MIN_ROWS_PER_TASK)
+        # In every iteration of a fit, each partition sends a whole gradient, however few rows it holds.
+        stored = stored.coalesce(min(1 + measured["size"] // _MIN_ROWS_PER_TASK, task_slots(posts.sparkSession)))
         return cls(stored.withColumn("label", has_any_tag(tags)), measured["size"], tags)
 
     @property

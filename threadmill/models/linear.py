@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from threadmill.models.labels import TrainingSet, above_threshold
-from threadmill.plans.text import vocabulary, with_terms
+from threadmill.plans.text import TermWeighting, with_terms
 from threadmill.sources.workspace import cached
 
 INTERCEPT_TERM = "(intercept)"
@@ -23,22 +20,19 @@ _MAX_ITERATIONS = 500
 
 @dataclass(frozen=True)
 class LinearClassifier:
-    """A term must be in 1% of the bodies, so the model has at most 100 times the terms of an average body."""
+    """A top-tag classifier with one coefficient per term. Its size depends on the vocabulary, not on the data."""
 
-    weighting: PipelineModel
+    weighting: TermWeighting
     regression: LinearRegressionModel
-    known_terms: list[Row]
     training_size: int
 
     @classmethod
     def fit(cls, training: TrainingSet) -> LinearClassifier:
-        with cached(with_terms(training.examples).select("post_id", "label", "terms")) as documents:
-            known = sorted(vocabulary(documents).collect())
-            weighting = _weighting(known)
-            solver = "normal" if len(known) <= _MAX_TERMS_FOR_ONE_PASS else "l-bfgs"
-            least_squares = LinearRegression(regParam=0.0, solver=solver, maxIter=_MAX_ITERATIONS)
-            regression = least_squares.fit(weighting.transform(documents))
-        return cls(weighting, regression, known, training.size)
+        with cached(with_terms(training.examples).select("label", "terms")) as documents:
+            weighting = TermWeighting.fit(documents)
+            solver = "normal" if len(weighting.known) <= _MAX_TERMS_FOR_ONE_PASS else "l-bfgs"
+            least_squares = LinearRegression(featuresCol="weights", solver=solver, maxIter=_MAX_ITERATIONS)
+            return cls(weighting, least_squares.fit(weighting.transform(documents)), training.size)
 
     def score(self, questions: DataFrame, name: str = "score") -> DataFrame:
         """Add the model's value, which is not confined to [0, 1], and the 0/1 `prediction`."""
@@ -49,19 +43,6 @@ class LinearClassifier:
     def term_weights(self, spark: SparkSession) -> DataFrame:
         """Each term's `coefficient`: positive ones speak for a top tag. The intercept has its own row."""
         coefficients = self.regression.coefficients.toArray().tolist()
-        rows = [(known.term, known.doc_freq, value) for known, value in zip(self.known_terms, coefficients)]
+        rows = [(known.term, known.doc_freq, value) for known, value in zip(self.weighting.known, coefficients)]
         rows.append((INTERCEPT_TERM, self.training_size, self.regression.intercept))
         return spark.createDataFrame(rows, "term string, doc_freq bigint, coefficient double")
-
-
-def _weighting(known: list[Row]) -> PipelineModel:
-    """Counts, times idf, scaled to unit length. Spark needs a vocabulary, so an empty one gets a blank term."""
-    known = known or [Row(term="", idf=1.0)]
-    idf = Vectors.dense([row.idf for row in known])
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary([row.term for row in known], inputCol="terms", outputCol="counts"),
-            ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="raw"),
-            Normalizer(inputCol="raw", outputCol="features"),
-        ]
-    )

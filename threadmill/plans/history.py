@@ -89,10 +89,10 @@ def closed_periods(history: DataFrame) -> DataFrame:
 
 def moderation_votes(history: DataFrame) -> DataFrame:
     """Per voter and kind of action: their votes, and the different posts that they voted on."""
-    actions = history.where(F.col(_KIND).isin(*VOTED_CHANGES)).select("history_id", _KIND, "post_id", "new_text")
     return (
-        actions.distinct()
-        .withColumn("voter_id", F.explode(voter_ids(F.col("new_text"))))
+        history.where(F.col(_KIND).isin(*VOTED_CHANGES))
+        .select("history_id", _KIND, "post_id", F.explode(voter_ids(F.col("new_text"))).alias("voter_id"))
+        .distinct()
         .groupBy("voter_id", _KIND)
         .agg(F.count("*").alias("votes"), F.count_distinct("post_id").alias("posts"))
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, IndexToString, Normalizer
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from threadmill.functions.arrays import each_element
+from threadmill.functions.arrays import evaluated_once
 from threadmill.functions.tags import tag_set
 from threadmill.functions.text import plain_pieces, terms, words
 from threadmill.operators.joins import join_lookup
@@ -29,97 +31,102 @@ def hashed_term_frequencies(posts: DataFrame, buckets: int = HASH_BUCKETS) -> Da
     """The non-zero entries of each question's vector of hashed word counts. Nothing is shuffled."""
     hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=buckets)
     vectors = hashing.transform(question_bodies(posts).select("post_id", words().alias("words")))
-    sparse = vectors.select("post_id", F.unwrap_udt("counts").alias("sparse"))
-    entries = sparse.select("post_id", F.inline(F.arrays_zip("sparse.indices", "sparse.values")))
-    return entries.select("post_id", "indices", F.col("values").cast("bigint")).toDF("post_id", "bucket", "term_count")
+    entries = _entries(vectors, "counts")
+    return entries.select("post_id", "index", F.col("counts").cast("bigint")).toDF("post_id", "bucket", "term_count")
 
 
-def with_terms(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("terms", terms())
+def _entries(vectors: DataFrame, *columns: str) -> DataFrame:
+    """One row per `post_id` and `index`, from sparse vectors that all have their entries in the same places."""
+    sparse = vectors.select("post_id", *(F.unwrap_udt(column).alias(column) for column in columns))
+    values = (F.col(f"{column}.values").alias(column) for column in columns)
+    return sparse.select("post_id", F.inline(F.arrays_zip(F.col(f"{columns[0]}.indices").alias("index"), *values)))
 
 
-def _term_counts(documents: DataFrame) -> DataFrame:
-    """Each `term` of each document with its `term_count`, read off the sorted `terms` without a shuffle."""
-    ordered, length = F.col("ordered"), F.size("ordered")
-    run_starts = F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i - 1)), i))
-    runs = (
-        documents.select("post_id", F.sort_array("terms").alias("ordered"))
-        .withColumn("starts", F.array_compact(run_starts))
-        .select("*", each_element("starts").alias("run", "start"))
-    )
-    run_length = F.coalesce(F.get("starts", F.col("run") + 1), length) - F.col("start")
-    return runs.select("post_id", ordered[F.col("start")].alias("term"), run_length.cast("bigint").alias("term_count"))
+def with_terms(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("terms", terms())
 
 
 def vocabulary(documents: DataFrame, min_percent: int = 1, max_percent: int = 98) -> DataFrame:
-    """The `terms` found in `min_percent` to `max_percent` of the documents, with counts and smoothed `idf`.
-
-    However many documents there are, it has at most 100 / `min_percent` times the terms of an average one.
-    """
-    # Every document gets one blank term, whose frequency counts the documents without another pass.
+    """The `terms` found in `min_percent` to `max_percent` of the documents, with counts and smoothed `idf`."""
+    # Each document lists its different terms, a blank one that counts the documents, and then all its terms.
+    listed = documents.select("terms", F.array_append(F.array_distinct("terms"), "").alias("once")).select(
+        F.size("once").alias("different"), F.concat("once", "terms").alias("listed")
+    )
+    is_once = F.col("place") < F.col("different")
     counts = materialize(
-        _term_counts(documents.withColumn("terms", F.array_append("terms", "")))
+        listed.select("different", F.posexplode_outer("listed").alias("place", "term"))
         .groupBy("term")
-        .agg(F.count("*").alias("doc_freq"), F.sum("term_count").alias("total_count"))
+        .agg(F.count_if(is_once).alias("doc_freq"), F.count_if(~is_once).alias("total_count"))
     )
     n = counts.agg(F.max("doc_freq")).scalar()
     kept = counts.where((F.col("term") != "") & (100 * F.col("doc_freq")).between(min_percent * n, max_percent * n))
     return kept.withColumn("idf", F.log((1 + n) / (1 + F.col("doc_freq"))) + 1)
 
 
-def _stored_idf(documents: DataFrame) -> DataFrame:
-    """With the vocabulary's true size known, the planner can broadcast it, and rare words never reach a shuffle."""
-    return materialize(vocabulary(documents).select("term", "idf"))
+@dataclass(frozen=True)
+class TermWeighting:
+    """A vocabulary that travels to the executors, so that documents are weighted where they lie.
 
+    A term must be in 1% of the documents. However many there are, the vocabulary thus has at most 100
+    times the terms of an average one.
+    """
 
-def _raw_weight() -> Column:
-    return F.col("term_count") * F.col("idf")
+    known: list[Row]
+    counting: CountVectorizerModel
+    scaling: ElementwiseProduct
 
+    @classmethod
+    def fit(cls, documents: DataFrame) -> TermWeighting:
+        known = sorted(vocabulary(documents).collect())
+        # Spark refuses an empty vocabulary, and no document has a blank term.
+        names, idf = [row.term for row in known] or [""], [row.idf for row in known] or [1.0]
+        counting = CountVectorizerModel.from_vocabulary(names, inputCol="terms", outputCol="counts")
+        return cls(known, counting, ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="unscaled"))
 
-def bag_of_words(posts: DataFrame) -> DataFrame:
-    """Each question's counts of the vocabulary's terms, with their `idf`."""
-    documents = with_terms(question_bodies(posts))
-    known = join_lookup(_term_counts(documents), _stored_idf(documents), "term")
-    return known.select("post_id", "term", "term_count", "idf")
+    def transform(self, documents: DataFrame) -> DataFrame:
+        """From `terms`, add the sparse vectors `counts` and `weights`. The latter is TF-IDF at unit length."""
+        unscaled = self.scaling.transform(self.counting.transform(documents))
+        return Normalizer(inputCol="unscaled", outputCol="weights").transform(unscaled).drop("unscaled")
 
 
 def tfidf_weights(posts: DataFrame) -> DataFrame:
-    """Each question's term counts and TF-IDF weights, scaled to unit length."""
-    length = F.sqrt(F.sum(_raw_weight() ** 2).over(Window.partitionBy("post_id")))
-    return bag_of_words(posts).select("post_id", "term", "term_count", (_raw_weight() / length).alias("weight"))
+    """Each question's counts and unit-length TF-IDF weights of the vocabulary's terms."""
+    documents = with_terms(question_bodies(posts))
+    weighting = TermWeighting.fit(documents)
+    naming = IndexToString(inputCol="index", outputCol="term", labels=weighting.counting.vocabulary)
+    entries = naming.transform(_entries(weighting.transform(documents), "counts", "weights"))
+    return entries.select(
+        "post_id", "term", F.col("counts").cast("bigint").alias("term_count"), F.col("weights").alias("weight")
+    )
 
 
 def similar_questions(posts: DataFrame, query_id: int | None = None, k: int = 25) -> DataFrame:
     """The `k` questions closest by TF-IDF cosine to a given one, by default the most viewed with any term."""
     documents = with_terms(question_bodies(posts))
-    idf = _stored_idf(documents)
-    if query_id is None:
-        query_id = _most_viewed_with_terms(documents, idf)
-    query = F.lit(query_id).cast("bigint")
-    own_counts = _term_counts(documents.where(F.col("post_id") == query))
-    weights = materialize(idf.join(own_counts, "term", "left").select("term", "idf", _raw_weight().alias("own")))
-    own_length = weights.agg(F.sqrt(F.sum(F.col("own") ** 2))).scalar()
+    vectors = TermWeighting.fit(documents).transform(documents)
+    query = _most_viewed_with_terms(vectors if query_id is None else vectors.where(F.col("post_id") == query_id))
+    if query is None:
+        return posts.sparkSession.createDataFrame([], "query_id bigint, post_id bigint, similarity double, rank int")
+    products = ElementwiseProduct(scalingVec=query.weights.toArray(), inputCol="weights", outputCol="products")
+    similarity = F.aggregate(F.unwrap_udt("products")["values"], F.lit(0.0), lambda so_far, product: so_far + product)
     similarities = (
-        join_lookup(_term_counts(documents.where(F.col("post_id") != query)), weights, "term")
-        .groupBy("post_id")
-        .agg(F.sqrt(F.sum(_raw_weight() ** 2)).alias("length"), F.sum(_raw_weight() * F.col("own")).alias("product"))
-        .where(F.col("product").isNotNull())
-        .withColumn("similarity", F.col("product") / F.col("length") / own_length)
-        .select(query.alias("query_id"), "post_id", "similarity")
+        products.transform(vectors.where(F.col("post_id") != query.post_id))
+        .select("post_id", evaluated_once(similarity.alias("similarity")))
+        .where(F.col("similarity") > 0)
+        .select(F.lit(query.post_id).cast("bigint").alias("query_id"), "*")
     )
     return top_rows(similarities, [F.round("similarity", 9).desc(), "post_id"], k)
 
 
-def _most_viewed_with_terms(documents: DataFrame, known: DataFrame) -> int | None:
+def _most_viewed_with_terms(vectors: DataFrame) -> Row | None:
     """Usually that is the most viewed of all, so the other bodies are only read if it has no known term."""
-    most_viewed = F.max_by("post_id", F.struct(F.coalesce("view_count", F.lit(0)), F.bitwise_not("post_id")))
-    favorite = documents.agg(most_viewed).first()[0]
-    for candidates in (documents.where(F.col("post_id") == favorite), documents):
-        having_terms = join_lookup(_term_counts(candidates), known, "term").select("post_id").distinct()
-        found = candidates.join(having_terms, "post_id").agg(most_viewed).first()[0]
-        if found is not None:
-            return found
-    return None
+    most_viewed = [F.coalesce("view_count", F.lit(0)).desc(), "post_id"]
+    favorite = vectors.orderBy(*most_viewed).select("post_id").first()
+    if favorite is None:
+        return None
+    having_terms = vectors.where(F.size(F.unwrap_udt("counts")["indices"]) > 0)
+    found = having_terms.where(F.col("post_id") == favorite.post_id).select("post_id", "weights").collect()
+    return found[0] if found else having_terms.orderBy(*most_viewed).select("post_id", "weights").first()
 
 
 def tag_word_counts(documents: DataFrame, tags: Column) -> DataFrame:

@@ -4,78 +4,96 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.operators.ranking import first_per_group
 from threadmill.sources import files
-from threadmill.sources.workspace import cached
 
-SHARDS = 1024
-IDS_PER_RANGE = 1 << 24
+MAX_PENDING_SHARE = 0.25
+MAX_PENDING_BATCHES = 32
+
+
+class _Version(NamedTuple):
+    """The folders that make up the table, each with its size in bytes."""
+
+    number: int
+    snapshot: dict[str, int]
+    pending: dict[str, int]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table that holds, for each integer `key`, the row with the greatest `newest_by` values.
+    """A stored table that holds, for each value of its non-null `keys`, the row with the greatest `newest_by`.
 
-    Merging is idempotent and does not depend on the order of batches, so a batch may be delivered again
-    after a failure. Rows lie in up to `SHARDS` folders by ranges of the key, and a merge rewrites only the
-    shards that its batch touches. It writes them to a new folder and then publishes a new list of shards,
-    so a merge that stops leaves the table as it was. One writer at a time is supported.
+    It consists of a snapshot with one row per key and the batches that have come since. The snapshot is
+    rewritten only once those amount to `MAX_PENDING_SHARE` of it. So the work of merging is in proportion
+    to the batches, however large the table is and however their keys are scattered over it.
+
+    Merging does not depend on the order of batches, and a batch may be delivered again. Data only ever
+    goes to new folders, and a merge ends by publishing the list of those in use, so one that stops leaves
+    the table as it was. One writer at a time is supported.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    key: str
+    keys: Sequence[str]
     newest_by: Sequence[str]
 
     def read(self) -> DataFrame:
-        return self._read_shards(self._latest()[1].values())
+        """The current rows. Of the snapshot, only rows whose key has come again need to be ranked."""
+        version = self._latest()
+        snapshot = self._scan(version.snapshot)
+        if not version.pending:
+            return snapshot
+        pending = self._scan(version.pending)
+        changed = pending.select(*self.keys).distinct()
+        contested, settled = (snapshot.join(changed, list(self.keys), how) for how in ("left_semi", "left_anti"))
+        return self._newest(pending.unionByName(contested)).unionByName(settled)
 
     def merge(self, batch: DataFrame) -> None:
-        """Insert the batch's new keys and replace the rows that it has newer versions of."""
-        with cached(batch.select(*self.schema.names)) as rows:
-            touched = [f"shard={shard}" for shard in rows.agg(F.collect_set(self._shard())).first()[0]]
-            if touched:
-                self._rewrite(touched, rows)
+        """Insert the batch's new keys and replace the rows that it has newer versions of. It is computed once."""
+        number, snapshot, pending = self._latest()
+        if not snapshot:
+            snapshot = self._write(self._newest(batch))
+        else:
+            pending = pending | self._write(batch)
+            if sum(pending.values()) >= MAX_PENDING_SHARE * sum(snapshot.values()):
+                snapshot, pending = self._write(self._newest(self._scan(snapshot | pending))), {}
+            elif len(pending) > MAX_PENDING_BATCHES:
+                pending = self._write(self._newest(self._scan(pending)))
+        listing = json.dumps({"snapshot": snapshot, "pending": pending})
+        files.publish_text(self.spark, f"{self.path}/versions", f"{number + 1:012d}", listing)
 
     def live_folders(self) -> list[str]:
         """The data folders in use. Any other folder under `data/` may be expired once no one reads it."""
-        return sorted(f"{self.path}/{folder}" for folder in self._latest()[1].values())
-
-    def _rewrite(self, touched: list[str], batch: DataFrame) -> None:
-        """Only the keys in the batch are ranked; the other rows of its shards are copied across."""
-        version, shards = self._latest()
-        stored = [shards[name] for name in touched if name in shards]
-        if stored:
-            current, keys = self._read_shards(stored), batch.select(self.key).distinct()
-            contested, others = (current.join(keys, self.key, how) for how in ("left_semi", "left_anti"))
-            merged = self._newest(contested.unionByName(batch)).union(others.withColumn("shard", self._shard()))
-        else:
-            merged = self._newest(batch)
-        folder = f"data/{uuid.uuid4().hex}"
-        merged.write.partitionBy("shard").parquet(f"{self.path}/{folder}")
-        shards.update({name: f"{folder}/{name}" for name in touched})
-        files.publish_text(self.spark, f"{self.path}/versions", f"{version + 1:012d}", json.dumps(shards))
+        version = self._latest()
+        return self._paths(version.snapshot | version.pending)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = first_per_group(rows, [self.key], [F.desc_nulls_last(column) for column in self.newest_by])
-        return newest.withColumn("shard", self._shard()).hint("rebalance", "shard")
-
-    def _shard(self) -> Column:
-        return F.pmod(F.floor(F.col(self.key) / IDS_PER_RANGE), F.lit(SHARDS))
+        return first_per_group(rows, self.keys, [F.desc_nulls_last(column) for column in self.newest_by])
 
-    def _latest(self) -> tuple[int, dict[str, str]]:
+    def _latest(self) -> _Version:
         versions = files.list_data(self.spark, f"{self.path}/versions")
         if not versions:
-            return 0, {}
-        return int(versions[-1]), json.loads(files.read_text(self.spark, f"{self.path}/versions/{versions[-1]}"))
+            return _Version(0, {}, {})
+        listing = files.read_text(self.spark, f"{self.path}/versions/{versions[-1]}")
+        return _Version(int(versions[-1]), **json.loads(listing))
+
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self.path}/data/{folder}" for folder in folders]
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*self._paths(folders))
 
-    def _read_shards(self, folders: Collection[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        folder = uuid.uuid4().hex
+        (path,) = self._paths([folder])
+        rows.select(*self.schema.names).write.parquet(path)
+        return {folder: files.total_bytes(self.spark, path)}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.concurrency import run_concurrently
@@ -34,20 +32,30 @@ def read_archive(spark: SparkSession, data_dir: str, *archives: str) -> DataFram
     return spark.read.schema(_ARCHIVE_DDL).parquet(*(table_path(data_dir, name) for name in archives))
 
 
-def unpack(lines: DataFrame) -> str:
-    """Restore archived lines as dump files, and return their folder."""
-    return write_lines(lines, new_folder(lines.sparkSession, "dump"))
+def restore_files(archived: DataFrame) -> str:
+    """Write archived lines back to the files they came from, and return their folder."""
+    return write_lines(archived, new_folder(archived.sparkSession, "dump"))
 
 
-def dump_folder(spark: SparkSession, data_dir: str, archive: str) -> str:
-    """A folder with the XML files of an archive."""
-    return unpack(read_archive(spark, data_dir, archive))
+def dump_folders(spark: SparkSession, data_dir: str, *archives: str) -> list[str]:
+    """A folder of XML files for each archive, for analyses to which file names mean nothing.
 
+    The lines are written as they lie, which spares the sort and the many small files of `restore_files`.
+    """
 
-def dump_folders(spark: SparkSession, data_dir: str, *archives: str) -> list[str]:
-    return run_concurrently(partial(dump_folder, spark, data_dir), archives)
+    def unpack(archive: str) -> str:
+        folder = new_folder(spark, "dump")
+        read_archive(spark, data_dir, archive).select("line_text").write.text(folder)
+        return folder
+
+    return run_concurrently(unpack, archives)
 
 
 def dump_lines(spark: SparkSession, data_dir: str, *archives: str) -> DataFrame:
-    """The pooled lines of some archives, read from their XML files."""
-    return read_lines(spark, *dump_folders(spark, data_dir, *archives))
+    """The pooled lines of some archives, read from `dump_folders`."""
+    return read_lines(spark, *dump_folders(spark, data_dir, *archives)).drop("file_name")
+
+
+def restored_lines(archived: DataFrame) -> DataFrame:
+    """Archived lines as read from their restored files, with `file_name`."""
+    return read_lines(archived.sparkSession, restore_files(archived))

@@ -28,7 +28,7 @@ class Versioning:
 
     def open(self, spark: SparkSession, path: str) -> KeyedTable:
         schema = StructType.fromDDL(f"{self.table.ddl}, file_name string, line_text string")
-        return KeyedTable(spark, path, schema, self.key, self.newest_by)
+        return KeyedTable(spark, path, schema, [self.key], self.newest_by)
 
 
 POST_VERSIONS = Versioning(POSTS, "post_id", ("last_activity_date", "file_name", "line_text"))

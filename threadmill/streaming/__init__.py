@@ -1,7 +1,6 @@
 """Structured Streaming versions of the loads and analyses.
 
 Exports arrive days or months late, so by default no stream sets a watermark: a late row corrects the
-result instead of being dropped. State then grows with the number of keys and belongs on disk, which is
-why `threadmill.session.build_session` selects the RocksDB state store. Where lateness has a known limit,
-pass it as `horizon` and older state is let go.
+result instead of being dropped. State then grows with the number of keys, so it is kept on disk, in
+RocksDB. Where lateness has a known limit, pass it as `horizon` and older state is let go.
 """

@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from threadmill.operators.ranking import first_per_group
+from threadmill.session import changed_settings
 from threadmill.sources import files
 from threadmill.sources.keyed_table import KeyedTable
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
+
+STATE_IN_MEMORY = {f"{_STATE_STORE}.providerClass": f"{_PROVIDERS}.HDFSBackedStateStoreProvider"}
+STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping count of the state's rows costs a read before every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def table_dir(output_dir: str) -> str:
@@ -29,20 +37,18 @@ class Sink(ABC):
     rows: DataFrame
     output_dir: str
 
-    def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None, settings: Mapping[str, str] | None = None) -> StreamingQuery:
         """Work through what has arrived and stop, or keep running at an interval such as `1 minute`.
 
-        The first start fixes the number of state partitions for good, by default at the session's shuffle width.
+        `settings` apply to this stream alone. State is kept on disk unless they or the session say otherwise.
+        The first start fixes the kind of state store and the number of state partitions for good.
         """
+        spark = self.rows.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/checkpoint")
-        settings = self.rows.sparkSession.conf
-        usual = settings.get(_PARTITIONS_SETTING)
-        settings.set(_PARTITIONS_SETTING, state_partitions or usual)
-        try:
+        defaults = {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
+        with changed_settings(spark, {**defaults, **(settings or {})}):
             return writer.start()
-        finally:
-            settings.set(_PARTITIONS_SETTING, usual)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -52,11 +58,6 @@ class Sink(ABC):
     def _writer(self) -> DataStreamWriter:
         """How a batch gets into the table."""
 
-    def _read_table(self, schema: StructType) -> DataFrame:
-        spark, path = self.rows.sparkSession, table_dir(self.output_dir)
-        files.make_folder(spark, path)
-        return spark.read.schema(schema).parquet(path)
-
 
 @dataclass(frozen=True)
 class AppendSink(Sink):
@@ -65,7 +66,9 @@ class AppendSink(Sink):
     partition_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        return self._read_table(self.rows.schema)
+        spark, path = self.rows.sparkSession, table_dir(self.output_dir)
+        files.make_folder(spark, path)
+        return spark.read.schema(self.rows.schema).parquet(path)
 
     def _writer(self) -> DataStreamWriter:
         writer = self.rows.writeStream.format("parquet").partitionBy(*self.partition_by)
@@ -73,40 +76,41 @@ class AppendSink(Sink):
 
 
 @dataclass(frozen=True)
-class ChangeSink(Sink):
-    """Publishes an aggregation: every batch appends the groups that it changed, and rewrites nothing.
+class MergeSink(Sink):
+    """Upserts every batch into a `KeyedTable`, which a batch repeated after a failure does not change."""
+
+    table: KeyedTable
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.foreachBatch(lambda batch, _: self.table.merge(batch))
 
-    A group's current row is that of its latest batch, so a batch repeated after a failure does no harm.
-    """
+
+@dataclass(frozen=True)
+class ChangeSink(Sink):
+    """Publishes an aggregation: every batch upserts the groups that it changed, and the latest batch wins."""
 
     keys: Sequence[str]
 
     def changes(self) -> DataFrame:
-        """Every published version of every group, with its `batch_id`."""
-        return self._read_table(self._numbered(self.rows, 0).schema)
+        """Every group with the `batch_id` that last changed it, for readers that only want what is new."""
+        return self._table().read()
 
     def read(self) -> DataFrame:
-        return first_per_group(self.changes(), self.keys, [F.desc("batch_id")]).drop("batch_id")
+        return self.changes().drop("batch_id")
 
     def _writer(self) -> DataStreamWriter:
         return self.rows.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        self._numbered(batch, batch_id).write.mode("append").parquet(table_dir(self.output_dir))
+        self._table().merge(self._numbered(batch, batch_id))
+
+    def _table(self) -> KeyedTable:
+        schema = self._numbered(self.rows, 0).schema
+        return KeyedTable(self.rows.sparkSession, table_dir(self.output_dir), schema, self.keys, ["batch_id"])
 
     @staticmethod
     def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
-
-@dataclass(frozen=True)
-class MergeSink(Sink):
-    """Upserts every batch into a `KeyedTable`, which ignores a batch that it has seen before."""
-
-    table: KeyedTable
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.foreachBatch(lambda batch, _: self.table.merge(batch))
