@@ -6,9 +6,9 @@ from xml.parsers import expat
 import pytest
 
 from tests.helpers import at, frame, lines_frame, plan_of, rows_of, write_file, xml_row
-from threadmill.schema import FAVORITE_POSTS, MEASURED_POSTS, POSTS
+from threadmill.schema import FAVORITE_POSTS, MEASURED_POSTS, OWNED_POSTS, POSTS
 from threadmill.sources.lines import read_lines, write_lines
-from threadmill.sources.records import read_records, usable_records, validate_lines
+from threadmill.sources.records import read_records, usable_questions, usable_records, validate_lines
 
 WELL_FORMED = [
     '<row Id="1" Body="é &lt;p&gt;a&#xA;b &amp;lt; &#128578;" />',
@@ -121,6 +121,20 @@ def test_each_profile_drops_only_what_it_cannot_use(spark):
     assert rows_of(usable_records(lines, FAVORITE_POSTS)) == [(0, 2)]
 
 
+def test_skipping_lines_unparsed_never_loses_a_question(spark):
+    questions = [
+        'PostTypeId="1"',
+        "PostTypeId = '1'",
+        'PostTypeId="+01"',
+        'PostTypeId="&#49;"',
+        """Body=' PostTypeId="2"' PostTypeId="1" OldPostTypeId="2" """,
+    ]
+    others = ['PostTypeId="2"', "PostTypeId='2'", 'PostTypeId="11"', """Body=' PostTypeId="1"'""", ""]
+    lines = [f'<row OwnerUserId="{number}" {written} />' for number, written in enumerate(questions + others)]
+    found = usable_questions(lines_frame(spark, lines), OWNED_POSTS)
+    assert rows_of(found) == [(number, 1) for number in range(len(questions))]
+
+
 def test_filters_do_not_repeat_the_parse(spark, tmp_path):
     write_file(tmp_path / "posts/0.xml", [xml_row(Id=1)])
     lines = read_lines(spark, str(tmp_path))

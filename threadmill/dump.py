@@ -16,10 +16,9 @@ from threadmill.models.evaluation import FITTERS, in_id_order
 from threadmill.models.labels import TrainingSet
 from threadmill.plans import cohorts, report
 from threadmill.plans.cohorts import VETERAN_WINDOW, ActivityWindow
-from threadmill.plans.posts import questions
 from threadmill.sources import files
 from threadmill.sources.lines import read_lines
-from threadmill.sources.records import usable_records
+from threadmill.sources.records import usable_questions, usable_records
 
 
 def write_report(spark: SparkSession, posts_dir: str, users_dir: str, output_dir: str) -> DataFrame:
@@ -72,8 +71,8 @@ def predict_top_tag(spark: SparkSession, train_dir: str, test_dir: str, model: s
 
     `model` is `logistic`, `tuned`, which also shows the setting that it chose, or `tfidf`.
     """
-    training = TrainingSet.from_posts(usable_records(read_lines(spark, train_dir), schema.TRAINING_POSTS))
-    test = questions(usable_records(read_lines(spark, test_dir), schema.SCORABLE_POSTS))
+    training = TrainingSet.from_posts(usable_questions(read_lines(spark, train_dir), schema.TRAINING_POSTS))
+    test = usable_questions(read_lines(spark, test_dir), schema.SCORABLE_POSTS)
     classifier = FITTERS[model](training)
     predictions = classifier.score(test).drop("post_type_id", "body")
     if model == "tuned":

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadmill.schema import STRING, TIME
+from threadmill.schema import QUESTION, STRING, TIME, Field
 
 # The written forms of integers and times. Spark's casts alone also take " 7" or a bare date.
 _INTEGER = r"^[+-]?[0-9]+\z"
@@ -45,6 +48,16 @@ def is_closing_line(line: Column) -> Column:
     return line.rlike(r"^[ \t]*+</[A-Za-z]++>[ \t]*+\z")
 
 
+def may_have(line: Column, field: Field) -> Column:
+    """False only if the line cannot have the attribute. Names cannot be escaped, so a search decides that."""
+    return reduce(operator.or_, map(line.contains, field.spellings))
+
+
+def may_be_question(line: Column) -> Column:
+    """False only if the line cannot be a question: wherever it names a post type, another digit follows."""
+    return line.rlike(rf'PostTypeId(?!="[\d&&[^{QUESTION}]]")')
+
+
 def parse_attributes(line: Column) -> Column:
     """The decoded attributes of a row line, as a map for `attribute`; null unless it is well-formed XML.
 

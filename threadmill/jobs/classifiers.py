@@ -11,9 +11,9 @@ from threadmill.models.labels import TrainingSet, has_any_tag
 from threadmill.models.linear import LinearClassifier
 from threadmill.models.logistic import LogisticClassifier
 from threadmill.models.suggestions import TagSuggester
-from threadmill.plans.posts import question_bodies, questions
+from threadmill.plans.posts import question_bodies
 from threadmill.schema import POSTS, SCORABLE_POSTS, TRAINING_POSTS, USERS, Profile
-from threadmill.sources.records import usable_records
+from threadmill.sources.records import usable_questions
 from threadmill.sources.tables import dump_folders, read_archive, read_table, read_tables
 from threadmill.sources.workspace import new_folder, store
 
@@ -21,7 +21,7 @@ from threadmill.sources.workspace import new_folder, store
 def _archived_questions(
     spark: SparkSession, data_dir: str, archive: str, profile: Profile = TRAINING_POSTS
 ) -> DataFrame:
-    return questions(usable_records(read_archive(spark, data_dir, archive), profile))
+    return usable_questions(read_archive(spark, data_dir, archive), profile)
 
 
 def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:

@@ -10,15 +10,14 @@ from threadmill.functions.times import Rounding, whole_days
 from threadmill.plans import engagement
 from threadmill.plans.engagement import Overall
 from threadmill.plans.posts import first_question_times, questions
-from threadmill.schema import POSTS, USERS, Profile
+from threadmill.schema import POSTS, USERS
 from threadmill.sources.lines import read_lines
-from threadmill.sources.records import usable_records
+from threadmill.sources.records import usable_questions, usable_records
 from threadmill.sources.tables import dump_folders, dump_lines, read_table, read_tables
 
 
-def _from_files(spark: SparkSession, data_dir: str, posts: Profile, users: Profile) -> tuple[DataFrame, DataFrame]:
-    posts_dir, users_dir = dump_folders(spark, data_dir, "post_lines", "user_lines")
-    return usable_records(read_lines(spark, posts_dir), posts), usable_records(read_lines(spark, users_dir), users)
+def _post_and_user_lines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_lines(spark, folder) for folder in dump_folders(spark, data_dir, "post_lines", "user_lines")]
 
 
 def favorites_vs_score(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
@@ -29,14 +28,16 @@ def favorites_vs_score(spark: SparkSession, data_dir: str, k: int = 50) -> DataF
 
 def top_user_answer_share(spark: SparkSession, data_dir: str, k: int = 99, overall: Overall = "mean") -> DataFrame:
     """From the dump files: the share of answers among the posts of the `k` most reputable users, and of all."""
-    posts, users = _from_files(spark, data_dir, schema.OWNED_POSTS, schema.RANKED_USERS)
+    post_lines, user_lines = _post_and_user_lines(spark, data_dir)
+    posts, users = usable_records(post_lines, schema.OWNED_POSTS), usable_records(user_lines, schema.RANKED_USERS)
     return engagement.top_user_answer_share(posts, users, k, overall)
 
 
 def days_to_first_question(spark: SparkSession, data_dir: str, k: int = 100, rounding: Rounding = "floor") -> DataFrame:
     """From the dump files: the days from sign-up to first question for the `k` most reputable askers."""
-    posts, users = _from_files(spark, data_dir, schema.DATED_POSTS, schema.RANKED_DATED_USERS)
-    return engagement.days_to_first_question(posts, users, k, rounding)
+    post_lines, user_lines = _post_and_user_lines(spark, data_dir)
+    asked = usable_questions(post_lines, schema.DATED_POSTS)
+    return engagement.days_to_first_question(asked, usable_records(user_lines, schema.RANKED_DATED_USERS), k, rounding)
 
 
 def mean_score_by_favorites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadmill.schema import TABLE_OF_FOLDER
 from threadmill.sources import files
 from threadmill.sources.lines import folder_of, list_files, read_lines
-from threadmill.sources.loading import QUARANTINED, STORED, DumpLoad, load_table, stored_records
+from threadmill.sources.loading import FILES_PER_BATCH, QUARANTINED, STORED, DumpLoad, load_table, stored_records
 from threadmill.sources.publishing import publish_tables
 from threadmill.sources.tables import ALL_ARCHIVES, read_archive, restore_files, restored_lines
 from threadmill.sources.upserts import POST_VERSIONS
@@ -86,7 +86,7 @@ def resume_dump_load(spark: SparkSession, data_dir: str, output_dir: str | None
     dump = restore_files(read_archive(spark, data_dir, "activity_lines"))
     output_dir = output_dir or new_folder(spark, "activity")
     half = max(1, list_files(spark, dump).count() // 2)
-    DumpLoad(spark, output_dir).run(dump, files_per_batch=half, max_batches=1)
+    DumpLoad(spark, output_dir).run(dump, files_per_batch=min(half, FILES_PER_BATCH), max_batches=1)
     resumed = DumpLoad(spark, output_dir)
     resumed.run(dump)
     return resumed.file_summary()

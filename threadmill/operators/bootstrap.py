@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.arrays import each_element
 from threadmill.operators.joins import join_lookup
+from threadmill.session import shuffle_partitions
 
 
 def resampled_means(
@@ -51,11 +52,12 @@ def resampled_means(
         F.collect_list("rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     )
     layout = shards.select(*keys, "shard", draw.alias("draw"))
-    drawn = shards.join(layout, [*keys, "shard"]).withColumn(
-        "totals", redrawn_totals(F.struct("draw.*", "cells.value", "cells.count"))
-    )
+    # A shard is a few kilobytes but millions of draws, so Spark must not coalesce them by size.
     return (
-        drawn.select(*keys, "rows", "total", each_element("totals").alias("replicate", "redrawn"))
+        shards.join(layout, [*keys, "shard"])
+        .repartition(shuffle_partitions(histogram.sparkSession), *keys, "shard")
+        .withColumn("totals", redrawn_totals(F.struct("draw.*", "cells.value", "cells.count")))
+        .select(*keys, "rows", "total", each_element("totals").alias("replicate", "redrawn"))
         .groupBy(*keys, "replicate")
         .agg((F.sum("total") / F.sum("rows")).alias("mean"), (F.sum("redrawn") / F.sum("rows")).alias("resampled_mean"))
     )

@@ -95,7 +95,8 @@ def _exhaustive_neighbours(vectors: DataFrame, rows: int, k: int, shard_rows: in
 
 def _indexed_neighbours(vectors: DataFrame, rows: int, width: int, k: int, recall: float, shard_rows: int) -> DataFrame:
     # Of any number of equal vectors, only the k + 1 smallest ids can be anyone's neighbours.
-    candidates = materialize(top_per_group(vectors, ["vector"], ["id"], k + 1).drop("rank"))
+    hashed = vectors.withColumn("hash", F.xxhash64("vector"))
+    candidates = materialize(top_per_group(hashed, ["hash"], ["id"], k + 1).select("id", "vector"))
     index = _Index.build(candidates, max(1, min(math.isqrt(rows), _MAX_PIVOT_VALUES // width)), shard_rows)
     block_rows = _block_rows(vectors, rows, shard_rows)
 

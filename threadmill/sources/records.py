@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions import xml
 from threadmill.functions.arrays import evaluated_once
-from threadmill.schema import STRING, Profile, Table
+from threadmill.schema import QUESTION, STRING, Profile, Table
 
 
 def row_lines(lines: DataFrame) -> DataFrame:
@@ -66,12 +69,20 @@ def is_garbled(column: str) -> Column:
 
 def require_fields(records: DataFrame, profile: Profile) -> DataFrame:
     """The records that an analysis can use, with the columns that it reads."""
-    usable = records.dropna(subset=list(profile.required))
-    for column in profile.optional:
-        usable = usable.where(~is_garbled(column))
-    return usable.select(*profile.table.columns)
+    conditions = [F.isnotnull(name) for name in profile.required] + [~is_garbled(name) for name in profile.optional]
+    return records.where(reduce(operator.and_, conditions)).select(*profile.table.columns)
 
 
 def usable_records(lines: DataFrame, profile: Profile) -> DataFrame:
-    """Parse just the attributes that an analysis reads, and keep the records that it can use."""
-    return require_fields(read_records(lines, profile.table), profile)
+    """Parse just the attributes that an analysis reads, and keep the records that it can use.
+
+    Searching a line costs far less than parsing it, so one that never names a required attribute is not parsed.
+    """
+    named = (xml.may_have(F.col("line_text"), field) for field in profile.source.only(*profile.required).fields)
+    return require_fields(read_records(lines.where(reduce(operator.and_, named)), profile.table), profile)
+
+
+def usable_questions(lines: DataFrame, profile: Profile) -> DataFrame:
+    """The questions among the `usable_records`. Answers, which are most posts, are passed over unparsed."""
+    candidates = lines.where(xml.may_be_question(F.col("line_text")))
+    return usable_records(candidates, profile).where(F.col("post_type_id") == QUESTION)
