@@ -6,15 +6,17 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import frame, pairwise_auc, plain_tags, plain_words, rows_of, run_sql
 from threadmill.jobs import classifiers as jobs
 from threadmill.jobs import cohorts_sql, streams
 from threadmill.jobs.parsing_sql import usable
-from threadmill.models.evaluation import evaluate, threshold_sweep
+from threadmill.models.evaluation import evaluate, in_id_order, threshold_sweep
 from threadmill.models.labels import TrainingSet
 from threadmill.models.linear import INTERCEPT_TERM, LinearClassifier
 from threadmill.models.logistic import GRID, LogisticClassifier, Setting, cross_validate
+from threadmill.models.saving import load_classifier, save_classifier
 from threadmill.models.suggestions import TagSuggester
 from threadmill.schema import SCORABLE_POSTS, TRAINING_POSTS
 
@@ -57,7 +59,7 @@ def test_a_saved_model_scores_a_stream_like_a_fresh_one_scores_a_batch(spark, aw
 
 def test_a_saved_model_carries_over_to_another_site(spark, sample_dir, commonest_tags, tmp_path):
     scores = jobs.score_questions(spark, sample_dir, str(tmp_path)).collect()
-    assert LogisticClassifier.load(spark, str(tmp_path / "model")).top_tags == commonest_tags[:10]
+    assert load_classifier(spark, str(tmp_path / "model")).top_tags == commonest_tags[:10]
     assert [(len(scores),)] == run_sql(sample_dir, "SELECT count(body) FROM posts WHERE post_type_id = 1")[1]
     assert pairwise_auc((row.label, row.probability) for row in scores) >= 0.7
 
@@ -118,6 +120,26 @@ def test_training_on_one_class_predicts_that_class(spark, fit, tags, prediction)
     assert {row.prediction for row in fit(TrainingSet.from_posts(posts)).score(posts).collect()} == {prediction}
 
 
+@pytest.mark.parametrize("fit", [LogisticClassifier.fit, LinearClassifier.fit], ids=["logistic", "linear"])
+def test_a_loaded_classifier_scores_exactly_like_the_saved_one(spark, fit, tmp_path):
+    posts = question_frame(spark, [("lo vo Élvu", "<é>"), ("ka lo", ""), ("ka ka vo", ""), ("", "<é>")])
+    classifier, path = fit(TrainingSet.from_posts(posts)), str(tmp_path / "model")
+    with pytest.raises(FileNotFoundError):
+        load_classifier(spark, path)
+    save_classifier(spark, classifier, path)
+    with pytest.raises(FileExistsError):
+        save_classifier(spark, classifier, path)
+    loaded = load_classifier(spark, path)
+    assert loaded.top_tags == ["é"] and rows_of(loaded.score(posts)) == rows_of(classifier.score(posts))
+
+
+def test_sorting_predictions_spreads_the_copies_of_one_id(spark, as_if_large):
+    ordered = in_id_order(spark.range(8_000).select(F.greatest("id", F.lit(6_000)).alias("post_id")))
+    rows = ordered.select("post_id", F.spark_partition_id().alias("task")).collect()
+    assert [row.post_id for row in rows] == [max(number, 6_000) for number in range(8_000)]
+    assert max(Counter(row.task for row in rows).values()) < 2_000
+
+
 def test_a_score_at_the_threshold_predicts_zero(spark):
     scored = frame(spark, "score double, label int", [(0.5, 1), (0.51, 1), (0.6, 0), (0.1, 0)])
     assert rows_of(threshold_sweep(scored, [0.5, 0.9])) == [(0.5, 2, 1, 0.5, 0.5), (0.9, 0, 0, None, 0.0)]

@@ -87,6 +87,33 @@ def test_command_line_saves_a_result(spark, folders, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "saved")), [COMPARISON])
 
 
+def result_of(spark, saved, *words):
+    cli.main([*map(str, words), "--save", str(saved)])
+    return spark.read.parquet(str(saved))
+
+
+def test_command_line_trains_scores_and_evaluates(spark, tmp_path):
+    asked = [("a plot here", "<plots>")] * 3 + [("a table here", "")] * 3
+    lines = [xml_row(Id=number, PostTypeId=1, Body=body, Tags=tags) for number, (body, tags) in enumerate(asked)]
+    posts, model = tmp_path / "posts/0.xml", tmp_path / "model.v1"
+    write_file(posts, lines)
+    top_tags = result_of(spark, tmp_path / "tags", "train", "--train", posts, "--model", "tfidf", "--output", model)
+    assert rows_of(top_tags) == [(1, "plots")]
+    scores = result_of(spark, tmp_path / "scores", "score", "--classifier", model, "--posts", posts)
+    assert rows_of(scores.select("post_id", "prediction")) == list(enumerate([1, 1, 1, 0, 0, 0]))
+    quality = result_of(spark, tmp_path / "quality", "evaluate", "--classifier", model, "--posts", posts)
+    assert rows_of(quality) == [(str(model), 3, 3, 3, 0, 1.0, 1.0)]
+
+
+@pytest.mark.parametrize(("options", "reputations"), [([], [(5,), (9,)]), (["--newest"], [(9,)])])
+def test_command_line_follows_a_folder_across_starts(spark, tmp_path, options, reputations):
+    command = ["follow", "users", "--input", tmp_path / "users", "--output", tmp_path / "out", *options]
+    for day in (9, 5):
+        write_file(tmp_path / f"users/{day}.xml", [xml_row(Id=1, Reputation=day, LastAccessDate=at(f"2020-01-0{day}"))])
+        stored = result_of(spark, tmp_path / f"after-{day}", *command)
+    assert rows_of(stored.select("reputation")) == reputations
+
+
 def test_command_line_runs_a_job_with_options(spark, awkward_dir, tmp_path):
     cli.main(["run", "top_tags", awkward_dir, "k=3", "--save", str(tmp_path / "saved")])
     assert rows_of(spark.read.parquet(str(tmp_path / "saved")).select("rank")) == [(1,), (2,), (3,)]

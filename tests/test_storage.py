@@ -1,6 +1,8 @@
 """Loads, merges and the work folder, with failures injected. Damaged XML here is made up for the tests."""
 
+import gzip
 import itertools
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.helpers import at, lines_frame, rows_of, write_file, xml_row
 from threadmill.schema import POSTS
 from threadmill.sources import files, keyed_table, workspace
+from threadmill.sources.lines import write_lines
 from threadmill.sources.loading import DumpLoad, load_table, quarantined_lines, stored_records
 from threadmill.sources.publishing import publish_tables
 from threadmill.sources.tables import read_table
@@ -53,6 +56,40 @@ def test_a_load_resumes_without_reading_finished_files(spark, dump_dir, tmp_path
     assert rows_of(DumpLoad(spark, output).file_summary()) == SUMMARY
 
 
+def test_a_dump_that_has_moved_is_not_loaded_again(spark, dump_dir, tmp_path):
+    load = DumpLoad(spark, str(tmp_path / "out"))
+    load.run(dump_dir, files_per_batch=2, max_batches=1)
+    assert load.run(f"{shutil.copytree(dump_dir, tmp_path / 'new [place] é')}/") == 2
+    assert rows_of(load.file_summary()) == SUMMARY
+
+
+def test_a_finished_file_that_has_changed_stops_the_load(spark, dump_dir, tmp_path):
+    load = DumpLoad(spark, str(tmp_path / "out"))
+    load.run(dump_dir)
+    write_file(tmp_path / "dump/votes/0.xml", [xml_row(Id=77)])
+    with pytest.raises(ValueError, match="votes/0.xml has 18 bytes"):
+        load.run(dump_dir)
+    assert rows_of(load.file_summary()) == SUMMARY
+
+
+def test_a_file_in_parts_is_finished_as_a_whole(spark, tmp_path):
+    lines = lines_frame(spark, [xml_row(Id=number) for number in range(9)]).repartition(3)
+    load = DumpLoad(spark, str(tmp_path / "out"))
+    assert [load.run(write_lines(lines, str(tmp_path / copy)), files_per_batch=1) for copy in "ab"] == [1, 0]
+    assert rows_of(load.file_summary()) == [("posts/0.xml", "posts", 9, 0, 0, 8)]
+
+
+def test_files_find_their_table_by_their_own_name_or_an_alias(spark, tmp_path):
+    write_file(tmp_path / "dump/Posts.xml", [xml_row(Id=1)])
+    (tmp_path / "dump/older").mkdir()
+    (tmp_path / "dump/older/part-0.xml.gz").write_bytes(gzip.compress(xml_row(Id=2).encode()))
+    load = DumpLoad(spark, str(tmp_path / "out"), {"older": "posts"})
+    load.run(str(tmp_path / "dump"))
+    assert rows_of(load.read("posts").select("post_id")) == [(1,), (2,)]
+    with pytest.raises(ValueError, match="no table 'post'"):
+        DumpLoad(spark, str(tmp_path / "out"), {"older": "post"})
+
+
 def test_output_of_an_unfinished_attempt_is_never_counted(spark, dump_dir, tmp_path, monkeypatch):
     load = DumpLoad(spark, str(tmp_path / "out"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmill import dump
 from threadmill.jobs.catalog import AREAS, Job, all_jobs, jobs_in
 from threadmill.models.evaluation import FITTERS
+from threadmill.models.saving import load_classifier, save_classifier
 from threadmill.plans.cohorts import VETERAN_WINDOW, ActivityWindow
+from threadmill.schema import TABLE_OF_FOLDER
 from threadmill.session import build_session
-from threadmill.sources.lines import require_inputs
+from threadmill.sources.lines import require_inputs, stream_lines
 from threadmill.sources.loading import DumpLoad
 from threadmill.sources.publishing import publish_tables
+from threadmill.sources.upserts import VERSIONING_OF_TABLE
 from threadmill.sources.workspace import scratch_space
+from threadmill.streaming import ingest
 
 _OPTION_TYPES = {"int": int, "int | None": int, "float": float, "Sequence[str]": lambda text: text.split(",")}
 _PATH_PROBLEMS = {"PATH_NOT_FOUND": "Input not found", "PATH_ALREADY_EXISTS": "Output already exists"}
@@ -40,8 +44,35 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return dump.predict_top_tag(spark, args.train, args.test, args.model)
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    classifier = dump.train_classifier(spark, args.train, args.model)
+    save_classifier(spark, classifier, args.output)
+    return spark.createDataFrame(list(enumerate(classifier.top_tags, 1)), "rank int, top_tag string")
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return dump.score_questions(spark, load_classifier(spark, args.classifier), args.posts)
+
+
+def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return dump.judge_classifiers(spark, {path: load_classifier(spark, path) for path in args.classifier}, args.posts)
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    require_inputs(spark, args.input)
+    lines, table = stream_lines(spark, args.input), TABLE_OF_FOLDER[args.table]
+    if not args.newest:
+        sink = ingest.load_records(lines, table, args.output)
+    elif table in VERSIONING_OF_TABLE:
+        sink = ingest.upsert_records(lines, VERSIONING_OF_TABLE[table], args.output)
+    else:
+        raise ValueError(f"--newest needs records that have versions, which {args.table} do not")
+    sink.start(args.every).awaitTermination()
+    return sink.read()
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    load = DumpLoad(spark, args.output)
+    load = DumpLoad(spark, args.output, dict(args.alias))
     load.run(args.dump)
     return publish_tables(load, args.publish) if args.publish else load.file_summary()
 
@@ -97,9 +128,32 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument(name, **folder)
     sub.add_argument("--model", choices=FITTERS, default="logistic")
 
+    sub = command("train", _train, "train a top-tag classifier and save it; prints the top tags")
+    for name in ("--train", "--output"):
+        sub.add_argument(name, **folder)
+    sub.add_argument("--model", choices=FITTERS, default="logistic")
+
+    sub = command("score", _score, "apply a saved classifier to the questions in a folder")
+    for name in ("--classifier", "--posts"):
+        sub.add_argument(name, **folder)
+
+    sub = command("evaluate", _evaluate, "compare saved classifiers on the tagged questions in a folder")
+    sub.add_argument("--classifier", nargs="+", **folder)
+    sub.add_argument("--posts", **folder)
+
+    sub = command("follow", _follow, "keep one table current as files land in a folder")
+    sub.add_argument("table", choices=TABLE_OF_FOLDER)
+    for name in ("--input", "--output"):
+        sub.add_argument(name, **folder)
+    sub.add_argument("--newest", action="store_true", help="keep only the newest version of each post or user")
+    sub.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default, catch up and stop")
+
     sub = command("load", _load, "load a dump's folders into typed tables; run it again to resume or to add files")
     for name in ("--dump", "--output"):
         sub.add_argument(name, **folder)
+    sub.add_argument(
+        "--alias", nargs=2, action="append", default=[], metavar=("FOLDER", "TABLE"), help="load FOLDER into TABLE"
+    )
     sub.add_argument("--publish", metavar="DIR", help="also write a new data folder for `run`")
 
     sub = command("run", _run, "run one job on a data folder")
@@ -130,7 +184,7 @@ def main(argv: Sequence[str] | None = None) -> None:
                 result.write.parquet(args.save)
             else:
                 result.show(args.show, truncate=60)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         sys.exit(f"threadmill: {error}")
     except AnalysisException as error:
         if error.getCondition() not in _PATH_PROBLEMS:

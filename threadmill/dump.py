@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from threadmill import schema
 from threadmill.concurrency import run_concurrently
 from threadmill.models import tag_vectors
-from threadmill.models.evaluation import FITTERS, in_id_order
-from threadmill.models.labels import TrainingSet
+from threadmill.models.evaluation import FITTERS, Classifier, evaluate, in_id_order
+from threadmill.models.labels import TrainingSet, has_any_tag
 from threadmill.plans import cohorts, report
 from threadmill.plans.cohorts import VETERAN_WINDOW, ActivityWindow
 from threadmill.sources import files
-from threadmill.sources.lines import read_lines
+from threadmill.sources.lines import read_lines, require_inputs
 from threadmill.sources.records import usable_questions, usable_records
 
 
@@ -66,16 +66,30 @@ def related_tags(spark: SparkSession, posts_dirs: Sequence[str], tag: str, k: in
     return tag_vectors.related_tags(tag_vectors.learn_tag_vectors(sentences), tag, k)
 
 
-def predict_top_tag(spark: SparkSession, train_dir: str, test_dir: str, model: str = "logistic") -> DataFrame:
-    """Predict from its body whether each test question has a top-ten training tag, by ascending post id.
+def train_classifier(spark: SparkSession, train_dir: str, model: str = "logistic") -> Classifier:
+    """Learn to tell from its body whether a question has a top-ten tag. `model` is `logistic`, `tuned` or `tfidf`."""
+    return FITTERS[model](TrainingSet.from_posts(usable_questions(read_lines(spark, train_dir), schema.TRAINING_POSTS)))
 
-    `model` is `logistic`, `tuned`, which also shows the setting that it chose, or `tfidf`.
-    """
-    training = TrainingSet.from_posts(usable_questions(read_lines(spark, train_dir), schema.TRAINING_POSTS))
-    test = usable_questions(read_lines(spark, test_dir), schema.SCORABLE_POSTS)
-    classifier = FITTERS[model](training)
-    predictions = classifier.score(test).drop("post_type_id", "body")
-    if model == "tuned":
-        chosen = classifier.setting._asdict()
-        predictions = predictions.withColumns({name: F.lit(value) for name, value in chosen.items()})
-    return in_id_order(predictions)
+
+def score_questions(spark: SparkSession, classifier: Classifier, posts_dir: str) -> DataFrame:
+    """A classifier's score and prediction for every question in a folder, by ascending post id."""
+    asked = usable_questions(read_lines(spark, posts_dir), schema.SCORABLE_POSTS)
+    return in_id_order(classifier.score(asked).drop("post_type_id", "body"))
+
+
+def judge_classifiers(spark: SparkSession, classifiers: Mapping[str, Classifier], posts_dir: str) -> DataFrame:
+    """Each named classifier's quality on the tagged questions in a folder. All must have the same top tags."""
+    targets = {frozenset(classifier.top_tags) for classifier in classifiers.values()}
+    if len(targets) != 1:
+        raise ValueError("Only classifiers that were trained for the same top tags can be compared")
+    asked = usable_questions(read_lines(spark, posts_dir), schema.TRAINING_POSTS)
+    return evaluate(classifiers, asked.withColumn("label", has_any_tag(sorted(*targets))))
+
+
+def predict_top_tag(spark: SparkSession, train_dir: str, test_dir: str, model: str = "logistic") -> DataFrame:
+    """Train on one folder and score another. The `tuned` model also shows the setting that it chose."""
+    require_inputs(spark, train_dir, test_dir)
+    classifier = train_classifier(spark, train_dir, model)
+    predictions = score_questions(spark, classifier, test_dir)
+    chosen = classifier.setting._asdict() if model == "tuned" else {}
+    return predictions.withColumns({name: F.lit(value) for name, value in chosen.items()})

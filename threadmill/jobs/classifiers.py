@@ -10,6 +10,7 @@ from threadmill.models import evaluation, logistic, retention
 from threadmill.models.labels import TrainingSet, has_any_tag
 from threadmill.models.linear import LinearClassifier
 from threadmill.models.logistic import LogisticClassifier
+from threadmill.models.saving import load_classifier, save_classifier
 from threadmill.models.suggestions import TagSuggester
 from threadmill.plans.posts import question_bodies
 from threadmill.schema import POSTS, SCORABLE_POSTS, TRAINING_POSTS, USERS, Profile
@@ -101,8 +102,8 @@ def top_tag_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_questions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a trained classifier under `model/`, load it, and store its `scores/` for the typed posts table."""
     output_dir = output_dir or new_folder(spark, "scoring")
-    LogisticClassifier.fit(training_set(spark, data_dir)).save(spark, f"{output_dir}/model")
-    classifier = LogisticClassifier.load(spark, f"{output_dir}/model")
+    save_classifier(spark, LogisticClassifier.fit(training_set(spark, data_dir)), f"{output_dir}/model")
+    classifier = load_classifier(spark, f"{output_dir}/model")
     scored = classifier.score(question_bodies(read_table(spark, data_dir, POSTS)))
     label = has_any_tag(classifier.top_tags).alias("label")
     return store(scored.select("post_id", label, "probability", "prediction"), f"{output_dir}/scores")

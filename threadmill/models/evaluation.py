@@ -22,8 +22,12 @@ THRESHOLDS = tuple(tenths / 10 for tenths in range(1, 10))
 
 
 def in_id_order(rows: DataFrame) -> DataFrame:
-    """Sort by `post_id`. The rows are stored first, or the sort's sampling would compute them all twice."""
-    return materialize(rows).orderBy("post_id")
+    """Sort by `post_id`. A second key lets the sort spread any number of rows with one id over its tasks.
+
+    The rows are stored first, or the sort's sampling would compute them all twice.
+    """
+    numbered = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    return numbered.orderBy("post_id", "_place").drop("_place")
 
 
 def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
@@ -44,9 +48,11 @@ def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS)
 
 def evaluate(classifiers: Mapping[str, Classifier], labelled: DataFrame) -> DataFrame:
     """Per `model`: the class sizes, true and false positives, accuracy and exact area under the ROC curve."""
-    for name, classifier in classifiers.items():
-        labelled = classifier.score(labelled, name).drop("prediction")
-    scored = materialize(labelled.unpivot("label", list(classifiers), "model", "score"))
+    scores = []
+    for place, (name, classifier) in enumerate(classifiers.items()):
+        labelled = classifier.score(labelled, f"score_{place}").drop("prediction")
+        scores.append(F.struct(F.lit(name).alias("model"), F.col(f"score_{place}").alias("score")))
+    scored = materialize(labelled.select("label", F.inline(F.array(*scores))))
     prediction, label = above_threshold("score"), F.col("label")
     errors = scored.groupBy("model").agg(
         F.sum(prediction * label).alias("true_positives"),

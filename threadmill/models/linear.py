@@ -22,8 +22,9 @@ _MAX_ITERATIONS = 500
 class LinearClassifier:
     """A top-tag classifier with one coefficient per term. Its size depends on the vocabulary, not on the data."""
 
-    weighting: TermWeighting
     regression: LinearRegressionModel
+    weighting: TermWeighting
+    top_tags: list[str]
     training_size: int
 
     @classmethod
@@ -32,7 +33,7 @@ class LinearClassifier:
             weighting = TermWeighting.fit(documents)
             solver = "normal" if len(weighting.known) <= _MAX_TERMS_FOR_ONE_PASS else "l-bfgs"
             least_squares = LinearRegression(featuresCol="weights", solver=solver, maxIter=_MAX_ITERATIONS)
-            return cls(weighting, least_squares.fit(weighting.transform(documents)), training.size)
+            return cls(least_squares.fit(weighting.transform(documents)), weighting, training.top_tags, training.size)
 
     def score(self, questions: DataFrame, name: str = "score") -> DataFrame:
         """Add the model's value, which is not confined to [0, 1], and the 0/1 `prediction`."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.feature import Word2Vec
@@ -21,6 +22,9 @@ from threadmill.plans.posts import user_posts
 from threadmill.plans.tags import tag_pairs
 from threadmill.sources.workspace import materialize, materialize_and_measure
 
+MIN_COUNT = 5
+SEED = 42
+
 # Word2Vec sends two float matrices of vocabulary x dimensions to every executor; this keeps each at 200 MB.
 MAX_MODEL_VALUES = 50_000_000
 
@@ -34,50 +38,66 @@ def tag_sentences(posts: DataFrame) -> DataFrame:
     return user_posts(posts).where(F.col("tags_raw").isNotNull()).select(split_tags().alias("tags"), "created_at")
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """Sentences and their vocabulary, stored once, so that vectors of any number of sizes can be learned from them."""
+
+    sentences: DataFrame
+    vocabulary: DataFrame
+    min_count: int
+    tags: int
+    words: int
+
+    @classmethod
+    def from_sentences(cls, sentences: DataFrame, min_count: int = MIN_COUNT) -> Corpus:
+        stored = materialize(sentences.select("tags"))
+        counts = stored.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("occurrences"))
+        vocabulary, size = materialize_and_measure(
+            counts.where(F.col("occurrences") >= min_count), tags=F.count("*"), words=total("occurrences")
+        )
+        return cls(stored, vocabulary, min_count, size["tags"], size["words"])
+
+    def learn(self, dimensions: int, seed: int = SEED, max_model_values: int = MAX_MODEL_VALUES) -> DataFrame:
+        """The vocabulary with a `vector` for each tag.
+
+        If it is too large to send to the executors, the most frequent tags are trained, and the others are
+        placed among them by a join.
+        """
+        no_vectors = self.vocabulary.limit(0).select("tag", F.array().cast("array<double>").alias("vector"))
+        capacity = max_model_values // dimensions
+        if self.tags <= capacity:
+            trained = self._train(dimensions, self.min_count, seed) if self.tags else no_vectors
+            return self.vocabulary.join(trained, "tag")
+        most_frequent = self.vocabulary.orderBy(F.desc("occurrences")).limit(capacity + 1)
+        too_rare, highest = most_frequent.agg(F.min("occurrences"), F.max("occurrences")).first()
+        trained = materialize(self._train(dimensions, too_rare + 1, seed)) if highest > too_rare else no_vectors
+        return _fold_in(self.vocabulary, trained, self.sentences, dimensions, seed)
+
+    def _train(self, dimensions: int, min_count: int, seed: int) -> DataFrame:
+        """Small inputs get more epochs. Partitions train apart and are averaged, which calls for longer steps."""
+        cores = self.sentences.sparkSession.sparkContext.defaultParallelism
+        partitions = min(cores, math.ceil(self.words / _WORDS_PER_PARTITION))
+        model = Word2Vec(
+            inputCol="tags",
+            vectorSize=dimensions,
+            minCount=min_count,
+            seed=seed,
+            numPartitions=partitions,
+            maxIter=min(_MAX_EPOCHS, math.ceil(_WORDS_TO_CONVERGE * partitions / self.words)),
+            stepSize=min(0.025 * math.sqrt(partitions), 0.1),
+        ).fit(self.sentences)
+        return model.getVectors().select(F.col("word").alias("tag"), vector_to_array("vector").alias("vector"))
+
+
 def learn_tag_vectors(
     sentences: DataFrame,
     dimensions: int = 100,
-    min_count: int = 5,
-    seed: int = 42,
+    min_count: int = MIN_COUNT,
+    seed: int = SEED,
     max_model_values: int = MAX_MODEL_VALUES,
 ) -> DataFrame:
-    """Each `tag` with at least `min_count` `occurrences`, and its `vector`.
-
-    If the vocabulary is too large to send to the executors, the most frequent tags are trained, and the
-    others are placed among them by a join.
-    """
-    sentences = materialize(sentences.select("tags"))
-    counts = sentences.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("occurrences"))
-    vocabulary, size = materialize_and_measure(
-        counts.where(F.col("occurrences") >= min_count), tags=F.count("*"), words=total("occurrences")
-    )
-    if not size["tags"]:
-        return vocabulary.withColumn("vector", F.array().cast("array<double>"))
-    capacity = max_model_values // dimensions
-    if size["tags"] <= capacity:
-        return vocabulary.join(_train(sentences, size["words"], dimensions, min_count, seed), "tag")
-
-    most_frequent = vocabulary.orderBy(F.desc("occurrences")).limit(capacity + 1)
-    too_rare, highest = most_frequent.agg(F.min("occurrences"), F.max("occurrences")).first()
-    trained = vocabulary.limit(0).select("tag", F.array().cast("array<double>").alias("vector"))
-    if highest > too_rare:
-        trained = materialize(_train(sentences, size["words"], dimensions, too_rare + 1, seed))
-    return _fold_in(vocabulary, trained, sentences, dimensions, seed)
-
-
-def _train(sentences: DataFrame, words: int, dimensions: int, min_count: int, seed: int) -> DataFrame:
-    """Small inputs get more epochs. Partitions train apart and are averaged, which calls for longer steps."""
-    partitions = min(sentences.sparkSession.sparkContext.defaultParallelism, math.ceil(words / _WORDS_PER_PARTITION))
-    model = Word2Vec(
-        inputCol="tags",
-        vectorSize=dimensions,
-        minCount=min_count,
-        seed=seed,
-        numPartitions=partitions,
-        maxIter=min(_MAX_EPOCHS, math.ceil(_WORDS_TO_CONVERGE * partitions / words)),
-        stepSize=min(0.025 * math.sqrt(partitions), 0.1),
-    ).fit(sentences)
-    return model.getVectors().select(F.col("word").alias("tag"), vector_to_array("vector").alias("vector"))
+    """Each `tag` with at least `min_count` `occurrences`, and its `vector`."""
+    return Corpus.from_sentences(sentences, min_count).learn(dimensions, seed, max_model_values)
 
 
 def _sentence_pairs(sentences: DataFrame) -> DataFrame:
@@ -118,18 +138,17 @@ def evaluate_tag_vectors(
 ) -> DataFrame:
     """Per vector size, how often tags combined from `split_at` on were already among each other's `k` closest."""
     is_earlier = F.col("created_at") < F.lit(split_at).cast("timestamp_ntz")
-    later_pairs = materialize(_sentence_pairs(sentences.where(~is_earlier)))
+    earlier = Corpus.from_sentences(sentences.where(is_earlier))
+    known, pairs = earlier.vocabulary.select("tag"), _sentence_pairs(sentences.where(~is_earlier))
+    later_pairs = materialize(join_lookup(join_lookup(pairs, known, "tag"), known.toDF("other"), "other"))
 
     def evaluate(size: int) -> DataFrame:
-        vectors = learn_tag_vectors(sentences.where(is_earlier), size)
-        known = vectors.select("tag")
-        related = all_related_tags(vectors, k).select("tag", F.col("related_tag").alias("other"), "rank")
+        related = all_related_tags(earlier.learn(size), k).select("tag", F.col("related_tag").alias("other"), "rank")
         hits = total(F.when(F.col("rank").isNotNull(), F.col("together")))
         return (
-            join_lookup(join_lookup(later_pairs, known, "tag"), known.toDF("other"), "other")
-            .join(related, ["tag", "other"], "left")
+            later_pairs.join(related, ["tag", "other"], "left")
             .agg(total("together").alias("pairs"), F.try_divide(hits, F.sum("together")).alias("hit_rate"))
-            .select(F.lit(size).alias("vector_size"), known.agg(F.count("*")).scalar().alias("vocabulary"), "*")
+            .select(F.lit(size).alias("vector_size"), F.lit(earlier.tags).cast("bigint").alias("vocabulary"), "*")
         )
 
     return reduce(DataFrame.union, run_concurrently(evaluate, sizes))

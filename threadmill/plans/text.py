@@ -77,7 +77,11 @@ class TermWeighting:
 
     @classmethod
     def fit(cls, documents: DataFrame) -> TermWeighting:
-        known = sorted(vocabulary(documents).collect())
+        return cls.over(sorted(vocabulary(documents).collect()))
+
+    @classmethod
+    def over(cls, known: list[Row]) -> TermWeighting:
+        """The weighting for some rows of `vocabulary`."""
         # Spark refuses an empty vocabulary, and no document has a blank term.
         names, idf = [row.term for row in known] or [""], [row.idf for row in known] or [1.0]
         counting = CountVectorizerModel.from_vocabulary(names, inputCol="terms", outputCol="counts")

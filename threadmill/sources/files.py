@@ -15,6 +15,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path as file listings spell it: absolute, with its scheme and without a final slash."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString().rstrip("/")
+
+
 def escape_glob(path: str) -> str:
     """Make a literal path safe for Spark's readers, which take every path as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -58,10 +58,19 @@ def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` and `file_name` of every non-empty file under a folder. No content is read."""
-    require_inputs(spark, folder)
-    listing = spark.read.option("recursiveFileLookup", "true").format("binaryFile").load(folder)
-    return listing.select("path", _file_name())
+    """Every non-empty file under a folder: its `path` from there, `file_name` and `bytes`. No content is read.
+
+    A file that is stored in parts is listed once, with the path of their folder.
+    """
+    require_inputs(spark, files.escape_glob(folder))
+    listing = spark.read.option("recursiveFileLookup", "true").format("binaryFile").load(files.escape_glob(folder))
+    inside = F.substr("path", F.lit(len(files.full_path(spark, folder)) + 2))
+    path = F.regexp_replace(inside, rf"({_PARTS_PREFIX}[^/]*)/[^/]*\z", "$1")
+    return (
+        listing.select(path.alias("path"), _file_name(), "length")
+        .groupBy("path", "file_name")
+        .agg(F.sum("length").alias("bytes"))
+    )
 
 
 def write_lines(lines: DataFrame, folder: str, *grouped_by: str) -> str:

@@ -33,3 +33,4 @@ class Versioning:
 
 POST_VERSIONS = Versioning(POSTS, "post_id", ("last_activity_date", "file_name", "line_text"))
 USER_VERSIONS = Versioning(USERS, "user_id", ("last_access_date", "line_text"))
+VERSIONING_OF_TABLE = {POSTS: POST_VERSIONS, USERS: USER_VERSIONS}

@@ -10,6 +10,7 @@ from threadmill.operators.ranking import top_per_group
 from threadmill.operators.statistics import total
 from threadmill.plans.engagement import mean_score_by_favorites
 from threadmill.plans.posts import questions
+from threadmill.streaming.copies import first_deliveries
 from threadmill.streaming.lateness import window_start_date, with_event_time
 from threadmill.streaming.sinks import ChangeSink
 
@@ -21,9 +22,9 @@ def favorite_means(posts: DataFrame, output_dir: str) -> ChangeSink:
 
 def daily_votes(votes: DataFrame, output_dir: str, horizon: str | None = None) -> ChangeSink:
     """Votes and bounties per day and type. Vote ids are remembered across batches, so copies count once."""
+    typed = votes.select("vote_id", "vote_type_id", "created_at", "bounty_amount").dropna(subset="vote_type_id")
     counts = (
-        with_event_time(votes.where(F.col("vote_type_id").isNotNull()), horizon)
-        .dropDuplicates(["vote_id", "event_time"])
+        first_deliveries(typed, "vote_id", horizon)
         .groupBy(F.window("event_time", "1 day"), "vote_type_id")
         .agg(F.count("*").alias("votes"), total("bounty_amount").alias("bounty_total"))
         .select(window_start_date().alias("vote_date"), "vote_type_id", "votes", "bounty_total")

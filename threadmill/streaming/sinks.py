@@ -37,6 +37,10 @@ class Sink(ABC):
     rows: DataFrame
     output_dir: str
 
+    @property
+    def checkpoint_dir(self) -> str:
+        return f"{self.output_dir}/checkpoint"
+
     def start(self, every: str | None = None, settings: Mapping[str, str] | None = None) -> StreamingQuery:
         """Work through what has arrived and stop, or keep running at an interval such as `1 minute`.
 
@@ -45,7 +49,7 @@ class Sink(ABC):
         """
         spark = self.rows.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer().trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/checkpoint")
+        writer = self._writer().trigger(**trigger).option("checkpointLocation", self.checkpoint_dir)
         defaults = {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
         with changed_settings(spark, {**defaults, **(settings or {})}):
             return writer.start()

@@ -9,6 +9,7 @@ from threadmill.functions.times import duration, seconds_between, time_slot
 from threadmill.operators.joins import salted_join
 from threadmill.plans.cohorts import VETERAN_WINDOW, ActivityWindow, signups, with_age
 from threadmill.plans.posts import answers, is_question, questions, user_posts
+from threadmill.streaming.copies import first_deliveries
 from threadmill.streaming.lateness import with_event_time
 from threadmill.streaming.sinks import AppendSink, ChangeSink
 
@@ -99,9 +100,9 @@ def activity_bursts(
     the stream run in update mode without a watermark, which Spark's own session windows cannot.
     """
     posted = with_event_time(posts.select(F.col("owner_user_id").alias("user_id"), "created_at").dropna(), horizon)
-    commented = with_event_time(comments.select("comment_id", "user_id", "created_at").dropna(), horizon)
+    commented = first_deliveries(comments.select("comment_id", "user_id", "created_at").dropna(), "comment_id", horizon)
     bursts = (
-        posted.unionByName(commented.dropDuplicates(["comment_id", "event_time"]), allowMissingColumns=True)
+        posted.unionByName(commented, allowMissingColumns=True)
         .groupBy("user_id", F.window("event_time", f"{gap_minutes} minutes"))
         .agg(
             F.min("created_at").alias("started_at"),
