@@ -38,6 +38,7 @@ _VOTER_LISTS = [
     '{"Voters":{"Id":1}}',
     "",
 ]
+_MIGRATIONS = ["to https://a.example/q/1", "to http://A.example:80", "from https://b.example?q=2", "from nowhere", None]
 _LAST_LINES = {"0.xml": " </rows>", "_a b+%2F*é.xml": "</rows> x", "x/../1": ""}
 _DAMAGE = [
     lambda line: line[: len(line) // 2],
@@ -115,6 +116,9 @@ class _Site:
         for change in changes:
             is_voted = change["post_history_type_id"] in schema.VOTED_CHANGES
             change["new_text"] = self.pick(_VOTER_LISTS) if is_voted else self.tags()
+            change["revision_guid"] = [None, "", "a", "A", "b", "b"][change["history_id"] % 6]
+            if change["post_history_type_id"] == schema.MIGRATED:
+                change["new_text"] = _MIGRATIONS[change["history_id"] % len(_MIGRATIONS)]
         return changes
 
     def tables(self):

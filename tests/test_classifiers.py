@@ -12,7 +12,7 @@ from tests.helpers import frame, pairwise_auc, plain_tags, plain_words, rows_of,
 from threadmill.jobs import classifiers as jobs
 from threadmill.jobs import cohorts_sql, streams
 from threadmill.jobs.parsing_sql import usable
-from threadmill.models.evaluation import evaluate, in_id_order, threshold_sweep
+from threadmill.models.evaluation import calibration, evaluate, in_id_order, threshold_sweep
 from threadmill.models.labels import TrainingSet
 from threadmill.models.linear import INTERCEPT_TERM, LinearClassifier
 from threadmill.models.logistic import GRID, LogisticClassifier, Setting, cross_validate
@@ -145,6 +145,17 @@ def test_a_score_at_the_threshold_predicts_zero(spark):
     assert rows_of(threshold_sweep(scored, [0.5, 0.9])) == [(0.5, 2, 1, 0.5, 0.5), (0.9, 0, 0, None, 0.0)]
 
 
+def test_calibration_bands_hold_their_start_and_the_last_one_its_end(spark):
+    scored = frame(spark, "probability double, label int", [(0.0, 0), (0.2, 1), (0.25, 0), (0.75, 0), (1.0, 1)])
+    assert rows_of(calibration(scored, 4)) == [(0.0, 2, 0.1, 0.5), (0.25, 1, 0.25, 0.0), (0.75, 2, 0.875, 0.5)]
+
+
+def test_calibration_covers_every_held_out_question(spark, sample_dir):
+    bands = sorted(jobs.top_tag_calibration(spark, sample_dir).collect())
+    assert sum(band.questions for band in bands) == len(questions_in(sample_dir, "test_lines"))
+    assert bands[0].observed_rate < 0.3 and bands[-1].observed_rate > 0.7
+
+
 def test_suggestions_beat_the_commonest_tags(spark, sample_dir, commonest_tags, true_tags):
     suggested = defaultdict(set)
     for row in jobs.suggest_question_tags(spark, sample_dir).collect():

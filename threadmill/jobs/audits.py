@@ -49,3 +49,13 @@ def required_field_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def dangling_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for every foreign key of the typed tables, the rows that point at nothing."""
     return audits.dangling_references({table: read_table(spark, data_dir, table) for table in audits.LINKED_TABLES})
+
+
+def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell harmless copies from conflicting versions: on which attributes do records with one Id disagree?"""
+    return audits.repeated_ids(read_archive(spark, data_dir, *ALL_ARCHIVES))
+
+
+def type_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the type codes in use with their meaning, to spot undocumented ones and when they appeared."""
+    return audits.type_codes({table: read_table(spark, data_dir, table) for table, _, _ in audits.CODE_COLUMNS})

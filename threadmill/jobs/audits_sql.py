@@ -1,6 +1,7 @@
 """DuckDB SQL for the audit jobs."""
 
-from threadmill.jobs.parsing_sql import ALL_LINES, is_garbled, raw_value, typed_value, validated
+from threadmill.jobs.parsing_sql import ALL_LINES, is_garbled, meaning_of, raw_value, typed_value, validated
+from threadmill.plans.audits import CODE_COLUMNS
 from threadmill.schema import POSTS, RECORD_ID
 
 _LINE_COUNTS = "count(*) AS total_lines, count(is_valid) AS row_lines, count(*) FILTER (NOT is_valid) AS rejected_rows"
@@ -66,3 +67,21 @@ DANGLING_REFERENCE_AUDIT = " UNION ALL ".join(
     for columns, target in ((_TO_POSTS, "post_id FROM posts"), (_TO_USERS, "user_id FROM site_users"))
     for column in columns.split()
 )
+
+REPEATED_ID_AUDIT = f"""
+WITH repeated AS (
+    SELECT folder, list(attributes) AS copies, unnest(list_distinct(flatten(list(map_keys(attributes))))) AS attribute
+    FROM (SELECT *, {typed_value(RECORD_ID)} AS id FROM {validated(ALL_LINES)})
+    WHERE id IS NOT NULL GROUP BY folder, id HAVING count(*) > 1)
+SELECT folder, attribute, count(*) AS repeated_ids,
+       count(*) FILTER (len(list_distinct(list_transform(copies, lambda copy: [copy[attribute]]))) > 1)
+           AS conflicting_ids
+FROM repeated GROUP BY folder, attribute"""
+
+TYPE_CODE_AUDIT = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}.{column}' AS code_column, {column} AS code, count(*) AS row_count,
+           min(created_at) AS first_seen_at, max(created_at) AS last_seen_at, {meaning_of(column, meanings)} AS meaning
+    FROM {table.name} WHERE {column} IS NOT NULL GROUP BY {column}"""
+    for table, column, meanings in CODE_COLUMNS
+)

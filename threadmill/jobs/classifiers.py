@@ -72,11 +72,20 @@ def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate({"tfidf": LinearClassifier.fit(training)}, training.questions)
 
 
-def threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logistic classifier's held-out precision and recall at thresholds from 0.1 to 0.9."""
+def _held_out_probabilities(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     classifier = LogisticClassifier.fit(training_set(spark, data_dir))
     test = _archived_questions(spark, data_dir, "test_lines").withColumn("label", has_any_tag(classifier.top_tags))
-    return evaluation.threshold_sweep(classifier.score(test, "score"))
+    return classifier.score(test, name)
+
+
+def threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic classifier's held-out precision and recall at thresholds from 0.1 to 0.9."""
+    return evaluation.threshold_sweep(_held_out_probabilities(spark, data_dir, "score"))
+
+
+def top_tag_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Whether the logistic classifier's probabilities can be taken at face value on held-out questions."""
+    return evaluation.calibration(_held_out_probabilities(spark, data_dir, "probability"), bands)
 
 
 def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:

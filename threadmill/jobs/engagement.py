@@ -109,3 +109,8 @@ def days_since_signup(spark: SparkSession, data_dir: str) -> DataFrame:
 def reputation_band_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer share and time to first question for all users, by order of magnitude of reputation."""
     return engagement.reputation_bands(*read_tables(spark, data_dir, POSTS, USERS))
+
+
+def reputation_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely reputation goes with asking, answering, the share of answers and the time to a first question."""
+    return engagement.reputation_correlations(*read_tables(spark, data_dir, POSTS, USERS))

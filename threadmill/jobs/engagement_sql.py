@@ -33,6 +33,19 @@ def _top_shares(fractions: str, overall: str) -> str:
     UNION ALL SELECT -1, {overall}, true FROM fractions"""
 
 
+def _correlations(points: str) -> str:
+    return f"""
+    WITH ranked AS (
+        SELECT *, rank() OVER (PARTITION BY key ORDER BY x) + count(*) OVER (PARTITION BY key, x) / 2 AS rx,
+               rank() OVER (PARTITION BY key ORDER BY y) + count(*) OVER (PARTITION BY key, y) / 2 AS ry
+        FROM ({points}) WHERE key IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL)
+    SELECT key, count(*) AS n,
+           CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson,
+           CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rx, ry) END AS spearman,
+           CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope
+    FROM ranked GROUP BY key"""
+
+
 FAVORITES_VS_SCORE = _lowest_favorites(usable("post_lines", schema.FAVORITE_POSTS))
 MEAN_SCORE_BY_FAVORITES = _favorite_means("posts")
 LOWEST_FAVORITE_COUNTS = _lowest_favorites("posts")
@@ -52,17 +65,9 @@ FROM {usable("user_lines", schema.RANKED_DATED_USERS)} u
 JOIN {usable("post_lines", schema.DATED_POSTS)} p ON owner_user_id = user_id AND post_type_id = 1
 GROUP BY user_id ORDER BY 2 DESC, user_id LIMIT 100"""
 
-FAVORITES_SCORE_CORRELATION = """
-WITH ranked AS (
-    SELECT post_type_id, favorite_count AS x, score AS y,
-           rank() OVER (PARTITION BY post_type_id ORDER BY x) + count(*) OVER (PARTITION BY post_type_id, x) / 2 AS rx,
-           rank() OVER (PARTITION BY post_type_id ORDER BY y) + count(*) OVER (PARTITION BY post_type_id, y) / 2 AS ry
-    FROM posts WHERE post_type_id IS NOT NULL AND favorite_count IS NOT NULL AND score IS NOT NULL)
-SELECT post_type_id, count(*) AS posts,
-       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson,
-       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rx, ry) END AS spearman,
-       CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope
-FROM ranked GROUP BY post_type_id"""
+FAVORITES_SCORE_CORRELATION = f"""
+SELECT key AS post_type_id, n AS posts, pearson, spearman, slope
+FROM ({_correlations("SELECT post_type_id AS key, favorite_count AS x, score AS y FROM posts")})"""
 
 ROC_AUC = " UNION ALL ".join(
     f"""
@@ -101,3 +106,10 @@ SELECT CASE WHEN reputation < 1 THEN 0 ELSE pow(10, length(reputation::VARCHAR)
        count(days) AS askers, median(days::DOUBLE) AS median_days
 FROM ({ANSWER_FRACTION_BY_USER}) LEFT JOIN ({FIRST_QUESTION_LATENCY}) USING (user_id)
 WHERE reputation IS NOT NULL GROUP BY 1"""
+
+_BEHAVIOUR = f"""
+SELECT unnest(['questions', 'answers', 'answer_share', 'days_to_question']) AS key, reputation AS x,
+       unnest([questions, answers, fraction, days]) AS y
+FROM ({ANSWER_FRACTION_BY_USER}) LEFT JOIN ({FIRST_QUESTION_LATENCY}) USING (user_id)"""
+
+REPUTATION_CORRELATIONS = f"SELECT key AS measure, n AS users, pearson, spearman FROM ({_correlations(_BEHAVIOUR)})"

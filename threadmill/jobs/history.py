@@ -16,6 +16,16 @@ def post_field_versions(spark: SparkSession, data_dir: str, output_dir: str | No
     return store(versions, output_dir or new_folder(spark, "field_versions"))
 
 
+def post_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather history rows into the actions that wrote them, in order for each post."""
+    return history.revisions(read_table(spark, data_dir, HISTORY))
+
+
+def posts_as_of(spark: SparkSession, data_dir: str, time: str = "2022-01-01") -> DataFrame:
+    """Each post's title, body and tags as they stood at a given time."""
+    return history.posts_as_of(read_table(spark, data_dir, HISTORY), time)
+
+
 def retag_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often editors add and remove each tag."""
     return history.retag_flows(read_table(spark, data_dir, HISTORY))
@@ -29,3 +39,8 @@ def question_closed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def moderation_votes_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's votes to close, reopen, delete, undelete, lock and unlock."""
     return history.moderation_votes(read_table(spark, data_dir, HISTORY))
+
+
+def post_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts moved to and from each other site, by year."""
+    return history.migrations(read_table(spark, data_dir, HISTORY))

@@ -1,7 +1,9 @@
 """DuckDB SQL for the history jobs."""
 
 from threadmill.jobs.engagement_sql import seconds_between
+from threadmill.jobs.parsing_sql import meaning_of
 from threadmill.jobs.tags_sql import tag_set
+from threadmill.schema import HISTORY_TYPES
 
 _EVENTS = "(SELECT DISTINCT * FROM post_history WHERE post_id IS NOT NULL AND created_at IS NOT NULL)"
 _IN_ORDER = "(PARTITION BY post_id ORDER BY created_at, history_id)"
@@ -40,3 +42,28 @@ SELECT try_cast(id AS BIGINT) AS voter_id, post_history_type_id, count(DISTINCT
 FROM (SELECT *, unnest(json_extract(if(json_valid(new_text), new_text, NULL), '$.Voters[*].Id')) AS id
       FROM post_history WHERE post_history_type_id BETWEEN 10 AND 15)
 WHERE json_type(id) IN ('BIGINT', 'UBIGINT') AND try_cast(id AS BIGINT) IS NOT NULL GROUP BY 1, 2"""
+
+POST_REVISIONS = f"""
+WITH actions AS (
+    SELECT *, list({meaning_of("post_history_type_id", HISTORY_TYPES)}) OVER action AS meanings
+    FROM {_EVENTS}
+    WINDOW action AS (PARTITION BY post_id, coalesce('guid ' || revision_guid, history_id::VARCHAR))
+    QUALIFY row_number() OVER (action ORDER BY created_at, history_id) = 1)
+SELECT post_id, row_number() OVER {_IN_ORDER} AS revision, history_id, created_at, user_id,
+       coalesce(array_to_string(list_sort(list_distinct(meanings)), ','), '') AS changes,
+       {seconds_between(f"lag(created_at) OVER {_IN_ORDER}", "created_at")} AS seconds_since_previous
+FROM actions"""
+
+POSTS_AS_OF = f"""
+SELECT post_id, max(new_text) FILTER (field = 'title') AS title, max(new_text) FILTER (field = 'body') AS body,
+       max(new_text) FILTER (field = 'tags') AS tags_raw, max(valid_from) AS last_changed_at
+FROM ({POST_FIELD_VERSIONS}) WHERE valid_from <= '2022-01-01' AND (valid_to > '2022-01-01' OR valid_to IS NULL)
+GROUP BY post_id"""
+
+POST_MIGRATIONS = f"""
+SELECT year(created_at)::INT AS year, split_part(described, ' ', 1) AS direction,
+       lower(regexp_extract(described, '://([^/?#: ]+)', 1)) AS site,
+       count(*) AS migrations, count(DISTINCT post_id) AS posts
+FROM (SELECT *, if(regexp_matches(new_text, '^(from|to) [A-Za-z]+://[^/?#: ]'), new_text, NULL) AS described
+      FROM {_EVENTS} WHERE post_history_type_id = 17)
+GROUP BY 1, 2, 3"""

@@ -71,6 +71,10 @@ def is_garbled(field: Field) -> str:
     return f"({raw_value(field)} IS NOT NULL AND {typed_value(field)} IS NULL)"
 
 
+def meaning_of(code: str, meanings: dict[int, str]) -> str:
+    return f"CASE {code} " + " ".join(f"WHEN {value} THEN '{meaning}'" for value, meaning in meanings.items()) + " END"
+
+
 def typed_columns(table: Table) -> str:
     return ", ".join(f"{typed_value(field)} AS {field.column}" for field in table.fields)
 

@@ -46,6 +46,16 @@ def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS)
     )
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """From rows with `probability` and `label`: per band of probability, the promised and the observed rate of 1."""
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1))
+    return scored.groupBy((band / bands).alias("band_min")).agg(
+        F.count("*").alias("questions"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("observed_rate"),
+    )
+
+
 def evaluate(classifiers: Mapping[str, Classifier], labelled: DataFrame) -> DataFrame:
     """Per `model`: the class sizes, true and false positives, accuracy and exact area under the ROC curve."""
     scores = []

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from threadmill import schema
 from threadmill.functions import xml
+from threadmill.functions.codes import meaning_of
 from threadmill.operators.joins import join_lookup
 from threadmill.operators.statistics import total, with_all_groups
-from threadmill.schema import ANY_RECORD, POSTS, USERS, Profile, Table
+from threadmill.schema import ANY_RECORD, POSTS, RECORD_ID, USERS, Profile, Table
 from threadmill.sources.lines import folder_of
 from threadmill.sources.records import is_garbled, read_records, type_lines, validate_lines
 from threadmill.sources.workspace import materialize
@@ -38,6 +39,14 @@ FOREIGN_KEYS = {
 PRIMARY_KEYS = {POSTS: "post_id", USERS: "user_id"}
 LINKED_TABLES = (*FOREIGN_KEYS, USERS)
 
+CODE_COLUMNS = (
+    (POSTS, "post_type_id", schema.POST_TYPES),
+    (schema.VOTES, "vote_type_id", schema.VOTE_TYPES),
+    (schema.HISTORY, "post_history_type_id", schema.HISTORY_TYPES),
+    (schema.HISTORY, "close_reason_id", schema.CLOSE_REASONS),
+    (schema.LINKS, "post_link_type_id", schema.LINK_TYPES),
+)
+
 
 def line_counts(validated: DataFrame, *by: Column | str) -> DataFrame:
     """All lines, the row lines and the rejected ones, from lines that have `is_valid`."""
@@ -101,6 +110,44 @@ def attribute_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def repeated_ids(lines: DataFrame) -> DataFrame:
+    """Per folder and attribute: the Ids that come more than once with it, and those whose records disagree on it.
+
+    A record that lacks the attribute disagrees with one that has it. Values are compared by 64-bit hashes,
+    so no body is stored or shuffled, and only the records of repeated Ids are taken apart.
+    """
+    record_id = xml.read_as(xml.attribute(F.col("attributes"), RECORD_ID.attribute), RECORD_ID.type)
+    hashes = F.transform_values("attributes", lambda _, value: F.xxhash64(value))
+    parsed = validate_lines(lines).select(folder_of().alias("folder"), record_id.alias("id"), hashes.alias("hashes"))
+    records = materialize(parsed.where(F.col("id").isNotNull()))
+    repeated = records.groupBy("folder", "id").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    return (
+        join_lookup(records, repeated, ["id", "folder"])
+        .select("folder", "id", "copies", F.explode("hashes"))
+        .groupBy("folder", "id", "copies", xml.attribute_name(F.col("key")).alias("attribute"))
+        .agg(((F.count("*") < F.col("copies")) | (F.min("value") < F.max("value"))).alias("disagrees"))
+        .where(F.col("attribute").isNotNull())
+        .groupBy("folder", "attribute")
+        .agg(F.count("*").alias("repeated_ids"), F.count_if("disagrees").alias("conflicting_ids"))
+    )
+
+
+def type_codes(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Every type code in use: its `meaning`, null if undocumented, its rows, and when it was first and last seen."""
+
+    def usage(table: Table, column: str, meanings: Mapping[int, str]) -> DataFrame:
+        coded = tables[table].where(F.col(column).isNotNull())
+        counts = coded.groupBy(F.col(column).alias("code")).agg(
+            F.count("*").alias("row_count"),
+            F.min("created_at").alias("first_seen_at"),
+            F.max("created_at").alias("last_seen_at"),
+        )
+        name = F.lit(f"{table.name}.{column}").alias("code_column")
+        return counts.select(name, "*", meaning_of("code", meanings).alias("meaning"))
+
+    return reduce(DataFrame.union, (usage(*coded) for coded in CODE_COLUMNS))
+
+
 def profile_losses(post_lines: DataFrame, profiles: Sequence[Profile] = AUDITED_PROFILES) -> DataFrame:
     """Per profile, how many well-formed posts are kept, lack an attribute, or have an unreadable one."""
 

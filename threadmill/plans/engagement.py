@@ -111,18 +111,22 @@ def days_to_first_question(posts: DataFrame, users: DataFrame, k: int = 100, rou
     return top_users(latency.select("user_id", "reputation", "days"), k)
 
 
+def _behaviour(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """The users that have a reputation, with their answer fractions and their `days` to a first question."""
+    ranked = users.where(F.col("reputation").isNotNull())
+    days = first_question_latency(posts, ranked).select("user_id", "days")
+    return answer_fractions(posts, ranked).join(days, "user_id", "left")
+
+
 def reputation_bands(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Answer share and median days to the first question, per power of ten of reputation.
 
     The exact median keeps one counter per different number of days, which the calendar bounds.
     """
-    ranked = users.where(F.col("reputation").isNotNull())
     digits = F.length(F.col("reputation").cast("string"))
     band = F.when(F.col("reputation") >= 1, F.rpad(F.lit("1"), digits, F.lit("0")).cast("bigint")).otherwise(0)
-    days = first_question_latency(posts, ranked).select("user_id", "days")
     return (
-        answer_fractions(posts, ranked)
-        .join(days, "user_id", "left")
+        _behaviour(posts, users)
         .groupBy(band.alias("band_min"))
         .agg(
             F.count("*").alias("users"),
@@ -132,3 +136,11 @@ def reputation_bands(posts: DataFrame, users: DataFrame) -> DataFrame:
             F.median("days").alias("median_days"),
         )
     )
+
+
+def reputation_correlations(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """How closely reputation goes with each `measure` of behaviour, over all the users for whom it is defined."""
+    measures = {"questions": "questions", "answers": "answers", "fraction": "answer_share", "days": "days_to_question"}
+    values = [F.col(column).cast("double").alias(measure) for column, measure in measures.items()]
+    observed = _behaviour(posts, users).unpivot("reputation", values, "measure", "value").dropna()
+    return correlations(observed, "measure", "reputation", "value").withColumnRenamed("n", "users").drop("slope")

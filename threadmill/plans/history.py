@@ -1,4 +1,4 @@
-"""What post history tells: versions of each field, retagging, closed periods and moderation votes.
+"""What post history tells: revisions, versions of each field, retagging, closings, votes and migrations.
 
 One post can have a large share of all changes, so its events are followed with `scan_in_order`
 rather than a window. A repeated `history_id` counts once.
@@ -8,17 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill import schema
+from threadmill.functions.codes import meaning_of
 from threadmill.functions.tags import tag_set
 from threadmill.functions.times import seconds_between
 from threadmill.functions.voters import voter_ids
 from threadmill.operators.ordered import scan_in_order
+from threadmill.operators.ranking import first_per_group
 from threadmill.schema import BODY_CHANGES, CLOSED, REOPENED, TAG_CHANGES, TITLE_CHANGES, VOTED_CHANGES
 
 _KIND = "post_history_type_id"
 _IN_TIME_ORDER = ("created_at", "history_id")
+_FIELD_CHANGES = (*TITLE_CHANGES, *BODY_CHANGES, *TAG_CHANGES)
+
+# A migration is described as `from URL` or `to URL`.
+_MIGRATION = r"^(from|to) [A-Za-z]+://([^/?#: ]+)"
 
 
 def _events(history: DataFrame, kinds: Sequence[int], *columns: str) -> DataFrame:
@@ -26,23 +33,61 @@ def _events(history: DataFrame, kinds: Sequence[int], *columns: str) -> DataFram
     return usable.select("history_id", "post_id", "created_at", *columns).distinct()
 
 
+def _changed_field() -> Column:
+    kind = F.col(_KIND)
+    return F.when(kind.isin(*TITLE_CHANGES), "title").when(kind.isin(*BODY_CHANGES), "body").otherwise("tags")
+
+
+def revisions(history: DataFrame) -> DataFrame:
+    """One row per action on a post, numbered from 1, with what it changed and the time since the one before.
+
+    An action writes several history rows that share a `revision_guid`; a row without one stands alone.
+    Its time, `history_id` and user are those of its earliest row.
+    """
+    dated = history.where(F.col("post_id").isNotNull() & F.col("created_at").isNotNull())
+    actions = (
+        dated.groupBy("post_id", "revision_guid", F.when(F.col("revision_guid").isNull(), F.col("history_id")))
+        .agg(
+            F.min(F.struct(*_IN_TIME_ORDER, "user_id")).alias("earliest"),
+            F.array_join(F.sort_array(F.collect_set(meaning_of(_KIND, schema.HISTORY_TYPES))), ",").alias("changes"),
+        )
+        .select("post_id", "earliest.*", "changes")
+    )
+    numbered = scan_in_order(
+        actions, ["post_id"], _IN_TIME_ORDER, running={"revision": F.lit(1)}, previous={"before": F.col("created_at")}
+    )
+    pause = seconds_between("before", "created_at").alias("seconds_since_previous")
+    return numbered.select("post_id", "revision", "history_id", "created_at", "user_id", "changes", pause)
+
+
+def posts_as_of(history: DataFrame, time: str) -> DataFrame:
+    """Each post's title, body and tags as they stood at a time, so that a model can be trained without hindsight."""
+    so_far = history.where(
+        F.col(_KIND).isin(*_FIELD_CHANGES)
+        & F.col("post_id").isNotNull()
+        & (F.col("created_at") <= F.lit(time).cast("timestamp_ntz"))
+    )
+    latest_first = [F.desc(column) for column in _IN_TIME_ORDER]
+    current = first_per_group(so_far.withColumn("field", _changed_field()), ["post_id", "field"], latest_first)
+    columns = {"title": "title", "body": "body", "tags": "tags_raw"}
+    texts = (F.max(F.when(F.col("field") == field, F.col("new_text"))).alias(name) for field, name in columns.items())
+    return current.groupBy("post_id").agg(*texts, F.max("created_at").alias("last_changed_at"))
+
+
 def field_versions(history: DataFrame) -> DataFrame:
     """Every version of every title, body and tag list, with the period in which it was current.
 
     Versions are numbered without their texts, which are large and are shuffled only once, at the end.
     """
-    kinds = (*TITLE_CHANGES, *BODY_CHANGES, *TAG_CHANGES)
-    kind = F.col(_KIND)
-    field = F.when(kind.isin(*TITLE_CHANGES), "title").when(kind.isin(*BODY_CHANGES), "body").otherwise("tags")
     versions = scan_in_order(
-        _events(history, kinds, _KIND).withColumn("field", field),
+        _events(history, _FIELD_CHANGES, _KIND).withColumn("field", _changed_field()),
         ["post_id", "field"],
         _IN_TIME_ORDER,
         running={"version": F.lit(1)},
         following={"valid_to": F.col("created_at")},
     )
-    texts = history.where(kind.isin(*kinds)).select("history_id", "new_text").dropDuplicates(["history_id"])
-    return versions.join(texts, "history_id").select(
+    texts = history.where(F.col(_KIND).isin(*_FIELD_CHANGES)).select("history_id", "new_text")
+    return versions.join(texts.dropDuplicates(["history_id"]), "history_id").select(
         "history_id",
         "post_id",
         "field",
@@ -96,3 +141,13 @@ def moderation_votes(history: DataFrame) -> DataFrame:
         .groupBy("voter_id", _KIND)
         .agg(F.count("*").alias("votes"), F.count_distinct("post_id").alias("posts"))
     )
+
+
+def migrations(history: DataFrame) -> DataFrame:
+    """Per year, `direction` and other `site`: how many posts moved. Both are null where the text names neither."""
+    direction, site = (F.nullif(F.regexp_extract("new_text", _MIGRATION, group), F.lit("")) for group in (1, 2))
+    return (
+        _events(history, [schema.MIGRATED], "new_text")
+        .groupBy(F.year("created_at").alias("year"), direction.alias("direction"), F.lower(site).alias("site"))
+        .agg(F.count("*").alias("migrations"), F.count_distinct("post_id").alias("posts"))
+    )

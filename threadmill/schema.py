@@ -15,6 +15,51 @@ DUPLICATE_LINK = 3
 TITLE_CHANGES, BODY_CHANGES, TAG_CHANGES = (1, 4, 7), (2, 5, 8), (3, 6, 9)
 CLOSED, REOPENED = 10, 11
 VOTED_CHANGES = (10, 11, 12, 13, 14, 15)
+MIGRATED = 17
+
+# Every documented code of the dump format, with what it stands for.
+POST_TYPES = {1: "question", 2: "answer"}
+LINK_TYPES = {1: "linked", 3: "duplicate"}
+CLOSE_REASONS = {1: "duplicate", 2: "off topic", 3: "subjective", 4: "no real question", 7: "too narrow"}
+VOTE_TYPES = {
+    1: "accepted",
+    2: "up",
+    3: "down",
+    4: "offensive",
+    5: "favorite",
+    6: "close",
+    7: "reopen",
+    8: "bounty start",
+    9: "bounty close",
+    10: "delete",
+    11: "undelete",
+    12: "spam",
+    13: "flag",
+}
+HISTORY_TYPES = {
+    1: "first title",
+    2: "first body",
+    3: "first tags",
+    4: "title edited",
+    5: "body edited",
+    6: "tags edited",
+    7: "title rolled back",
+    8: "body rolled back",
+    9: "tags rolled back",
+    10: "closed",
+    11: "reopened",
+    12: "deleted",
+    13: "undeleted",
+    14: "locked",
+    15: "unlocked",
+    16: "community owned",
+    17: "migrated",
+    18: "merged",
+    19: "protected",
+    20: "unprotected",
+    21: "owner removed",
+    22: "unmerged",
+}
 
 
 class Field(NamedTuple):
