@@ -51,6 +51,10 @@ def parsed(spark, lines):
     return validate_lines(lines_frame(spark, lines)).orderBy("line_no").collect()
 
 
+def attributes_of(row):
+    return row.attributes and {key[1:]: value for key, value in row.attributes.items() if key.startswith("_")}
+
+
 def strictly_parsed(line):
     parser, elements = expat.ParserCreate(), []
     parser.StartElementHandler = lambda name, attributes: elements.append(attributes)
@@ -77,8 +81,7 @@ def test_mutated_lines_agree_with_a_strict_parser(spark):
             line = line[:cut] + (rng.choice(insertions) + line[cut:] if rng.random() < 0.5 else line[cut + 1 :])
         lines.append(line)
     for row in parsed(spark, lines):
-        ours = row.attributes and {key[1:]: value for key, value in row.attributes.items() if key.startswith("_")}
-        assert ours == strictly_parsed(row.line_text), row.line_text
+        assert attributes_of(row) == strictly_parsed(row.line_text), row.line_text
 
 
 def test_a_body_of_millions_of_characters_is_read_whole(spark):
@@ -88,6 +91,19 @@ def test_a_body_of_millions_of_characters_is_read_whole(spark):
     assert rows_of(read_records(lines, POSTS).select("post_id", "body", "score")) == [(1, body, 5)]
 
 
+def test_oversized_values_in_rows_of_any_shape_agree_with_a_strict_parser(spark):
+    long = "a\tb ]]> &amp;&#xA; $1 \\ " * 40_000
+    lines = [
+        f"""<row Title='{long}"' Id="1" Body = "{long}'"></row><!-- fine -->""",
+        f'<row Id="1" Body="{long}" /> junk',
+        f'<row Id="1" Body="{long} & " />',
+        f'<row Id="1" Body="{long}<b/>" />',
+        f'<row Body="{long}" Body="{long}" />',
+    ]
+    for row in parsed(spark, lines):
+        assert attributes_of(row) == strictly_parsed(row.line_text), row.line_no
+
+
 @pytest.mark.parametrize(
     ("attribute", "column", "readable", "unreadable"),
     [

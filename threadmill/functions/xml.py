@@ -26,8 +26,9 @@ _ATTRIBUTE = rf"""\s++{_NAME}\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
 
 # Spark's XML parser refuses attribute values of about this length, but accepts them as element text.
 _OVERSIZED = 500_000
-_ROW_WITH_OVERSIZED_VALUE = (
-    rf'^\s*+<row((?:{_ATTRIBUTE})*?\s++({_NAME})\s*+=\s*+)"([^"<]{{{_OVERSIZED},}}+)"((?:{_ATTRIBUTE})*+)\s*+/>\s*+\z'
+_SHORT_ATTRIBUTE = rf"""\s++{_NAME}\s*+=\s*+(?:"[^"]{{0,{_OVERSIZED}}}+"|'[^']{{0,{_OVERSIZED}}}+')"""
+_UP_TO_OVERSIZED_VALUE = (
+    rf"""\G((?:^\s*+<{_NAME})?+(?:{_SHORT_ATTRIBUTE})*+\s++({_NAME})\s*+=\s*+)(?:"([^"<]*+)"|'([^'<]*+)')"""
 )
 
 _KEY_PREFIX = "_"
@@ -68,22 +69,34 @@ def parse_attributes(line: Column) -> Column:
     is_bare_tag = (
         F.ltrim(line, F.lit(" \t")).startswith("<row ")
         & line.endswith("/>")
+        & (F.octet_length(line) < _OVERSIZED)
         & (F.octet_length(F.substring_index(line, ">", 1)) == F.octet_length(line) - 1)
     )
-    written = F.regexp_extract(line, rf"^\s*+<{_NAME}((?:{_ATTRIBUTE})*+)", 1)
-    opening = (
-        F.when(
-            (F.octet_length(line) >= _OVERSIZED) & line.rlike(_ROW_WITH_OVERSIZED_VALUE),
-            F.regexp_replace(line, _ROW_WITH_OVERSIZED_VALUE, f'<row$1""$4><{_KEY_PREFIX}$2>$3</{_KEY_PREFIX}$2'),
-        )
-        .when(is_bare_tag, F.substring_index(line, "/>", 1))
-        .when(is_row_line(line) & _is_one_element(line), F.concat(F.lit("<row"), written))
+    opening = F.when(is_bare_tag, F.concat(F.substring_index(line, "/>", 1), F.lit(">"))).when(
+        is_row_line(line), _checked_opening(line)
     )
     has_noncharacter = line.contains("\ufffe") | line.contains("\uffff")
-    framed = F.when(~has_noncharacter, F.concat(F.lit("<frame>"), opening, F.lit("><end/></row></frame>")))
+    framed = F.when(~has_noncharacter, F.concat(F.lit("<frame>"), opening, F.lit("<end/></row></frame>")))
     return F.from_xml(framed, "row map<string, string>", _PARSER_OPTIONS)["row"]
 
 
+def _checked_opening(line: Column) -> Column:
+    """The start tag of a well-formed line of any shape. Oversized values follow it as child elements."""
+    written = rf"^\s*+<{_NAME}((?:{_ATTRIBUTE})*+)"
+    shortened = F.regexp_replace(line, _UP_TO_OVERSIZED_VALUE, '$1""')
+    # Unlike a value, element text keeps its tabs and may not hold `]]>`.
+    as_text = F.replace(F.translate(F.regexp_extract(line, written, 1), "\t\r", "  "), F.lit(">"), F.lit("&gt;"))
+    children = F.regexp_replace(as_text, rf"(?s){_UP_TO_OVERSIZED_VALUE}|.++", _child("$2", "$3$4"))
+    oversized = F.replace(children, F.lit(_child("", "")))
+    start_tag = F.concat(F.lit("<row"), F.regexp_extract(shortened, written, 1), F.lit(">"))
+    return F.when(_is_one_element(shortened), F.concat(start_tag, oversized))
+
+
+def _child(name: str, text: str) -> str:
+    """An element that takes the place of an attribute in the parsed map."""
+    return f"<{_KEY_PREFIX}{name}>{text}</{_KEY_PREFIX}{name}>"
+
+
 def _is_one_element(line: Column) -> Column:
     """Whether a line is one well-formed element, followed by nothing that XML forbids there.
 

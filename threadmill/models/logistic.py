@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,9 +21,11 @@ from threadmill.models.labels import TrainingSet, above_threshold
 from threadmill.operators.ranking import top_rows
 from threadmill.operators.statistics import roc_areas
 from threadmill.plans.text import HASH_BUCKETS
+from threadmill.session import task_slots
 from threadmill.sources.workspace import cached
 
 MAX_ITERATIONS = 10
+CONCURRENT_FITS = 10
 
 
 class Setting(NamedTuple):
@@ -115,17 +118,19 @@ def _hashed_folds(training: TrainingSet, grid: Sequence[Setting], folds: int) ->
 def _held_out_scores(hashed: DataFrame, grid: Sequence[Setting]) -> DataFrame:
     """Every question's `score` under every `setting`, from a model fitted to the other folds.
 
-    The fits run side by side. Scoring is then a single pass, in which a row meets only its own fold's models.
+    The fits run side by side, each on its share of the cluster. Scoring is then a single pass, in which a
+    row meets only its own fold's models.
     """
     folds = sorted(hashed.agg(F.collect_set("fold")).first()[0])
     trials = list(itertools.product(range(len(grid)), folds)) if len(folds) > 1 else []
+    examples = hashed.coalesce(math.ceil(task_slots(hashed.sparkSession) / CONCURRENT_FITS))
 
     def fit(trial: tuple[int, int]) -> LogisticRegressionModel:
         setting, fold = trial
-        return fit_detached(_regression(grid[setting]), hashed.where(F.col("fold") != fold))
+        return fit_detached(_regression(grid[setting]), examples.where(F.col("fold") != fold))
 
     scored, scores = hashed, [F.lit(0.0)] * len(grid)
-    for (setting, fold), model in zip(trials, run_concurrently(fit, trials)):
+    for (setting, fold), model in zip(trials, run_concurrently(fit, trials, CONCURRENT_FITS)):
         scored = with_probability(model, scored, f"score_{setting}_{fold}")
         scores[setting] = F.when(F.col("fold") == fold, F.col(f"score_{setting}_{fold}")).otherwise(scores[setting])
     return scored.select("fold", "label", F.array(*scores).alias("scores")).select(

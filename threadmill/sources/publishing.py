@@ -38,12 +38,16 @@ def current_rows(records: DataFrame, table: Table) -> DataFrame:
 
 
 def publish_tables(load: DumpLoad, data_dir: str) -> DataFrame:
-    """Write the seven typed tables that the jobs read, and return each one's loaded and published rows."""
+    """Write the seven typed tables that the jobs read, and return each one's loaded and published rows.
+
+    Most jobs read one type of post, vote or change. Files are sorted by type, so that scans skip the others.
+    """
 
     def publish(table: Table) -> DataFrame:
         folders = [folder for folder, kind in TABLE_OF_FOLDER.items() if kind == table]
         records = reduce(DataFrame.union, (stored_records(load.read(folder), table) for folder in folders))
-        published = store(current_rows(records, table), table_path(data_dir, table.name))
+        order = [column for column in table.columns if column.endswith("_type_id")] + table.columns[:1]
+        published = store(current_rows(records, table).sortWithinPartitions(*order), table_path(data_dir, table.name))
         return records.agg(F.count("*").alias("loaded_rows")).select(
             F.lit(table.name).alias("table_name"), "*", published.agg(F.count("*")).scalar().alias("published_rows")
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,9 @@ STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so two streams must not start at once.
+_starting = threading.Lock()
+
 
 def table_dir(output_dir: str) -> str:
     return f"{output_dir}/table"
@@ -50,9 +54,10 @@ class Sink(ABC):
         spark = self.rows.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().trigger(**trigger).option("checkpointLocation", self.checkpoint_dir)
-        defaults = {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
-        with changed_settings(spark, {**defaults, **(settings or {})}):
-            return writer.start()
+        with _starting:
+            defaults = {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
+            with changed_settings(spark, {**defaults, **(settings or {})}):
+                return writer.start()
 
     @abstractmethod
     def read(self) -> DataFrame:
