@@ -38,7 +38,7 @@ _VOTER_LISTS = [
     '{"Voters":{"Id":1}}',
     "",
 ]
-_MIGRATIONS = ["to https://a.example/q/1", "to http://A.example:80", "from https://b.example?q=2", "from nowhere", None]
+_MIGRATIONS = ["to https://a.example/q/1", "to http://A.example:80", "from https://b.example?q", "from nowhere", None]
 _LAST_LINES = {"0.xml": " </rows>", "_a b+%2F*é.xml": "</rows> x", "x/../1": ""}
 _DAMAGE = [
     lambda line: line[: len(line) // 2],

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import at, lines_frame, rows_of, write_file, xml_row
+from threadmill.concurrency import run_concurrently
 from threadmill.schema import POSTS
 from threadmill.sources import files, keyed_table, workspace
 from threadmill.sources.lines import write_lines
@@ -171,11 +172,21 @@ def test_scratch_space_removes_its_own_tables_and_no_others(spark):
     before = set(shared.iterdir())
     with workspace.scratch_space(spark):
         workspace.materialize(spark.range(5))
-        assert len(set(shared.iterdir()) - before) == 1
+        run_concurrently(workspace.materialize, [spark.range(7)])
+        assert len(set(shared.iterdir()) - before) == 2
     assert set(shared.iterdir()) == before
     assert kept.count() == 3
 
 
+def test_iterations_keep_only_their_latest_table(spark):
+    shared = Path(workspace.shared_folder(spark))
+    steps, table = workspace.Iterations("doubling", total=F.sum("id")), spark.range(3)
+    for _ in range(3):
+        table, measured = steps.advance(table.withColumn("id", 2 * F.col("id")))
+    assert measured.total == 24 and rows_of(table) == [(0,), (8,), (16,)]
+    assert len(list(shared.glob("*-doubling-*"))) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

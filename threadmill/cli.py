@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -104,6 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.add_argument("--save", metavar="DIR", help="write the result as Parquet instead of printing it")
         sub.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows to print")
+        sub.add_argument("--verbose", action="store_true", help="report the progress of loads and iterations")
         sub.set_defaults(action=action)
         return sub
 
@@ -176,6 +178,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         print(describe_jobs())
         return
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(f"threadmill {args.command}")
     try:
         with scratch_space(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,10 +17,10 @@ Result = TypeVar("Result")
 def run_concurrently(action: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 8) -> list[Result]:
     """Apply a Spark action to every item, so that executors idle in one job can work on another.
 
-    Results keep the order of `items`. The jobs inherit the caller's job group, tags and scheduler pool.
+    Results keep the order of `items`. The jobs inherit the caller's job group, scheduler pool and scratch space.
     """
     spark = SparkSession.active()
     with ThreadPoolExecutor(parallelism) as pool:
         # Wrapping once per item gives each thread its own copy of the properties, which Spark writes to.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

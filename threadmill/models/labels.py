@@ -41,10 +41,13 @@ class TrainingSet:
     def from_posts(cls, posts: DataFrame, top_k: int = 10) -> TrainingSet:
         stored, measured = materialize_and_measure(questions(posts), size=F.count("*"))
         tags = [row.tag for row in top_tags(stored, top_k).collect()]
-        # In every iteration of a fit, each partition sends a whole gradient, however few rows it holds.
-        stored = stored.coalesce(min(1 + measured["size"] // _MIN_ROWS_PER_TASK, task_slots(posts.sparkSession)))
         return cls(stored.withColumn("label", has_any_tag(tags)), measured["size"], tags)
 
+    @property
+    def partitions(self) -> int:
+        """How many to fit on. In every iteration each one sends a whole gradient, however few rows it holds."""
+        return min(1 + self.size // _MIN_ROWS_PER_TASK, task_slots(self.questions.sparkSession))
+
     @property
     def examples(self) -> DataFrame:
         """What to fit on. Without questions it is one empty body of each class, which gives even odds."""

@@ -33,7 +33,8 @@ class LinearClassifier:
             weighting = TermWeighting.fit(documents)
             solver = "normal" if len(weighting.known) <= _MAX_TERMS_FOR_ONE_PASS else "l-bfgs"
             least_squares = LinearRegression(featuresCol="weights", solver=solver, maxIter=_MAX_ITERATIONS)
-            return cls(least_squares.fit(weighting.transform(documents)), weighting, training.top_tags, training.size)
+            regression = least_squares.fit(weighting.transform(documents).coalesce(training.partitions))
+        return cls(regression, weighting, training.top_tags, training.size)
 
     def score(self, questions: DataFrame, name: str = "score") -> DataFrame:
         """Add the model's value, which is not confined to [0, 1], and the 0/1 `prediction`."""

@@ -21,8 +21,7 @@ from threadmill.models.labels import TrainingSet, above_threshold
 from threadmill.operators.ranking import top_rows
 from threadmill.operators.statistics import roc_areas
 from threadmill.plans.text import HASH_BUCKETS
-from threadmill.session import task_slots
-from threadmill.sources.workspace import cached
+from threadmill.sources.workspace import materialize
 
 MAX_ITERATIONS = 10
 CONCURRENT_FITS = 10
@@ -76,15 +75,14 @@ class LogisticClassifier:
 
     @classmethod
     def fit(cls, training: TrainingSet, setting: Setting = DEFAULT_SETTING) -> LogisticClassifier:
-        tokenized = training.examples.select("label", words().alias("words"))
-        with cached(_hashing(setting.num_features).transform(tokenized).drop("words")) as hashed:
-            return cls(fit_detached(_regression(setting), hashed), setting, training.top_tags)
+        return cls(fit_detached(_regression(setting), _hashed(training, [setting])), setting, training.top_tags)
 
     @classmethod
     def tune(cls, training: TrainingSet, grid: Sequence[Setting] = GRID, folds: int = 5) -> LogisticClassifier:
         """Fit the setting that does best in cross-validation to all training questions."""
-        best = cross_validate(training, grid, folds).where("is_best").first()
-        return cls.fit(training, Setting(best.num_features, best.reg_param))
+        hashed = _hashed(training, grid)
+        best = grid[_ranked_settings(hashed, grid, folds, training.partitions).where("rank = 1").first().setting]
+        return cls(fit_detached(_regression(best), hashed), best, training.top_tags)
 
     def score(self, questions: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of a top tag and the 0/1 `prediction`, from `body` alone. Works on streams."""
@@ -95,10 +93,7 @@ class LogisticClassifier:
 
 def cross_validate(training: TrainingSet, grid: Sequence[Setting] = GRID, folds: int = 5) -> DataFrame:
     """Each setting's mean held-out area under the ROC curve, and which setting `is_best`."""
-    with cached(_hashed_folds(training, grid, folds)) as hashed:
-        areas = roc_areas(_held_out_scores(hashed, grid), ["setting", "fold"])
-    means = areas.groupBy("setting").agg(F.avg("auc").alias("mean_auc"))
-    return top_rows(means, [F.desc_nulls_last("mean_auc"), "setting"], len(grid)).select(
+    return _ranked_settings(_hashed(training, grid), grid, folds, training.partitions).select(
         *(F.lit(list(values))[F.col("setting")].alias(name) for name, values in zip(Setting._fields, zip(*grid))),
         F.lit(training.size).cast("bigint").alias("questions"),
         "mean_auc",
@@ -106,16 +101,23 @@ def cross_validate(training: TrainingSet, grid: Sequence[Setting] = GRID, folds:
     )
 
 
-def _hashed_folds(training: TrainingSet, grid: Sequence[Setting], folds: int) -> DataFrame:
-    """Words are hashed once per width, not once per fit. Folds go by post id, so copies cannot leak."""
-    fold = F.pmod(F.xxhash64("post_id"), F.lit(folds))
-    hashed = training.examples.select("label", fold.alias("fold"), words().alias("words"))
-    for buckets in sorted({setting.num_features for setting in grid}):
+def _hashed(training: TrainingSet, settings: Sequence[Setting]) -> DataFrame:
+    """The stored word counts at each width that the settings use, so that no fit reads a body."""
+    hashed = training.examples.select("post_id", "label", words().alias("words"))
+    for buckets in sorted({setting.num_features for setting in settings}):
         hashed = _hashing(buckets).transform(hashed)
-    return hashed.drop("words")
+    return materialize(hashed.drop("words")).coalesce(training.partitions)
+
+
+def _ranked_settings(hashed: DataFrame, grid: Sequence[Setting], folds: int, partitions: int) -> DataFrame:
+    """Each `setting`, by its place in the grid, with `mean_auc` and `rank`. Folds go by id, so copies cannot leak."""
+    folded = hashed.withColumn("fold", F.pmod(F.xxhash64("post_id"), F.lit(folds)))
+    areas = roc_areas(_held_out_scores(folded, grid, partitions), ["setting", "fold"])
+    means = areas.groupBy("setting").agg(F.avg("auc").alias("mean_auc"))
+    return top_rows(means, [F.desc_nulls_last("mean_auc"), "setting"], len(grid))
 
 
-def _held_out_scores(hashed: DataFrame, grid: Sequence[Setting]) -> DataFrame:
+def _held_out_scores(hashed: DataFrame, grid: Sequence[Setting], partitions: int) -> DataFrame:
     """Every question's `score` under every `setting`, from a model fitted to the other folds.
 
     The fits run side by side, each on its share of the cluster. Scoring is then a single pass, in which a
@@ -123,7 +125,7 @@ def _held_out_scores(hashed: DataFrame, grid: Sequence[Setting]) -> DataFrame:
     """
     folds = sorted(hashed.agg(F.collect_set("fold")).first()[0])
     trials = list(itertools.product(range(len(grid)), folds)) if len(folds) > 1 else []
-    examples = hashed.coalesce(math.ceil(task_slots(hashed.sparkSession) / CONCURRENT_FITS))
+    examples = hashed.coalesce(math.ceil(partitions / CONCURRENT_FITS))
 
     def fit(trial: tuple[int, int]) -> LogisticRegressionModel:
         setting, fold = trial

@@ -27,7 +27,7 @@ def save_classifier(spark: SparkSession, classifier: Classifier, path: str) -> N
     else:
         vocabulary = [term.asDict() for term in classifier.weighting.known]
         features = {"kind": "linear", "vocabulary": vocabulary, "training_size": classifier.training_size}
-    if files.exists(spark, files.escape_glob(f"{path}/regression")):
+    if files.exists(spark, f"{path}/regression"):
         raise FileExistsError(f"Output already exists: {path}")
     classifier.regression.save(f"{path}/regression")
     files.publish_text(spark, path, _DESCRIPTION, json.dumps({**features, "top_tags": classifier.top_tags}))
@@ -35,7 +35,7 @@ def save_classifier(spark: SparkSession, classifier: Classifier, path: str) -> N
 
 def load_classifier(spark: SparkSession, path: str) -> Classifier:
     """The classifier that `save_classifier` wrote to `path`."""
-    if not files.exists(spark, files.escape_glob(f"{path}/{_DESCRIPTION}")):
+    if not files.exists(spark, f"{path}/{_DESCRIPTION}"):
         raise FileNotFoundError(f"No classifier has been saved to {path}")
     saved = json.loads(files.read_text(spark, f"{path}/{_DESCRIPTION}"))
     if saved["kind"] == "logistic":

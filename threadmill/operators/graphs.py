@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from threadmill.operators.joins import join_lookup
 from threadmill.operators.statistics import total
 from threadmill.session import shuffle_partitions
-from threadmill.sources.workspace import cached, materialize, materialize_and_measure
+from threadmill.sources.workspace import Iterations, cached, materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,12 +26,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
     )
     # A step can only merge edges or lower their ends, so equal measures prove that nothing changed.
-    measures = {"edges": F.count("*"), "ends": F.sum(F.col("high").cast("decimal(20,0)") + F.col("low"))}
-    pairs, state = materialize_and_measure(pairs.distinct(), **measures)
+    ends = F.sum(F.col("high").cast("decimal(20,0)") + F.col("low"))
+    steps = Iterations("components", edges=F.count("*"), ends=ends)
+    pairs, state = steps.advance(pairs.distinct())
     previous = None
     while state != previous:
         previous = state
-        pairs, state = materialize_and_measure(_small_star(_large_star(pairs)), **measures)
+        pairs, state = steps.advance(_small_star(_large_star(pairs)))
     roots = pairs.select("low", "low").distinct()
     return pairs.select("high", "low").union(roots).toDF("node", "component")
 
@@ -62,12 +63,12 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     paths = pointers.select(
         "src", "dst", F.col("dst").alias("end"), F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("done")
     )
-    unfinished = F.count_if(~F.col("done"))
-    paths, state = materialize_and_measure(paths, unfinished=unfinished)
+    steps = Iterations("paths", unfinished=F.count_if(~F.col("done")))
+    paths, state = steps.advance(paths)
     previous = None
     while state["unfinished"] and state != previous:
         previous = state
-        paths, state = materialize_and_measure(_double_paths(paths), unfinished=unfinished)
+        paths, state = steps.advance(_double_paths(paths))
     return paths.select("src", "dst", *(F.when(F.col("done"), F.col(name)).alias(name) for name in ("end", "hops")))
 
 
@@ -106,9 +107,10 @@ def page_rank(
 
     even_share = 1 / max(size["nodes"], 1)
     inflows, base = nodes.select("node", "salts", F.lit(0.0).alias("inflow")), even_share
+    steps = Iterations("inflows", value=total("inflow"))
     with cached(placed.sortWithinPartitions("node", "salt")) as shares:
         for _ in range(iterations):
-            inflows, passed = materialize_and_measure(_pass_on(shares, inflows, base, damping), value=total("inflow"))
+            inflows, passed = steps.advance(_pass_on(shares, inflows, base, damping))
             base = (1 - damping * passed["value"]) * even_share
     value = base + damping * F.coalesce("inflow", F.lit(0.0))
     return nodes.join(inflows, "node", "left").select("node", value.alias("value"))

@@ -7,6 +7,7 @@ few per query, so pairs never become rows and no task holds more than a block an
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import reduce
@@ -33,6 +34,8 @@ _CALIBRATION_QUERIES = 256
 _MIN_BLOCK_ROWS = 256
 _BLOCKS_PER_CORE = 3
 
+_log = logging.getLogger(__name__)
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("id", "vector").where(has_direction(F.col("vector")))
@@ -105,6 +108,7 @@ def _indexed_neighbours(vectors: DataFrame, rows: int, width: int, k: int, recal
     answers = truth.groupBy("id").agg(F.collect_list("cell").alias("cells")).join(trial, "id").collect()
     trial_vectors = unit_rows(answer.vector for answer in answers)
     probes = probes_for(recall, index.pivots.value, trial_vectors, [answer.cells for answer in answers])
+    _log.info("A recall of %s takes %d of %d cells per query", recall, probes, len(index.sizes))
 
     return _search(index.visits(vectors, probes, k), index.members, k, block_rows, index.pivots).drop("cell")
 

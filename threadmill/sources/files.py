@@ -26,7 +26,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path or glob pattern."""
     file_system, path = resolve(spark, pattern)
     return bool(file_system.globStatus(path))

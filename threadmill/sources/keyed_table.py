@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -69,7 +71,7 @@ class KeyedTable:
             elif len(pending) > MAX_PENDING_BATCHES:
                 pending = self._write(self._newest(self._scan(pending)))
         listing = json.dumps({"snapshot": snapshot, "pending": pending})
-        files.publish_text(self.spark, f"{self.path}/versions", f"{number + 1:012d}", listing)
+        files.publish_text(self.spark, f"{self.path}/versions", str(number + 1), listing)
 
     def live_folders(self) -> list[str]:
         """The data folders in use. Any other folder under `data/` may be expired once no one reads it."""
@@ -80,11 +82,16 @@ class KeyedTable:
         return first_per_group(rows, self.keys, [F.desc_nulls_last(column) for column in self.newest_by])
 
     def _latest(self) -> _Version:
-        versions = files.list_data(self.spark, f"{self.path}/versions")
-        if not versions:
+        """Versions have no gaps, so a few probes find the last one where a listing would read them all."""
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, f"{self.path}/versions/{number}")
+
+        bound = next(2**power for power in itertools.count() if is_unused(2**power))
+        number = bisect_left(range(1, bound), True, key=is_unused)
+        if not number:
             return _Version(0, {}, {})
-        listing = files.read_text(self.spark, f"{self.path}/versions/{versions[-1]}")
-        return _Version(int(versions[-1]), **json.loads(listing))
+        return _Version(number, **json.loads(files.read_text(self.spark, f"{self.path}/versions/{number}")))
 
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.path}/data/{folder}" for folder in folders]

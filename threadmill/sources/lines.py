@@ -41,7 +41,7 @@ def _as_lines(text: DataFrame) -> DataFrame:
 
 def require_inputs(spark: SparkSession, *paths: str) -> None:
     for path in paths:
-        if not files.exists(spark, path):
+        if not files.has_match(spark, path):
             raise FileNotFoundError(f"Input folder not found: {path}")
 
 

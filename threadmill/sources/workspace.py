@@ -6,11 +6,13 @@ outlives any executor, lets each reader prune columns, and tells the planner its
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
@@ -18,7 +20,8 @@ from threadmill.sources.files import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_open_scratch_spaces: list[list[str]] = []
+_log = logging.getLogger(__name__)
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,24 +39,30 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
     folder = f"{shared_folder(spark)}/threadmill-{spark.sparkContext.applicationId}-{purpose}-{uuid.uuid4().hex}"
-    if _open_scratch_spaces:
-        _open_scratch_spaces[-1].append(folder)
+    _scratch_folders.get([]).append(folder)
     return folder
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that came from `new_folder`."""
+    file_system, path = resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the folders that `new_folder` handed out meanwhile, in any thread.
+    """On leaving, remove the folders that `new_folder` handed out inside the block.
 
     Results are lazy and may read those folders, so write or collect them inside the block.
     """
-    _open_scratch_spaces.append([])
+    folders: list[str] = []
+    token = _scratch_folders.set(folders)
     try:
         yield
     finally:
-        for folder in _open_scratch_spaces.pop():
-            file_system, path = resolve(spark, folder)
-            file_system.delete(path, True)
+        _scratch_folders.reset(token)
+        for folder in folders:
+            _remove_own(spark, folder)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -70,7 +79,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
     """Like `materialize`, and also return some aggregates over the whole table."""
     table = materialize(rows)
-    return table, table.agg(*(measure.alias(name) for name, measure in measures.items())).first()
+    return table, _measure(table, measures)
+
+
+def _measure(table: DataFrame, measures: Mapping[str, Column]) -> Row:
+    return table.agg(*(measure.alias(name) for name, measure in measures.items())).first()
+
+
+class Iterations:
+    """The successive tables of an iterative algorithm. However many steps it takes, at most two are stored."""
+
+    def __init__(self, purpose: str, **measures: Column):
+        self._purpose, self._measures = purpose, measures
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> tuple[DataFrame, Row]:
+        """Store and measure the next table. The one before is removed and must not be read again."""
+        spark = rows.sparkSession
+        superseded, self._folder = self._folder, new_folder(spark, self._purpose)
+        table = store(rows, self._folder)
+        if superseded:
+            _remove_own(spark, superseded)
+        measured = _measure(table, self._measures)
+        _log.info("%s: %s", self._purpose, measured.asDict())
+        return table, measured
 
 
 @contextmanager
