@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from tests.helpers import assert_rows, frame, plain_words, rows_of, run_sql
+from threadmill.functions.tags import lower_tags
+from threadmill.functions.text import words
 from threadmill.jobs import cohorts, cohorts_sql, tags, tags_sql, text
 from threadmill.plans.text import clean_bodies
 from threadmill.schema import METRICS
@@ -91,3 +93,10 @@ def test_words_touching_anything_else_are_dropped_whole(spark):
     }
     posts = frame(spark, "post_id bigint, post_type_id int, body string", [(n, 1, b) for n, b in enumerate(cleaned)])
     assert_rows(clean_bodies(posts), [(n, body, len(body.split())) for n, body in enumerate(cleaned.values())])
+
+
+def test_lower_casing_follows_the_full_unicode_rules(spark):
+    written = ["İ", "ΟΔΟΣ", "Σ", "ǅa", "ẞ"]
+    posts = frame(spark, "body string, tags_raw string", [(" ".join(written), "".join(f"<{tag}>" for tag in written))])
+    lowered = [word.lower() for word in written]
+    assert rows_of(posts.select(words(), lower_tags())) == [(lowered, lowered)]

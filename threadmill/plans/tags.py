@@ -119,19 +119,21 @@ def tag_audience(posts: DataFrame, log2_buckets: int = 13) -> DataFrame:
     """Contributions and estimated different contributors per tag, by year and over `all` years.
 
     Users are counted in HyperLogLog sketches, with a standard error of about 1% by default. The shuffle
-    carries a few kilobytes per tag and period instead of every user.
+    carries a few kilobytes per tag and year instead of every user, and the years are then merged.
     """
     columns = ("owner_user_id", "created_at")
     answered = answers_to_questions(posts, F.col("tags_raw").alias("topic")).select(*columns, "topic")
-    periods = F.array(F.year("created_at").cast("string"), F.lit("all"))
+    periods = F.array(F.col("year").cast("string"), F.lit("all"))
     return (
         answered.union(questions(posts).select(*columns, "tags_raw"))
         .dropna()
         .withColumn("tag", F.explode(tag_set("topic")))
+        .groupBy("tag", F.year("created_at").alias("year"))
+        .agg(F.count("*").alias("count"), F.hll_sketch_agg("owner_user_id", log2_buckets).alias("sketch"))
         .withColumn("period", F.explode(periods))
         .groupBy("tag", "period")
         .agg(
-            F.count("*").alias("contributions"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("owner_user_id", log2_buckets)).alias("approx_users"),
+            F.sum("count").alias("contributions"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_users"),
         )
     )
