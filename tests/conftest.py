@@ -4,6 +4,7 @@ from contextlib import ExitStack
 import pytest
 
 from tests.awkward_site import write_awkward_site
+from tests.helpers import AS_IF_LARGE
 from threadmill.session import build_session, changed_settings
 
 
@@ -52,5 +53,4 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Plan small data the way large data is planned: shuffled joins and many partitions."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings(AS_IF_LARGE)

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 at = datetime.fromisoformat
 
+# Plans small data the way large data is planned: with shuffled joins and many partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def frame(spark, ddl, rows):
     """A DataFrame from tuples, or from dicts whose missing keys are null."""
