@@ -93,7 +93,7 @@ def _exhaustive_neighbours(vectors: DataFrame, rows: int, k: int, shard_rows: in
     shards = max(1, math.ceil(rows / shard_rows))
     members = vectors.withColumns({"cell": F.lit(0), "shard": F.pmod(F.hash("id"), F.lit(shards))})
     visits = vectors.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    return _search(visits, members, k, _block_rows(vectors, rows, shard_rows), pivots=None).drop("cell")
+    return _search(visits, members, k, _block_rows(vectors, rows * shards, shard_rows), pivots=None).drop("cell")
 
 
 def _indexed_neighbours(vectors: DataFrame, rows: int, width: int, k: int, recall: float, shard_rows: int) -> DataFrame:
@@ -101,15 +101,15 @@ def _indexed_neighbours(vectors: DataFrame, rows: int, width: int, k: int, recal
     hashed = vectors.withColumn("hash", F.xxhash64("vector"))
     candidates = materialize(top_per_group(hashed, ["hash"], ["id"], k + 1).select("id", "vector"))
     index = _Index.build(candidates, max(1, min(math.isqrt(rows), _MAX_PIVOT_VALUES // width)), shard_rows)
-    block_rows = _block_rows(vectors, rows, shard_rows)
 
     trial = vectors.orderBy(F.xxhash64("id"), "id").limit(_CALIBRATION_QUERIES)
-    truth = _search(index.visits(trial, len(index.sizes), k), index.members, k, block_rows, index.pivots)
+    truth = _search(index.visits(trial, len(index.sizes), k), index.members, k, _CALIBRATION_QUERIES, index.pivots)
     answers = truth.groupBy("id").agg(F.collect_list("cell").alias("cells")).join(trial, "id").collect()
     trial_vectors = unit_rows(answer.vector for answer in answers)
     probes = probes_for(recall, index.pivots.value, trial_vectors, [answer.cells for answer in answers])
     _log.info("A recall of %s takes %d of %d cells per query", recall, probes, len(index.sizes))
 
+    block_rows = _block_rows(vectors, rows * min(probes, math.ceil(rows / shard_rows)), shard_rows)
     return _search(index.visits(vectors, probes, k), index.members, k, block_rows, index.pivots).drop("cell")
 
 
@@ -155,22 +155,22 @@ def _at_cell(values: np.ndarray) -> Column:
     return F.from_json(F.lit(str(values.tolist())), "array<bigint>")[F.col("cell")]
 
 
-def _block_rows(vectors: DataFrame, rows: int, shard_rows: int) -> int:
+def _block_rows(vectors: DataFrame, visits: int, shard_rows: int) -> int:
     """Blocks as large as shards, unless smaller ones are needed to keep every core busy."""
     blocks = _BLOCKS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
-    return min(shard_rows, max(math.ceil(rows / blocks), _MIN_BLOCK_ROWS))
+    return min(shard_rows, max(math.ceil(visits / blocks), _MIN_BLOCK_ROWS))
 
 
 def _search(visits: DataFrame, members: DataFrame, k: int, block_rows: int, pivots: Broadcast | None) -> DataFrame:
     """Let each visit search its shard. A popular shard is copied to as many tasks as its visitors need."""
     tasks = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    # The work per task is far greater than its bytes suggest, so Spark must not coalesce these partitions.
+    # Tasks are few and far heavier than their bytes suggest, so they are dealt out in turn, not hashed or coalesced.
     partitions = shuffle_partitions(visits.sparkSession)
 
     def by_task(rows: DataFrame, block: Column) -> GroupedData:
         keyed = join_lookup(rows, tasks, "shard").withColumn("width", F.size("vector")).withColumn("block", block)
-        keys = ("width", "shard", "block")
-        return keyed.toDF(*keyed.columns).repartition(partitions, *keys).groupBy(*keys)
+        dealt = keyed.toDF(*keyed.columns).withColumn("turn", F.col("shard") * F.col("blocks") + F.col("block"))
+        return dealt.repartitionById(partitions, "turn").groupBy("turn", "width", "shard")
 
     def search_task(block: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         return best_in_shard(block, shard, k + 1, pivots.value if pivots else None)

@@ -33,21 +33,21 @@ def scan_in_order(
     neighbouring row, and are null at a group's ends. Without `keys` the table is one group.
     """
     running, previous, following = running or {}, previous or {}, following or {}
-    carried = [value.alias(name) for name, value in {**previous, **following}.items()]
+    carried = F.struct(F.lit(0), *(value.alias(name) for name, value in {**previous, **following}.items()))
     sliced = (
         rows.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
         .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
-        .withColumn("_group", F.struct(*keys) if keys else F.lit(0))
-        .withColumns({"_order": F.struct(*order), "_values": F.struct(F.lit(0), *carried)})
     )
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = {name: F.sum(value).over(so_far) for name, value in running.items()}
-    local["_previous"] = F.lag("_values").over(in_slice)
-    local["_following"] = F.lead("_values").over(in_slice)
+    local["_previous"] = F.lag(carried).over(in_slice)
+    local["_following"] = F.lead(carried).over(in_slice)
     # The cuts come from a sample, so both readers below must see one and the same evaluation.
-    scanned = materialize(sliced.withColumns(local))
+    scanned = materialize(sliced.withColumns(local)).withColumns(
+        {"_group": F.struct(*keys) if keys else F.lit(0), "_order": F.struct(*order), "_values": carried}
+    )
 
     joined = scanned.join(F.broadcast(_across_cuts(scanned, list(running))), ["_slice", "_group"], "left")
     return joined.select(
