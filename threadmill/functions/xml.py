@@ -23,6 +23,7 @@ _EPILOGUE = (
 )
 _NAME = r"""[^\s=/<>"']++"""
 _ATTRIBUTE = rf"""\s++{_NAME}\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
+_EMPTY_ROW = rf"^[ \t]*+(<row(?:{_ATTRIBUTE})*+\s*+)(?:/>|></row>)[ \t]*+\z"
 
 # Spark's XML parser refuses attribute values of about this length, but accepts them as element text.
 _OVERSIZED = 500_000
@@ -66,20 +67,26 @@ def parse_attributes(line: Column) -> Column:
     so that a garbled number does not make the line look damaged. Spark only fills a map from an inner
     element that has a child, so the line's start tag is set into such a frame.
     """
-    is_bare_tag = (
-        F.ltrim(line, F.lit(" \t")).startswith("<row ")
-        & line.endswith("/>")
-        & (F.octet_length(line) < _OVERSIZED)
-        & (F.octet_length(F.substring_index(line, ">", 1)) == F.octet_length(line) - 1)
-    )
-    opening = F.when(is_bare_tag, F.concat(F.substring_index(line, "/>", 1), F.lit(">"))).when(
-        is_row_line(line), _checked_opening(line)
-    )
     has_noncharacter = line.contains("\ufffe") | line.contains("\uffff")
-    framed = F.when(~has_noncharacter, F.concat(F.lit("<frame>"), opening, F.lit("<end/></row></frame>")))
+    framed = F.when(~has_noncharacter, F.concat(F.lit("<frame>"), _opening(line), F.lit("<end/></row></frame>")))
     return F.from_xml(framed, "row map<string, string>", _PARSER_OPTIONS)["row"]
 
 
+def _opening(line: Column) -> Column:
+    """The start tag of a row line, by the cheapest of three ways that fits the line's shape.
+
+    The first two take lines that are nothing but that tag, so parsing it also checks the whole line.
+    """
+    is_short = F.octet_length(line) < _OVERSIZED
+    has_one_bracket = F.octet_length(F.substring_index(line, ">", 1)) == F.octet_length(line) - 1
+    is_plain = F.ltrim(line, F.lit(" \t")).startswith("<row ") & line.endswith("/>") & has_one_bracket
+    return (
+        F.when(is_short & is_plain, F.concat(F.substring_index(line, "/>", 1), F.lit(">")))
+        .when(is_short & line.rlike(_EMPTY_ROW), F.regexp_replace(line, _EMPTY_ROW, "$1>"))
+        .when(is_row_line(line), _checked_opening(line))
+    )
+
+
 def _checked_opening(line: Column) -> Column:
     """The start tag of a well-formed line of any shape. Oversized values follow it as child elements."""
     written = rf"^\s*+<{_NAME}((?:{_ATTRIBUTE})*+)"
