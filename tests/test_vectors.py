@@ -1,5 +1,6 @@
 """Neighbour search against brute force, and tag vectors against the subjects that they should find."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 
@@ -105,6 +106,18 @@ def test_related_tags_of_the_sample_site_really_go_together(spark, large_sample_
     assert sum(together[row.tag] * len(posts) > alone[row.tag] * alone["ggplot2"] for row in related) >= 15
 
 
+def test_tags_that_go_together_get_closer_vectors_than_others(spark, large_sample_dir):
+    sql = f"SELECT {tag_list('tags_raw')} FROM posts WHERE tags_raw IS NOT NULL"
+    posts = [set(tags) for (tags,) in run_sql(large_sample_dir, sql)[1]]
+    alone = Counter(tag for tags in posts for tag in tags)
+    together = Counter(pair for tags in posts for pair in itertools.permutations(tags, 2))
+    learned = jobs.tag_embeddings(spark, large_sample_dir).collect()
+    unit, cosines = {row.tag: row.vector / np.linalg.norm(row.vector) for row in learned}, defaultdict(list)
+    for (a, with_a), (b, with_b) in itertools.combinations(alone.most_common(100), 2):
+        cosines[together[a, b] * len(posts) > with_a * with_b].append(unit[a] @ unit[b])
+    assert np.mean(cosines[True]) > np.mean(cosines[False]) + 0.2
+
+
 def test_stored_lookup_table_lists_the_nearest_stored_vectors(spark, sample_dir, tmp_path):
     jobs.tag_embeddings(spark, sample_dir, str(tmp_path / "vectors"))
     jobs.all_related_tags(spark, sample_dir, str(tmp_path / "related"))

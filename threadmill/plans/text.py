@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, IndexToString, Normalizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.arrays import evaluated_once
@@ -63,6 +63,11 @@ def vocabulary(documents: DataFrame, min_percent: int = 1, max_percent: int = 98
     return kept.withColumn("idf", F.log((1 + n) / (1 + F.col("doc_freq"))) + 1)
 
 
+def _in_one_text(known: list[Row]) -> str:
+    """The terms, to be split at spaces. An empty vocabulary gives one blank term, which no document has."""
+    return " ".join(row.term for row in known)
+
+
 @dataclass(frozen=True)
 class TermWeighting:
     """A vocabulary that travels to the executors, so that documents are weighted where they lie.
@@ -82,9 +87,12 @@ class TermWeighting:
     @classmethod
     def over(cls, known: list[Row]) -> TermWeighting:
         """The weighting for some rows of `vocabulary`."""
-        # Spark refuses an empty vocabulary, and no document has a blank term.
-        names, idf = [row.term for row in known] or [""], [row.idf for row in known] or [1.0]
-        counting = CountVectorizerModel.from_vocabulary(names, inputCol="terms", outputCol="counts")
+        # `CountVectorizerModel.from_vocabulary` would make one call to the JVM per term.
+        jvm = SparkSession.active()._jvm
+        names = jvm.java.util.regex.Pattern.compile(" ").split(_in_one_text(known))
+        counting = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(names))
+        counting.setInputCol("terms").setOutputCol("counts")
+        idf = [row.idf for row in known] or [1.0]
         return cls(known, counting, ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="unscaled"))
 
     def transform(self, documents: DataFrame) -> DataFrame:
@@ -97,10 +105,9 @@ def tfidf_weights(posts: DataFrame) -> DataFrame:
     """Each question's counts and unit-length TF-IDF weights of the vocabulary's terms."""
     documents = with_terms(question_bodies(posts))
     weighting = TermWeighting.fit(documents)
-    naming = IndexToString(inputCol="index", outputCol="term", labels=weighting.counting.vocabulary)
-    entries = naming.transform(_entries(weighting.transform(documents), "counts", "weights"))
-    return entries.select(
-        "post_id", "term", F.col("counts").cast("bigint").alias("term_count"), F.col("weights").alias("weight")
+    term = F.split(F.lit(_in_one_text(weighting.known)), " ")[F.col("index")].alias("term")
+    return _entries(weighting.transform(documents), "counts", "weights").select(
+        "post_id", term, F.col("counts").cast("bigint").alias("term_count"), F.col("weights").alias("weight")
     )
 
 
