@@ -1,4 +1,4 @@
-"""Generators that keep Catalyst from evaluating a costly column more than once."""
+"""Searching arrays, and generators that keep Catalyst from evaluating a costly column more than once."""
 
 from __future__ import annotations
 
@@ -18,3 +18,11 @@ def each_element(array: str) -> Column:
     none for an expression, so the array is passed as a slice that covers all of it.
     """
     return F.posexplode(F.slice(array, 1, F.size(array)))
+
+
+def count_below(ascending: Column, value: Column, most: int) -> Column:
+    """How many elements of a sorted array of at most `most` are smaller than `value`, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(most.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda low, step: F.when(F.get(ascending, low + step - 1) < value, low + step).otherwise(low)
+    )

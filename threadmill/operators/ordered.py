@@ -2,21 +2,46 @@
 
 A window function moves each group into one task. Here the rows are range-partitioned by group and
 order instead, which cuts a large group into slices. The window runs within each slice, and a table of
-two rows per slice carries totals and neighbours across the cuts.
+two rows per slice carries totals and neighbours across the cuts. Rows are stored once and shuffled once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.functions.arrays import count_below
 from threadmill.session import shuffle_partitions
 from threadmill.sources.workspace import materialize
 
 Columns = Mapping[str, Column]
 
+_SAMPLES_PER_SLICE = 32
+
+
+def range_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Store the rows and give each the number of its `_slice`, one of about equal ranges of `keys` and `order`.
+
+    `_group` and `_order` hold those values as structs, with ties broken. `_is_cut` marks the groups that may
+    reach into another slice, of which a slice has at most two. Nothing is shuffled before `gather_slices`.
+    """
+    stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    placed = stored.withColumns({"_group": _struct([F.lit(0), *keys]), "_order": _struct([*order, "_row"])})
+    place, slices = F.struct("_group", "_order"), shuffle_partitions(rows.sparkSession)
+    cuts = _cut_points(placed, place, stored.count(), slices)
+    number = count_below(F.col("_cuts"), place, slices).alias("_slice")
+    sliced = placed.withColumn("_cuts", cuts).select(*rows.columns, "_group", "_order", number)
+    before, after = (F.get(cuts, F.col("_slice") - back)["_group"].eqNullSafe(F.col("_group")) for back in (1, 0))
+    return sliced.withColumn("_is_cut", before | after)
+
+
+def gather_slices(sliced: DataFrame) -> DataFrame:
+    """Move each slice to a task of its own. Windows partitioned by `_slice` then need no further shuffle."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
+
 
 def scan_in_order(
     rows: DataFrame,
@@ -27,32 +52,26 @@ def scan_in_order(
     previous: Columns | None = None,
     following: Columns | None = None,
 ) -> DataFrame:
-    """Add columns computed along each group's ascending `order`, which must have no ties.
+    """Add columns computed along each group's ascending `order`. Tied rows come in no particular order.
 
-    `running` sums a value up to and including the row. `previous` and `following` take a value from the
-    neighbouring row, and are null at a group's ends. Without `keys` the table is one group.
+    `running` sums a value up to and including the row, with nulls as 0. `previous` and `following` take a
+    value from the neighbouring row, and are null at a group's ends. Without `keys` the table is one group.
     """
     running, previous, following = running or {}, previous or {}, following or {}
+    totals = {name: F.sum(F.zeroifnull(value)) for name, value in running.items()}
     carried = F.struct(F.lit(0), *(value.alias(name) for name, value in {**previous, **following}.items()))
-    sliced = (
-        rows.repartitionByRange(*keys, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
-    )
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
+    sliced = range_slices(rows, keys, order).withColumn("_values", carried)
+
+    in_slice = Window.partitionBy("_slice", *keys).orderBy("_order")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = {name: F.sum(value).over(so_far) for name, value in running.items()}
-    local["_previous"] = F.lag(carried).over(in_slice)
-    local["_following"] = F.lead(carried).over(in_slice)
-    # The cuts come from a sample, so both readers below must see one and the same evaluation.
-    scanned = materialize(sliced.withColumns(local)).withColumns(
-        {"_group": F.struct(*keys) if keys else F.lit(0), "_order": F.struct(*order), "_values": carried}
-    )
+    local = {name: total.over(so_far) for name, total in totals.items()}
+    local["_previous"] = F.lag("_values").over(in_slice)
+    local["_following"] = F.lead("_values").over(in_slice)
+    scanned = gather_slices(sliced).withColumns(local)
 
-    joined = scanned.join(F.broadcast(_across_cuts(scanned, list(running))), ["_slice", "_group"], "left")
-    return joined.select(
+    return scanned.join(F.broadcast(_across_cuts(sliced, totals)), ["_slice", "_group"], "left").select(
         *rows.columns,
-        *((F.col(name) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name) for name in running),
+        *((F.col(name) + F.zeroifnull(f"_before_{name}")).alias(name) for name in running),
         *(F.coalesce("_previous", "_over_last_cut")[name].alias(name) for name in previous),
         *(F.coalesce("_following", "_over_next_cut")[name].alias(name) for name in following),
     )
@@ -63,24 +82,40 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return scan_in_order(rows, keys, order, running={name: F.lit(1)})
 
 
-def _across_cuts(scanned: DataFrame, totals: list[str]) -> DataFrame:
+def _struct(values: Sequence[Column | str]) -> Column:
+    columns = (F.col(value) if isinstance(value, str) else value for value in values)
+    return F.struct(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
+
+
+def _cut_points(placed: DataFrame, place: Column, rows: int, slices: int) -> Column:
+    """A constant sorted array of the places at which slices end, from a few dozen sampled rows per slice."""
+    stride = max(1, rows // (slices * _SAMPLES_PER_SLICE))
+    per_slice = max(1, math.ceil(rows / stride / slices))
+    cuts = F.filter(F.sort_array(F.collect_list(place)), lambda _, index: (index + 1) % per_slice == 0)
+    chosen = placed.where(F.xxhash64("_row") % stride == 0).agg(F.slice(cuts, 1, slices - 1).alias("cuts"))
+    return placed.sparkSession.createDataFrame(chosen.toArrow(), chosen.schema).scalar()
+
+
+def _across_cuts(sliced: DataFrame, totals: Columns) -> DataFrame:
     """What a slice's first and last group, the only ones that can be cut, need from other slices.
 
     The result has at most two rows per shuffle partition, whatever the size of the data.
     """
-    row = F.struct("_group", "_order", "_values", *totals)
     ends = (
-        scanned.where(F.col("_previous").isNull() | F.col("_following").isNull())
-        .groupBy("_slice")
-        .agg(F.min(row).alias("head"), F.max(row).alias("tail"))
-        .withColumn("_group", F.explode(F.array_distinct(F.array("head._group", "tail._group"))))
+        sliced.where("_is_cut")
+        .groupBy("_slice", "_group")
+        .agg(
+            F.min_by("_values", "_order").alias("_head"),
+            F.max_by("_values", "_order").alias("_tail"),
+            *(total.alias(name) for name, total in totals.items()),
+        )
     )
     along = Window.partitionBy("_group").orderBy("_slice")
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     return ends.select(
         "_slice",
         "_group",
-        F.lag("tail._values").over(along).alias("_over_last_cut"),
-        F.lead("head._values").over(along).alias("_over_next_cut"),
-        *(F.sum(F.col("tail")[name]).over(earlier).alias(f"_before_{name}") for name in totals),
+        F.lag("_tail").over(along).alias("_over_last_cut"),
+        F.lead("_head").over(along).alias("_over_next_cut"),
+        *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals),
     )
