@@ -10,16 +10,20 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from threadmill.session import changed_settings
 from threadmill.sources.files import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _log = logging.getLogger(__name__)
 _scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
@@ -65,15 +69,31 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _remove_own(spark, folder)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame run at once and leave nothing on disk but its result.
+
+    The shuffle files of each step go as soon as its table is written, and those tables when the result is.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, /, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        folder = new_folder(spark, operator.__name__.strip("_"))
+        with scratch_space(spark), changed_settings(spark, _RELEASE_SHUFFLES):
+            return store(operator(rows, *arguments, **options), folder)
+
+    return run
+
+
+def store(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write a new table and return it as read back. An existing path is an error."""
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and cut their lineage."""
-    return store(rows, new_folder(rows.sparkSession, "step"))
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute `rows` now and cut their lineage. `options` go to the Parquet writer."""
+    return store(rows, new_folder(rows.sparkSession, "step"), options)
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
