@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.functions.arrays import count_below
+from threadmill.functions.arrays import evaluated_once
 from threadmill.session import shuffle_partitions
 from threadmill.sources.workspace import materialize
 
@@ -32,8 +32,12 @@ def range_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     placed = stored.withColumns({"_group": _struct([F.lit(0), *keys]), "_order": _struct([*order, "_row"])})
     place, slices = F.struct("_group", "_order"), shuffle_partitions(rows.sparkSession)
     cuts = _cut_points(placed, place, stored.count(), slices)
-    number = count_below(F.col("_cuts"), place, slices).alias("_slice")
-    sliced = placed.withColumn("_cuts", cuts).select(*rows.columns, "_group", "_order", number)
+    # A binary search, unrolled into projections: structs compare many times faster in generated code than in a lambda.
+    searched, low = placed.withColumns({"_cuts": cuts, "_place": place, "_low": F.lit(0)}), F.col("_low")
+    for step in (1 << bit for bit in reversed(range(slices.bit_length()))):
+        is_beyond = F.get("_cuts", low + (step - 1)) < F.col("_place")
+        searched = searched.withColumn("_low", F.when(is_beyond, low + step).otherwise(low))
+    sliced = searched.select(*rows.columns, "_group", "_order", evaluated_once(low.alias("_slice")))
     before, after = (F.get(cuts, F.col("_slice") - back)["_group"].eqNullSafe(F.col("_group")) for back in (1, 0))
     return sliced.withColumn("_is_cut", before | after)
 
