@@ -15,7 +15,7 @@ Both scorers return one row per input row, whether or not its id is null or repe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,10 +40,13 @@ class BackoffModel:
 
     @classmethod
     def fit(cls, documents: DataFrame, order: int = ORDER) -> BackoffModel:
-        return _count(Corpus.from_documents(documents), order, min_count=1)
+        corpus = Corpus.from_documents(documents)
+        return cls([corpus.count(n) for n in range(1, order + 1)], corpus.documents, corpus.words)
 
     def score(self, documents: DataFrame, backoff: float = BACKOFF) -> DataFrame:
-        return _score(Corpus.from_documents(documents), self, backoff, leave_out=False)
+        corpus = Corpus.from_documents(documents)
+        joined = {table.order: corpus.join(table) for table in self.tables}
+        return _score(corpus, joined, self, backoff, leave_out=False)
 
 
 @stores_result
@@ -54,15 +57,15 @@ def score_against_others(documents: DataFrame, order: int = ORDER, backoff: floa
     zero, so the tables need no row for it. A repeated row is another document, and an empty table gives no rows.
     """
     corpus = Corpus.from_documents(documents)
-    return _score(corpus, _count(corpus, order, min_count=2), backoff, leave_out=True)
+    # The longest n-grams need the most disk, so they go first, while nothing else is stored.
+    joined = {n: corpus.join_own_repeats(n) for n in range(order, 0, -1)}
+    return _score(corpus, joined, corpus, backoff, leave_out=True)
 
 
-def _count(corpus: Corpus, order: int, min_count: int) -> BackoffModel:
-    return BackoffModel([corpus.count(n, min_count) for n in range(1, order + 1)], corpus.documents, corpus.words)
-
-
-def _score(corpus: Corpus, model: BackoffModel, backoff: float, leave_out: bool) -> DataFrame:
-    documents, words = model.documents, model.words
+def _score(
+    corpus: Corpus, joined: Mapping[int, DataFrame], counted: BackoffModel | Corpus, backoff: float, leave_out: bool
+) -> DataFrame:
+    documents, words = counted.documents, counted.words
 
     def summarize(block: Block, counts: list[np.ndarray]) -> pa.Table:
         if not leave_out:
@@ -72,7 +75,7 @@ def _score(corpus: Corpus, model: BackoffModel, backoff: float, leave_out: bool)
 
     ddl = "doc_id bigint, n_words bigint, log_score double, matched array<bigint>"
     perplexity = F.exp(-F.try_divide("log_score", "n_words")).alias("perplexity")
-    scored = corpus.with_counts(model.tables, summarize, ddl)
+    scored = corpus.with_counts(joined, summarize, ddl)
     return scored.select("doc_id", "n_words", "log_score", perplexity, "matched")
 
 

@@ -130,7 +130,7 @@ def _profiles(documents: DataFrame, width: int, threshold: float) -> DataFrame:
 
     corpus = Corpus.from_documents(documents)
     ddl = f"row bigint, key {KEY_TYPE}, n_shingles bigint, checksum bigint, shared array<bigint>"
-    profiles = corpus.with_counts([corpus.count(width, min_count=2)], profile, ddl)
+    profiles = corpus.with_counts({width: corpus.join_own_repeats(width)}, profile, ddl)
     fingerprint = F.struct("checksum", F.xxhash64("n_shingles", "shared").alias("digest"))
     return profiles.withColumn("fingerprint", fingerprint).drop("checksum")
 

@@ -11,7 +11,7 @@ distinct n-grams there. However common an n-gram is, it reaches its partition on
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 from threadmill.llm.documents import KEY_TYPE, document_key, in_chunks, offsets_of, text_bytes
 from threadmill.operators.statistics import total
 from threadmill.session import shuffle_partitions
-from threadmill.sources.workspace import materialize
+from threadmill.sources.workspace import materialize, new_folder, scratch_space, store
 
 BLOCK_BYTES = 4 << 20
 GRAMS_PER_PARTITION = 1_500_000
@@ -49,7 +49,8 @@ class Block:
         self.first_row = stored["block"][0].as_py()
         self.keys = stored["keys"][0].values
         self.lengths = stored["lengths"][0].values.to_numpy()
-        self.words = _unpack(stored["vocabulary"], np.uint64)[_unpack(stored["codes"], np.int32)]
+        codes = _unpack(stored["codes"], np.uint8).reshape(4, -1).T.ravel().view(np.int32)
+        self.words = _unpack(stored["vocabulary"], np.uint64)[codes]
         self.owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.places = np.arange(len(self.words)) - offsets_of(self.lengths)[self.owners]
 
@@ -111,11 +112,22 @@ class Corpus:
         rows = materialize(exploded.applyInArrow(add_up, "gram bigint, count bigint"))
         return CountTable(order, rows, rows.count())
 
+    def join(self, table: CountTable) -> DataFrame:
+        """The stored left join of the exploded n-grams to a count table, for `with_counts`."""
+        return materialize(self._join(table), _PACKED_ROWS)
+
+    def join_own_repeats(self, order: int) -> DataFrame:
+        """Like `join`, to this corpus's counts of the n-grams that occur more than once, which are not kept."""
+        spark = self.blocks.sparkSession
+        folder = new_folder(spark, "joined")
+        with scratch_space(spark):
+            return store(self._join(self.count(order, min_count=2)), folder, _PACKED_ROWS)
+
     def with_counts(
-        self, tables: Sequence[CountTable], summarize: Callable[[Block, list[np.ndarray]], pa.Table], ddl: str
+        self, joined: Mapping[int, DataFrame], summarize: Callable[[Block, list[np.ndarray]], pa.Table], ddl: str
     ) -> DataFrame:
-        """Call `summarize` on each block and, per table, the count of the n-gram that each word ends (0 if absent)."""
-        orders = [table.order for table in tables]
+        """Call `summarize` on each block and, by ascending order, the count of each word's n-gram (0 if absent)."""
+        orders = sorted(joined)
 
         def summarize_block(stored: pa.Table, found: pa.Table) -> pa.Table:
             block, counts = Block(stored), []
@@ -125,7 +137,7 @@ class Corpus:
                 counts.append(_unpack(in_hash_order["counts"], np.int64)[place])
             return summarize(block, counts)
 
-        found = reduce(DataFrame.union, (materialize(self._join(table), _PACKED_ROWS) for table in tables))
+        found = reduce(DataFrame.union, (rows.withColumn("order", F.lit(order)) for order, rows in joined.items()))
         blocks, counts = (
             rows.repartition(self._partitions(self.words), "block").groupBy("block") for rows in (self.blocks, found)
         )
@@ -153,7 +165,7 @@ class Corpus:
         return self.blocks.mapInArrow(explode, "partition int, block bigint, grams binary, counts binary")
 
     def _join(self, table: CountTable) -> DataFrame:
-        """The left join of the exploded n-grams to a count table. Only counts return, in the order asked for."""
+        """Only counts go back to a block, in the order of the n-grams that it sent."""
 
         def join(packed: pa.Table, counted: pa.Table) -> pa.Table:
             match = pd.Index(counted["gram"].to_numpy()).get_indexer(_unpack(packed["grams"], np.int64))
@@ -165,8 +177,7 @@ class Corpus:
         partition = F.shiftright(F.shiftright("gram", 32) * partitions, 31).cast("int")
         exploded = _by_partition(self._explode(table.order, partitions).drop("counts"), partitions)
         counted = _by_partition(table.rows.withColumn("partition", partition), partitions)
-        joined = exploded.cogroup(counted).applyInArrow(join, "partition int, block bigint, counts binary")
-        return joined.withColumn("order", F.lit(table.order))
+        return exploded.cogroup(counted).applyInArrow(join, "partition int, block bigint, counts binary")
 
 
 def _by_partition(rows: DataFrame, partitions: int) -> GroupedData:
@@ -182,7 +193,8 @@ def _encode_block(chunk: pa.RecordBatch) -> pa.RecordBatch:
             "keys": pa.ListArray.from_arrays([0, len(chunk)], chunk["key"]),
             "lengths": [list(map(len, words))],
             "vocabulary": [vocabulary.tobytes()],
-            "codes": [codes.astype(np.int32).tobytes()],
+            # All first bytes, then all second ones and so on: the high bytes then compress to almost nothing.
+            "codes": [codes.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()],
         }
     )
 
