@@ -3,85 +3,80 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks carry this code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_MATRIX_VALUES = 1 << 21
-_ROUNDING_SLACK = 1e-5
+_TRAINING_PASSES = 8
 
 
-def unit_rows(vectors: Iterable) -> np.ndarray:
-    matrix = np.array(list(vectors), dtype=np.float64)
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """The dot products of the rows of `left` with those of `right`, in pieces of a few megabytes."""
+def _rounded(cosines: np.ndarray) -> np.ndarray:
+    """Single precision hides the last digits, which depend on a row's place in the product. Equal vectors then tie."""
+    return cosines.astype(np.float32)
+
+
+def _cosines(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The products of the rows of `left`, from some start on, with those of `right`, a few megabytes at a time."""
     step = max(1, _MAX_MATRIX_VALUES // len(right))
     for start in range(0, len(left), step):
-        yield slice(start, start + step), left[start : start + step] @ right.T
-
-
-def nearest_pivots(vectors: pd.Series, pivots: np.ndarray) -> pd.Series:
-    return pd.Series(np.concatenate([part.argmax(axis=1) for _, part in _products(unit_rows(vectors), pivots)]))
-
-
-def routes(
-    vectors: pd.Series, pivots: np.ndarray, sizes: np.ndarray, shard_rows: int, probes: int, keep: int
-) -> pd.DataFrame:
-    """Per query: the `shards` of its nearest cells, and its `reach`, the similarity to the last of their pivots.
-
-    A query probes more than `probes` cells if those hold fewer than `keep` rows.
-    """
-    first_shard, last_shard = (sizes.cumsum() - sizes) // shard_rows, (sizes.cumsum() - 1) // shard_rows
-    found = []
-    for _, closeness in _products(unit_rows(vectors), pivots):
-        for row, order in zip(closeness, np.argsort(-closeness, axis=1)):
-            cells = order[: max(probes, np.searchsorted(sizes[order].cumsum(), keep) + 1)]
-            spans = set(zip(first_shard[cells].tolist(), last_shard[cells].tolist()))
-            found.append((row[cells[-1]], list({shard for first, last in spans for shard in range(first, last + 1)})))
-    return pd.DataFrame(found, columns=["reach", "shards"])
-
-
-def probes_for(recall: float, pivots: np.ndarray, queries: np.ndarray, true_cells: list[list[int]]) -> int:
-    """How many of their nearest cells the queries must probe to meet `recall` of their true neighbours."""
-    probe_order = np.argsort(np.argsort(-(queries @ pivots.T), axis=1), axis=1)
-    needed = np.concatenate([order[cells] for order, cells in zip(probe_order, true_cells)])
-    return int(np.quantile(needed, recall, method="higher")) + 1
-
-
-def best_in_shard(block: pd.DataFrame, shard: pd.DataFrame, keep: int, pivots: np.ndarray | None) -> pd.DataFrame:
-    """Each query's best `keep` rows of a shard: in the cells within its reach, or in all without `pivots`."""
-    if block.empty or shard.empty:
-        return pd.DataFrame()
-    queries, members = unit_rows(block["vector"]), unit_rows(shard["vector"])
-    best = np.full((len(block), keep), -np.inf, dtype=np.float32)
-    best_member = np.zeros((len(block), keep), dtype=np.intp)
-    for cell, in_cell in shard.groupby("cell").indices.items():
-        probing = np.arange(len(block))
-        if pivots is not None:
-            probing = probing[queries @ pivots[cell] >= block["reach"].to_numpy() - _ROUNDING_SLACK]
-        for part, similarities in _products(queries[probing], members[in_cell]):
-            improves = similarities.max(axis=1) > best[probing[part]].min(axis=1)
-            rows = probing[part][improves]
-            pool = np.hstack([best[rows], similarities[improves]])
-            kept = np.argpartition(pool, -keep, axis=1)[:, -keep:]
-            earlier = np.take_along_axis(best_member[rows], np.minimum(kept, keep - 1), axis=1)
-            best[rows] = np.take_along_axis(pool, kept, axis=1)
-            best_member[rows] = np.where(kept < keep, earlier, in_cell[np.maximum(kept - keep, 0)])
-    query, slot = np.nonzero(np.isfinite(best))
-    member = best_member[query, slot]
-    return pd.DataFrame(
-        {
-            "id": block["id"].to_numpy()[query],
-            "neighbor_id": shard["id"].to_numpy()[member],
-            "similarity": best[query, slot].clip(-1, 1).astype(np.float64),
-            "cell": shard["cell"].to_numpy()[member],
-        }
-    )
+        yield start, _rounded(left[start : start + step] @ right.T)
+
+
+def nearest_cells(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
+    """Per point, the numbers of its `count` nearest centroids, in no particular order."""
+    return np.concatenate([np.argpartition(-part, count - 1)[:, :count] for _, part in _cosines(points, centroids)])
+
+
+def train_centroids(sample: np.ndarray, cells: int) -> np.ndarray:
+    """Spherical k-means, started from the different ones among the sample's first rows."""
+    centroids = np.unique(sample[:cells], axis=0)
+    for _ in range(_TRAINING_PASSES):
+        sums = centroids * 1e-9
+        np.add.at(sums, nearest_cells(sample, centroids, 1)[:, 0], sample)
+        centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centroids
+
+
+def best_in_shard(block: pa.Table, shard: pa.Table, keep: int) -> dict:
+    """Each query's best `keep` rows among those of its own length in a shard, ties going to the smaller id."""
+    shard = shard.sort_by("id")
+    query_widths, widths = (pc.list_value_length(rows["vector"]).to_numpy() for rows in (block, shard))
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for width in np.intersect1d(query_widths, widths):
+        queries, members = np.flatnonzero(query_widths == width), np.flatnonzero(widths == width)
+        last = min(keep, len(members))
+        for start, part in _cosines(unit_rows(block["vector"].take(queries)), unit_rows(shard["vector"].take(members))):
+            floor = np.partition(part, -last)[:, -last, None]
+            room = last - np.count_nonzero(part > floor, axis=1, keepdims=True)
+            query, member = np.nonzero((part > floor) | (part == floor) & ((part == floor).cumsum(axis=1) <= room))
+            found.append((queries[start + query], members[member], part[query, member]))
+    query, member, similarity = map(np.concatenate, zip(*found))
+    return {"id": block["id"].take(query), "neighbor_id": shard["id"].take(member), "similarity": similarity}
+
+
+def better_in_circles(members: pa.Table) -> pa.Table:
+    """The pairs of rows that share one of their `circles` and are more similar than the first one's `floor`."""
+    rows = pc.list_parent_indices(members["circles"]).to_numpy()
+    _, circles, sizes = np.unique(pc.list_flatten(members["circles"]), return_inverse=True, return_counts=True)
+    # Short circles are filled up with their first member, which adds no pair.
+    seats = np.minimum(np.arange(sizes.max()), sizes[:, None]) % sizes[:, None]
+    seated = rows[np.argsort(circles)][(sizes.cumsum() - sizes)[:, None] + seats]
+
+    points = unit_rows(members["vector"])[seated]
+    cosines = _rounded(points @ points.transpose(0, 2, 1))
+    circle, one, other = np.nonzero(cosines > members["floor"].to_numpy()[seated, None])
+    pairs, first = np.unique(seated[circle, one] * len(members) + seated[circle, other], return_index=True)
+    ids = (members["id"].take(end) for end in np.divmod(pairs, len(members)))
+    return pa.table([*ids, cosines[circle, one, other][first].astype(np.float64)], ["id", "neighbor_id", "similarity"])

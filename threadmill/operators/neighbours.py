@@ -10,29 +10,32 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.vectors import cosine, has_direction
+from threadmill.operators import neighbour_kernels as kernels
 from threadmill.operators.joins import join_lookup
-from threadmill.operators.neighbour_kernels import best_in_shard, nearest_pivots, probes_for, routes, unit_rows
 from threadmill.operators.ranking import top_per_group, top_rows
+from threadmill.operators.shards import visit_shards
 from threadmill.session import shuffle_partitions
-from threadmill.sources.workspace import materialize
+from threadmill.sources.workspace import Iterations, materialize
 
 SHARD_ROWS = 32_768
-MIN_INDEXED_ROWS = 4_096
+PROBES = 4
 
-# The pivots are broadcast; this keeps them within 32 MB for a table of any size.
-_MAX_PIVOT_VALUES = 1 << 23
-_CALIBRATION_QUERIES = 256
-_MIN_BLOCK_ROWS = 256
-_BLOCKS_PER_CORE = 3
+# The sample that trains the centroids is collected, and they are broadcast. This bounds both, at 32 MB and 8 MB.
+_MAX_SAMPLE_VALUES, _MAX_CENTROID_VALUES = 1 << 22, 1 << 20
+_SAMPLES_PER_CELL = 32
+_TRIAL_QUERIES = 256
+_CIRCLES_PER_TASK = 512
+_MIN_GAIN = 0.02
+# Shorter lists make too few introductions to converge, so this many neighbours are kept while searching.
+_MIN_KEPT = 20
 
 _log = logging.getLogger(__name__)
 
@@ -63,123 +66,137 @@ def exact_neighbours(vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -
     Every query visits every shard, which suits vocabularies. Use `approximate_neighbours` for tables.
     """
     usable = usable_vectors(vectors)
-    return _exhaustive_neighbours(usable, usable.count(), k, shard_rows)
+    return _exact_search(usable, usable, usable.count(), k, shard_rows)
 
 
-def approximate_neighbours(
-    vectors: DataFrame, k: int, recall: float = 0.9, shard_rows: int = SHARD_ROWS, min_rows: int = MIN_INDEXED_ROWS
-) -> DataFrame:
+def approximate_neighbours(vectors: DataFrame, k: int, recall: float = 0.9, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Like `exact_neighbours`, finding about `recall` of the true pairs. Reported similarities are true.
 
-    This is an inverted-file index. Each row belongs to the cell of its nearest pivot, and a query searches
-    only the cells of its nearest pivots. How many it needs is measured against exact answers for a few
-    hundred queries, so clustered data is searched narrowly and shapeless data still reaches the recall.
-    Vector lengths with fewer than `min_rows` rows are not worth an index and are searched exactly.
+    Each row first searches the cells of its `PROBES` nearest k-means centroids. Then, as in Dong et al., "Efficient
+    K-Nearest Neighbor Graph Construction for Generic Similarity Measures" (2011), every row introduces its
+    neighbours to each other, at a cost of (2k + 1)^2 comparisons. That is repeated until a few hundred trial
+    queries reach the recall. If it stops helping before, twice as many cells are probed.
     """
     usable, length = usable_vectors(vectors), F.size("vector")
-    rows_by_width = dict(usable.groupBy(length).count().collect())
-    small = {width: rows for width, rows in rows_by_width.items() if rows < min_rows}
-    parts = [
-        _indexed_neighbours(usable.where(length == width), rows, width, k, recall, shard_rows)
-        for width, rows in rows_by_width.items()
-        if width not in small
+    graphs = [
+        _neighbour_graph(usable.where(length == width), rows, width, k, recall, shard_rows)
+        for width, rows in usable.groupBy(length).count().where(F.col("count") > 1).collect()
     ]
-    if small or not parts:
-        parts.append(_exhaustive_neighbours(usable.where(length.isin(*small)), sum(small.values()), k, shard_rows))
-    return reduce(DataFrame.union, parts)
-
-
-def _exhaustive_neighbours(vectors: DataFrame, rows: int, k: int, shard_rows: int) -> DataFrame:
-    shards = max(1, math.ceil(rows / shard_rows))
-    members = vectors.withColumns({"cell": F.lit(0), "shard": F.pmod(F.hash("id"), F.lit(shards))})
-    visits = vectors.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    return _search(visits, members, k, _block_rows(vectors, rows * shards, shard_rows), pivots=None).drop("cell")
-
-
-def _indexed_neighbours(vectors: DataFrame, rows: int, width: int, k: int, recall: float, shard_rows: int) -> DataFrame:
-    # Of any number of equal vectors, only the k + 1 smallest ids can be anyone's neighbours.
-    hashed = vectors.withColumn("hash", F.xxhash64("vector"))
-    candidates = materialize(top_per_group(hashed, ["hash"], ["id"], k + 1).select("id", "vector"))
-    index = _Index.build(candidates, max(1, min(math.isqrt(rows), _MAX_PIVOT_VALUES // width)), shard_rows)
-
-    trial = vectors.orderBy(F.xxhash64("id"), "id").limit(_CALIBRATION_QUERIES)
-    truth = _search(index.visits(trial, len(index.sizes), k), index.members, k, _CALIBRATION_QUERIES, index.pivots)
-    answers = truth.groupBy("id").agg(F.collect_list("cell").alias("cells")).join(trial, "id").collect()
-    trial_vectors = unit_rows(answer.vector for answer in answers)
-    probes = probes_for(recall, index.pivots.value, trial_vectors, [answer.cells for answer in answers])
-    _log.info("A recall of %s takes %d of %d cells per query", recall, probes, len(index.sizes))
-
-    block_rows = _block_rows(vectors, rows * min(probes, math.ceil(rows / shard_rows)), shard_rows)
-    return _search(index.visits(vectors, probes, k), index.members, k, block_rows, index.pivots).drop("cell")
+    return reduce(DataFrame.union, graphs, vectors.sparkSession.createDataFrame([], f"{_pairs_ddl(usable)}, rank int"))
+
+
+def _neighbour_graph(vectors: DataFrame, rows: int, width: int, k: int, recall: float, shard_rows: int) -> DataFrame:
+    trials = materialize(vectors.orderBy(F.xxhash64("id"), "id").limit(_TRIAL_QUERIES))
+    true_floors = materialize(_floors(_exact_search(trials, vectors, rows, k, shard_rows)))
+    true_pairs = min(rows, _TRIAL_QUERIES) * min(rows - 1, k)
+
+    kept = max(k, _MIN_KEPT)
+    index, steps = _Index.build(vectors, rows, width, kept, shard_rows), Iterations("neighbours", pairs=F.count("*"))
+    probes, reached = PROBES, 0.0
+    candidates = index.search(vectors, probes)
+    while True:
+        graph, _ = steps.advance(_best(candidates, kept))
+        found = graph.where(F.col("rank") <= k)
+        hits = found.join(F.broadcast(true_floors), "id").where(F.col("similarity") >= F.col("floor")).count()
+        gain, reached = hits / true_pairs - reached, hits / true_pairs
+        _log.info("Recall %.3f with %d of %d cells probed", reached, probes, index.cells)
+        if reached >= recall or probes >= index.cells:
+            return found
+        if gain >= _MIN_GAIN:
+            more = _introductions(graph, vectors, rows, kept)
+        else:
+            probes *= 2
+            more = index.search(vectors, probes)
+        candidates = graph.drop("rank").union(more)
 
 
 @dataclass(frozen=True)
 class _Index:
-    """Cells lie end to end and are cut into shards, so a crowded cell spreads over as many as it needs."""
+    """Rows by the `cell` of their nearest centroid. A crowded cell is cut into as many shards as it needs.
 
-    pivots: Broadcast
-    sizes: np.ndarray
-    shard_rows: int
+    One more cell holds any k + 1 rows. Every query searches it, so none is left with too few neighbours.
+    """
+
+    centroids: Broadcast
     members: DataFrame
+    k: int
+    shard_rows: int
 
     @classmethod
-    def build(cls, candidates: DataFrame, cells: int, shard_rows: int) -> _Index:
-        drawn = candidates.select("vector").orderBy(F.xxhash64("vector")).limit(cells).collect()
-        directions = np.unique(unit_rows(row.vector for row in drawn), axis=0)
-        pivots = candidates.sparkSession.sparkContext.broadcast(directions)
-
-        @F.pandas_udf("int")
-        def nearest_pivot(vectors: pd.Series) -> pd.Series:
-            return nearest_pivots(vectors, pivots.value)
-
-        assigned = materialize(candidates.withColumn("cell", nearest_pivot("vector")))
-        counted = dict(assigned.groupBy("cell").count().collect())
-        sizes = np.array([counted.get(cell, 0) for cell in range(len(directions))])
-        place = _at_cell(sizes.cumsum() - sizes) + F.pmod(F.xxhash64("id"), _at_cell(sizes))
-        return cls(pivots, sizes, shard_rows, assigned.withColumn("shard", F.floor(place / shard_rows).cast("int")))
-
-    def visits(self, queries: DataFrame, probes: int, k: int) -> DataFrame:
-        """One row per query and shard to visit."""
-        pivots, sizes, shard_rows = self.pivots, self.sizes, self.shard_rows
-
-        @F.pandas_udf("reach float, shards array<int>")
-        def route(vectors: pd.Series) -> pd.DataFrame:
-            return routes(vectors, pivots.value, sizes, shard_rows, probes, k + 1)
+    def build(cls, vectors: DataFrame, rows: int, width: int, k: int, shard_rows: int) -> _Index:
+        # Of any number of equal vectors, only the k + 1 smallest ids can be anyone's neighbours.
+        hashed = vectors.withColumn("hash", F.xxhash64("vector"))
+        candidates = materialize(top_per_group(hashed, ["hash"], ["id"], k + 1))
+        cells = max(1, min(math.isqrt(rows), _MAX_CENTROID_VALUES // width))
+        drawn = candidates.orderBy("rank", "hash").select("id", "vector")
+        sample = drawn.limit(max(1, min(_SAMPLES_PER_CELL * cells, _MAX_SAMPLE_VALUES // width))).toArrow()
+        trained = kernels.train_centroids(kernels.unit_rows(sample["vector"]), cells)
+        centroids = vectors.sparkSession.sparkContext.broadcast(trained)
+        placed = candidates.select("id", "vector", _nearest_cells(centroids, 1)[0].alias("cell"))
+        spare = drawn.limit(k + 1).withColumn("cell", F.lit(len(trained)))
+        return cls(centroids, materialize(placed.union(spare)), k, shard_rows)
+
+    @property
+    def cells(self) -> int:
+        return len(self.centroids.value)
+
+    def search(self, queries: DataFrame, probes: int) -> DataFrame:
+        parts = F.broadcast(self.members.groupBy("cell").agg(F.ceil(F.count("*") / self.shard_rows).alias("parts")))
+
+        def in_shards(rows: DataFrame, part: Column) -> DataFrame:
+            shard = F.col("part") * (self.cells + 1) + F.col("cell")
+            return rows.join(parts, "cell").withColumn("part", part).select("id", "vector", shard.alias("shard"))
+
+        probed = F.array_append(_nearest_cells(self.centroids, min(probes, self.cells)), self.cells)
+        routed = queries.withColumn("cell", F.explode(probed))
+        visits = materialize(in_shards(routed, F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+        members = in_shards(self.members, F.pmod(F.xxhash64("id"), F.col("parts")))
+        return _search(visits, members, self.k, self.shard_rows)
+
+
+def _nearest_cells(centroids: Broadcast, count: int) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        return pa.array(list(kernels.nearest_cells(kernels.unit_rows(vectors), centroids.value, count)))
+
+    return nearest("vector")
+
+
+def _introductions(graph: DataFrame, vectors: DataFrame, rows: int, k: int) -> DataFrame:
+    """Better pairs within each row's circle: itself, its neighbours, and the `k` nearest rows that list it."""
+    listing = top_per_group(graph, ["neighbor_id"], [F.desc("similarity"), "id"], k).select("neighbor_id", "id")
+    seats = graph.select("id", "neighbor_id").union(listing).union(vectors.select("id", "id")).toDF("host", "id")
+    task = F.pmod(F.hash("host"), F.lit(math.ceil(rows / _CIRCLES_PER_TASK))).alias("task")
+    guests = seats.groupBy(task, "id").agg(F.collect_set(F.xxhash64("host")).alias("circles"))
+    return (
+        join_lookup(guests, vectors.join(_floors(graph), "id"), "id")
+        .repartition(shuffle_partitions(graph.sparkSession), "task")
+        .groupBy("task")
+        .applyInArrow(kernels.better_in_circles, _pairs_ddl(vectors))
+    )
 
-        routed = materialize(queries.withColumn("route", route("vector")))
-        return routed.select("id", "vector", "route.reach", F.explode("route.shards").alias("shard"))
 
+def _exact_search(queries: DataFrame, vectors: DataFrame, rows: int, k: int, shard_rows: int) -> DataFrame:
+    shards = max(1, math.ceil(rows / shard_rows))
+    members = vectors.withColumn("shard", F.pmod(F.hash("id"), F.lit(shards)))
+    visits = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    return _best(_search(visits, members, k, shard_rows), k)
 
-def _at_cell(values: np.ndarray) -> Column:
-    """Look a row's cell up in a constant array. As one JSON text it costs one call to the JVM, not one per cell."""
-    return F.from_json(F.lit(str(values.tolist())), "array<bigint>")[F.col("cell")]
 
+def _search(visits: DataFrame, members: DataFrame, k: int, block_rows: int) -> DataFrame:
+    return visit_shards(visits, members, partial(kernels.best_in_shard, keep=k + 1), _pairs_ddl(members), block_rows)
 
-def _block_rows(vectors: DataFrame, visits: int, shard_rows: int) -> int:
-    """Blocks as large as shards, unless smaller ones are needed to keep every core busy."""
-    blocks = _BLOCKS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
-    return min(shard_rows, max(math.ceil(visits / blocks), _MIN_BLOCK_ROWS))
 
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    others = pairs.where(F.col("id") != F.col("neighbor_id")).repartition("id")
+    once = others.groupBy("id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
+    return top_per_group(once, ["id"], [F.desc("similarity"), "neighbor_id"], k)
 
-def _search(visits: DataFrame, members: DataFrame, k: int, block_rows: int, pivots: Broadcast | None) -> DataFrame:
-    """Let each visit search its shard. A popular shard is copied to as many tasks as its visitors need."""
-    tasks = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    # Tasks are few and far heavier than their bytes suggest, so they are dealt out in turn, not hashed or coalesced.
-    partitions = shuffle_partitions(visits.sparkSession)
 
-    def by_task(rows: DataFrame, block: Column) -> GroupedData:
-        keyed = join_lookup(rows, tasks, "shard").withColumn("width", F.size("vector")).withColumn("block", block)
-        dealt = keyed.toDF(*keyed.columns).withColumn("turn", F.col("shard") * F.col("blocks") + F.col("block"))
-        return dealt.repartitionById(partitions, "turn").groupBy("turn", "width", "shard")
+def _floors(graph: DataFrame) -> DataFrame:
+    return graph.groupBy("id").agg(F.min("similarity").alias("floor"))
 
-    def search_task(block: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        return best_in_shard(block, shard, k + 1, pivots.value if pivots else None)
 
-    id_type = members.schema["id"].dataType.simpleString()
-    found = (
-        by_task(visits, F.pmod(F.hash("id"), F.col("blocks")))
-        .cogroup(by_task(members, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-        .applyInPandas(search_task, f"id {id_type}, neighbor_id {id_type}, similarity double, cell int")
-        .where(F.col("id") != F.col("neighbor_id"))
-    )
-    return top_per_group(found, ["id"], [F.desc("similarity"), "neighbor_id"], k)
+def _pairs_ddl(vectors: DataFrame) -> str:
+    id_type = vectors.schema["id"].dataType.simpleString()
+    return f"id {id_type}, neighbor_id {id_type}, similarity double"
