@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadmill.schema import TABLE_OF_FOLDER
 from threadmill.sources import files
-from threadmill.sources.lines import folder_of, list_files, read_lines
+from threadmill.sources.lines import folder_of, list_files, read_lines, write_bundles
 from threadmill.sources.loading import FILES_PER_BATCH, QUARANTINED, STORED, DumpLoad, load_table, stored_records
 from threadmill.sources.publishing import publish_tables
 from threadmill.sources.tables import ALL_ARCHIVES, read_archive, restore_files, restored_lines
@@ -93,7 +93,7 @@ def resume_dump_load(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def publish_dump_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the whole dump and publish it as a data folder with one row per id, which all other jobs can read."""
+    """Load the whole dump and publish its seven typed tables, one row per id, for the jobs that read typed tables."""
     load = DumpLoad(spark, new_folder(spark, "load"))
     load.run(restore_files(read_archive(spark, data_dir, *ALL_ARCHIVES)))
     return publish_tables(load, output_dir or new_folder(spark, "tables"))
@@ -106,7 +106,7 @@ def merge_post_updates(
 
     The first batch is delivered once more at the end, as a retrying sender would; that changes nothing.
     """
-    dump = restore_files(read_archive(spark, data_dir, "post_lines"))
+    dump = write_bundles(read_archive(spark, data_dir, "post_lines"), new_folder(spark, "dump"))
     paths = [f"{dump}/{name}" for name in files.list_data(spark, dump)]
     deliveries = [paths[start::batches] for start in range(min(batches, len(paths)))]
     table = POST_VERSIONS.open(spark, output_dir or new_folder(spark, "current_posts"))

@@ -14,6 +14,8 @@ from threadmill.sources import files
 # The most that a stream takes into one batch, which also bounds what one key can put into one task.
 BYTES_PER_BATCH = 16 << 30
 
+BUNDLES = 48
+
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 # `write_lines` stores a file as a folder of parts, such as `dump_file=@posts~2F00000.xml/`.
@@ -89,3 +91,8 @@ def write_lines(lines: DataFrame, folder: str, *grouped_by: str) -> str:
         .text(folder)
     )
     return folder
+
+
+def write_bundles(lines: DataFrame, folder: str) -> str:
+    """Like `write_lines`, with whole files dealt into at most `BUNDLES` subfolders, for cheap listing."""
+    return write_lines(lines.withColumn("bundle", F.pmod(F.xxhash64("file_name"), F.lit(BUNDLES))), folder, "bundle")

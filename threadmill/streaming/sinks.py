@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadmill.session import changed_settings
 from threadmill.sources import files
 from threadmill.sources.keyed_table import KeyedTable
+from threadmill.sources.workspace import materialize, new_folder, scratch_space
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
 
-STATE_IN_MEMORY = {f"{_STATE_STORE}.providerClass": f"{_PROVIDERS}.HDFSBackedStateStoreProvider"}
 STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
@@ -116,10 +116,44 @@ class ChangeSink(Sink):
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         self._table().merge(self._numbered(batch, batch_id))
 
+    def _groups(self) -> DataFrame:
+        return self.rows
+
     def _table(self) -> KeyedTable:
-        schema = self._numbered(self.rows, 0).schema
+        schema = self._numbered(self._groups(), 0).schema
         return KeyedTable(self.rows.sparkSession, table_dir(self.output_dir), schema, self.keys, ["batch_id"])
 
     @staticmethod
     def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+@dataclass(frozen=True)
+class FoldSink(ChangeSink):
+    """Publishes an aggregation whose only state is the table itself.
+
+    `summarize` turns a batch into one row per key, and the aggregates in `combine` fold those into the stored
+    rows. Readers get the columns in `shown`. All this runs as batch jobs, where Spark can split hot keys in joins.
+    """
+
+    summarize: Callable[[DataFrame], DataFrame]
+    combine: Sequence[Column]
+    shown: Sequence[Column | str]
+
+    def changes(self) -> DataFrame:
+        return super().changes().select(*self.shown, "batch_id")
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        spark, table, keys = self.rows.sparkSession, self._table(), list(self.keys)
+        with scratch_space(spark):
+            # A batch belongs to the stream's own session. Once stored, it can be planned with the caller's settings.
+            batch.write.parquet(folder := new_folder(spark, "batch"))
+            summaries = materialize(self.summarize(spark.read.schema(batch.schema).parquet(folder)))
+            stored = materialize(table.read().join(summaries, keys, "left_semi"))
+            is_repeated = not stored.where(F.col("batch_id") >= batch_id).isEmpty()
+            if not is_repeated:
+                folded = stored.drop("batch_id").unionByName(summaries).groupBy(*keys).agg(*self.combine)
+                table.merge(self._numbered(folded, batch_id))
+
+    def _groups(self) -> DataFrame:
+        return self.summarize(self.rows.sparkSession.createDataFrame([], self.rows.schema))

@@ -7,36 +7,40 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.times import duration, seconds_between, time_slot
 from threadmill.operators.joins import salted_join
-from threadmill.plans.cohorts import VETERAN_WINDOW, ActivityWindow, signups, with_age
+from threadmill.plans.cohorts import VETERAN_WINDOW, ActivityWindow, aged_posts
 from threadmill.plans.posts import answers, is_question, questions, user_posts
 from threadmill.streaming.copies import first_deliveries
 from threadmill.streaming.lateness import with_event_time
-from threadmill.streaming.sinks import AppendSink, ChangeSink
+from threadmill.streaming.sinks import AppendSink, ChangeSink, FoldSink
 
 SESSION_GAP_MINUTES = 30
+SALTS = 4
 
 _SPANS_PER_SLOT = 7
 
 
 def veteran_status(
-    posts: DataFrame, users: DataFrame, output_dir: str, window: ActivityWindow = VETERAN_WINDOW, salts: int = 8
-) -> ChangeSink:
+    posts: DataFrame, users: DataFrame, output_dir: str, window: ActivityWindow = VETERAN_WINDOW
+) -> FoldSink:
     """Each user's first question and veteran status, from a stream of posts and a table of users.
 
-    The state is a count and two minima per user, so an old post that arrives late simply corrects it.
+    A batch is joined to its own users only. The state is a count and two minima per user, so an old post that
+    arrives late simply corrects it.
     """
-    first_question = F.min(F.when(is_question(), F.struct("created_at", "post_id")))
-    status = (
-        with_age(salted_join(user_posts(posts), signups(users), ["user_id"], "post_id", salts), window)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("posts"),
-            first_question["post_id"].alias("first_question_id"),
-            F.min(F.when(F.col("in_window") == 1, F.col("created_at"))).alias("veteran_since"),
-            F.max("in_window").alias("is_veteran"),
-        )
-    )
-    return ChangeSink(status, output_dir, ["user_id"])
+    combine = [F.sum("posts").alias("posts"), *(F.min(name).alias(name) for name in ("asked", "veteran_since"))]
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        owners = users.join(user_posts(batch).select("user_id").distinct(), "user_id", "left_semi")
+        of_one_post = {
+            "posts": F.lit(1),
+            "asked": F.when(is_question(), F.struct("created_at", "post_id")),
+            "veteran_since": F.when(F.col("in_window") == 1, F.col("created_at")),
+        }
+        return aged_posts(batch, owners, window).withColumns(of_one_post).groupBy("user_id").agg(*combine)
+
+    is_veteran = F.col("veteran_since").isNotNull().cast("int").alias("is_veteran")
+    shown = ["user_id", "posts", F.col("asked.post_id").alias("first_question_id"), "veteran_since", is_veteran]
+    return FoldSink(posts, output_dir, ["user_id"], summarize, combine, shown)
 
 
 def quick_answers(
@@ -44,13 +48,14 @@ def quick_answers(
     answer_posts: DataFrame,
     output_dir: str,
     hours: int = 24,
-    salts: int = 4,
+    salts: int = SALTS,
     horizon: str | None = None,
 ) -> AppendSink:
     """Report once each answer given within `hours` of its question, whichever of the two arrives first.
 
     Besides the salt, a time slot is part of the join key, and a question waits only in the slots that its
-    span touches. The answers to a much-answered question thus spread over the whole state store.
+    span touches. The answers to a much-answered question thus spread over the whole state store. Those of
+    one slot spread over `salts` tasks, at the price of keeping every question that many times.
     """
     span, slot_seconds = duration(hours=hours), _SPANS_PER_SLOT * hours * 3_600
     asked = (
