@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import plan_of
 from threadmill.jobs import activity, cohorts, engagement, tags, text
+from threadmill.operators.ordered import number_rows
 
 
 @pytest.fixture(autouse=True)
@@ -37,3 +38,22 @@ def test_scans_read_only_what_the_job_needs(spark, awkward_dir, job, columns, pu
 def test_bodies_are_split_once_and_weighted_where_they_lie(spark, awkward_dir, job):
     plan = plan_of(job(spark, awkward_dir))
     assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [
+        (cohorts.join_cohort_first_question, 5),
+        (cohorts.veteran_rate_by_first_tag, 7),
+        (cohorts.veteran_rate_by_first_response, 7),
+    ],
+)
+def test_first_questions_and_cohorts_come_from_one_aggregation(spark, awkward_dir, job, shuffles):
+    plan = plan_of(job(spark, awkward_dir))
+    assert (plan.count("/posts.parquet"), plan.count("Exchange")) == (2, shuffles)
+
+
+def test_an_ordered_scan_shuffles_its_rows_once(spark):
+    plan = plan_of(number_rows(spark.range(1_000), [], ["id"], "place"))
+    rows, across_cuts = plan.split("BroadcastExchange")
+    assert rows.count("Exchange") == 1 and "partial_sum" in across_cuts

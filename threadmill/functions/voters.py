@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# JSON allows an object to repeat a name, but Spark's parser refuses that unless it runs with these settings.
+REPEATED_NAMES_ALLOWED = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def _is_one_document(text: Column) -> Column:
     """Spark's JSON parser ignores what follows the first value. No such tail fits both wrappers."""

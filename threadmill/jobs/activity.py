@@ -41,16 +41,15 @@ def post_score_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.score_timeline(read_table(spark, data_dir, VOTES))
 
 
-def _stored_threads(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    nested = threads.assemble_threads(*read_tables(spark, data_dir, POSTS, COMMENTS))
-    return store(nested, output_dir or new_folder(spark, "threads"))
-
-
-def question_threads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def question_threads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = threads.PAGE_SIZE
+) -> DataFrame:
     """Store each question with its answers and comments as a nested record, and summarise what was stored."""
-    return threads.summarize_threads(_stored_threads(spark, data_dir, output_dir))
+    nested = threads.assemble_threads(*read_tables(spark, data_dir, POSTS, COMMENTS), page_size)
+    return threads.summarize_threads(store(nested, output_dir or new_folder(spark, "threads")))
 
 
 def flatten_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the nested threads, and read their posts back as flat rows in reading order."""
-    return threads.flatten_posts(_stored_threads(spark, data_dir, output_dir))
+    """Store the nested threads without their comments, and read their posts back as flat rows in reading order."""
+    nested = threads.assemble_threads(read_table(spark, data_dir, POSTS), spark.createDataFrame([], COMMENTS.ddl))
+    return threads.flatten_posts(store(nested.drop("comments"), output_dir or new_folder(spark, "threads")))

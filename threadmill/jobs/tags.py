@@ -18,7 +18,7 @@ def split_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per question and lower-cased tag."""
+    """One row per occurrence of a tag on a question, in lower case. A tag that is written twice comes twice."""
     return tags.tag_occurrences(read_table(spark, data_dir, POSTS)).select("post_id", "tag")
 
 

@@ -17,14 +17,7 @@ from threadmill.functions.times import DAY_SECONDS, duration, month_start, secon
 from threadmill.operators.bootstrap import resampled_means
 from threadmill.operators.joins import join_lookup
 from threadmill.operators.ranking import top_per_group
-from threadmill.plans.posts import (
-    answers,
-    first_questions,
-    is_question,
-    single_first_questions,
-    user_posts,
-    with_default_metrics,
-)
+from threadmill.plans.posts import answers, is_question, questions, user_posts, with_default_metrics
 from threadmill.schema import METRICS
 from threadmill.sources.workspace import materialize
 
@@ -84,8 +77,10 @@ def with_cohort(per_user: DataFrame, posts: DataFrame, users: DataFrame) -> Data
 
 
 def cohort_first_questions(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """All first questions, ties included, with their asker's `is_veteran`."""
-    return with_cohort(first_questions(posts), posts, users)
+    """All first questions, ties included, with their asker's `is_veteran`. One aggregation finds time and flag."""
+    first_time = F.min(F.when(is_question(), F.col("created_at"))).alias("created_at")
+    askers = aged_posts(posts, users).groupBy("user_id").agg(first_time, F.max("in_window").alias("is_veteran"))
+    return with_default_metrics(questions(user_posts(posts)).join(askers, ["user_id", "created_at"]))
 
 
 def asker_summaries(
@@ -252,13 +247,15 @@ def _veteran_rates(askers: DataFrame, by: Column | str) -> DataFrame:
 
 def veteran_rate_by_first_tag(posts: DataFrame, users: DataFrame) -> DataFrame:
     """The share of veterans among the users who had each tag on a first question."""
-    first_tags = first_questions(posts).select("user_id", F.explode(tag_set()).alias("tag")).distinct()
-    return _veteran_rates(with_cohort(first_tags, posts, users), "tag")
+    first_tags = cohort_first_questions(posts, users).select("user_id", "is_veteran", F.explode(tag_set()).alias("tag"))
+    return _veteran_rates(first_tags.distinct(), "tag")
 
 
 def veteran_rate_by_first_response(posts: DataFrame, users: DataFrame) -> DataFrame:
     """The share of veterans by how soon someone else answered their first question."""
-    asked = single_first_questions(posts).select("user_id", "post_id", "created_at")
+    first = F.min(F.when(is_question(), F.struct("created_at", "post_id"))).alias("first")
+    askers = aged_posts(posts, users).groupBy("user_id").agg(first, F.max("in_window").alias("is_veteran"))
+    asked = askers.where(F.col("first").isNotNull()).select("user_id", "is_veteran", "first.*")
     answered_at = F.when(F.col("answerer").eqNullSafe(F.col("user_id")), F.col("other_at")).otherwise(F.col("first_at"))
     response = (
         F.when(answered_at.isNull(), "never")
@@ -266,8 +263,8 @@ def veteran_rate_by_first_response(posts: DataFrame, users: DataFrame) -> DataFr
         .when(answered_at <= F.col("created_at") + duration(hours=24), "within_day")
         .otherwise("later")
     )
-    responses = asked.join(_first_two_answerers(posts), "post_id", "left").select("user_id", response.alias("response"))
-    return _veteran_rates(with_cohort(responses, posts, users), "response")
+    responses = asked.join(_first_two_answerers(posts), "post_id", "left")
+    return _veteran_rates(responses, response.alias("response"))
 
 
 def _first_two_answerers(posts: DataFrame) -> DataFrame:

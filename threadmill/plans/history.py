@@ -15,10 +15,12 @@ from threadmill import schema
 from threadmill.functions.codes import meaning_of
 from threadmill.functions.tags import tag_set
 from threadmill.functions.times import seconds_between
-from threadmill.functions.voters import voter_ids
+from threadmill.functions.voters import REPEATED_NAMES_ALLOWED, voter_ids
 from threadmill.operators.ordered import scan_in_order
 from threadmill.operators.ranking import first_per_group
 from threadmill.schema import BODY_CHANGES, CLOSED, REOPENED, TAG_CHANGES, TITLE_CHANGES, VOTED_CHANGES
+from threadmill.session import changed_settings
+from threadmill.sources.workspace import materialize
 
 _KIND = "post_history_type_id"
 _IN_TIME_ORDER = ("created_at", "history_id")
@@ -134,10 +136,12 @@ def closed_periods(history: DataFrame) -> DataFrame:
 
 def moderation_votes(history: DataFrame) -> DataFrame:
     """Per voter and kind of action: their votes, and the different posts that they voted on."""
+    voted = history.where(F.col(_KIND).isin(*VOTED_CHANGES))
+    with changed_settings(history.sparkSession, REPEATED_NAMES_ALLOWED):
+        voter = F.explode(voter_ids(F.col("new_text"))).alias("voter_id")
+        votes = materialize(voted.select("history_id", _KIND, "post_id", voter))
     return (
-        history.where(F.col(_KIND).isin(*VOTED_CHANGES))
-        .select("history_id", _KIND, "post_id", F.explode(voter_ids(F.col("new_text"))).alias("voter_id"))
-        .distinct()
+        votes.distinct()
         .groupBy("voter_id", _KIND)
         .agg(F.count("*").alias("votes"), F.count_distinct("post_id").alias("posts"))
     )

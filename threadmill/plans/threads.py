@@ -11,35 +11,31 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.joins import join_lookup
 from threadmill.operators.ordered import number_rows
-from threadmill.plans.posts import answers, answers_to_questions, questions
+from threadmill.plans.posts import is_answer, is_question, questions
 from threadmill.schema import ANSWER, QUESTION
 from threadmill.sources.workspace import materialize
 
+PAGE_SIZE = 2_000
+
 _POST_FIELDS = ("post_id", "owner_user_id", "created_at", "score", "body")
 _COMMENT_FIELDS = ("created_at", "comment_id", "post_id", "user_id", "score", "comment_text")
 
 
-def assemble_threads(posts: DataFrame, comments: DataFrame, page_size: int = 2_000) -> DataFrame:
+def assemble_threads(posts: DataFrame, comments: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Records of `question_id`, `page`, `question`, `answers` and `comments`.
 
     Answers carry their `position`: the accepted one first, then by descending score, then by id. Places
-    and pages are worked out on ids alone, and the texts are joined in afterwards.
+    and pages are worked out on ids alone, and the texts are read once and joined in afterwards.
     """
-    places = _answer_places(posts)
-    question_id = F.col("post_id").alias("question_id")
-    thread_of_post = questions(posts).select("post_id", question_id).union(places.select("post_id", "question_id"))
-    heads = questions(posts).select(
-        question_id, F.lit(0).alias("page"), F.struct(*_POST_FIELDS, "title", "tags_raw").alias("question")
-    )
-    replies = answers(posts).join(places, "post_id")
-    replies = replies.select(
+    members = materialize(_members(posts))
+    placed = posts.join(members, "post_id").select(
         "question_id",
-        F.floor((F.col("position") - 1) / page_size).alias("page"),
-        F.struct("position", *_POST_FIELDS).alias("answer"),
+        F.floor(F.greatest(F.col("position") - 1, F.lit(0)) / page_size).alias("page"),
+        F.when(is_question(), F.struct(*_POST_FIELDS, "title", "tags_raw")).alias("question"),
+        F.when(is_answer(), F.struct("position", *_POST_FIELDS)).alias("answer"),
     )
     return (
-        heads.unionByName(replies, allowMissingColumns=True)
-        .unionByName(_paged_comments(comments, thread_of_post, page_size), allowMissingColumns=True)
+        placed.unionByName(_paged_comments(comments, members.drop("position"), page_size), allowMissingColumns=True)
         .groupBy("question_id", "page")
         .agg(
             F.first("question", ignorenulls=True).alias("question"),
@@ -49,15 +45,15 @@ def assemble_threads(posts: DataFrame, comments: DataFrame, page_size: int = 2_0
     )
 
 
-def _answer_places(posts: DataFrame) -> DataFrame:
-    answered = answers_to_questions(posts, F.col("accepted_answer_id").alias("chosen")).select(
-        F.col("parent_id").alias("question_id"),
-        "post_id",
-        (~F.col("post_id").eqNullSafe(F.col("chosen"))).alias("passed_over"),
-        "score",
-    )
-    best_first = ["passed_over", F.col("score").isNull(), F.bitwise_not("score"), "post_id"]
-    return number_rows(answered, ["question_id"], best_first, "position").select("post_id", "question_id", "position")
+def _members(posts: DataFrame) -> DataFrame:
+    """The `question_id` and `position` of every post in a thread. The question has position 0."""
+    question_id = F.when(is_question(), F.col("post_id")).when(is_answer(), F.col("parent_id")).alias("question_id")
+    heads = questions(posts).select("post_id", "accepted_answer_id").toDF("question_id", "chosen")
+    members = join_lookup(posts.select(question_id, "post_id", "post_type_id", "score"), heads, "question_id")
+    passed_over = ~F.col("post_id").eqNullSafe(F.col("chosen"))
+    best_first = [is_answer(), passed_over, F.col("score").isNull(), F.bitwise_not("score"), "post_id"]
+    numbered = number_rows(members, ["question_id"], best_first, "number")
+    return numbered.select("post_id", "question_id", (F.col("number") - 1).alias("position"))
 
 
 def _paged_comments(comments: DataFrame, thread_of_post: DataFrame, page_size: int) -> DataFrame:
@@ -72,6 +68,14 @@ def _paged_comments(comments: DataFrame, thread_of_post: DataFrame, page_size: i
     )
 
 
+def whole_threads(threads: DataFrame) -> DataFrame:
+    """One record per question, with its pages joined, for readers whose threads each fit in memory."""
+    return threads.groupBy("question_id").agg(
+        F.first("question", ignorenulls=True).alias("question"),
+        *(F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in ("answers", "comments")),
+    )
+
+
 def flatten_posts(threads: DataFrame) -> DataFrame:
     """One flat row per post of a thread. The question has `position` 0."""
     heads = threads.where(F.col("page") == 0).select(
