@@ -1,5 +1,6 @@
 """The learned models: held-out quality on the sample site, and exact properties on small inputs."""
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, pairwise_auc, plain_tags, plain_words, rows_of, run_sql
 from threadmill.jobs import classifiers as jobs
-from threadmill.jobs import cohorts_sql, streams
+from threadmill.jobs import cohorts_sql, streams, text
 from threadmill.jobs.parsing_sql import usable
 from threadmill.models.evaluation import calibration, evaluate, in_id_order, threshold_sweep
 from threadmill.models.labels import TrainingSet
@@ -113,6 +114,48 @@ def test_linear_model_reaches_the_least_squares_optimum(spark, size, different_w
     assert [row.score for row in scored] == pytest.approx(scores, abs=1e-6)
 
 
+def test_a_linear_fit_that_does_not_converge_is_an_error(spark, sample_dir):
+    with pytest.raises(RuntimeError, match="did not converge in 2 iterations"):
+        LinearClassifier.fit(jobs.training_set(spark, sample_dir), max_iterations=2)
+
+
+def test_experiments_use_their_own_settings(spark, sample_dir, commonest_tags):
+    rows = sorted(jobs.run_top_tag_experiments(spark, sample_dir).collect())
+    custom = [("custom", 5, 3, 500, 0.05), ("custom", 5, 3, 4_000, 0.05)]
+    assert [row[:5] for row in rows] == custom + [("default", 10, 5, *setting) for setting in sorted(GRID)]
+    folders = [questions_in(sample_dir, archive) for archive in ("train_lines", "test_lines")]
+    for settings in (rows[:2], rows[2:]):
+        (best,) = [row for row in settings if row.is_best or row.test_auc is not None]
+        top = set(commonest_tags[: best.top_k])
+        positives = [sum(not top.isdisjoint(plain_tags(tags.lower())) for *_, tags in asked) for asked in folders]
+        assert best[5:8] == (len(folders[0]), *positives)
+        assert best.mean_auc == max(row.mean_auc for row in settings) >= 0.7 and best.test_auc >= 0.7
+
+
+def test_topics_gather_questions_that_share_tags(spark, large_sample_dir):
+    sql = "SELECT post_id, body, coalesce(lower(tags_raw), '') FROM posts WHERE post_type_id = 1 AND body IS NOT NULL"
+    asked = {post_id: (plain_words(body, 2), tags) for post_id, body, tags in run_sql(large_sample_dir, sql)[1]}
+    with_term = Counter(term for terms, _ in asked.values() for term in set(terms))
+    known = {term for term, count in with_term.items() if len(asked) <= 100 * count <= 98 * len(asked)}
+    rows, topics = text.question_topics(spark, large_sample_dir).collect(), defaultdict(list)
+    for row in rows:
+        assert row.term_count == sum(term in known for term in asked[row.post_id][0])
+        assert (row.topic is None) == (row.topic_terms is None) == (row.term_count == 0)
+        topics[row.topic, row.topic_terms].append(row.post_id)
+    topics.pop((None, None))
+    assert len(rows) == len(asked) and len(topics) <= 20 and max(map(len, topics.values())) <= 0.4 * len(rows)
+    for (_, described), members in topics.items():
+        both = Counter(term for post_id in members for term in known.intersection(asked[post_id][0]))
+        ranked = sorted((-count / (len(members) + with_term[term] - count), term) for term, count in both.items())
+        assert described == ",".join(term for _, term in ranked[:10])
+
+    def sharing_a_tag(groups):
+        tag_sets = ([set(plain_tags(asked[post_id][1])) for post_id in group[::10]] for group in groups)
+        return np.mean([bool(one & other) for sets in tag_sets for one, other in itertools.combinations(sets, 2)])
+
+    assert sharing_a_tag(topics.values()) >= 2.5 * sharing_a_tag([list(asked)])
+
+
 @pytest.mark.parametrize("fit", [LogisticClassifier.fit, LinearClassifier.fit], ids=["logistic", "linear"])
 @pytest.mark.parametrize(("tags", "prediction"), [("<a>", 1), ("", 0)])
 def test_training_on_one_class_predicts_that_class(spark, fit, tags, prediction):

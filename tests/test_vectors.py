@@ -7,11 +7,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.helpers import at, frame, run_sql
+from tests.helpers import at, frame, rows_of, run_sql
+from threadmill import cli
 from threadmill.jobs import vectors as jobs
 from threadmill.jobs.parsing_sql import ALL_POST_LINES, usable
 from threadmill.jobs.tags_sql import tag_list
 from threadmill.models import tag_vectors
+from threadmill.models.tag_vectors import SkipGram
+from threadmill.operators import neighbours
 from threadmill.operators.neighbours import approximate_neighbours, exact_neighbours
 from threadmill.schema import TAGGED_POSTS
 
@@ -54,10 +57,36 @@ def test_approximate_search_reaches_its_recall_when_a_third_are_copies(spark, sp
     points = rng.normal(size=(20, 8))[rng.integers(20, size=1_000)] + spread * rng.normal(size=(1_000, 8))
     vectors = [*points, *[points[0]] * 500, *rng.normal(size=(4, 3))]
     table = frame(spark, VECTORS, [(key, vector.tolist()) for key, vector in enumerate(vectors)] + UNUSABLE)
-    found = approximate_neighbours(table, 10, recall=0.9, shard_rows=300, min_rows=1_000).collect()
+    found = approximate_neighbours(table, 10, recall=0.9, shard_rows=300).collect()
     assert recall_of(found, dict(enumerate(vectors)), 10) >= 0.87
 
 
+def test_equal_vectors_rank_by_id(spark):
+    vector = np.random.default_rng(4).normal(size=50).tolist()
+    table = frame(spark, "id string, vector array<double>", [(f"t{n:03d}", vector) for n in reversed(range(100))])
+    found = exact_neighbours(table, 25).where("id = 't050'").select("rank", "neighbor_id")
+    assert rows_of(found) == [(n + 1, f"t{n:03d}") for n in range(25)]
+
+
+def test_the_work_of_the_approximate_search_is_far_from_quadratic(spark, monkeypatch):
+    scored, search, introduce = Counter(), neighbours._search, neighbours._introductions
+
+    def counted_search(visits, members, *more):
+        scored[size] += visits.select("shard").join(members.select("shard"), "shard").count()
+        return search(visits, members, *more)
+
+    def counted_introductions(graph, vectors, rows, k):
+        scored[size] += rows * (2 * k + 1) ** 2
+        return introduce(graph, vectors, rows, k)
+
+    monkeypatch.setattr(neighbours, "_search", counted_search)
+    monkeypatch.setattr(neighbours, "_introductions", counted_introductions)
+    for size in (2_000, 8_000):
+        points = np.random.default_rng(5).normal(size=(size, 16))
+        approximate_neighbours(frame(spark, VECTORS, enumerate(points.tolist())), 10)
+    assert scored[8_000] < 8 * scored[2_000]
+
+
 def test_neighbours_of_the_sample_embeddings(spark, large_sample_dir):
     vectors = {key: np.array(v) for key, v in run_sql(large_sample_dir, "SELECT vec_id, embedding FROM embeddings")[1]}
     assert recall_of(jobs.approx_nearest_vectors(spark, large_sample_dir).collect(), vectors, 25) >= 0.87
@@ -76,9 +105,21 @@ def sentence_frame(spark, sentences):
     return frame(spark, "tags array<string>, created_at timestamp_ntz", rows)
 
 
-@pytest.mark.parametrize("capacity", [100, 12], ids=["all trained", "rare tags folded in"])
-def test_tags_of_one_subject_are_closest(spark, sentences, capacity):
-    learned = tag_vectors.learn_tag_vectors(sentence_frame(spark, sentences), 20, max_model_values=20 * capacity)
+def test_a_vocabulary_that_is_too_large_is_refused_rather_than_cut(spark, sentences):
+    with pytest.raises(ValueError, match="19 tags of 20 dimensions"):
+        tag_vectors.learn_tag_vectors(sentence_frame(spark, sentences), SkipGram(20, max_model_values=20 * 18))
+
+
+def test_training_settings_do_not_follow_the_size_of_the_data(spark, sentences, monkeypatch):
+    used, word2vec = [], tag_vectors.Word2Vec
+    monkeypatch.setattr(tag_vectors, "Word2Vec", lambda **settings: used.append(settings) or word2vec(**settings))
+    for some in (sentences[:60], sentences * 10):
+        tag_vectors.learn_tag_vectors(sentence_frame(spark, some), SkipGram(4))
+    assert used[0] == used[1] and (used[0]["maxIter"], used[0]["numPartitions"], used[0]["minCount"]) == (5, 4, 5)
+
+
+def test_tags_of_one_subject_are_closest(spark, sentences):
+    learned = tag_vectors.learn_tag_vectors(sentence_frame(spark, sentences), SkipGram(20))
     rows = learned.collect()
     counts = Counter(tag for tags in sentences for tag in tags)
     assert {row.tag: row.occurrences for row in rows} == {tag: n for tag, n in counts.items() if n >= 5}
@@ -124,3 +165,26 @@ def test_stored_lookup_table_lists_the_nearest_stored_vectors(spark, sample_dir,
     vectors = {row.tag: np.array(row.vector) for row in spark.read.parquet(str(tmp_path / "vectors")).collect()}
     related = spark.read.parquet(str(tmp_path / "related")).select("tag", "related_tag", "similarity", "rank")
     assert recall_of(related.collect(), vectors, 25) == 1
+
+
+def test_saved_vectors_answer_later_requests(spark, large_sample_dir, tmp_path):
+    model, answer = str(tmp_path / "model"), str(tmp_path / "answer")
+    rows = jobs.lookup_saved_tag_vectors(spark, large_sample_dir, ["ggplot2", "unknown"], output_dir=model).collect()
+    saved = {row.tag: row for row in tag_vectors.load_tag_vectors(spark, model).collect()}
+    unit = {tag: row.vector / np.linalg.norm(row.vector) for tag, row in saved.items()}
+    commonest = sorted(saved, key=lambda tag: (-saved[tag].occurrences, tag))[:10]
+    assert sorted(row[:4] for row in rows) == sorted(
+        (request, query, rank, tag)
+        for request, queries in enumerate([["ggplot2"], commonest], 1)
+        for query in queries
+        for rank, tag in enumerate(sorted(unit, key=lambda tag: -unit[tag] @ unit[query])[:26])
+    )
+    sql = f"SELECT {tag_list('tags_raw')} FROM {usable(ALL_POST_LINES, TAGGED_POSTS)}"
+    posts = [set(tags) for (tags,) in run_sql(large_sample_dir, sql)[1]]
+    count = Counter(pair for tags in posts for pair in itertools.product(tags, tags))
+    pairs = [(row.query_tag, row.tag) for row in rows if row.rank]
+    assert np.mean([count[a, b] * len(posts) > count[a, a] * count[b, b] for a, b in pairs]) >= 0.4
+
+    cli.main(["related-tags", "--vectors", model, "--tag", "ggplot2", "--save", answer])
+    expected = sorted((row.rank, row.tag) for row in rows if row.request == 1 and row.rank)
+    assert rows_of(spark.read.parquet(answer).select("rank", "tag")) == expected

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import sys
@@ -13,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmill import dump
 from threadmill.jobs.catalog import AREAS, Job, all_jobs, jobs_in
+from threadmill.models import logistic
 from threadmill.models.evaluation import FITTERS
+from threadmill.models.labels import TOP_K
 from threadmill.models.saving import load_classifier, save_classifier
+from threadmill.models.tag_vectors import SkipGram, load_tag_vectors, related_tags
 from threadmill.plans.cohorts import VETERAN_WINDOW, ActivityWindow
 from threadmill.schema import TABLE_OF_FOLDER
 from threadmill.session import build_session
@@ -25,7 +29,14 @@ from threadmill.sources.upserts import VERSIONING_OF_TABLE
 from threadmill.sources.workspace import scratch_space
 from threadmill.streaming import ingest
 
-_OPTION_TYPES = {"int": int, "int | None": int, "float": float, "Sequence[str]": lambda text: text.split(",")}
+_OPTION_TYPES = {
+    "int": int,
+    "int | None": int,
+    "float": float,
+    "Sequence[str]": lambda text: text.split(","),
+    "Sequence[int]": lambda text: list(map(int, text.split(","))),
+    "Sequence[float]": lambda text: list(map(float, text.split(","))),
+}
 _PATH_PROBLEMS = {"PATH_NOT_FOUND": "Input not found", "PATH_ALREADY_EXISTS": "Output already exists"}
 
 
@@ -37,16 +48,31 @@ def _veterans(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return dump.compare_veterans(spark, args.posts, args.users, ActivityWindow(*args.days))
 
 
+def _skip_gram(args: argparse.Namespace) -> SkipGram:
+    return SkipGram(**{setting.name: getattr(args, setting.name) for setting in dataclasses.fields(SkipGram)})
+
+
+def _learn_tags(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return dump.train_tag_vectors(spark, args.posts, args.output, _skip_gram(args)).drop("vector")
+
+
 def _related_tags(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return dump.related_tags(spark, args.posts, args.tag, args.k)
+    if args.vectors:
+        return related_tags(load_tag_vectors(spark, args.vectors), args.tag, args.k)
+    return dump.related_tags(spark, args.posts, args.tag, args.k, _skip_gram(args))
+
+
+def _model_settings(args: argparse.Namespace) -> dict[str, object]:
+    grid = logistic.grid_of(args.num_features, args.reg_params)
+    return {"model": args.model, "top_k": args.top_k, "grid": grid, "folds": args.folds}
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return dump.predict_top_tag(spark, args.train, args.test, args.model)
+    return dump.predict_top_tag(spark, args.train, args.test, **_model_settings(args))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    classifier = dump.train_classifier(spark, args.train, args.model)
+    classifier = dump.train_classifier(spark, args.train, **_model_settings(args))
     save_classifier(spark, classifier, args.output)
     return spark.createDataFrame(list(enumerate(classifier.top_tags, 1)), "rank int, top_tag string")
 
@@ -96,6 +122,20 @@ def job_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     return options
 
 
+def _add_skip_gram_options(sub: argparse.ArgumentParser) -> None:
+    for setting in dataclasses.fields(SkipGram):
+        sub.add_argument(f"--{setting.name.replace('_', '-')}", type=type(setting.default), default=setting.default)
+
+
+def _add_model_options(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--model", choices=FITTERS, default="logistic")
+    sub.add_argument("--top-k", type=int, default=TOP_K, help="how many tags count as top tags")
+    tuning = sub.add_argument_group("what the tuned model tries")
+    tuning.add_argument("--num-features", nargs="+", type=int, default=logistic.GRID_BUCKETS)
+    tuning.add_argument("--reg-params", nargs="+", type=float, default=logistic.GRID_PENALTIES)
+    tuning.add_argument("--folds", type=int, default=logistic.FOLDS)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="threadmill", description="Spark jobs for question-and-answer site dumps.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -120,20 +160,28 @@ def build_parser() -> argparse.ArgumentParser:
     window = (VETERAN_WINDOW.start_day, VETERAN_WINDOW.end_day)
     sub.add_argument("--days", nargs=2, type=int, default=window, metavar=("FIRST", "LAST"), help="the veteran window")
 
-    sub = command("related-tags", _related_tags, "list the tags closest to a given one")
+    sub = command("learn-tags", _learn_tags, "learn tag vectors and save them; prints the tags")
     sub.add_argument("--posts", nargs="+", **folder)
+    sub.add_argument("--output", **folder)
+    _add_skip_gram_options(sub)
+
+    sub = command("related-tags", _related_tags, "list the tags closest to a given one")
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--posts", nargs="+", metavar="DIR", help="learn vectors from these folders")
+    source.add_argument("--vectors", metavar="DIR", help="use the vectors that learn-tags saved here")
+    _add_skip_gram_options(sub)
     sub.add_argument("--tag", required=True)
     sub.add_argument("-k", type=int, default=25, help="how many tags to list")
 
     sub = command("predict", _predict, "predict which test questions have a top-ten tag")
     for name in ("--train", "--test"):
         sub.add_argument(name, **folder)
-    sub.add_argument("--model", choices=FITTERS, default="logistic")
+    _add_model_options(sub)
 
     sub = command("train", _train, "train a top-tag classifier and save it; prints the top tags")
     for name in ("--train", "--output"):
         sub.add_argument(name, **folder)
-    sub.add_argument("--model", choices=FITTERS, default="logistic")
+    _add_model_options(sub)
 
     sub = command("score", _score, "apply a saved classifier to the questions in a folder")
     for name in ("--classifier", "--posts"):

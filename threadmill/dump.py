@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,12 @@ from pyspark.sql import functions as F
 from threadmill import schema
 from threadmill.concurrency import run_concurrently
 from threadmill.models import tag_vectors
-from threadmill.models.evaluation import FITTERS, Classifier, evaluate, in_id_order
-from threadmill.models.labels import TrainingSet, has_any_tag
+from threadmill.models.evaluation import Classifier, evaluate, in_id_order
+from threadmill.models.experiments import Experiment
+from threadmill.models.labels import TOP_K, TrainingSet, has_any_tag
+from threadmill.models.linear import LinearClassifier
+from threadmill.models.logistic import DEFAULT_SETTING, FOLDS, GRID, LogisticClassifier, Setting, hashed_training_set
+from threadmill.models.tag_vectors import SkipGram
 from threadmill.plans import cohorts, report
 from threadmill.plans.cohorts import VETERAN_WINDOW, ActivityWindow
 from threadmill.sources import files
@@ -60,15 +65,46 @@ def compare_veterans(
     return cohorts.veteran_comparison(posts, users, window)
 
 
-def related_tags(spark: SparkSession, posts_dirs: Sequence[str], tag: str, k: int = 25) -> DataFrame:
-    """Learn tag vectors from all given posts folders, and list the `k` tags closest to `tag`."""
+def _learn_tag_vectors(spark: SparkSession, posts_dirs: Sequence[str], settings: SkipGram) -> DataFrame:
     sentences = tag_vectors.tag_sentences(usable_records(read_lines(spark, *posts_dirs), schema.TAGGED_POSTS))
-    return tag_vectors.related_tags(tag_vectors.learn_tag_vectors(sentences), tag, k)
+    return tag_vectors.learn_tag_vectors(sentences, settings)
+
+
+def related_tags(
+    spark: SparkSession, posts_dirs: Sequence[str], tag: str, k: int = 25, settings: SkipGram = SkipGram()
+) -> DataFrame:
+    """Learn tag vectors from all given posts folders, and list the `k` tags closest to `tag`."""
+    return tag_vectors.related_tags(_learn_tag_vectors(spark, posts_dirs, settings), tag, k)
 
 
-def train_classifier(spark: SparkSession, train_dir: str, model: str = "logistic") -> Classifier:
-    """Learn to tell from its body whether a question has a top-ten tag. `model` is `logistic`, `tuned` or `tfidf`."""
-    return FITTERS[model](TrainingSet.from_posts(usable_questions(read_lines(spark, train_dir), schema.TRAINING_POSTS)))
+def train_tag_vectors(
+    spark: SparkSession, posts_dirs: Sequence[str], output_dir: str, settings: SkipGram = SkipGram()
+) -> DataFrame:
+    """Learn tag vectors from all given posts folders, save them for later look-ups, and return them as saved."""
+    tag_vectors.save_tag_vectors(_learn_tag_vectors(spark, posts_dirs, settings), settings, output_dir)
+    return tag_vectors.load_tag_vectors(spark, output_dir)
+
+
+def train_classifier(
+    spark: SparkSession,
+    train_dir: str,
+    model: str = "logistic",
+    top_k: int = TOP_K,
+    grid: Sequence[Setting] = GRID,
+    folds: int = FOLDS,
+) -> Classifier:
+    """Learn to tell from its body whether a question has one of the `top_k` tags.
+
+    `model` is `logistic`, `tfidf`, or `tuned`, which cross-validates the `grid` over `folds`.
+    """
+    posts = usable_questions(read_lines(spark, train_dir), schema.TRAINING_POSTS)
+    if model == "logistic":
+        return LogisticClassifier.fit(hashed_training_set(posts, [DEFAULT_SETTING], top_k))
+    if model == "tuned":
+        return LogisticClassifier.tune(hashed_training_set(posts, grid, top_k), grid, folds)
+    if model == "tfidf":
+        return LinearClassifier.fit(TrainingSet.from_posts(posts, top_k))
+    raise ValueError(f"model must be 'logistic', 'tuned' or 'tfidf', not {model!r}")
 
 
 def score_questions(spark: SparkSession, classifier: Classifier, posts_dir: str) -> DataFrame:
@@ -86,10 +122,24 @@ def judge_classifiers(spark: SparkSession, classifiers: Mapping[str, Classifier]
     return evaluate(classifiers, asked.withColumn("label", has_any_tag(sorted(*targets))))
 
 
-def predict_top_tag(spark: SparkSession, train_dir: str, test_dir: str, model: str = "logistic") -> DataFrame:
+def run_experiments(spark: SparkSession, train_dir: str, test_dir: str, experiments: Sequence[Experiment]) -> DataFrame:
+    """Tune the logistic classifier on one folder and test it on another, for each experiment side by side."""
+    train, test = (usable_questions(read_lines(spark, path), schema.TRAINING_POSTS) for path in (train_dir, test_dir))
+    return reduce(DataFrame.union, run_concurrently(lambda experiment: experiment.run(train, test), experiments))
+
+
+def predict_top_tag(
+    spark: SparkSession,
+    train_dir: str,
+    test_dir: str,
+    model: str = "logistic",
+    top_k: int = TOP_K,
+    grid: Sequence[Setting] = GRID,
+    folds: int = FOLDS,
+) -> DataFrame:
     """Train on one folder and score another. The `tuned` model also shows the setting that it chose."""
     require_inputs(spark, train_dir, test_dir)
-    classifier = train_classifier(spark, train_dir, model)
+    classifier = train_classifier(spark, train_dir, model, top_k, grid, folds)
     predictions = score_questions(spark, classifier, test_dir)
     chosen = classifier.setting._asdict() if model == "tuned" else {}
     return predictions.withColumns({name: F.lit(value) for name, value in chosen.items()})

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill import dump
 from threadmill.models import evaluation, logistic, retention
+from threadmill.models.experiments import Experiment
 from threadmill.models.labels import TrainingSet, has_any_tag
 from threadmill.models.linear import LinearClassifier
 from threadmill.models.logistic import LogisticClassifier
@@ -46,6 +49,19 @@ def predict_top_tag_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_top_tag(spark, data_dir, "tfidf")
 
 
+def run_top_tag_experiments(
+    spark: SparkSession,
+    data_dir: str,
+    top_k: int = 5,
+    folds: int = 3,
+    num_features: Sequence[int] = (500, 4_000),
+    reg_params: Sequence[float] = (0.05,),
+) -> DataFrame:
+    """From the dump files: tune and test the classifier under its `default` settings and under `custom` ones."""
+    experiments = [Experiment(), Experiment("custom", top_k, logistic.grid_of(num_features, reg_params), folds)]
+    return dump.run_experiments(spark, *dump_folders(spark, data_dir, "train_lines", "test_lines"), experiments)
+
+
 def label_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label training and test questions by whether they carry one of the ten most common training tags."""
     training = training_set(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import words
+from threadmill.models import topics
 from threadmill.plans import text
 from threadmill.plans.posts import question_bodies
 from threadmill.schema import POSTS
@@ -56,3 +57,8 @@ def tag_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def approx_frequent_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The `k` most frequent words in all bodies. Consumers may assume a small error, though there is none."""
     return text.frequent_words(read_table(spark, data_dir, POSTS), k).withColumnRenamed("count", "approx_count")
+
+
+def question_topics(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Find `k` subjects in the questions' bodies, assign each question to one, and describe them by their terms."""
+    return topics.question_topics(read_table(spark, data_dir, POSTS), k)

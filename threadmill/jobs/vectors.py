@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill import dump
 from threadmill.models import tag_vectors
@@ -17,6 +20,26 @@ def related_tags(spark: SparkSession, data_dir: str, tag: str = "ggplot2", k: in
     return dump.related_tags(spark, dump_folders(spark, data_dir, *POST_ARCHIVES), tag, k)
 
 
+def lookup_saved_tag_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    tags: Sequence[str] = ("ggplot2",),
+    dimensions: int = 100,
+    seed: int = 42,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Save vectors learned from all posts files, then look up `tags` and the ten commonest tags in what was saved."""
+    output_dir = output_dir or new_folder(spark, "tag_vectors")
+    posts_dirs = dump_folders(spark, data_dir, *POST_ARCHIVES)
+    saved = dump.train_tag_vectors(spark, posts_dirs, output_dir, tag_vectors.SkipGram(dimensions, seed))
+    commonest = [row.tag for row in saved.orderBy(F.desc("occurrences"), "tag").select("tag").take(10)]
+    first, second = (
+        tag_vectors.look_up_tags(saved, named).select(F.lit(request).alias("request"), "*")
+        for request, named in enumerate([tags, commonest], 1)
+    )
+    return first.union(second)
+
+
 def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_vectors.tag_sentences(read_table(spark, data_dir, POSTS))
 

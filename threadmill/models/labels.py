@@ -12,11 +12,14 @@ from threadmill.functions.tags import lower_tags
 from threadmill.plans.posts import questions
 from threadmill.plans.tags import top_tags
 from threadmill.session import task_slots
-from threadmill.sources.workspace import materialize_and_measure
+from threadmill.sources.files import total_bytes
+from threadmill.sources.workspace import new_folder, store
 
 THRESHOLD = 0.5
+TOP_K = 10
 
 _MIN_ROWS_PER_TASK = 4_000
+_MAX_BYTES_PER_TASK = 128 << 20
 
 
 def has_any_tag(tags: Sequence[str]) -> Column:
@@ -31,22 +34,26 @@ def above_threshold(score: str, threshold: Column | float = THRESHOLD) -> Column
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled questions, parsed once and stored, so that any number of models can be fitted to them."""
+    """Labelled questions, parsed once and stored, so that any number of models can be fitted to them.
+
+    In every iteration of a fit, each of its `partitions` sends a whole gradient. So there are no more of them
+    than task slots, unless they would then grow too large.
+    """
 
     questions: DataFrame
     size: int
     top_tags: list[str]
+    partitions: int
 
     @classmethod
-    def from_posts(cls, posts: DataFrame, top_k: int = 10) -> TrainingSet:
-        stored, measured = materialize_and_measure(questions(posts), size=F.count("*"))
-        tags = [row.tag for row in top_tags(stored, top_k).collect()]
-        return cls(stored.withColumn("label", has_any_tag(tags)), measured["size"], tags)
-
-    @property
-    def partitions(self) -> int:
-        """How many to fit on. In every iteration each one sends a whole gradient, however few rows it holds."""
-        return min(1 + self.size // _MIN_ROWS_PER_TASK, task_slots(self.questions.sparkSession))
+    def from_posts(cls, posts: DataFrame, top_k: int = TOP_K) -> TrainingSet:
+        spark = posts.sparkSession
+        folder = new_folder(spark, "training")
+        stored = store(questions(posts), folder)
+        size, tags = stored.count(), [row.tag for row in top_tags(stored, top_k).collect()]
+        busy = min(1 + size // _MIN_ROWS_PER_TASK, task_slots(spark))
+        partitions = max(busy, total_bytes(spark, folder) // _MAX_BYTES_PER_TASK)
+        return cls(stored.withColumn("label", has_any_tag(tags)), size, tags, partitions)
 
     @property
     def examples(self) -> DataFrame:

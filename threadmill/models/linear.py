@@ -12,10 +12,7 @@ from threadmill.plans.text import TermWeighting, with_terms
 from threadmill.sources.workspace import cached
 
 INTERCEPT_TERM = "(intercept)"
-
-# Up to this many terms the normal equations take one pass; beyond it, L-BFGS needs less memory.
-_MAX_TERMS_FOR_ONE_PASS = 2_048
-_MAX_ITERATIONS = 500
+MAX_ITERATIONS = 5_000
 
 
 @dataclass(frozen=True)
@@ -28,12 +25,14 @@ class LinearClassifier:
     training_size: int
 
     @classmethod
-    def fit(cls, training: TrainingSet) -> LinearClassifier:
+    def fit(cls, training: TrainingSet, max_iterations: int = MAX_ITERATIONS) -> LinearClassifier:
+        """Fit by L-BFGS, whose memory is linear in the vocabulary. Not converging is an error."""
         with cached(with_terms(training.examples).select("label", "terms")) as documents:
             weighting = TermWeighting.fit(documents)
-            solver = "normal" if len(weighting.known) <= _MAX_TERMS_FOR_ONE_PASS else "l-bfgs"
-            least_squares = LinearRegression(featuresCol="weights", solver=solver, maxIter=_MAX_ITERATIONS)
+            least_squares = LinearRegression(featuresCol="weights", solver="l-bfgs", maxIter=max_iterations)
             regression = least_squares.fit(weighting.transform(documents).coalesce(training.partitions))
+        if regression.summary.totalIterations >= max_iterations:
+            raise RuntimeError(f"Least squares did not converge in {max_iterations} iterations")
         return cls(regression, weighting, training.top_tags, training.size)
 
     def score(self, questions: DataFrame, name: str = "score") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from threadmill.concurrency import run_concurrently
 from threadmill.functions.arrays import each_element
 from threadmill.functions.text import words
-from threadmill.models.labels import TrainingSet, above_threshold
+from threadmill.models.labels import TOP_K, TrainingSet, above_threshold
 from threadmill.operators.ranking import top_rows
 from threadmill.operators.statistics import roc_areas
 from threadmill.plans.text import HASH_BUCKETS
@@ -25,6 +25,7 @@ from threadmill.sources.workspace import materialize
 
 MAX_ITERATIONS = 10
 CONCURRENT_FITS = 10
+FOLDS = 5
 
 
 class Setting(NamedTuple):
@@ -34,8 +35,13 @@ class Setting(NamedTuple):
     reg_param: float
 
 
+def grid_of(num_features: Sequence[int], reg_params: Sequence[float]) -> tuple[Setting, ...]:
+    return tuple(Setting(buckets, float(penalty)) for buckets in num_features for penalty in reg_params)
+
+
 DEFAULT_SETTING = Setting(HASH_BUCKETS, 0.001)
-GRID = tuple(Setting(buckets, penalty) for buckets in (100, 1000) for penalty in (0.1, 0.01))
+GRID_BUCKETS, GRID_PENALTIES = (100, 1000), (0.1, 0.01)
+GRID = grid_of(GRID_BUCKETS, GRID_PENALTIES)
 
 
 def fit_detached(regression: LogisticRegression, rows: DataFrame) -> LogisticRegressionModel:
@@ -78,7 +84,7 @@ class LogisticClassifier:
         return cls(fit_detached(_regression(setting), _hashed(training, [setting])), setting, training.top_tags)
 
     @classmethod
-    def tune(cls, training: TrainingSet, grid: Sequence[Setting] = GRID, folds: int = 5) -> LogisticClassifier:
+    def tune(cls, training: TrainingSet, grid: Sequence[Setting] = GRID, folds: int = FOLDS) -> LogisticClassifier:
         """Fit the setting that does best in cross-validation to all training questions."""
         hashed = _hashed(training, grid)
         best = grid[_ranked_settings(hashed, grid, folds, training.partitions).where("rank = 1").first().setting]
@@ -91,7 +97,7 @@ class LogisticClassifier:
         return scored.select(*questions.columns, name, above_threshold(name).alias("prediction"))
 
 
-def cross_validate(training: TrainingSet, grid: Sequence[Setting] = GRID, folds: int = 5) -> DataFrame:
+def cross_validate(training: TrainingSet, grid: Sequence[Setting] = GRID, folds: int = FOLDS) -> DataFrame:
     """Each setting's mean held-out area under the ROC curve, and which setting `is_best`."""
     return _ranked_settings(_hashed(training, grid), grid, folds, training.partitions).select(
         *(F.lit(list(values))[F.col("setting")].alias(name) for name, values in zip(Setting._fields, zip(*grid))),
@@ -101,12 +107,24 @@ def cross_validate(training: TrainingSet, grid: Sequence[Setting] = GRID, folds:
     )
 
 
-def _hashed(training: TrainingSet, settings: Sequence[Setting]) -> DataFrame:
-    """The stored word counts at each width that the settings use, so that no fit reads a body."""
-    hashed = training.examples.select("post_id", "label", words().alias("words"))
+def hashed_training_set(posts: DataFrame, settings: Sequence[Setting], top_k: int = TOP_K) -> TrainingSet:
+    """A training set for these settings alone. It stores word counts instead of bodies, and fits store no more."""
+    return TrainingSet.from_posts(_with_word_counts(posts, settings), top_k)
+
+
+def _with_word_counts(posts: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+    hashed = posts.withColumn("words", words())
     for buckets in sorted({setting.num_features for setting in settings}):
         hashed = _hashing(buckets).transform(hashed)
-    return materialize(hashed.drop("words")).coalesce(training.partitions)
+    return hashed.drop("body", "words")
+
+
+def _hashed(training: TrainingSet, settings: Sequence[Setting]) -> DataFrame:
+    """The stored word counts at each width that the settings use, so that no fit reads a body."""
+    examples = training.examples
+    if "body" in examples.columns:
+        examples = materialize(_with_word_counts(examples.select("post_id", "label", "body"), settings))
+    return examples.coalesce(training.partitions)
 
 
 def _ranked_settings(hashed: DataFrame, grid: Sequence[Setting], folds: int, partitions: int) -> DataFrame:

@@ -2,35 +2,47 @@
 
 from __future__ import annotations
 
-import math
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.concurrency import run_concurrently
 from threadmill.functions.tags import split_tags
+from threadmill.functions.vectors import cosine
 from threadmill.operators.joins import join_lookup
 from threadmill.operators.neighbours import exact_neighbours, nearest_to
+from threadmill.operators.ranking import top_per_group
 from threadmill.operators.statistics import total
 from threadmill.plans.posts import user_posts
 from threadmill.plans.tags import tag_pairs
+from threadmill.sources import files
 from threadmill.sources.workspace import materialize, materialize_and_measure
 
-MIN_COUNT = 5
-SEED = 42
+_SETTINGS_FILE = "settings.json"
 
-# Word2Vec sends two float matrices of vocabulary x dimensions to every executor; this keeps each at 200 MB.
-MAX_MODEL_VALUES = 50_000_000
 
-_WORDS_PER_PARTITION = 10_000
-_WORDS_TO_CONVERGE = 250_000
-_MAX_EPOCHS = 5
+@dataclass(frozen=True)
+class SkipGram:
+    """How vectors are trained. No setting follows the data or the cluster, so neither changes the effort per word.
+
+    The `partitions` train apart and are averaged after each epoch. More of them are faster, and call for a
+    `step_size` of about 0.025 times their square root. Spark sends two float matrices of vocabulary x dimensions
+    to every executor; `max_model_values` keeps each at 400 MB, and can be raised as far as memory allows.
+    """
+
+    dimensions: int = 100
+    seed: int = 42
+    min_count: int = 5
+    epochs: int = 5
+    partitions: int = 4
+    step_size: float = 0.05
+    max_model_values: int = 100_000_000
 
 
 def tag_sentences(posts: DataFrame) -> DataFrame:
@@ -44,60 +56,52 @@ class Corpus:
 
     sentences: DataFrame
     vocabulary: DataFrame
-    min_count: int
     tags: int
-    words: int
 
     @classmethod
-    def from_sentences(cls, sentences: DataFrame, min_count: int = MIN_COUNT) -> Corpus:
+    def from_sentences(cls, sentences: DataFrame, min_count: int) -> Corpus:
         stored = materialize(sentences.select("tags"))
         counts = stored.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("occurrences"))
-        vocabulary, size = materialize_and_measure(
-            counts.where(F.col("occurrences") >= min_count), tags=F.count("*"), words=total("occurrences")
-        )
-        return cls(stored, vocabulary, min_count, size["tags"], size["words"])
-
-    def learn(self, dimensions: int, seed: int = SEED, max_model_values: int = MAX_MODEL_VALUES) -> DataFrame:
-        """The vocabulary with a `vector` for each tag.
-
-        If it is too large to send to the executors, the most frequent tags are trained, and the others are
-        placed among them by a join.
-        """
-        no_vectors = self.vocabulary.limit(0).select("tag", F.array().cast("array<double>").alias("vector"))
-        capacity = max_model_values // dimensions
-        if self.tags <= capacity:
-            trained = self._train(dimensions, self.min_count, seed) if self.tags else no_vectors
-            return self.vocabulary.join(trained, "tag")
-        most_frequent = self.vocabulary.orderBy(F.desc("occurrences")).limit(capacity + 1)
-        too_rare, highest = most_frequent.agg(F.min("occurrences"), F.max("occurrences")).first()
-        trained = materialize(self._train(dimensions, too_rare + 1, seed)) if highest > too_rare else no_vectors
-        return _fold_in(self.vocabulary, trained, self.sentences, dimensions, seed)
-
-    def _train(self, dimensions: int, min_count: int, seed: int) -> DataFrame:
-        """Small inputs get more epochs. Partitions train apart and are averaged, which calls for longer steps."""
-        cores = self.sentences.sparkSession.sparkContext.defaultParallelism
-        partitions = min(cores, math.ceil(self.words / _WORDS_PER_PARTITION))
+        vocabulary, size = materialize_and_measure(counts.where(F.col("occurrences") >= min_count), tags=F.count("*"))
+        return cls(stored, vocabulary, size["tags"])
+
+    def learn(self, settings: SkipGram) -> DataFrame:
+        """The vocabulary with a trained `vector` for every tag. A model too large to train is an error."""
+        if self.tags * settings.dimensions > settings.max_model_values:
+            raise ValueError(
+                f"{self.tags:,} tags of {settings.dimensions} dimensions exceed {settings.max_model_values:,} model "
+                "values; lower the dimensions, or raise min_count or max_model_values"
+            )
+        if not self.tags:
+            return self.vocabulary.withColumn("vector", F.array().cast("array<double>"))
         model = Word2Vec(
             inputCol="tags",
-            vectorSize=dimensions,
-            minCount=min_count,
-            seed=seed,
-            numPartitions=partitions,
-            maxIter=min(_MAX_EPOCHS, math.ceil(_WORDS_TO_CONVERGE * partitions / self.words)),
-            stepSize=min(0.025 * math.sqrt(partitions), 0.1),
+            vectorSize=settings.dimensions,
+            minCount=settings.min_count,
+            seed=settings.seed,
+            numPartitions=settings.partitions,
+            maxIter=settings.epochs,
+            stepSize=settings.step_size,
         ).fit(self.sentences)
-        return model.getVectors().select(F.col("word").alias("tag"), vector_to_array("vector").alias("vector"))
+        trained = model.getVectors().select(F.col("word").alias("tag"), vector_to_array("vector").alias("vector"))
+        return self.vocabulary.join(trained, "tag")
 
 
-def learn_tag_vectors(
-    sentences: DataFrame,
-    dimensions: int = 100,
-    min_count: int = MIN_COUNT,
-    seed: int = SEED,
-    max_model_values: int = MAX_MODEL_VALUES,
-) -> DataFrame:
-    """Each `tag` with at least `min_count` `occurrences`, and its `vector`."""
-    return Corpus.from_sentences(sentences, min_count).learn(dimensions, seed, max_model_values)
+def learn_tag_vectors(sentences: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
+    """Each `tag` with enough `occurrences`, and its `vector`."""
+    return Corpus.from_sentences(sentences, settings.min_count).learn(settings)
+
+
+def save_tag_vectors(tag_vectors: DataFrame, settings: SkipGram, path: str) -> None:
+    """Save vectors to a new folder. Their settings come last, so half-saved vectors cannot be loaded."""
+    tag_vectors.write.parquet(f"{path}/vectors")
+    files.publish_text(tag_vectors.sparkSession, path, _SETTINGS_FILE, json.dumps(asdict(settings)))
+
+
+def load_tag_vectors(spark: SparkSession, path: str) -> DataFrame:
+    if not files.exists(spark, f"{path}/{_SETTINGS_FILE}"):
+        raise FileNotFoundError(f"No tag vectors have been saved to {path}")
+    return spark.read.parquet(f"{path}/vectors")
 
 
 def _sentence_pairs(sentences: DataFrame) -> DataFrame:
@@ -107,18 +111,15 @@ def _sentence_pairs(sentences: DataFrame) -> DataFrame:
     return tag_pairs(combinations).select(both_orders, "together")
 
 
-def _fold_in(vocabulary: DataFrame, trained: DataFrame, sentences: DataFrame, dimensions: int, seed: int) -> DataFrame:
-    """Put each untrained tag at the mean of the trained tags around it, or at a random start if it has none."""
-    context = join_lookup(_sentence_pairs(sentences), trained.withColumnRenamed("tag", "other"), "other")
-    mean = Summarizer.mean(array_to_vector("vector"), F.col("together").cast("double"))
-    placed = context.groupBy("tag").agg(vector_to_array(mean).alias("placed"))
-    axes = F.sequence(F.lit(1), F.lit(dimensions))
-    start = F.transform(axes, lambda axis: F.hash("tag", axis, F.lit(seed)) / 2**32 / dimensions)
-    return (
-        vocabulary.join(trained, "tag", "left")
-        .join(placed, "tag", "left")
-        .select("tag", "occurrences", F.coalesce("vector", "placed", start).alias("vector"))
-    )
+def look_up_tags(tag_vectors: DataFrame, query_tags: Sequence[str], k: int = 25) -> DataFrame:
+    """For each `query_tag` that has a vector: its own row at `rank` 0, and then those of its `k` closest tags."""
+    queries = tag_vectors.where(F.col("tag").isin(*query_tags)).agg(F.collect_list(F.struct("tag", "vector")))
+    paired = tag_vectors.withColumn("queries", queries.scalar()).withColumn("query", F.explode("queries"))
+    similarity = cosine(F.col("vector"), F.col("query.vector")).alias("similarity")
+    scored = paired.select(F.col("query.tag").alias("query_tag"), "tag", "occurrences", similarity, "vector")
+    best_first = [F.col("tag") != F.col("query_tag"), F.desc("similarity"), "tag"]
+    ranked = top_per_group(scored, ["query_tag"], best_first, k + 1)
+    return ranked.select("query_tag", (F.col("rank") - 1).alias("rank"), *scored.columns[1:])
 
 
 def related_tags(tag_vectors: DataFrame, tag: str, k: int = 25) -> DataFrame:
@@ -138,12 +139,12 @@ def evaluate_tag_vectors(
 ) -> DataFrame:
     """Per vector size, how often tags combined from `split_at` on were already among each other's `k` closest."""
     is_earlier = F.col("created_at") < F.lit(split_at).cast("timestamp_ntz")
-    earlier = Corpus.from_sentences(sentences.where(is_earlier))
+    earlier = Corpus.from_sentences(sentences.where(is_earlier), SkipGram.min_count)
     known, pairs = earlier.vocabulary.select("tag"), _sentence_pairs(sentences.where(~is_earlier))
     later_pairs = materialize(join_lookup(join_lookup(pairs, known, "tag"), known.toDF("other"), "other"))
 
     def evaluate(size: int) -> DataFrame:
-        related = all_related_tags(earlier.learn(size), k).select("tag", F.col("related_tag").alias("other"), "rank")
+        related = all_related_tags(earlier.learn(SkipGram(size)), k).withColumnRenamed("related_tag", "other")
         hits = total(F.when(F.col("rank").isNotNull(), F.col("together")))
         return (
             later_pairs.join(related, ["tag", "other"], "left")

@@ -17,6 +17,7 @@ from threadmill.plans.posts import question_bodies
 from threadmill.sources.workspace import materialize
 
 HASH_BUCKETS = 262_144
+MAX_TERMS = 1_000_000
 
 
 def clean_bodies(posts: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ class TermWeighting:
     """A vocabulary that travels to the executors, so that documents are weighted where they lie.
 
     A term must be in 1% of the documents. However many there are, the vocabulary thus has at most 100
-    times the terms of an average one.
+    times the terms of an average one. More than `MAX_TERMS` are an error.
     """
 
     known: list[Row]
@@ -82,7 +83,10 @@ class TermWeighting:
 
     @classmethod
     def fit(cls, documents: DataFrame) -> TermWeighting:
-        return cls.over(sorted(vocabulary(documents).collect()))
+        known = vocabulary(documents).limit(MAX_TERMS + 1).collect()
+        if len(known) > MAX_TERMS:
+            raise ValueError(f"A vocabulary of over {MAX_TERMS:,} terms is too large to send to the executors")
+        return cls.over(sorted(known))
 
     @classmethod
     def over(cls, known: list[Row]) -> TermWeighting:
@@ -95,6 +99,10 @@ class TermWeighting:
         idf = [row.idf for row in known] or [1.0]
         return cls(known, counting, ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="unscaled"))
 
+    def term(self, index: str) -> Column:
+        """The term at an index of the vectors. Indexes follow the terms' code points."""
+        return F.split(F.lit(_in_one_text(self.known)), " ")[F.col(index)]
+
     def transform(self, documents: DataFrame) -> DataFrame:
         """From `terms`, add the sparse vectors `counts` and `weights`. The latter is TF-IDF at unit length."""
         unscaled = self.scaling.transform(self.counting.transform(documents))
@@ -105,7 +113,7 @@ def tfidf_weights(posts: DataFrame) -> DataFrame:
     """Each question's counts and unit-length TF-IDF weights of the vocabulary's terms."""
     documents = with_terms(question_bodies(posts))
     weighting = TermWeighting.fit(documents)
-    term = F.split(F.lit(_in_one_text(weighting.known)), " ")[F.col("index")].alias("term")
+    term = weighting.term("index").alias("term")
     return _entries(weighting.transform(documents), "counts", "weights").select(
         "post_id", term, F.col("counts").cast("bigint").alias("term_count"), F.col("weights").alias("weight")
     )
@@ -171,6 +179,6 @@ def frequent_words(posts: DataFrame, k: int = 100) -> DataFrame:
     Counting combines on the map side, which shuffles about as little as merging sketches would, so the
     counts are exact.
     """
-    counts = posts.select(F.explode(words()).alias("word")).groupBy("word").count()
+    counts = materialize(posts.select(F.explode(words()).alias("word")).groupBy("word").count())
     total_words = counts.agg(F.sum("count")).scalar().alias("total_words")
     return top_rows(counts, [F.desc("count"), "word"], k).select("rank", "word", "count", total_words)
