@@ -4,12 +4,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from threadmill.llm.backoff_model import BackoffModel, score_against_others
-from threadmill.llm.ngram_counts import Corpus
+from threadmill.llm.ngram_counts import Corpus, _group
 
 START = None
 
@@ -58,6 +59,11 @@ def test_counts_add_up_over_many_small_blocks(spark, rows):
     assert_rows(table.rows.select("count"), [(n,) for gram, n in counts.items() if len(gram) == 3 and n >= 2])
 
 
+def test_hashes_that_differ_only_in_their_last_bits_stay_apart():
+    places, is_new = _group(np.array([3, 1 << 40, 1, 3, 1]))
+    assert places.tolist() == [2, 4, 0, 3, 1] and is_new.tolist() == [True, False, True, False, True]
+
+
 @pytest.mark.parametrize("few", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, few):
     scored = score_against_others(documents(spark, few), order=1)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.ngram_counts import Block, Corpus, CountTable
+from threadmill.llm.ngram_counts import Block, Corpus, CountTable, Occurrences
 from threadmill.sources.workspace import stores_result
 
 ORDER = 3
@@ -67,11 +67,11 @@ def _score(
 ) -> DataFrame:
     documents, words = counted.documents, counted.words
 
-    def summarize(block: Block, counts: list[np.ndarray]) -> pa.Table:
+    def summarize(block: Block, by_order: list[Occurrences]) -> pa.Table:
         if not leave_out:
-            return _sum_scores(block, counts, documents, words, backoff)
-        others = [np.maximum(found - block.repeats(block.grams(n))[0], 0) for n, found in enumerate(counts, 1)]
-        return _sum_scores(block, others, documents - 1, words - block.lengths[block.owners], backoff)
+            return _sum_scores(block, [found.count for found in by_order], documents, words, backoff)
+        others = [np.maximum(found.count - found.own, 0) for found in by_order]
+        return _sum_scores(block, others, documents - 1, block.per_word(words - block.lengths), backoff)
 
     ddl = "doc_id bigint, n_words bigint, log_score double, matched array<bigint>"
     perplexity = F.exp(-F.try_divide("log_score", "n_words")).alias("perplexity")
@@ -87,16 +87,18 @@ def _sum_scores(
     scores = np.ones(len(block.words)) / contexts
     longest = np.zeros(len(block.words), np.int8)
     for order, found in enumerate(counts, 1):
-        scores = np.where(found > 0, found / contexts, backoff * scores)
-        longest[found > 0] = order
+        is_known = found > 0
+        scores = found / contexts + backoff * scores * ~is_known
+        longest = np.maximum(longest, is_known * np.int8(order))
         # One order up, a word's context is the n-gram that the word before ends, or else the start of a document.
-        contexts = np.maximum(np.where(block.places > 0, np.roll(found, 1), documents), 1)
-    matched = np.column_stack([block.count_per_document(longest == order) for order in range(len(counts) + 1)])
+        contexts = np.roll(np.maximum(found, 1), 1)
+        contexts[block.starts] = max(documents, 1)
+    matched = np.column_stack([block.sum_per_document(longest == order) for order in range(len(counts) + 1)])
     return pa.table(
         {
             "doc_id": block.keys.field("doc_id"),
             "n_words": block.lengths,
-            "log_score": np.bincount(block.owners, np.log(scores), len(block.lengths)).astype(np.float64),
+            "log_score": block.sum_per_document(np.log(scores)),
             "matched": matched.tolist(),
         }
     )

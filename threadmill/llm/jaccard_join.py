@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.documents import KEY_TYPE, document_key, offsets_of, take_copies
-from threadmill.llm.ngram_counts import Block, Corpus
+from threadmill.llm.ngram_counts import Block, Corpus, Occurrences
 from threadmill.operators.graphs import connected_components
 from threadmill.operators.joins import join_lookup
 from threadmill.operators.ranking import first_per_group
@@ -106,25 +106,24 @@ def _profiles(documents: DataFrame, width: int, threshold: float) -> DataFrame:
     """
     part, whole = _exact(threshold)
 
-    def profile(block: Block, counts: list[np.ndarray]) -> pa.Table:
-        grams = block.grams(width)
-        own, is_first = block.repeats(grams)
-        in_set = is_first & (block.places >= np.minimum(width, block.lengths)[block.owners] - 1)
-        is_shared = in_set & (counts[0] > own)
-        sizes = block.count_per_document(in_set)
-        is_shared &= (whole * block.count_per_document(is_shared) >= part * sizes)[block.owners]
-        classes = (2 * np.log2(counts[0][is_shared])).astype(np.int64)
+    def profile(block: Block, by_order: list[Occurrences]) -> pa.Table:
+        ((grams, counts, own, is_first),) = by_order
+        first_shingles = offsets_of(block.lengths)[:-1] + np.minimum(width, block.lengths) - 1
+        in_set = is_first & (np.arange(len(grams)) >= block.per_word(first_shingles))
+        is_shared = in_set & (counts > own)
+        sizes = block.sum_per_document(in_set)
+        is_shared &= block.per_word(whole * block.sum_per_document(is_shared) >= part * sizes)
+        n_shared = block.sum_per_document(is_shared)
+        classes = (2 * np.log2(counts[is_shared])).astype(np.int64)
         ranks = classes << _HASH_BITS | grams[is_shared] >> (63 - _HASH_BITS)
-        ranks = ranks[np.lexsort((ranks, block.owners[is_shared]))]
-        checksums = np.zeros(len(sizes), np.int64)
-        np.add.at(checksums, block.owners[in_set], grams[in_set])
+        ranks = ranks[np.lexsort((ranks, np.repeat(np.arange(len(sizes)), n_shared)))]
         return pa.table(
             {
                 "row": block.first_row + np.arange(len(sizes)),
                 "key": block.keys,
                 "n_shingles": sizes,
-                "checksum": checksums,
-                "shared": pa.ListArray.from_arrays(offsets_of(block.count_per_document(is_shared)), ranks),
+                "checksum": block.sum_per_document(grams * in_set),
+                "shared": pa.ListArray.from_arrays(offsets_of(n_shared), ranks),
             }
         )
 

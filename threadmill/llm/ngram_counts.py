@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -42,34 +43,55 @@ _PACKED_ROWS = {
 }
 
 
+class Occurrences(NamedTuple):
+    """Per word, of the n-gram that it ends: its `count` in a table, how often the word's `own` document has it,
+    and whether it `is_first` there."""
+
+    gram: np.ndarray
+    count: np.ndarray
+    own: np.ndarray
+    is_first: np.ndarray
+
+
 class Block:
-    """Some whole documents. Per word it has the hash, the number of its document and its place there."""
+    """Some whole documents, as the hashes of their `words`."""
 
     def __init__(self, stored: pa.Table | pa.RecordBatch):
         self.first_row = stored["block"][0].as_py()
         self.keys = stored["keys"][0].values
         self.lengths = stored["lengths"][0].values.to_numpy()
         codes = _unpack(stored["codes"], np.uint8).reshape(4, -1).T.ravel().view(np.int32)
-        self.words = _unpack(stored["vocabulary"], np.uint64)[codes]
-        self.owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        self.places = np.arange(len(self.words)) - offsets_of(self.lengths)[self.owners]
+        self.words = _unpack(stored["vocabulary"], np.uint64).take(codes)
+        self.starts = offsets_of(self.lengths)[:-1][self.lengths > 0]
 
     def grams(self, order: int) -> np.ndarray:
         """The n-gram that each word ends."""
-        grams, starts = self.words, np.flatnonzero(self.places == 0)
+        grams = self.words
         for _ in range(order - 1):
-            contexts = np.roll((grams ^ (grams >> 32)) * _MULTIPLIER, 1)
-            contexts[starts] = 0
-            grams = contexts + self.words
+            grams = np.roll((grams ^ (grams >> 32)) * _MULTIPLIER, 1)
+            grams[self.starts] = 0
+            grams += self.words
         return (grams >> 1).view(np.int64)
 
-    def repeats(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each word's n-gram occurs in its own document, and whether this is the first time."""
-        codes, _ = pd.factorize(grams.view(np.uint64) + self.owners.view(np.uint64) * _MULTIPLIER)
-        return np.bincount(codes)[codes], np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    def occurrences(self, order: int, counts: np.ndarray) -> Occurrences:
+        """Hand the `counts` of the distinct n-grams, which come in ascending order, to the words."""
+        grams = self.grams(order)
+        places, is_new = _group(grams)
+        owners = self.per_word(np.arange(len(self.lengths), dtype=np.int32)).take(places)
+        is_first = is_new | (owners != np.roll(owners, 1))
+        runs = np.diff(np.flatnonzero(is_first), append=len(grams))
+        back = np.empty_like(places)
+        back[places] = np.arange(len(places))
+        in_gram_order = counts.take(is_new.cumsum() - 1), np.repeat(runs, runs), is_first
+        return Occurrences(grams, *(values.take(back) for values in in_gram_order))
 
-    def count_per_document(self, chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owners[chosen], minlength=len(self.lengths))
+    def per_word(self, of_documents: np.ndarray) -> np.ndarray:
+        return np.repeat(of_documents, self.lengths)
+
+    def sum_per_document(self, of_words: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(self.lengths), np.result_type(of_words, np.int64))
+        sums[self.lengths > 0] = np.add.reduceat(of_words, self.starts, dtype=sums.dtype)
+        return sums
 
 
 @dataclass(frozen=True)
@@ -102,10 +124,12 @@ class Corpus:
         """The n-grams that occur at least `min_count` times in all documents together."""
 
         def add_up(packed: pa.Table) -> pa.Table:
-            counts = pd.Series(_unpack(packed["counts"], np.int32), dtype=np.int64)
-            sums = counts.groupby(_unpack(packed["grams"], np.int64), sort=False).sum()
-            common = sums[sums >= min_count]
-            return pa.table({"gram": common.index.to_numpy(), "count": common.to_numpy()})
+            grams = _unpack(packed["grams"], np.int64)
+            places, is_new = _group(grams)
+            starts = np.flatnonzero(is_new)
+            sums = np.diff(offsets_of(_unpack(packed["counts"], np.int32).take(places))[np.append(starts, len(grams))])
+            is_common = sums >= min_count
+            return pa.table({"gram": grams[places[starts[is_common]]], "count": sums[is_common]})
 
         partitions = self._partitions(self.words)
         exploded = _by_partition(self._explode(order, partitions), partitions)
@@ -124,18 +148,17 @@ class Corpus:
             return store(self._join(self.count(order, min_count=2)), folder, _PACKED_ROWS)
 
     def with_counts(
-        self, joined: Mapping[int, DataFrame], summarize: Callable[[Block, list[np.ndarray]], pa.Table], ddl: str
+        self, joined: Mapping[int, DataFrame], summarize: Callable[[Block, list[Occurrences]], pa.Table], ddl: str
     ) -> DataFrame:
-        """Call `summarize` on each block and, by ascending order, the count of each word's n-gram (0 if absent)."""
+        """Call `summarize` on each block and its occurrences by ascending order. N-grams without a match count 0."""
         orders = sorted(joined)
 
         def summarize_block(stored: pa.Table, found: pa.Table) -> pa.Table:
-            block, counts = Block(stored), []
+            block, occurrences = Block(stored), []
             for order in orders:
                 in_hash_order = found.filter(pc.equal(found["order"], order)).sort_by("partition")
-                _, place = np.unique(block.grams(order), return_inverse=True)
-                counts.append(_unpack(in_hash_order["counts"], np.int64)[place])
-            return summarize(block, counts)
+                occurrences.append(block.occurrences(order, _unpack(in_hash_order["counts"], np.int64)))
+            return summarize(block, occurrences)
 
         found = reduce(DataFrame.union, (rows.withColumn("order", F.lit(order)) for order, rows in joined.items()))
         blocks, counts = (
@@ -152,7 +175,9 @@ class Corpus:
         def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in (Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
                 grams, counts = np.unique(block.grams(order), return_counts=True)
-                used, sizes = np.unique((grams >> 32) * partitions >> 31, return_counts=True)
+                partition = (grams >> 32) * partitions >> 31
+                starts = np.flatnonzero(np.diff(partition, prepend=-1))
+                used, sizes = partition[starts], np.diff(starts, append=len(grams))
                 yield pa.record_batch(
                     {
                         "partition": used.astype(np.int32),
@@ -184,6 +209,23 @@ def _by_partition(rows: DataFrame, partitions: int) -> GroupedData:
     return rows.repartitionById(partitions, "partition").groupBy("partition")
 
 
+def _group(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the n-grams in stable ascending order, and where in that order a new n-gram begins.
+
+    Sorting values is several times faster than sorting places. So each place rides in the low bits of its n-gram,
+    and a second sort mends the few that these bits would have ordered otherwise.
+    """
+    low_bits = (1 << len(grams).bit_length()) - 1
+    places = np.sort(grams & ~low_bits | np.arange(len(grams))) & low_bits
+    ordered = grams.take(places)
+    if (ordered[1:] < ordered[:-1]).any():
+        places = places.take(np.argsort(ordered, kind="stable"))
+        ordered = grams.take(places)
+    is_new = np.ones(len(grams), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    return places, is_new
+
+
 def _encode_block(chunk: pa.RecordBatch) -> pa.RecordBatch:
     words = [np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64) for text in chunk["text"].to_pylist()]
     codes, vocabulary = pd.factorize(np.concatenate(words))
