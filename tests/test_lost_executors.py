@@ -17,6 +17,23 @@ def lose_executor_data(spark):
         environment.blockManager().master().removeRdd(cached, False)
 
 
+def assert_survives_losses(spark, job, data_dir):
+    expected, finished, losses = rows_of(job(spark, data_dir)), threading.Event(), []
+
+    def keep_losing():
+        while not finished.wait(SECONDS_BETWEEN_LOSSES * 1.1 ** len(losses)):
+            losses.append(lose_executor_data(spark))
+
+    saboteur = threading.Thread(target=keep_losing)
+    saboteur.start()
+    try:
+        assert_rows(job(spark, data_dir), expected)
+    finally:
+        finished.set()
+        saboteur.join()
+    assert losses
+
+
 def expertise_after_four_iterations(spark, data_dir):
     return networks.user_expertise_rank(spark, data_dir, iterations=4)
 
@@ -33,17 +50,4 @@ def expertise_after_four_iterations(spark, data_dir):
     ],
 )
 def test_result_is_that_of_an_undisturbed_run(spark, sample_dir, as_if_large, job):
-    expected, finished, losses = rows_of(job(spark, sample_dir)), threading.Event(), []
-
-    def keep_losing():
-        while not finished.wait(SECONDS_BETWEEN_LOSSES * 1.1 ** len(losses)):
-            losses.append(lose_executor_data(spark))
-
-    saboteur = threading.Thread(target=keep_losing)
-    saboteur.start()
-    try:
-        assert_rows(job(spark, sample_dir), expected)
-    finally:
-        finished.set()
-        saboteur.join()
-    assert losses
+    assert_survives_losses(spark, job, sample_dir)
