@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.helpers import assert_rows, pairwise_auc, rows_of, run_sql
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii
+from tests.test_lost_executors import assert_survives_losses
 from threadmill.llm import jobs, jobs_sql
 from threadmill.sources.workspace import materialize
 
@@ -68,6 +69,11 @@ def test_each_stage_takes_effect_and_bears_odd_rows(spark, sample_dir):
     assert Counter(row.doc_id for row in results[-1].collect()) == Counter(doc_id for doc_id, _ in mixed.elements())
 
 
+@pytest.mark.parametrize("job", [jobs.shared_line_report, jobs.packed_documents])
+def test_jobs_survive_lost_executors(spark, sample_dir, as_if_large, job):
+    assert_survives_losses(spark, job, sample_dir)
+
+
 @pytest.mark.slow
 def test_the_pipeline_fills_its_sequences(spark, sample_dir):
     fills = [row[1] for row in corpus_pipeline.run(spark, sample_dir).groupBy("sequence_id").sum("length").collect()]

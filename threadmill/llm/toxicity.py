@@ -43,6 +43,7 @@ _FOLDS = 5
 # call for a low bar and many for a high one, so cross-validation chooses among these.
 _MIN_RATE_RATIO = 4
 _EVIDENCE_BARS = (8, 16, 32, 64)
+_NEGLIGIBLE_LOSS = 2.0
 
 _VERDICT = "score double, evidence array<struct<example_id: bigint, similarity: double, toxic: boolean>>"
 
@@ -259,14 +260,18 @@ def _vote(toxic: np.ndarray, similarities: np.ndarray, base_rate: float) -> floa
 
 
 def _cross_validate(examples: Examples, idf: np.ndarray, k: int) -> tuple[int, np.ndarray]:
-    """The bar for terms whose calibrated votes have the least log loss, and that calibration."""
+    """The highest bar for terms whose calibrated votes have about the least log loss, and that calibration.
+
+    Terms that pass a lower bar by chance cost little on ordinary texts, but add up in very long ones.
+    """
     outcomes = []
     for bar in _EVIDENCE_BARS:
         votes = _votes_out_of_fold(examples, idf, bar, k)
         slope, offset = calibration = _fit_sigmoid(votes, examples.toxic)
         loss = np.logaddexp(0, np.where(examples.toxic, -1, 1) * (slope * votes + offset)).sum()
         outcomes.append((loss, bar, calibration))
-    return min(outcomes)[1:]
+    good_enough = min(outcomes)[0] + _NEGLIGIBLE_LOSS
+    return max((bar, calibration) for loss, bar, calibration in outcomes if loss <= good_enough)
 
 
 def _votes_out_of_fold(examples: Examples, idf: np.ndarray, bar: float, k: int) -> np.ndarray:
