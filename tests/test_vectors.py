@@ -161,7 +161,7 @@ def test_tags_that_go_together_get_closer_vectors_than_others(spark, large_sampl
 
 def test_stored_lookup_table_lists_the_nearest_stored_vectors(spark, sample_dir, tmp_path):
     jobs.tag_embeddings(spark, sample_dir, str(tmp_path / "vectors"))
-    jobs.all_related_tags(spark, sample_dir, str(tmp_path / "related"))
+    jobs.all_related_tags(spark, sample_dir, str(tmp_path / "related"), vectors_dir=str(tmp_path / "vectors"))
     vectors = {row.tag: np.array(row.vector) for row in spark.read.parquet(str(tmp_path / "vectors")).collect()}
     related = spark.read.parquet(str(tmp_path / "related")).select("tag", "related_tag", "similarity", "rank")
     assert recall_of(related.collect(), vectors, 25) == 1

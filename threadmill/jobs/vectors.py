@@ -50,10 +50,18 @@ def tag_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store(vectors, output_dir or new_folder(spark, "tag_vectors"))
 
 
-def all_related_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 25) -> DataFrame:
-    """Store the lookup table of the `k` closest tags of every common tag."""
-    related = tag_vectors.all_related_tags(tag_vectors.learn_tag_vectors(_sentences(spark, data_dir)), k)
-    return store(related, output_dir or new_folder(spark, "related_tags"))
+def all_related_tags(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 25, vectors_dir: str | None = None
+) -> DataFrame:
+    """Store the lookup table of the `k` closest tags of every common tag.
+
+    The vectors are learned anew, unless `vectors_dir` names a table that `tag_embeddings` stored.
+    """
+    if vectors_dir:
+        vectors = spark.read.parquet(vectors_dir)
+    else:
+        vectors = tag_vectors.learn_tag_vectors(_sentences(spark, data_dir))
+    return store(tag_vectors.all_related_tags(vectors, k), output_dir or new_folder(spark, "related_tags"))
 
 
 def evaluate_tag_embeddings(spark: SparkSession, data_dir: str, split_at: str = "2022-01-01") -> DataFrame:

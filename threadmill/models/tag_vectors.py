@@ -31,9 +31,10 @@ _SETTINGS_FILE = "settings.json"
 class SkipGram:
     """How vectors are trained. No setting follows the data or the cluster, so neither changes the effort per word.
 
-    The `partitions` train apart and are averaged after each epoch. More of them are faster, and call for a
-    `step_size` of about 0.025 times their square root. Spark sends two float matrices of vocabulary x dimensions
-    to every executor; `max_model_values` keeps each at 400 MB, and can be raised as far as memory allows.
+    The `partitions` train apart and are averaged after each epoch. More of them are faster, and on separate
+    executors call for a longer `step_size`. Only a single one gives the same vectors in every run.
+    Spark sends two float matrices of vocabulary x dimensions to every executor; `max_model_values` keeps each at
+    400 MB, and can be raised as far as memory allows.
     """
 
     dimensions: int = 100
@@ -41,7 +42,7 @@ class SkipGram:
     min_count: int = 5
     epochs: int = 5
     partitions: int = 4
-    step_size: float = 0.05
+    step_size: float = 0.025
     max_model_values: int = 100_000_000
 
 
