@@ -94,5 +94,15 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(met) < 40 * len(rows)
 
 
+def test_a_large_group_of_near_misses_does_not_reach_the_fragments(spark, monkeypatch):
+    rng, met, links = random.Random(3), [], jaccard_join._Join.links
+    monkeypatch.setattr(jaccard_join._Join, "links", lambda join, rows: met.append(rows.count()) or links(join, rows))
+    passages = [prose(rng, 40) for _ in range(12)]
+    rows = list(enumerate(map(" ".join, combinations(passages, 4))))
+    found = similar_components(documents(spark, rows))
+    assert_rows(found.select("doc_id", "component_id"), [(doc_id, doc_id) for doc_id, _ in rows])
+    assert met[-1] < len(rows)
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []

@@ -6,7 +6,8 @@ document's set falls into one segment per fragment. The overlap of two documents
 fragment separately and summed per pair, and that sum alone decides whether they link.
 
 Pairs are proposed by the prefix and position bounds of Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection" (2008), which lose no link. Documents with equal sets take part as one node.
+Duplicate Detection" (2008), and the bitmap bound of Sandes et al., "Bitmap Filter: Speeding up Exact Set
+Similarity Joins with Bitwise Operations" (2017). None loses a link. Equal sets take part as one node.
 
 A document's set is its distinct runs of `width` words, or its whole word sequence if that is shorter. A
 text that is null or has no words has the empty set and links with nothing. Every row is a document,
@@ -38,6 +39,7 @@ FRAGMENTS = 8
 # A shingle's rank in the global order is its frequency class, followed by this many bits of its hash.
 _HASH_BITS = 56
 _LAST_RANK = 2**63 - 1
+_BITMAP_WORDS = tuple(f"bits_{word}" for word in range(8))
 
 
 @stores_result
@@ -78,7 +80,7 @@ def similar_pairs(
     """
     profiles = _profiles(documents, width, threshold)
     join = _Join.prepare(profiles, threshold, fragments)
-    links = join.links(_meetings(join.postings, join.postings).where(F.col("a.node") < F.col("b.node")))
+    links = join.links(join.meetings(join.postings, join.postings).where(F.col("a.node") < F.col("b.node")))
     for end in ("src", "dst"):
         names = join.nodes.select(F.col("node").alias(end), F.col("leader.doc_id").alias(f"{end}_id"))
         links = join_lookup(links, names, end)
@@ -152,11 +154,27 @@ class _Join:
         sets = materialize(sets)
         return cls(threshold, nodes, materialize(_segments(sets, fragments)), materialize(_postings(sets, threshold)))
 
+    def meetings(self, some: DataFrame, others: DataFrame) -> DataFrame:
+        """The entries `a` and `b` that stand in the same posting list, unless sizes or sketches rule out a link.
+
+        Two sets differ in all their private shingles, and in at least one more for each bit in which their bitmaps
+        differ. This keeps a large group of texts that are alike, but not alike enough, away from the fragments.
+        """
+        part, whole = _exact(self.threshold)
+        ours, theirs = (
+            postings.select("shingle", F.col("entry").alias(side), F.col("sketch").alias(f"{side}_sketch"))
+            for side, postings in (("a", some), ("b", others))
+        )
+        a, b = F.col("a_sketch"), F.col("b_sketch")
+        bits = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _BITMAP_WORDS)
+        difference, sizes = a["private"] + b["private"] + bits, F.col("a.size") + F.col("b.size")
+        is_close = (whole + part) * difference <= (whole - part) * sizes
+        return ours.join(theirs, "shingle").where(_sizes_fit() & is_close).select("a", "b")
+
     def links(self, meetings: DataFrame) -> DataFrame:
         """The `src`, `dst` and `similarity` of those pairs of prefix entries `a` and `b` whose sets link."""
         part, whole = _exact(self.threshold)
-        can_link = (F.col("a.size") <= F.col("b.max_partner")) & (F.col("b.size") <= F.col("a.max_partner"))
-        pairs = meetings.where(can_link).select(
+        pairs = meetings.select(
             F.greatest("a.node", "b.node").alias("src"),
             F.least("a.node", "b.node").alias("dst"),
             (F.col("a.size") + F.col("b.size")).alias("sizes"),
@@ -182,15 +200,16 @@ class _Join:
         their list's largest component meet all entries of other components, so no link between groups is missed.
         """
         with_hubs = self.postings.select(F.col("entry").alias("a"), F.col("hub").alias("b"))
-        gathered = connected_components(self.links(with_hubs.where(F.col("a.node") != F.col("b.node"))))
+        is_worth_comparing = _sizes_fit() & (F.col("a.node") != F.col("b.node"))
+        gathered = connected_components(self.links(with_hubs.where(is_worth_comparing)))
 
         entry = F.struct("node", "size", "max_partner", "component").alias("entry")
-        labelled = _with_component(self.postings.select("shingle", "entry.*"), gathered)
-        placed = materialize(labelled.select("shingle", entry))
+        labelled = _with_component(self.postings.select("shingle", "sketch", "entry.*"), gathered)
+        placed = materialize(labelled.select("shingle", "sketch", entry))
         sizes = placed.groupBy("shingle", "entry.component").count()
         largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
         outsiders = join_lookup(placed, largest, "shingle").where(F.col("entry.component") != F.col("largest"))
-        bridges = self.links(_meetings(outsiders, placed).where(F.col("a.component") != F.col("b.component")))
+        bridges = self.links(self.meetings(outsiders, placed).where(F.col("a.component") != F.col("b.component")))
         return connected_components(bridges.select("src", "dst").union(gathered))
 
 
@@ -198,10 +217,19 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return join_lookup(nodes, components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _meetings(some: DataFrame, others: DataFrame) -> DataFrame:
-    """The entries `a` and `b` that stand in the same posting list."""
-    entry = F.col("entry")
-    return some.select("shingle", entry.alias("a")).join(others.select("shingle", entry.alias("b")), "shingle")
+def _sizes_fit() -> Column:
+    return (F.col("a.size") <= F.col("b.max_partner")) & (F.col("b.size") <= F.col("a.max_partner"))
+
+
+def _sketches(sets: DataFrame) -> DataFrame:
+    """Each `node`'s `sketch`: its number of `private` shingles, and a bitmap in which each shared one flips a bit."""
+    private = (F.col("n_shingles") - F.size("shared")).alias("private")
+    shingles = sets.select("node", private, F.explode("shared").alias("shingle"))
+    its_word = F.shiftright("shingle", 6) % len(_BITMAP_WORDS)
+    its_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("shingle") % 64).cast("int"))
+    flips = {name: F.when(its_word == word, its_bit).otherwise(0) for word, name in enumerate(_BITMAP_WORDS)}
+    bitmaps = shingles.groupBy("node", "private").agg(*(F.bit_xor(flip).alias(name) for name, flip in flips.items()))
+    return bitmaps.select("node", F.struct("private", *_BITMAP_WORDS).alias("sketch"))
 
 
 def _segments(sets: DataFrame, fragments: int) -> DataFrame:
@@ -219,7 +247,7 @@ def _segments(sets: DataFrame, fragments: int) -> DataFrame:
 
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """An `entry` for each `shingle` in a set's prefix, where it must meet every set that it links with.
+    """An `entry` and `sketch` for each `shingle` in a set's prefix, where it must meet every set that it links with.
 
     If a shingle is the first that two sets share, their overlap is at most what is left of either from there on,
     which bounds the size of a partner by `max_partner`. A list's `hub` is the entry with the most room to spare.
@@ -245,4 +273,5 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     # Of several lists with the same members, only the earliest can hold the first shingle that two of them share.
     needed = first_per_group(lists.where(F.col("entries") > 1), ["entries", "members", "smallest"], ["shingle"])
     with_partners = join_lookup(entries, needed, "shingle").where(F.col("entry.max_partner") >= F.col("smallest"))
-    return with_partners.select("shingle", "entry", "hub")
+    postings = with_partners.select("entry.node", "shingle", "entry", "hub")
+    return join_lookup(postings, _sketches(sets), "node").drop("node")
