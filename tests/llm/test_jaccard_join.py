@@ -62,7 +62,9 @@ def test_components_equal_brute_force(spark, as_if_large, rows, width, threshold
     assert_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
 
 
-def test_pairs_lose_no_link_and_judge_the_threshold_exactly(spark, rows):
+@pytest.mark.parametrize("entries_per_tile", [jaccard_join.ENTRIES_PER_TILE, 3])
+def test_pairs_lose_no_link_and_judge_the_threshold_exactly(spark, monkeypatch, rows, entries_per_tile):
+    monkeypatch.setattr(jaccard_join, "ENTRIES_PER_TILE", entries_per_tile)
     words = [f"u{number}" for number in range(103)]
     on_the_edge = [(2_000, " ".join(words)), (2_001, " ".join(words[:88])), (2_002, " ".join(words[16:]))]
     rows = [row for row in rows if row[0] in range(1_000)] + on_the_edge

@@ -35,11 +35,14 @@ from threadmill.sources.workspace import materialize, stores_result
 WIDTH = 5
 THRESHOLD = 0.8
 FRAGMENTS = 8
+ENTRIES_PER_TILE = 4_096
 
 # A shingle's rank in the global order is its frequency class, followed by this many bits of its hash.
 _HASH_BITS = 56
 _LAST_RANK = 2**63 - 1
 _BITMAP_WORDS = tuple(f"bits_{word}" for word in range(8))
+_SKETCH_FIELDS = ("private", *_BITMAP_WORDS)
+_SKETCH_TYPE = f"struct<{', '.join(f'{name}: bigint' for name in _SKETCH_FIELDS)}>"
 
 
 @stores_result
@@ -101,7 +104,7 @@ def _exact(threshold: float) -> tuple[int, int]:
 
 @stores_result
 def _profiles(documents: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Per `row`: its `key`, `n_shingles`, a `fingerprint` of the set, and the ranks of its `shared` shingles.
+    """Per `row`: its `key`, `n_shingles`, the set's `fingerprint` and `sketch`, and the ranks of its `shared` shingles.
 
     A shingle that no other document has comes first in the order and overlaps with nothing, so it only
     counts towards the size. A set with too many of them to reach the threshold has nothing in `shared`.
@@ -118,7 +121,8 @@ def _profiles(documents: DataFrame, width: int, threshold: float) -> DataFrame:
         n_shared = block.sum_per_document(is_shared)
         classes = (2 * np.log2(counts[is_shared])).astype(np.int64)
         ranks = classes << _HASH_BITS | grams[is_shared] >> (63 - _HASH_BITS)
-        ranks = ranks[np.lexsort((ranks, np.repeat(np.arange(len(sizes)), n_shared)))]
+        owners = np.repeat(np.arange(len(sizes)), n_shared)
+        ranks = ranks[np.lexsort((ranks, owners))]
         return pa.table(
             {
                 "row": block.first_row + np.arange(len(sizes)),
@@ -126,11 +130,12 @@ def _profiles(documents: DataFrame, width: int, threshold: float) -> DataFrame:
                 "n_shingles": sizes,
                 "checksum": block.sum_per_document(grams * in_set),
                 "shared": pa.ListArray.from_arrays(offsets_of(n_shared), ranks),
+                "sketch": _sketches(sizes - n_shared, owners, ranks),
             }
         )
 
     corpus = Corpus.from_documents(documents)
-    ddl = f"row bigint, key {KEY_TYPE}, n_shingles bigint, checksum bigint, shared array<bigint>"
+    ddl = f"row bigint, key {KEY_TYPE}, n_shingles bigint, checksum bigint, shared array<bigint>, sketch {_SKETCH_TYPE}"
     profiles = corpus.with_counts({width: corpus.join_own_repeats(width)}, profile, ddl)
     fingerprint = F.struct("checksum", F.xxhash64("n_shingles", "shared").alias("digest"))
     return profiles.withColumn("fingerprint", fingerprint).drop("checksum")
@@ -138,10 +143,11 @@ def _profiles(documents: DataFrame, width: int, threshold: float) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Join:
-    """The distinct sets that can have links (`nodes`), their `segments`, and the `postings` of their prefixes."""
+    """The distinct sets that can have links (`nodes`), their `sketches`, `segments` and prefix `postings`."""
 
     threshold: float
     nodes: DataFrame
+    sketches: DataFrame
     segments: DataFrame
     postings: DataFrame
 
@@ -150,26 +156,31 @@ class _Join:
         linkable = profiles.where(F.size("shared") > 0)
         leader = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("leader")
         nodes = materialize(linkable.groupBy("fingerprint").agg(F.min("row").alias("node"), leader))
-        sets = linkable.select(F.col("row").alias("node"), "n_shingles", "shared").join(nodes, "node", "left_semi")
-        sets = materialize(sets)
-        return cls(threshold, nodes, materialize(_segments(sets, fragments)), materialize(_postings(sets, threshold)))
+        sets = linkable.select(F.col("row").alias("node"), "n_shingles", "shared", "sketch")
+        sets = materialize(sets.join(nodes, "node", "left_semi"))
+        sketches = sets.select("node", "sketch")
+        postings = join_lookup(_postings(sets, threshold), sketches, "node").drop("node")
+        return cls(threshold, nodes, sketches, materialize(_segments(sets, fragments)), materialize(postings))
 
     def meetings(self, some: DataFrame, others: DataFrame) -> DataFrame:
-        """The entries `a` and `b` that stand in the same posting list, unless sizes or sketches rule out a link.
+        """The entries `a` and `b` that stand in the same posting list and may link.
 
-        Two sets differ in all their private shingles, and in at least one more for each bit in which their bitmaps
-        differ. This keeps a large group of texts that are alike, but not alike enough, away from the fragments.
+        A long list of `others` is dealt into tiles, and each of `some` visits them all, so no task gets a whole list.
         """
-        part, whole = _exact(self.threshold)
+        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        own_tile = F.pmod(F.xxhash64("entry.node"), "tiles")
         ours, theirs = (
-            postings.select("shingle", F.col("entry").alias(side), F.col("sketch").alias(f"{side}_sketch"))
-            for side, postings in (("a", some), ("b", others))
+            postings.select("shingle", tile, "entry", "sketch").toDF("shingle", "tile", side, f"{side}_sketch")
+            for side, postings, tile in (("a", some, every_tile), ("b", others, own_tile))
         )
-        a, b = F.col("a_sketch"), F.col("b_sketch")
-        bits = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _BITMAP_WORDS)
-        difference, sizes = a["private"] + b["private"] + bits, F.col("a.size") + F.col("b.size")
-        is_close = (whole + part) * difference <= (whole - part) * sizes
-        return ours.join(theirs, "shingle").where(_sizes_fit() & is_close).select("a", "b")
+        return ours.join(theirs, ["shingle", "tile"]).where(_may_link(self.threshold)).select("a", "b")
+
+    def hub_meetings(self) -> DataFrame:
+        """Each entry `a` with the hub `b` of its posting list, if they may link."""
+        entries = self.postings.select("hub.node", "entry", "hub", "sketch").toDF("node", "a", "b", "a_sketch")
+        spokes = entries.where(F.col("a.node") != F.col("b.node"))
+        with_hubs = join_lookup(spokes, self.sketches.toDF("node", "b_sketch"), "node")
+        return with_hubs.where(_may_link(self.threshold)).select("a", "b")
 
     def links(self, meetings: DataFrame) -> DataFrame:
         """The `src`, `dst` and `similarity` of those pairs of prefix entries `a` and `b` whose sets link."""
@@ -199,13 +210,11 @@ class _Join:
         Every entry first meets the hub of its posting list, which gathers most groups. Then the entries outside
         their list's largest component meet all entries of other components, so no link between groups is missed.
         """
-        with_hubs = self.postings.select(F.col("entry").alias("a"), F.col("hub").alias("b"))
-        is_worth_comparing = _sizes_fit() & (F.col("a.node") != F.col("b.node"))
-        gathered = connected_components(self.links(with_hubs.where(is_worth_comparing)))
+        gathered = connected_components(self.links(self.hub_meetings()))
 
         entry = F.struct("node", "size", "max_partner", "component").alias("entry")
-        labelled = _with_component(self.postings.select("shingle", "sketch", "entry.*"), gathered)
-        placed = materialize(labelled.select("shingle", "sketch", entry))
+        labelled = _with_component(self.postings.select("shingle", "tiles", "sketch", "entry.*"), gathered)
+        placed = materialize(labelled.select("shingle", "tiles", "sketch", entry))
         sizes = placed.groupBy("shingle", "entry.component").count()
         largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
         outsiders = join_lookup(placed, largest, "shingle").where(F.col("entry.component") != F.col("largest"))
@@ -217,19 +226,25 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return join_lookup(nodes, components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _sizes_fit() -> Column:
-    return (F.col("a.size") <= F.col("b.max_partner")) & (F.col("b.size") <= F.col("a.max_partner"))
+def _may_link(threshold: float) -> Column:
+    """Whether the sizes and sketches of the entries `a` and `b` allow a link.
+
+    Two sets differ in all their private shingles, and in at least one more for each bit in which their bitmaps
+    differ. This keeps a large group of texts that are alike, but not alike enough, away from the fragments.
+    """
+    part, whole = _exact(threshold)
+    a, b = F.col("a_sketch"), F.col("b_sketch")
+    bits = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _BITMAP_WORDS)
+    difference, sizes = a["private"] + b["private"] + bits, F.col("a.size") + F.col("b.size")
+    sizes_fit = (F.col("a.size") <= F.col("b.max_partner")) & (F.col("b.size") <= F.col("a.max_partner"))
+    return sizes_fit & ((whole + part) * difference <= (whole - part) * sizes)
 
 
-def _sketches(sets: DataFrame) -> DataFrame:
-    """Each `node`'s `sketch`: its number of `private` shingles, and a bitmap in which each shared one flips a bit."""
-    private = (F.col("n_shingles") - F.size("shared")).alias("private")
-    shingles = sets.select("node", private, F.explode("shared").alias("shingle"))
-    its_word = F.shiftright("shingle", 6) % len(_BITMAP_WORDS)
-    its_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("shingle") % 64).cast("int"))
-    flips = {name: F.when(its_word == word, its_bit).otherwise(0) for word, name in enumerate(_BITMAP_WORDS)}
-    bitmaps = shingles.groupBy("node", "private").agg(*(F.bit_xor(flip).alias(name) for name, flip in flips.items()))
-    return bitmaps.select("node", F.struct("private", *_BITMAP_WORDS).alias("sketch"))
+def _sketches(private: np.ndarray, owners: np.ndarray, ranks: np.ndarray) -> pa.StructArray:
+    """Per set: its number of `private` shingles, and a bitmap in which each of its shared ones flips a bit."""
+    bitmaps = np.zeros((len(_BITMAP_WORDS), len(private)), np.int64)
+    np.bitwise_xor.at(bitmaps, ((ranks >> 6) % len(_BITMAP_WORDS), owners), 1 << (ranks & 63))
+    return pa.StructArray.from_arrays([private, *bitmaps], _SKETCH_FIELDS)
 
 
 def _segments(sets: DataFrame, fragments: int) -> DataFrame:
@@ -247,10 +262,11 @@ def _segments(sets: DataFrame, fragments: int) -> DataFrame:
 
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """An `entry` and `sketch` for each `shingle` in a set's prefix, where it must meet every set that it links with.
+    """An `entry` for each `shingle` in a `node`'s prefix, where it must meet every set that it links with.
 
     If a shingle is the first that two sets share, their overlap is at most what is left of either from there on,
-    which bounds the size of a partner by `max_partner`. A list's `hub` is the entry with the most room to spare.
+    which bounds the size of a partner by `max_partner`. A list's `hub` is the entry with the most room to spare,
+    and `tiles` is the number of parts that the list is dealt into.
     """
     part, whole = _exact(threshold)
     size, shared = F.col("n_shingles"), F.size("shared")
@@ -273,5 +289,5 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     # Of several lists with the same members, only the earliest can hold the first shingle that two of them share.
     needed = first_per_group(lists.where(F.col("entries") > 1), ["entries", "members", "smallest"], ["shingle"])
     with_partners = join_lookup(entries, needed, "shingle").where(F.col("entry.max_partner") >= F.col("smallest"))
-    postings = with_partners.select("entry.node", "shingle", "entry", "hub")
-    return join_lookup(postings, _sketches(sets), "node").drop("node")
+    tiles = F.ceil(F.col("entries") / ENTRIES_PER_TILE).alias("tiles")
+    return with_partners.select("entry.node", "shingle", tiles, "entry", "hub")
