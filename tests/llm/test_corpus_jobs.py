@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -42,6 +43,20 @@ def test_licence_report_counts_every_base_phrase(spark, sample_dir):
     assert {"", "mit", "apache-2.0", "gpl", "cc-by,cc-by-nc"} <= {row.labels for row in report.collect()}
 
 
+def test_nearest_embeddings_reach_their_recall(spark, large_sample_dir, record_property):
+    ids, vectors = map(np.array, zip(*run_sql(large_sample_dir, "SELECT vec_id, embedding FROM embeddings")[1]))
+    nearest = {}
+    for query in np.flatnonzero(ids % 100 == 0):
+        distances = np.linalg.norm(vectors - vectors[query], axis=1)
+        for row in np.lexsort((ids, distances, ids == ids[query]))[:10]:
+            nearest[ids[query], ids[row]] = distances[row]
+    found = jobs.nearest_embeddings(spark, large_sample_dir).collect()
+    hits = [row for row in found if (row.query_id, row.vec_id) in nearest]
+    record_property("recall", len(hits) / len(nearest))
+    assert len(found) == len(nearest) and len(hits) >= 0.9 * len(nearest)
+    assert [row.score for row in hits] == pytest.approx([nearest[row.query_id, row.vec_id] for row in hits], rel=1e-12)
+
+
 def test_toxicity_on_held_out_labels(spark, large_sample_dir):
     labels = dict(run_sql(large_sample_dir, "SELECT doc_id, toxic FROM labels")[1])
     scored = jobs.toxicity_scores(spark, large_sample_dir).where("held_out").collect()
