@@ -66,6 +66,23 @@ def test_toxicity_on_held_out_labels(spark, large_sample_dir):
     assert sum((label - row.score) ** 2 for label, row in judged) <= 0.03 * len(judged)
 
 
+@pytest.mark.parametrize(("training", "least_recall"), [("sample_dir", 0.1), ("large_sample_dir", 0.5)])
+def test_toxicity_is_found_in_every_language(spark, large_sample_dir, request, record_property, training, least_recall):
+    """The small sample has only three to six toxic examples in each smaller language, and too few to judge on."""
+    labelled = run_sql(large_sample_dir, "SELECT doc_id, lang, toxic FROM documents JOIN labels USING (doc_id)")[1]
+    model = jobs.toxicity_model(spark, request.getfixturevalue(training))
+    held_out = jobs.read_documents(spark, large_sample_dir).where(jobs.is_held_out())
+    scores = dict(model.score(held_out).select("doc_id", "score").collect())
+    judged = [(lang, toxic, scores[doc_id] >= 0.5) for doc_id, lang, toxic in labelled if doc_id in scores]
+    recall = {
+        language: np.mean([flagged for lang, toxic, flagged in judged if toxic and lang == language])
+        for language in ("en", "de", "fr", "es")
+    }
+    record_property("recall", recall)
+    assert min(recall.values()) >= least_recall and recall["en"] >= 0.9
+    assert np.mean([flagged for _, toxic, flagged in judged if not toxic]) <= 0.02
+
+
 def test_each_stage_takes_effect_and_bears_odd_rows(spark, sample_dir):
     pick = "SELECT string_agg(text, ' ') FROM documents JOIN labels USING (doc_id) WHERE lang = 'en' AND toxic = 1"
     toxic, footer = run_sql(sample_dir, pick)[1][0][0], "\nA footer that stands below several pages"

@@ -78,6 +78,17 @@ def test_evidence_is_the_nearest_examples_by_cosine(spark, model, training_rows)
     assert all(vote.toxic and vote.similarity == pytest.approx(cosines[vote.example_id]) for vote in evidence)
 
 
+def test_rare_insults_count_beside_common_ones(spark, training_rows):
+    # Nonsense words, made up to stand for the insults of a language with few labels.
+    rows = [*training_rows, (500, "v1 v2 zwirk"), (505, "v2 v3 zwirk"), (510, "v1 v3 quolb"), (511, "v1 v2 v3")]
+    labels = frame(spark, "doc_id bigint, toxic int", [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows])
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    twice, once, clean = sorted(model.score(documents(spark, [(1, "v4 zwirk"), (2, "v4 quolb"), (3, "v4")])).collect())
+    assert {vote.example_id for vote in twice.evidence} == {500, 505}
+    assert [vote.example_id for vote in once.evidence] == [510]
+    assert twice.score >= 0.5 > clean.score and once.score > clean.score
+
+
 def test_odd_rows_are_kept(spark, model):
     table = documents(spark, [*ODD_ROWS, (None, "zonkhead plonkish blorp")])
     assert rows_of(model.drop_toxic(table)) == rows_of(documents(spark, ODD_ROWS))

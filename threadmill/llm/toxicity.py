@@ -3,7 +3,8 @@
 Texts are compared by the exact cosine of their TF-IDF vectors. A few offensive words would drown among
 hundreds of ordinary ones, so the vectors span only the terms that tell the labels apart, as in Yang and
 Pedersen, "A Comparative Study on Feature Selection in Text Categorization" (1997). Terms are words and
-word beginnings, which catch inflected forms that no example has.
+word beginnings, which catch inflected forms that no example has. A term with few examples weighs less but
+still counts, or the insults of a language with few labels would go unseen.
 
 The model is fitted on at most `max_examples` labelled texts and has at most `max_terms` terms. Document
 frequencies are counted over all documents. Scoring reads each whole text once and shuffles nothing.
@@ -39,11 +40,10 @@ MAX_POSTINGS = 8_000_000
 
 _STEM_BYTES = (5, 7)
 _FOLDS = 5
-# A term counts if it is this many times as common under one label, and its G statistic reaches a bar. Few examples
-# call for a low bar and many for a high one, so cross-validation chooses among these.
+# A term is telling if it is this many times as common under one label.
 _MIN_RATE_RATIO = 4
-_EVIDENCE_BARS = (8, 16, 32, 64)
-_NEGLIGIBLE_LOSS = 2.0
+# How many examples at the base rate are added to those that have a term. Cross-validation chooses among these.
+_PRIOR_SIZES = (2, 8, 32)
 
 _VERDICT = "score double, evidence array<struct<example_id: bigint, similarity: double, toxic: boolean>>"
 
@@ -58,11 +58,14 @@ class Examples:
     terms: np.ndarray
     counts: np.ndarray
 
-    def evidence(self, chosen: np.ndarray, n_terms: int) -> np.ndarray:
-        """How well each term tells the labels of the `chosen` examples apart."""
-        groups = (chosen & self.toxic, chosen & ~self.toxic)
-        in_toxic, in_clean = (np.bincount(self.terms[group[self.rows]], minlength=n_terms) for group in groups)
-        return _evidence(in_toxic, in_clean, *(group.sum() for group in groups))
+    def term_weights(self, chosen: np.ndarray, n_terms: int, prior_size: float) -> np.ndarray:
+        """The square of how far each term moves the toxic share of the `chosen` examples from their base rate.
+
+        The share is shrunk towards that rate, so that chance terms do not outweigh proven ones in a long text.
+        """
+        groups = (chosen & self.toxic, chosen)
+        in_toxic, in_all = (np.bincount(self.terms[group[self.rows]], minlength=n_terms) for group in groups)
+        return ((in_toxic - in_all * _base_rate(self.toxic[chosen])) / (in_all + prior_size)) ** 2
 
     def index(self, chosen: np.ndarray, idf: np.ndarray) -> BlockMaxIndex:
         used = chosen[self.rows] & (idf[self.terms] > 0)
@@ -73,7 +76,7 @@ class Examples:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`idf` is 0 for the terms of the `vocabulary` that were not selected. `calibration` is a slope and an offset."""
+    """`idf` is scaled by how telling each term of the `vocabulary` is. `calibration` is a slope and an offset."""
 
     vocabulary: Mapping[bytes, int]
     idf: np.ndarray
@@ -102,9 +105,9 @@ class ToxicityModel:
             vocabulary = _candidate_terms(texts, size["toxic"], size["all"] - size["toxic"], max_terms)
             examples = _collect_examples(texts, vocabulary)
         idf = _inverse_document_frequencies(documents, vocabulary)
-        bar, calibration = _cross_validate(examples, idf, neighbours)
-        is_telling = examples.evidence(np.ones(len(examples.ids), bool), len(idf)) >= bar
-        return cls(vocabulary, idf * is_telling, examples, calibration, neighbours)
+        prior_size, calibration = _cross_validate(examples, idf, neighbours)
+        weights = examples.term_weights(np.ones(len(examples.ids), bool), len(idf), prior_size)
+        return cls(vocabulary, idf * weights, examples, calibration, neighbours)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per input row: `doc_id`, `score` (the chance that it is toxic) and the neighbours that voted as `evidence`.
@@ -164,7 +167,7 @@ def _labelled_texts(documents: DataFrame, labels: DataFrame, max_examples: int)
 
 
 def _candidate_terms(texts: DataFrame, toxic: int, clean: int, max_terms: int) -> dict[bytes, int]:
-    """The most telling terms, numbered. The bar is low, so that each fold can make its own choice among them."""
+    """The most telling terms, numbered. However rare a term is, only `max_terms` better ones displace it."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch.slice(start, 1_000) for batch in batches for start in range(0, len(batch), 1_000)):
@@ -186,7 +189,7 @@ def _candidate_terms(texts: DataFrame, toxic: int, clean: int, max_terms: int) -
     counted = texts.mapInArrow(count_terms, "term binary, toxic boolean, texts bigint").groupBy("term")
     by_label = (total(F.when(F.col("toxic") == label, F.col("texts"))) for label in (True, False))
     ranked = counted.agg(evidence(*by_label).alias("evidence")).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    terms = [bytes(row.term) for row in ranked.collect() if row.evidence >= min(_EVIDENCE_BARS) / 2]
+    terms = [bytes(row.term) for row in ranked.collect() if row.evidence > 0]
     return {term: number for number, term in enumerate(terms)}
 
 
@@ -260,27 +263,23 @@ def _vote(toxic: np.ndarray, similarities: np.ndarray, base_rate: float) -> floa
 
 
 def _cross_validate(examples: Examples, idf: np.ndarray, k: int) -> tuple[int, np.ndarray]:
-    """The highest bar for terms whose calibrated votes have about the least log loss, and that calibration.
-
-    Terms that pass a lower bar by chance cost little on ordinary texts, but add up in very long ones.
-    """
+    """The prior size whose calibrated votes have the least log loss, and that calibration."""
     outcomes = []
-    for bar in _EVIDENCE_BARS:
-        votes = _votes_out_of_fold(examples, idf, bar, k)
+    for prior_size in _PRIOR_SIZES:
+        votes = _votes_out_of_fold(examples, idf, prior_size, k)
         slope, offset = calibration = _fit_sigmoid(votes, examples.toxic)
         loss = np.logaddexp(0, np.where(examples.toxic, -1, 1) * (slope * votes + offset)).sum()
-        outcomes.append((loss, bar, calibration))
-    good_enough = min(outcomes)[0] + _NEGLIGIBLE_LOSS
-    return max((bar, calibration) for loss, bar, calibration in outcomes if loss <= good_enough)
+        outcomes.append((loss, prior_size, calibration))
+    return min(outcomes)[1:]
 
 
-def _votes_out_of_fold(examples: Examples, idf: np.ndarray, bar: float, k: int) -> np.ndarray:
-    """Each example's vote under terms and an index that come from the other folds, as a new text would get it."""
+def _votes_out_of_fold(examples: Examples, idf: np.ndarray, prior_size: float, k: int) -> np.ndarray:
+    """Each example's vote under weights and an index that come from the other folds, as a new text would get it."""
     folds, base_rate = np.arange(len(examples.ids)) % _FOLDS, _base_rate(examples.toxic)
     starts = np.searchsorted(examples.rows, np.arange(len(folds) + 1))
     votes = np.zeros(len(folds))
     for fold in range(_FOLDS):
-        fold_idf = idf * (examples.evidence(folds != fold, len(idf)) >= bar)
+        fold_idf = idf * examples.term_weights(folds != fold, len(idf), prior_size)
         index = examples.index(folds != fold, fold_idf)
         for row in np.flatnonzero(folds == fold):
             entries = slice(starts[row], starts[row + 1])
