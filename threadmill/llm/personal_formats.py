@@ -1,7 +1,7 @@
 """The kinds of personal data that get pseudonyms: how each is found, validated and permuted.
 
-Every pseudonym is a valid value of its own format, so it still passes checksums and calendars. Patterns have
-only bounded repetition, which keeps the search linear on any text.
+Every pseudonym is a valid value of its own format, so it still passes checksums and calendars. The search is
+linear on any text: only a secret's value may have any length, and it ends before the next name's `=` or `:`.
 """
 
 from __future__ import annotations
@@ -127,7 +127,8 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # Where two formats match at the same place, the earlier one wins.
 FORMATS = (
     Format("email", r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+", _email),
-    Format("secret", _SECRET_NAME + r"(?=[\w+/-]{0,255}\d)[\w+/-]{8,256}+", _after_prefix(_SECRET_NAME, _secret)),
+    # The pattern itself asks for a digit, as a match that is rejected later would hide other values inside it.
+    Format("secret", _SECRET_NAME + r"(?=[A-Za-z_+/-]*+\d)[\w+/-]{8,}+", _after_prefix(_SECRET_NAME, _secret)),
     Format("secret", r"A[KS]IA[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{36}", _after_prefix(".{4}", _secret)),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: [A-Z\d]{1,3})?)", _iban, _is_iban),
     Format(
