@@ -78,6 +78,15 @@ def test_sequences_hold_exactly_the_tokens_of_the_documents(spark):
     assert max(lengths) <= 64 and len(lengths) <= 1.03 * sum(lengths) / 64
 
 
+@pytest.mark.parametrize("pool_pieces", [100, 12], ids=["one merge", "two merges"])
+def test_pools_share_their_unfilled_room(spark, pool_pieces):
+    pieces = frame(spark, "number int, length int", [(number, 10) for number in range(600)])
+    placed = pack_pieces(pieces, 100, Evolution(pool_pieces=pool_pieces)).collect()
+    assert sorted(row.number for row in placed) == list(range(600))
+    assert len({row.sequence_id for row in placed}) == 60
+    assert len({(row.sequence_id, row.offset) for row in placed if row.offset in range(0, 100, 10)}) == 600
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(frame(spark, "length int", [(0,), (5,), (11,), (None,)]), 10)

@@ -3,6 +3,9 @@
 Pieces are dealt at random into pools of bounded size, so every pool has the same mix of lengths however skewed
 the table is. Several islands evolve packings of each pool in separate tasks. Between epochs, a shuffle brings every
 island's best packing to the next island of its pool. Only lengths and bin numbers take part, never the tokens.
+
+Every pool ends with some unfilled room. So the emptiest bins of several pools form a new pool and are packed again,
+until one pool is left or there are as few sequences as the total length allows.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,8 @@ from threadmill.sources.workspace import materialize, materialize_and_measure, s
 
 CAPACITY = 4_096
 
+_POOLS_PER_MERGE = 32
+
 
 @dataclass(frozen=True)
 class Evolution:
@@ -51,16 +57,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, evolution: Evolutio
     if size["unfit"]:
         raise ValueError(f"{size['unfit']} pieces have no length from 1 to {capacity}")
 
-    pool = F.pmod(F.xxhash64("row"), F.lit(max(1, math.ceil(size["short"] / evolution.pool_pieces)))).alias("pool")
-    longest_first = F.sort_array(F.collect_list(F.struct("length", "row")), asc=False).alias("items")
-    pools = materialize(rows.where(F.col("length") < capacity).groupBy(pool).agg(longest_first))
-    packed = pools.join(_best_packings(pools, capacity, evolution), "pool")
+    n_pools = max(1, math.ceil(size["short"] / evolution.pool_pieces))
+    short = rows.where(F.col("length") < capacity).withColumn("pool", F.pmod(F.xxhash64("row"), F.lit(n_pools)))
+    bins = _merge_pools(_pack_pools(short, capacity, evolution), n_pools, capacity, evolution)
 
-    in_bin = Window.partitionBy("pool", "bins").orderBy("items.row")
-    places = packed.select("pool", F.inline(F.arrays_zip("items", "bins"))).select(
-        "items.row",
-        F.first("items.row").over(in_bin).alias("sequence_id"),
-        (F.sum("items.length").over(in_bin) - F.col("items.length")).alias("offset"),
+    in_bin = Window.partitionBy("sequence_id").orderBy("row")
+    places = bins.select(F.array_min("items.row").alias("sequence_id"), F.inline("items")).select(
+        "row", "sequence_id", (F.sum("length").over(in_bin) - F.col("length")).alias("offset")
     )
     placed = F.col("piece").withField("sequence_id", F.coalesce("sequence_id", "row"))
     placed = placed.withField("offset", F.zeroifnull("offset"))
@@ -79,6 +82,41 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _pack_pools(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+    """Pack items of `pool`, `length` and `row`. Per bin: its `pool`, its `items` and their total length `fill`."""
+    longest_first = F.sort_array(F.collect_list(F.struct("length", "row")), asc=False).alias("items")
+    pools = materialize(items.groupBy("pool").agg(longest_first))
+    packed = pools.join(_best_packings(pools, capacity, evolution), "pool")
+    in_bins = packed.select("pool", F.inline(F.arrays_zip("items", "bins"))).select("pool", "bins", "items.*")
+    return in_bins.groupBy("pool", "bins").agg(longest_first, F.sum("length").alias("fill")).drop("bins")
+
+
+def _merge_pools(bins: DataFrame, n_pools: int, capacity: int, evolution: Evolution) -> DataFrame:
+    """Repack the emptiest bins across pools. Each pool gives up only its share, so a merged pool is no larger."""
+    settled, emptiest_first = [], Window.partitionBy("pool").orderBy("fill", "items")
+    while n_pools > 1:
+        ranked = bins.withColumn("items_before", F.sum(F.size("items")).over(emptiest_first) - F.size("items"))
+        ranked, size = materialize_and_measure(ranked, bins=F.count("*"), fill=F.sum("fill"))
+        if size["bins"] == -(-size["fill"] // capacity):
+            bins = ranked.drop("items_before")
+            break
+        share = evolution.pool_pieces / min(n_pools, _POOLS_PER_MERGE)
+        n_pools = math.ceil(n_pools / _POOLS_PER_MERGE)
+        is_loose = (F.col("fill") < capacity) & (F.col("items_before") < share)
+        settled.append(ranked.where(~is_loose).drop("items_before"))
+        loose = ranked.where(is_loose).drop("items_before").withColumn("pool", F.col("pool") % n_pools)
+        bins = _fewer_bins(loose, _pack_pools(loose.select("pool", F.inline("items")), capacity, evolution))
+    return reduce(DataFrame.unionByName, settled, bins)
+
+
+def _fewer_bins(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per pool, its `new` bins, unless the `old` ones are fewer."""
+    both = old.withColumn("is_old", F.lit(True)).unionByName(new.withColumn("is_old", F.lit(False)))
+    counted = both.withColumn("n_bins", F.count("*").over(Window.partitionBy("pool", "is_old")))
+    ranked = counted.withColumn("rank", F.rank().over(Window.partitionBy("pool").orderBy("n_bins", "is_old")))
+    return ranked.where(F.col("rank") == 1).select(old.columns)
+
+
 def _best_packings(pools: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     """Per `pool`, the `bins` of its items in the best packing that any island ends with."""
     islands = pools.select(
