@@ -36,8 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a sequence of at most 4,096 tokens."""
-    return jobs.packing_plan(docs)
+    """Place every piece of every row, repeats included, in a sequence of at most 4,096 tokens.
+
+    Each piece carries its token `ids`, so `packing.assemble_sequences` needs nothing but this result.
+    """
+    return jobs.packed_pieces(docs)
 
 
 STAGES = [

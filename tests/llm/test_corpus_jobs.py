@@ -1,16 +1,19 @@
 """The corpus jobs and the pipeline on the sample tables."""
 
+import os
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.helpers import assert_rows, pairwise_auc, rows_of, run_sql
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii
 from tests.test_lost_executors import assert_survives_losses
 from threadmill.llm import jobs, jobs_sql
+from threadmill.llm.packing import assemble_sequences
 from threadmill.sources.workspace import materialize
 
 
@@ -101,6 +104,22 @@ def test_each_stage_takes_effect_and_bears_odd_rows(spark, sample_dir):
     assert Counter(row.doc_id for row in results[-1].collect()) == Counter(doc_id for doc_id, _ in mixed.elements())
 
 
+def test_the_last_stage_alone_gives_the_sequences(spark, sample_dir):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY))
+    rows, expected = [(1, "a long text " * 2_000), *ODD_ROWS], Counter()
+    for doc_id, text in rows:
+        ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, jobs.END_ID)
+        expected.update((doc_id, ids[start : start + 4_096]) for start in range(0, len(ids), 4_096))
+
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    found = Counter(
+        (doc_id, tuple(ids))
+        for row in assemble_sequences(last_stage(spark, documents(spark, rows), sample_dir)).collect()
+        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]), strict=True)
+    )
+    assert found == expected
+
+
 @pytest.mark.parametrize("job", [jobs.shared_line_report, jobs.packed_documents])
 def test_jobs_survive_lost_executors(spark, sample_dir, as_if_large, job):
     assert_survives_losses(spark, job, sample_dir)

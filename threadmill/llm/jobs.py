@@ -126,11 +126,19 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each token piece's checksum and its place in a sequence. The folder defaults to `TOKENIZER_DIR`."""
+def _checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    pieces = token_pieces(documents, vocabulary, CAPACITY, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return token_pieces(documents, vocabulary, CAPACITY, END_ID).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each token piece's `ids`, their checksum and its place in a sequence. The folder defaults to `TOKENIZER_DIR`."""
+    return pack_pieces(_checksummed_pieces(documents, tokenizer_dir))
+
+
+def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like `packed_pieces` without the `ids`, which are then neither shuffled nor stored."""
+    return pack_pieces(_checksummed_pieces(documents, tokenizer_dir).drop("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
