@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.helpers import at, frame, rows_of, run_sql
+from tests.helpers import at, frame, plan_of, rows_of, run_sql
 from threadmill import cli
 from threadmill.jobs import vectors as jobs
 from threadmill.jobs.parsing_sql import ALL_POST_LINES, usable
@@ -17,6 +17,7 @@ from threadmill.models.tag_vectors import SkipGram
 from threadmill.operators import neighbours
 from threadmill.operators.neighbours import approximate_neighbours, exact_neighbours
 from threadmill.schema import TAGGED_POSTS
+from threadmill.sources.workspace import materialize
 
 VECTORS = "id bigint, vector array<float>"
 UNUSABLE = [(-1, None), (-2, [0.0] * 8), (-3, [float("nan")] * 8), (-4, [None] + [1.0] * 7), (-5, [])]
@@ -87,6 +88,42 @@ def test_the_work_of_the_approximate_search_is_far_from_quadratic(spark, monkeyp
     assert scored[8_000] < 8 * scored[2_000]
 
 
+def test_vectors_without_clusters_reach_the_recall_in_few_shuffles(spark, monkeypatch):
+    search, introduce, best = neighbours._search, neighbours._introductions, neighbours._best
+    copies, passes = [], []
+
+    def counted_search(visits, *more):
+        copies.append(visits.count())
+        return search(visits, *more)
+
+    def counted_introductions(graph, vectors, rows, k):
+        copies.append(rows * (2 * k + 1))
+        return introduce(graph, vectors, rows, k)
+
+    monkeypatch.setattr(neighbours, "_search", counted_search)
+    monkeypatch.setattr(neighbours, "_introductions", counted_introductions)
+    monkeypatch.setattr(neighbours, "_best", lambda pairs, k: passes.append(k) or best(pairs, k))
+    points = np.random.default_rng(6).normal(size=(2_500, 128))
+    found = approximate_neighbours(frame(spark, VECTORS, enumerate(points.tolist())), 10).collect()
+    assert sum(copies) < 10 * len(points) and len(passes) <= 3
+    assert recall_of(found, dict(enumerate(points)), 10) >= 0.9
+
+
+def test_a_scan_finds_what_a_search_of_the_same_cells_finds_without_copying_queries(spark):
+    rng = np.random.default_rng(7)
+    points = rng.normal(size=(500, 8))
+    vectors = [*points, *[points[0]] * 60, *(points[1] * 2.0**n for n in range(60))]
+    rows = [(f"v{key:03d}", vector.tolist()) for key, vector in enumerate(vectors)]
+    table = frame(spark, "id string, vector array<double>", rows)
+    index = neighbours._Index.build(table, len(rows), 8, 5, shard_rows=50)
+    graph = materialize(neighbours._best(index.search(table, 1), 5))
+    scanned = index.scan(table.join(neighbours._floors(graph), "id"), len(rows), 3)
+    plan = plan_of(scanned)
+    assert "Generate" not in plan and "BroadcastNestedLoopJoin" not in plan and plan.count("WindowGroupLimit") == 2
+    expected = rows_of(neighbours._best(index.search(table, 3), 5))
+    assert rows_of(neighbours._best(graph.drop("rank").union(scanned), 5)) == expected
+
+
 def test_neighbours_of_the_sample_embeddings(spark, large_sample_dir):
     vectors = {key: np.array(v) for key, v in run_sql(large_sample_dir, "SELECT vec_id, embedding FROM embeddings")[1]}
     assert recall_of(jobs.approx_nearest_vectors(spark, large_sample_dir).collect(), vectors, 25) >= 0.87

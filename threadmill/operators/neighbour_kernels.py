@@ -15,6 +15,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_MATRIX_VALUES = 1 << 21
 _TRAINING_PASSES = 8
+_ROUNDING_ERROR = float(np.finfo(np.float32).eps)
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -39,6 +40,19 @@ def nearest_cells(points: np.ndarray, centroids: np.ndarray, count: int) -> np.n
     return np.concatenate([np.argpartition(-part, count - 1)[:, :count] for _, part in _cosines(points, centroids)])
 
 
+def reach_of_cells(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
+    """Per point, a cosine just below those of its `count` nearest centroids."""
+    least = [np.partition(part, -count)[:, -count].astype(np.float64) for _, part in _cosines(points, centroids)]
+    return np.concatenate(least) - _ROUNDING_ERROR
+
+
+def probes_to_reach(queries: pa.Table, centroids: np.ndarray, share: float) -> int:
+    """How many of its nearest cells each query must probe for `share` of all listed `cells` to be among them."""
+    places = np.argsort(np.argsort(-unit_rows(queries["vector"]) @ centroids.T))
+    listed = places[pc.list_parent_indices(queries["cells"]).to_numpy(), pc.list_flatten(queries["cells"]).to_numpy()]
+    return int(np.quantile(listed, share, method="inverted_cdf")) + 1
+
+
 def train_centroids(sample: np.ndarray, cells: int) -> np.ndarray:
     """Spherical k-means, started from the different ones among the sample's first rows."""
     centroids = np.unique(sample[:cells], axis=0)
@@ -49,6 +63,14 @@ def train_centroids(sample: np.ndarray, cells: int) -> np.ndarray:
     return centroids
 
 
+def _is_best(cosines: np.ndarray, keep: int) -> np.ndarray:
+    """Marks the highest `keep` values of each row, ties going to the earlier column."""
+    last = min(keep, cosines.shape[1])
+    floor = np.partition(cosines, -last)[:, -last, None]
+    room = last - np.count_nonzero(cosines > floor, axis=1, keepdims=True)
+    return (cosines > floor) | (cosines == floor) & ((cosines == floor).cumsum(axis=1) <= room)
+
+
 def best_in_shard(block: pa.Table, shard: pa.Table, keep: int) -> dict:
     """Each query's best `keep` rows among those of its own length in a shard, ties going to the smaller id."""
     shard = shard.sort_by("id")
@@ -56,16 +78,40 @@ def best_in_shard(block: pa.Table, shard: pa.Table, keep: int) -> dict:
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for width in np.intersect1d(query_widths, widths):
         queries, members = np.flatnonzero(query_widths == width), np.flatnonzero(widths == width)
-        last = min(keep, len(members))
         for start, part in _cosines(unit_rows(block["vector"].take(queries)), unit_rows(shard["vector"].take(members))):
-            floor = np.partition(part, -last)[:, -last, None]
-            room = last - np.count_nonzero(part > floor, axis=1, keepdims=True)
-            query, member = np.nonzero((part > floor) | (part == floor) & ((part == floor).cumsum(axis=1) <= room))
+            query, member = np.nonzero(_is_best(part, keep))
             found.append((queries[start + query], members[member], part[query, member]))
     query, member, similarity = map(np.concatenate, zip(*found))
     return {"id": block["id"].take(query), "neighbor_id": shard["id"].take(member), "similarity": similarity}
 
 
+def better_in_cells(
+    block: pa.RecordBatch, shard: pa.RecordBatch, centroids: np.ndarray, keep: int
+) -> Iterator[pa.RecordBatch]:
+    """In each `cell` within a query's `reach`, its best `keep` rows among those that may reach its `floor`.
+
+    Single precision rules out most pairs, with an allowance for its error. The rest are scored in double precision.
+    """
+    shard = shard.sort_by([("cell", "ascending"), ("id", "ascending")])
+    queries, members = unit_rows(block["vector"]), unit_rows(shard["vector"])
+    rough_queries, rough_members = queries.astype(np.float32), members.astype(np.float32)
+    width, reaches = queries.shape[1], block["reach"].to_numpy()
+    floors = _rounded(block["floor"].to_numpy() - (width + 2) * _ROUNDING_ERROR)
+    for cell, first, size in zip(*np.unique(shard["cell"], return_index=True, return_counts=True)):
+        visitors, inside = np.flatnonzero(queries @ centroids[cell] >= reaches), slice(first, first + size)
+        step = max(1, _MAX_MATRIX_VALUES // max(size, keep * width))
+        for start in range(0, len(visitors), step):
+            asking = visitors[start : start + step]
+            hopeful = rough_queries[asking] @ rough_members[inside].T >= floors[asking, None]
+            crowded = np.flatnonzero(np.bincount(np.flatnonzero(hopeful) // size) > keep)
+            hopeful[crowded] = _is_best(_rounded(queries[asking[crowded]] @ members[inside].T), keep)
+            row, column = np.divmod(np.flatnonzero(hopeful), size)
+            query, member = asking[row], first + column
+            cosines = _rounded(np.einsum("ij,ij->i", queries[query], members[member])).astype(np.float64)
+            pairs = [block["id"].take(query), shard["id"].take(member), cosines]
+            yield pa.record_batch(pairs, ["id", "neighbor_id", "similarity"])
+
+
 def better_in_circles(members: pa.Table) -> pa.Table:
     """The pairs of rows that share one of their `circles` and are more similar than the first one's `floor`."""
     rows = pc.list_parent_indices(members["circles"]).to_numpy()

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.vectors import cosine, has_direction
@@ -33,7 +34,12 @@ _MAX_SAMPLE_VALUES, _MAX_CENTROID_VALUES = 1 << 22, 1 << 20
 _SAMPLES_PER_CELL = 32
 _TRIAL_QUERIES = 256
 _CIRCLES_PER_TASK = 512
-_MIN_GAIN = 0.02
+# A round of introductions shuffles every vector up to 2k + 1 times.
+_MAX_INTRODUCTIONS = 2
+# Probes are fitted to the trial queries. They aim this much higher, so that other rows reach the recall too.
+_RECALL_MARGIN = 0.025
+_MAX_PACK_VALUES = 1 << 20
+_SCAN_TASKS_PER_BLOCK = 4
 # Shorter lists make too few introductions to converge, so this many neighbours are kept while searching.
 _MIN_KEPT = 20
 
@@ -74,8 +80,12 @@ def approximate_neighbours(vectors: DataFrame, k: int, recall: float = 0.9, shar
 
     Each row first searches the cells of its `PROBES` nearest k-means centroids. Then, as in Dong et al., "Efficient
     K-Nearest Neighbor Graph Construction for Generic Similarity Measures" (2011), every row introduces its
-    neighbours to each other, at a cost of (2k + 1)^2 comparisons. That is repeated until a few hundred trial
-    queries reach the recall. If it stops helping before, twice as many cells are probed.
+    neighbours to each other, at a cost of (2k + 1)^2 comparisons. That is done at most twice, and only while
+    a few hundred trial queries are on course for the recall. If they fall short, every row scans as many cells as
+    they show to be needed.
+
+    The bytes shuffled and stored per row are bounded. The comparisons are not: vectors of many dimensions without
+    clusters need a large share of the cells.
     """
     usable, length = usable_vectors(vectors), F.size("vector")
     graphs = [
@@ -87,26 +97,28 @@ def approximate_neighbours(vectors: DataFrame, k: int, recall: float = 0.9, shar
 
 def _neighbour_graph(vectors: DataFrame, rows: int, width: int, k: int, recall: float, shard_rows: int) -> DataFrame:
     trials = materialize(vectors.orderBy(F.xxhash64("id"), "id").limit(_TRIAL_QUERIES))
-    true_floors = materialize(_floors(_exact_search(trials, vectors, rows, k, shard_rows)))
+    truth = materialize(_exact_search(trials, vectors, rows, k, shard_rows))
     true_pairs = min(rows, _TRIAL_QUERIES) * min(rows - 1, k)
 
     kept = max(k, _MIN_KEPT)
     index, steps = _Index.build(vectors, rows, width, kept, shard_rows), Iterations("neighbours", pairs=F.count("*"))
-    probes, reached = PROBES, 0.0
+    probes, reached, rounds_left = PROBES, 0.0, _MAX_INTRODUCTIONS
     candidates = index.search(vectors, probes)
     while True:
         graph, _ = steps.advance(_best(candidates, kept))
         found = graph.where(F.col("rank") <= k)
-        hits = found.join(F.broadcast(true_floors), "id").where(F.col("similarity") >= F.col("floor")).count()
+        hits = found.join(F.broadcast(_floors(truth)), "id").where(F.col("similarity") >= F.col("floor")).count()
         gain, reached = hits / true_pairs - reached, hits / true_pairs
         _log.info("Recall %.3f with %d of %d cells probed", reached, probes, index.cells)
         if reached >= recall or probes >= index.cells:
             return found
-        if gain >= _MIN_GAIN:
+        if reached + rounds_left * gain >= recall:
+            rounds_left -= 1
             more = _introductions(graph, vectors, rows, kept)
         else:
-            probes *= 2
-            more = index.search(vectors, probes)
+            rounds_left = 0
+            probes = max(2 * probes, index.probes_for(min(1.0, recall + _RECALL_MARGIN), trials, truth))
+            more = index.scan(vectors.join(_floors(graph), "id"), rows, probes)
         candidates = graph.drop("rank").union(more)
 
 
@@ -140,6 +152,16 @@ class _Index:
     def cells(self) -> int:
         return len(self.centroids.value)
 
+    @property
+    def placed(self) -> DataFrame:
+        return self.members.where(F.col("cell") < self.cells)
+
+    def probes_for(self, recall: float, trials: DataFrame, truth: DataFrame) -> int:
+        """The fewest nearest cells that hold `recall` of the true neighbours of the trial queries."""
+        homes = self.placed.select(F.col("id").alias("neighbor_id"), "cell").join(F.broadcast(truth), "neighbor_id")
+        wanted = homes.groupBy("id").agg(F.collect_list("cell").alias("cells")).join(trials, "id")
+        return kernels.probes_to_reach(wanted.toArrow(), self.centroids.value, recall)
+
     def search(self, queries: DataFrame, probes: int) -> DataFrame:
         parts = F.broadcast(self.members.groupBy("cell").agg(F.ceil(F.count("*") / self.shard_rows).alias("parts")))
 
@@ -153,6 +175,39 @@ class _Index:
         members = in_shards(self.members, F.pmod(F.xxhash64("id"), F.col("parts")))
         return _search(visits, members, self.k, self.shard_rows)
 
+    def scan(self, queries: DataFrame, rows: int, probes: int) -> DataFrame:
+        """Like `search`, for the pairs that reach a query's `floor`, without shuffling the query once per probe.
+
+        Each query goes to one block, and the stored shards are read past it one by one. A fixed number of tasks
+        share that work, and each passes on only its best pairs, however many cells it has searched.
+        """
+        centroids, keep = self.centroids, self.k + 1
+        fitting = max(1, _MAX_PACK_VALUES // centroids.value.shape[1])
+        pack_rows = min(self.shard_rows, fitting, math.ceil(rows / _SCAN_TASKS_PER_BLOCK))
+        packs = math.ceil(rows / pack_rows)
+
+        def packed(table: DataFrame, pack: Column, *more: str) -> DataFrame:
+            dealt = table.withColumn("pack", pack.cast("int")).repartitionById(packs, "pack")
+            return dealt.groupBy("pack").agg(F.collect_list(F.struct("id", "vector", *more))).drop("pack")
+
+        def search_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for meeting in zip(batch["block"], batch["shard"]):
+                    block, shard = (pa.RecordBatch.from_struct_array(pack.values) for pack in meeting)
+                    yield from kernels.better_in_cells(block, shard, centroids.value, keep)
+
+        start = F.sum("count").over(Window.orderBy("cell")) - F.col("count")
+        members = self.placed.join(F.broadcast(self.placed.groupBy("cell").count().withColumn("start", start)), "cell")
+        place = F.col("start") + F.pmod(F.xxhash64("id"), F.col("count"))
+        # Parquet is read in batches of thousands of rows, which must not be thousands of shards.
+        shards = materialize(packed(members, place / pack_rows, "cell").toDF("shard"), {"maxRecordsPerFile": "1"})
+        routed = queries.withColumn("reach", _reach(centroids, min(probes, self.cells)))
+        blocks = packed(routed, F.pmod(F.xxhash64("id"), F.lit(packs)), "floor", "reach").toDF("block")
+        # Spark streams the left side of this join and holds a partition of the right side, which is one block.
+        meetings = shards.coalesce(_SCAN_TASKS_PER_BLOCK).hint("shuffle_replicate_nl").crossJoin(blocks)
+        pairs = meetings.mapInArrow(search_task, _pairs_ddl(queries))
+        return top_per_group(pairs, ["id"], [F.desc("similarity"), "neighbor_id"], keep).drop("rank")
+
 
 def _nearest_cells(centroids: Broadcast, count: int) -> Column:
     @F.arrow_udf("array<bigint>")
@@ -162,6 +217,14 @@ def _nearest_cells(centroids: Broadcast, count: int) -> Column:
     return nearest("vector")
 
 
+def _reach(centroids: Broadcast, count: int) -> Column:
+    @F.arrow_udf("double")
+    def reach(vectors: pa.Array) -> pa.Array:
+        return pa.array(kernels.reach_of_cells(kernels.unit_rows(vectors), centroids.value, count))
+
+    return reach("vector")
+
+
 def _introductions(graph: DataFrame, vectors: DataFrame, rows: int, k: int) -> DataFrame:
     """Better pairs within each row's circle: itself, its neighbours, and the `k` nearest rows that list it."""
     listing = top_per_group(graph, ["neighbor_id"], [F.desc("similarity"), "id"], k).select("neighbor_id", "id")

@@ -22,7 +22,7 @@ def visit_shards(visits: DataFrame, members: DataFrame, search: Search, ddl: str
     Visits are dealt to blocks by their `id`, and a popular shard is copied to as many tasks as its visitors
     need. `search` never sees an empty table, and returns the columns of `ddl` by name.
     """
-    tasks = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    tasks = F.broadcast(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("_blocks")))
     partitions = shuffle_partitions(visits.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
