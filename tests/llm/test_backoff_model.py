@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
+from threadmill.llm import ngram_counts
 from threadmill.llm.backoff_model import BackoffModel, score_against_others
 from threadmill.llm.ngram_counts import Corpus, _group
 
@@ -59,6 +61,30 @@ def test_counts_add_up_over_many_small_blocks(spark, rows):
     assert_rows(table.rows.select("count"), [(n,) for gram, n in counts.items() if len(gram) == 3 and n >= 2])
 
 
+def test_a_corpus_is_joined_to_its_own_counts_in_one_shuffle(spark, monkeypatch, rows):
+    corpus, plans, materialize = Corpus.from_documents(documents(spark, rows)), [], ngram_counts.materialize
+
+    def recorded(table, options=None):
+        plans.append(plan_of(table))
+        return materialize(table, options)
+
+    monkeypatch.setattr(ngram_counts, "materialize", recorded)
+    corpus.join_own_repeats(3)
+    (plan,) = plans
+    assert plan.count("Exchange") == 1
+
+
+def test_own_counts_equal_those_from_a_stored_table(spark, rows):
+    corpus = Corpus.from_documents(documents(spark, rows), block_bytes=300)
+    stored = replace(corpus).count(2, min_count=2).stored()
+    assert rows_of(corpus.join_own_repeats(2)) == rows_of(corpus.join(stored))
+
+
+def test_a_fitted_model_is_not_counted_again(spark):
+    for table in BackoffModel.fit(documents(spark, ODD_ROWS), order=2).tables:
+        assert "Exchange" not in plan_of(table.rows)
+
+
 def test_hashes_that_differ_only_in_their_last_bits_stay_apart():
     places, is_new = _group(np.array([3, 1 << 40, 1, 3, 1]))
     assert places.tolist() == [2, 4, 0, 3, 1] and is_new.tolist() == [True, False, True, False, True]

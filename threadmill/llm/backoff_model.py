op3_lm_scoring: join n-gram counts where they are added up

Symptom: Scoring a corpus against itself shuffled 10.7 times its input.
Evidence: On 0.51 GB, each order's n-grams were shuffled once to be counted (2,119 MB in all) and again, with the stored count table, to be joined on the same partitions (2,262 MB).
Fix: A count table is now lazy, and its own corpus joins each partition of it in the task that adds it up. A fitted model still stores its tables for other corpora.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 1079 -> 563 s, shuffle 5.89 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.03 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5674 -> 3838 s, shuffle 56.08 -> 34.41 GB, spill 0.00 -> 0.00 GB, read 49.51 -> 31.14 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 0.6 GB of input CPU 480 -> 370 s, shuffle 1.63 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 0.86 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 68 -> 67 MB.

@@ -41,7 +41,7 @@ class BackoffModel:
     @classmethod
     def fit(cls, documents: DataFrame, order: int = ORDER) -> BackoffModel:
         corpus = Corpus.from_documents(documents)
-        return cls([corpus.count(n) for n in range(1, order + 1)], corpus.documents, corpus.words)
+        return cls([corpus.count(n).stored() for n in range(1, order + 1)], corpus.documents, corpus.words)
 
     def score(self, documents: DataFrame, backoff: float = BACKOFF) -> DataFrame:
         corpus = Corpus.from_documents(documents)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -27,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 from threadmill.llm.documents import KEY_TYPE, document_key, in_chunks, offsets_of, text_bytes
 from threadmill.operators.statistics import total
 from threadmill.session import shuffle_partitions
-from threadmill.sources.workspace import materialize, new_folder, scratch_space, store
+from threadmill.sources.workspace import materialize
 
 BLOCK_BYTES = 4 << 20
 GRAMS_PER_PARTITION = 1_500_000
@@ -96,11 +96,22 @@ class Block:
 
 @dataclass(frozen=True)
 class CountTable:
-    """The stored `rows` of `gram` and `count` for the n-grams of one order."""
+    """The `rows` of `gram` and `count` for the n-grams of one order in a `corpus`. There are at most `size`.
+
+    `add_up` makes one hash partition of the table from the `partial_counts` that the blocks send there.
+    """
 
     order: int
     rows: DataFrame
     size: int
+    corpus: Corpus
+    partial_counts: GroupedData
+    add_up: Callable[[pa.Table], pa.Table]
+
+    def stored(self) -> CountTable:
+        """The table computed now, so that other corpora can join it without counting again."""
+        rows = materialize(self.rows)
+        return replace(self, rows=rows, size=rows.count())
 
 
 @dataclass(frozen=True)
@@ -133,8 +144,8 @@ class Corpus:
 
         partitions = self._partitions(self.words)
         exploded = _by_partition(self._explode(order, partitions), partitions)
-        rows = materialize(exploded.applyInArrow(add_up, "gram bigint, count bigint"))
-        return CountTable(order, rows, rows.count())
+        rows = exploded.applyInArrow(add_up, "gram bigint, count bigint")
+        return CountTable(order, rows, self.words, self, exploded, add_up)
 
     def join(self, table: CountTable) -> DataFrame:
         """The stored left join of the exploded n-grams to a count table, for `with_counts`."""
@@ -142,10 +153,7 @@ class Corpus:
 
     def join_own_repeats(self, order: int) -> DataFrame:
         """Like `join`, to this corpus's counts of the n-grams that occur more than once, which are not kept."""
-        spark = self.blocks.sparkSession
-        folder = new_folder(spark, "joined")
-        with scratch_space(spark):
-            return store(self._join(self.count(order, min_count=2)), folder, _PACKED_ROWS)
+        return self.join(self.count(order, min_count=2))
 
     def with_counts(
         self, joined: Mapping[int, DataFrame], summarize: Callable[[Block, list[Occurrences]], pa.Table], ddl: str
@@ -198,11 +206,15 @@ class Corpus:
             sizes = pc.binary_length(packed["grams"]).to_numpy() // counts.itemsize
             return packed.select(["partition", "block"]).append_column("counts", _pack(counts, sizes))
 
+        ddl, add_up = "partition int, block bigint, counts binary", table.add_up
+        if table.corpus is self:
+            # The n-grams to look up are those that were sent to be counted, so both sides are in place already.
+            return table.partial_counts.applyInArrow(lambda packed: join(packed, add_up(packed)), ddl)
         partitions = self._partitions(max(self.words, table.size))
         partition = F.shiftright(F.shiftright("gram", 32) * partitions, 31).cast("int")
         exploded = _by_partition(self._explode(table.order, partitions).drop("counts"), partitions)
         counted = _by_partition(table.rows.withColumn("partition", partition), partitions)
-        return exploded.cogroup(counted).applyInArrow(join, "partition int, block bigint, counts binary")
+        return exploded.cogroup(counted).applyInArrow(join, ddl)
 
 
 def _by_partition(rows: DataFrame, partitions: int) -> GroupedData:
