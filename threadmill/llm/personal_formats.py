op7_pii_pseudonyms: search only the lines that can hold a value

Symptom: Pseudonymizing took 312 CPU seconds a GB, although most text holds no personal data.
Evidence: On 0.51 GB the rewriting stage used 152 of 156 JVM CPU seconds. It tried twelve patterns at every word, and went over the whole text again if it found anything.
Fix: Each format names clues, one of which every match must contain, such as a digit or an @. Only lines with a clue are searched, and only lines with a match are split. Formats without clues still see whole texts.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 320 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2280 -> 708 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 53 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 216 -> 138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,6 +6,7 @@ linear on any text: only a secret's value may have any length, and it ends befor
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -18,16 +19,22 @@ from threadmill.llm.feistel import ALPHANUMERIC, HEXADECIMAL, Cipher, let
 # The 73,049 days of the years 1900 to 2099, as two symbols.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4_297)
 _SECRET_NAME = r"""(?i:(?:[a-z]{1,20}[_-]){0,3}(?:password|passwd|secret|token|api[_-]?key))["']? ?[=:] ?["']?"""
+_ANY_DIGIT = tuple(string.digits)
 
 
 @dataclass(frozen=True)
 class Format:
-    """`rewrite` is only applied to whole matches of `pattern` for which `is_valid` holds."""
+    """`rewrite` is only applied to whole matches of `pattern` for which `is_valid` holds.
+
+    Giving `clues` promises that every match contains one of them, and that a line by itself has the same matches as
+    within its text. Lines without a clue are then passed over. A format without clues is searched for in whole texts.
+    """
 
     kind: str
     pattern: str
     rewrite: Callable[[Column, Cipher], Column]
     is_valid: Callable[[Column], Column] = F.isnotnull
+    clues: tuple[str, ...] = ()
 
 
 def _numbers(value: Column) -> Column:
@@ -119,28 +126,60 @@ def date_format(layout: str) -> Format:
             lambda new: F.format_string(template, F.year(new), F.month(new), F.dayofmonth(new)),
         )
 
-    return Format("date", pattern, rewrite, lambda value: day_number(value).between(0, high * low - 1))
+    return Format("date", pattern, rewrite, lambda value: day_number(value).between(0, high * low - 1), _ANY_DIGIT)
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 # Where two formats match at the same place, the earlier one wins.
 FORMATS = (
-    Format("email", r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+", _email),
+    Format(
+        "email",
+        r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
+        _email,
+        clues=("@",),
+    ),
     # The pattern itself asks for a digit, as a match that is rejected later would hide other values inside it.
-    Format("secret", _SECRET_NAME + r"(?=[A-Za-z_+/-]*+\d)[\w+/-]{8,}+", _after_prefix(_SECRET_NAME, _secret)),
-    Format("secret", r"A[KS]IA[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{36}", _after_prefix(".{4}", _secret)),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: [A-Z\d]{1,3})?)", _iban, _is_iban),
+    Format(
+        "secret",
+        _SECRET_NAME + r"(?=[A-Za-z_+/-]*+\d)[\w+/-]{8,}+",
+        _after_prefix(_SECRET_NAME, _secret),
+        clues=_ANY_DIGIT,
+    ),
+    Format(
+        "secret",
+        r"A[KS]IA[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{36}",
+        _after_prefix(".{4}", _secret),
+        clues=("AKIA", "ASIA", "_"),
+    ),
+    Format(
+        "iban",
+        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: [A-Z\d]{1,3})?)",
+        _iban,
+        _is_iban,
+        clues=_ANY_DIGIT,
+    ),
     Format(
         "card",
         r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
         _card,
         lambda value: _luhn_remainder(value) == 0,
+        clues=_ANY_DIGIT,
+    ),
+    Format("ssn", r"(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}", _social_security, clues=_ANY_DIGIT),
+    Format("ip", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _ip_address, clues=_ANY_DIGIT),
+    Format(
+        "phone",
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
+        _after_prefix(r"(?:\+1)?", _phone),
+        clues=_ANY_DIGIT,
+    ),
+    Format(
+        "phone",
+        r"\+[1-9](?:[ -]?\(?\d\)?){6,13}[ -]?\d",
+        _after_prefix(r"\+(?:1|\d\D*\d)", _phone),
+        clues=_ANY_DIGIT,
     ),
-    Format("ssn", r"(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}", _social_security),
-    Format("ip", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _ip_address),
-    Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", _after_prefix(r"(?:\+1)?", _phone)),
-    Format("phone", r"\+[1-9](?:[ -]?\(?\d\)?){6,13}[ -]?\d", _after_prefix(r"\+(?:1|\d\D*\d)", _phone)),
     date_format("yyyy-MM-dd"),
     date_format("dd.MM.yyyy"),
     date_format("MM/dd/yyyy"),

@@ -10,7 +10,10 @@ format's validation stay as they are. The secret is a literal of the plan, so gu
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +40,25 @@ def corpus_secret(documents: DataFrame) -> str:
     return hashlib.sha256(repr(tuple(digests.agg(*map(F.sum, parts)).first())).encode()).hexdigest()
 
 
+def _lines_and_clues(text: Column, formats: Sequence[Format]) -> tuple[Column, list[str]]:
+    """The pieces of a text, and the strings that make one worth searching. They cost far less to find than values."""
+    if all(form.clues for form in formats):
+        return F.split(text, "\n"), sorted({clue for form in formats for clue in form.clues})
+    return F.array(text), [""]
+
+
+def _contains_any(line: Column, clues: Sequence[str]) -> Column:
+    """One scan looks for all clues of a single character."""
+    characters = "".join(re.escape(clue) for clue in clues if len(clue) == 1)
+    has_character = line.rlike(f"[{characters}]") if characters else F.lit(False)
+    return reduce(or_, (line.contains(clue) for clue in clues if len(clue) != 1), has_character)
+
+
 def _rewrite(documents: DataFrame, cipher: Cipher, formats: Sequence[Format]) -> DataFrame:
     # A value stands apart from letters and digits, except for a date before its time of day.
     alternatives = "|".join(form.pattern for form in formats)
     pattern = rf"(?<![\p{{L}}\p{{N}}])(?:{alternatives})(?:(?![\p{{L}}\p{{N}}])|(?=T\d\d:))"
+    lines, clues = _lines_and_clues(F.coalesce("text", F.lit("")), formats)
 
     def replacement(match: Column) -> Column:
         rewritten = (
@@ -52,10 +70,17 @@ def _rewrite(documents: DataFrame, cipher: Cipher, formats: Sequence[Format]) ->
         )
         return F.coalesce(*rewritten, F.struct(F.lit(None).cast("string").alias("kind"), match.alias("value")))
 
-    def assemble(found: Column) -> Column:
-        text = F.when(F.size(found) > 0, interleave(F.split("text", pattern), found["value"])).otherwise(F.col("text"))
+    def search(line: Column) -> Column:
+        matches = F.when(_contains_any(line, clues), F.regexp_extract_all(line, F.lit(pattern), 0)).otherwise(F.array())
+        return F.transform(matches, replacement)
+
+    def with_values(line: Column, found: Column) -> Column:
+        return F.when(F.size(found) > 0, interleave(F.split(line, pattern), found["value"])).otherwise(line)
+
+    def assemble(found_by_line: Column) -> Column:
+        found, rewritten = F.flatten(found_by_line), F.zip_with(lines, found_by_line, with_values)
+        text = F.when(F.size(found) > 0, F.array_join(rewritten, "\n")).otherwise(F.col("text"))
         return F.struct(text.alias("text"), F.filter(found, lambda each: each["kind"].isNotNull()).alias("pseudonyms"))
 
-    matches = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(pattern), 0)
-    result = let(F.transform(matches, replacement), assemble).alias("result")
+    result = let(F.transform(lines, search), assemble).alias("result")
     return documents.select(F.col("doc_id").cast("bigint"), evaluated_once(result)).select("doc_id", "result.*")
