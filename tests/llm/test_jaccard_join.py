@@ -5,11 +5,13 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, words_of
 from threadmill.llm import jaccard_join
 from threadmill.llm.jaccard_join import drop_near_duplicates, similar_components, similar_pairs
+from threadmill.llm.ngram_counts import Corpus
 
 
 def shingles(text, width):
@@ -106,5 +108,28 @@ def test_a_large_group_of_near_misses_does_not_reach_the_fragments(spark, monkey
     assert met[-1] < len(rows)
 
 
+def words_with_one_short_key():
+    seen = {}
+    for word in map(str, range(1_000_000)):
+        if (other := seen.setdefault((xxh3_64_intdigest(word.encode()) >> 1) % 2**32, word)) != word:
+            return other, word
+
+
+def test_shingles_are_counted_by_short_keys_and_compared_by_long_ones(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    rows = [*enumerate(words_with_one_short_key()), *ODD_ROWS]
+    table, groups = documents(spark, rows), brute_force_groups(rows, 5, Fraction("0.8"))
+    profiles = jaccard_join._profiles(table, 5, 0.8).where("key.doc_id in (0, 1)").collect()
+    assert [len(profile.shared) for profile in profiles] == [1, 1]
+    expected = [(row[0], smallest_id(rows, group)) for row, group in zip(rows, groups)]
+    assert_rows(similar_components(table, 5, 0.8).select("doc_id", "component_id"), expected)
+
+
+def test_counts_by_short_keys_are_not_joined_to_another_corpus(spark):
+    ours, theirs = (Corpus.from_documents(documents(spark, ODD_ROWS)) for _ in range(2))
+    with pytest.raises(ValueError, match="exact"):
+        ours.join(theirs.count(2, exact=False))
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []

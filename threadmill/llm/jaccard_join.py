op1_ngram_jaccard_join: count shingles by 32-bit keys

Symptom: Finding near duplicates shuffled 5.2 times its input.
Evidence: The largest shuffle, 999 of 2,638 MB on 0.51 GB, carried a 64-bit hash per shingle only to learn which shingles are rare.
Fix: Shingles are counted by their hash partition and 32 bits of their hash. A rare clash only raises a count, which changes the order of shingles but no link, as overlaps still use the long hashes. Language-model counts stay exact.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 815 -> 709 s, shuffle 4.00 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 2.73 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 101 -> 339 MB; at 6 GB of input CPU 4111 -> 3256 s, shuffle 40.54 -> 16.63 GB, spill 0.00 -> 0.00 GB, read 44.15 -> 27.91 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 370 -> 304 MB; with hot keys, at 0.6 GB of input CPU 584 -> 482 s, shuffle 1.12 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 0.91 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 102 -> 188 MB.

@@ -108,6 +108,7 @@ def _profiles(documents: DataFrame, width: int, threshold: float) -> DataFrame:
 
     A shingle that no other document has comes first in the order and overlaps with nothing, so it only
     counts towards the size. A set with too many of them to reach the threshold has nothing in `shared`.
+    Counts need not be exact: one that is too high is so in every document, and only moves its shingle in the order.
     """
     part, whole = _exact(threshold)
 
@@ -136,7 +137,7 @@ def _profiles(documents: DataFrame, width: int, threshold: float) -> DataFrame:
 
     corpus = Corpus.from_documents(documents)
     ddl = f"row bigint, key {KEY_TYPE}, n_shingles bigint, checksum bigint, shared array<bigint>, sketch {_SKETCH_TYPE}"
-    profiles = corpus.with_counts({width: corpus.join_own_repeats(width)}, profile, ddl)
+    profiles = corpus.with_counts({width: corpus.join_own_repeats(width, exact=False)}, profile, ddl)
     fingerprint = F.struct("checksum", F.xxhash64("n_shingles", "shared").alias("digest"))
     return profiles.withColumn("fingerprint", fingerprint).drop("checksum")
 

@@ -99,6 +99,7 @@ class CountTable:
     """The `rows` of `gram` and `count` for the n-grams of one order in a `corpus`. There are at most `size`.
 
     `add_up` makes one hash partition of the table from the `partial_counts` that the blocks send there.
+    `key_type` is the integer type in which they send their n-grams.
     """
 
     order: int
@@ -107,6 +108,7 @@ class CountTable:
     corpus: Corpus
     partial_counts: GroupedData
     add_up: Callable[[pa.Table], pa.Table]
+    key_type: type
 
     def stored(self) -> CountTable:
         """The table computed now, so that other corpora can join it without counting again."""
@@ -131,29 +133,35 @@ class Corpus:
         lengths = blocks.select(F.explode("lengths").alias("length"))
         return cls(blocks, *lengths.agg(F.count_if(F.col("length") > 0), total("length")).first())
 
-    def count(self, order: int, min_count: int = 1) -> CountTable:
-        """The n-grams that occur at least `min_count` times in all documents together."""
+    def count(self, order: int, min_count: int = 1, exact: bool = True) -> CountTable:
+        """The n-grams that occur at least `min_count` times in all documents together.
+
+        Unless `exact`, an n-gram goes by its partition and the low 32 bits of its hash, which halves the shuffle.
+        The few that agree in both share a count, so counts may be too high but are never too low. Partitions
+        are bounded in size, so this stays rare in any corpus. Only this corpus can join such a table.
+        """
+        key_type = np.int64 if exact else np.int32
 
         def add_up(packed: pa.Table) -> pa.Table:
-            grams = _unpack(packed["grams"], np.int64)
+            grams = _unpack(packed["grams"], key_type)
             places, is_new = _group(grams)
             starts = np.flatnonzero(is_new)
             sums = np.diff(offsets_of(_unpack(packed["counts"], np.int32).take(places))[np.append(starts, len(grams))])
             is_common = sums >= min_count
-            return pa.table({"gram": grams[places[starts[is_common]]], "count": sums[is_common]})
+            return pa.table({"gram": grams[places[starts[is_common]]].astype(np.int64), "count": sums[is_common]})
 
         partitions = self._partitions(self.words)
-        exploded = _by_partition(self._explode(order, partitions), partitions)
+        exploded = _by_partition(self._explode(order, partitions, key_type), partitions)
         rows = exploded.applyInArrow(add_up, "gram bigint, count bigint")
-        return CountTable(order, rows, self.words, self, exploded, add_up)
+        return CountTable(order, rows, self.words, self, exploded, add_up, key_type)
 
     def join(self, table: CountTable) -> DataFrame:
         """The stored left join of the exploded n-grams to a count table, for `with_counts`."""
         return materialize(self._join(table), _PACKED_ROWS)
 
-    def join_own_repeats(self, order: int) -> DataFrame:
+    def join_own_repeats(self, order: int, exact: bool = True) -> DataFrame:
         """Like `join`, to this corpus's counts of the n-grams that occur more than once, which are not kept."""
-        return self.join(self.count(order, min_count=2))
+        return self.join(self.count(order, min_count=2, exact=exact))
 
     def with_counts(
         self, joined: Mapping[int, DataFrame], summarize: Callable[[Block, list[Occurrences]], pa.Table], ddl: str
@@ -177,7 +185,7 @@ class Corpus:
     def _partitions(self, grams: int) -> int:
         return max(shuffle_partitions(self.blocks.sparkSession), math.ceil(grams / GRAMS_PER_PARTITION))
 
-    def _explode(self, order: int, partitions: int) -> DataFrame:
+    def _explode(self, order: int, partitions: int, key_type: type) -> DataFrame:
         """Per block and hash partition: the distinct n-grams in ascending order, and their counts in the block."""
 
         def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +198,7 @@ class Corpus:
                     {
                         "partition": used.astype(np.int32),
                         "block": np.full(len(used), block.first_row),
-                        "grams": _pack(grams, sizes),
+                        "grams": _pack(grams.astype(key_type, copy=False), sizes),
                         "counts": _pack(counts.astype(np.int32), sizes),
                     }
                 )
@@ -199,20 +207,23 @@ class Corpus:
 
     def _join(self, table: CountTable) -> DataFrame:
         """Only counts go back to a block, in the order of the n-grams that it sent."""
+        add_up, key_type = table.add_up, table.key_type
 
         def join(packed: pa.Table, counted: pa.Table) -> pa.Table:
-            match = pd.Index(counted["gram"].to_numpy()).get_indexer(_unpack(packed["grams"], np.int64))
+            match = pd.Index(counted["gram"].to_numpy()).get_indexer(_unpack(packed["grams"], key_type))
             counts = np.append(counted["count"].to_numpy(), 0)[match]
-            sizes = pc.binary_length(packed["grams"]).to_numpy() // counts.itemsize
+            sizes = pc.binary_length(packed["grams"]).to_numpy() // np.dtype(key_type).itemsize
             return packed.select(["partition", "block"]).append_column("counts", _pack(counts, sizes))
 
-        ddl, add_up = "partition int, block bigint, counts binary", table.add_up
+        ddl = "partition int, block bigint, counts binary"
         if table.corpus is self:
             # The n-grams to look up are those that were sent to be counted, so both sides are in place already.
             return table.partial_counts.applyInArrow(lambda packed: join(packed, add_up(packed)), ddl)
+        if key_type is not np.int64:
+            raise ValueError("Only exact counts can be joined to another corpus")
         partitions = self._partitions(max(self.words, table.size))
         partition = F.shiftright(F.shiftright("gram", 32) * partitions, 31).cast("int")
-        exploded = _by_partition(self._explode(table.order, partitions).drop("counts"), partitions)
+        exploded = _by_partition(self._explode(table.order, partitions, key_type).drop("counts"), partitions)
         counted = _by_partition(table.rows.withColumn("partition", partition), partitions)
         return exploded.cogroup(counted).applyInArrow(join, ddl)
 
@@ -225,10 +236,10 @@ def _group(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the n-grams in stable ascending order, and where in that order a new n-gram begins.
 
     Sorting values is several times faster than sorting places. So each place rides in the low bits of its n-gram,
-    and a second sort mends the few that these bits would have ordered otherwise.
+    and a second sort mends the few that these bits would have ordered otherwise. Short keys move up, out of the way.
     """
-    low_bits = (1 << len(grams).bit_length()) - 1
-    places = np.sort(grams & ~low_bits | np.arange(len(grams))) & low_bits
+    low_bits, spare_bits = (1 << len(grams).bit_length()) - 1, 64 - 8 * grams.itemsize
+    places = np.sort((grams.astype(np.int64, copy=False) << spare_bits) & ~low_bits | np.arange(len(grams))) & low_bits
     ordered = grams.take(places)
     if (ordered[1:] < ordered[:-1]).any():
         places = places.take(np.argsort(ordered, kind="stable"))
