@@ -108,6 +108,23 @@ def test_a_large_group_of_near_misses_does_not_reach_the_fragments(spark, monkey
     assert met[-1] < len(rows)
 
 
+def test_each_step_joins_only_the_segments_that_it_can_need(spark, monkeypatch):
+    rng, joined, links = random.Random(4), [], jaccard_join._Join.links
+
+    def recorded(join, meetings):
+        joined.append(join.segments.select("node").distinct().count())
+        return links(join, meetings)
+
+    monkeypatch.setattr(jaccard_join._Join, "links", recorded)
+    copied, paired, tripled = (prose(rng, 100) for _ in range(3))
+    texts = [copied, copied, f"{paired} a", f"{paired} b", f"{tripled} a", f"{tripled} b", f"{tripled} c"]
+    rows = [*enumerate(texts), (None, texts[-1]), *ODD_ROWS]
+    groups = brute_force_groups(rows, 5, Fraction("0.8"))
+    expected = [(row[0], smallest_id(rows, group)) for row, group in zip(rows, groups)]
+    assert_rows(similar_components(documents(spark, rows), 5, 0.8).select("doc_id", "component_id"), expected)
+    assert joined == [5, 3]
+
+
 def words_with_one_short_key():
     seen = {}
     for word in map(str, range(1_000_000)):

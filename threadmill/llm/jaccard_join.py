op1_ngram_jaccard_join: shuffle only the sets that can be compared

Symptom: Both comparison steps shuffled the segments of every set with enough shared shingles, even for a handful of pairs.
Evidence: On 0.51 GB the segments took 522 MB of shuffle, half of it in a second step that found 37 pairs.
Fix: Posting lists are now built first, from the prefixes alone, and only sets that share a list get segments. The second step takes only lists of over two entries, since the first settles the others.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 815 -> 709 s, shuffle 4.00 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 2.73 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 101 -> 339 MB; at 6 GB of input CPU 4111 -> 3256 s, shuffle 40.54 -> 16.63 GB, spill 0.00 -> 0.00 GB, read 44.15 -> 27.91 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 370 -> 304 MB; with hot keys, at 0.6 GB of input CPU 584 -> 482 s, shuffle 1.12 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 0.91 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 102 -> 188 MB.

@@ -16,7 +16,7 @@ whether or not its id is null or repeated.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import pairwise
 
@@ -144,7 +144,10 @@ def _profiles(documents: DataFrame, width: int, threshold: float) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Join:
-    """The distinct sets that can have links (`nodes`), their `sketches`, `segments` and prefix `postings`."""
+    """The distinct sets that can have links (`nodes`), their `sketches`, `segments` and prefix `postings`.
+
+    Only a set that shares a posting list with another is ever compared, so only those have segments.
+    """
 
     threshold: float
     nodes: DataFrame
@@ -158,10 +161,12 @@ class _Join:
         leader = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("leader")
         nodes = materialize(linkable.groupBy("fingerprint").agg(F.min("row").alias("node"), leader))
         sets = linkable.select(F.col("row").alias("node"), "n_shingles", "shared", "sketch")
-        sets = materialize(sets.join(nodes, "node", "left_semi"))
-        sketches = sets.select("node", "sketch")
-        postings = join_lookup(_postings(sets, threshold), sketches, "node").drop("node")
-        return cls(threshold, nodes, sketches, materialize(_segments(sets, fragments)), materialize(postings))
+        prefixes = materialize(_prefixes(sets, threshold).join(nodes.select("node"), "node"))
+        sketches = prefixes.select("node", "sketch")
+        postings = materialize(join_lookup(_postings(prefixes, threshold), sketches, "node").drop("node"))
+        listed = postings.groupBy("entry.node").agg(F.max("entries").alias("longest_list"))
+        compared = materialize(sets.select("node", "shared").join(listed, "node"))
+        return cls(threshold, nodes, sketches, materialize(_segments(compared, fragments)), postings)
 
     def meetings(self, some: DataFrame, others: DataFrame) -> DataFrame:
         """The entries `a` and `b` that stand in the same posting list and may link.
@@ -191,10 +196,11 @@ class _Join:
             F.least("a.node", "b.node").alias("dst"),
             (F.col("a.size") + F.col("b.size")).alias("sizes"),
         )
+        segments = self.segments.select("node", "fragment", "ranks")
         partial_overlaps = (
             pairs.distinct()
-            .join(self.segments.toDF("src", "fragment", "ours"), "src")
-            .join(self.segments.toDF("dst", "fragment", "theirs"), ["dst", "fragment"])
+            .join(segments.toDF("src", "fragment", "ours"), "src")
+            .join(segments.toDF("dst", "fragment", "theirs"), ["dst", "fragment"])
             .withColumn("overlap", F.size(F.array_intersect("ours", "theirs")))
         )
         overlap, union = F.col("overlap"), F.col("sizes") - F.col("overlap")
@@ -210,16 +216,22 @@ class _Join:
 
         Every entry first meets the hub of its posting list, which gathers most groups. Then the entries outside
         their list's largest component meet all entries of other components, so no link between groups is missed.
+        The first step settles every list of two entries, so the second needs only the longer lists and their sets.
         """
         gathered = connected_components(self.links(self.hub_meetings()))
 
+        rest = replace(
+            self,
+            postings=self.postings.where(F.col("entries") > 2),
+            segments=self.segments.where(F.col("longest_list") > 2),
+        )
         entry = F.struct("node", "size", "max_partner", "component").alias("entry")
-        labelled = _with_component(self.postings.select("shingle", "tiles", "sketch", "entry.*"), gathered)
+        labelled = _with_component(rest.postings.select("shingle", "tiles", "sketch", "entry.*"), gathered)
         placed = materialize(labelled.select("shingle", "tiles", "sketch", entry))
         sizes = placed.groupBy("shingle", "entry.component").count()
         largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
         outsiders = join_lookup(placed, largest, "shingle").where(F.col("entry.component") != F.col("largest"))
-        bridges = self.links(self.meetings(outsiders, placed).where(F.col("a.component") != F.col("b.component")))
+        bridges = rest.links(rest.meetings(outsiders, placed).where(F.col("a.component") != F.col("b.component")))
         return connected_components(bridges.select("src", "dst").union(gathered))
 
 
@@ -259,27 +271,29 @@ def _segments(sets: DataFrame, fragments: int) -> DataFrame:
         return F.filter("shared", lambda rank: (rank >= low) & (rank < high))
 
     segments = F.posexplode(F.array(*(between(low, high) for low, high in pairwise(cuts))))
-    return sets.select("node", segments.alias("fragment", "ranks")).where(F.size("ranks") > 0)
+    return sets.select("node", "longest_list", segments.alias("fragment", "ranks")).where(F.size("ranks") > 0)
 
 
-def _postings(sets: DataFrame, threshold: float) -> DataFrame:
+def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set cut to its `prefix`: its rarest shared shingles, of which a set that it links with has at least one."""
+    part, whole = _exact(threshold)
+    size, shared = F.col("n_shingles"), F.size("shared")
+    least_overlap = F.ceil(part * size / whole)
+    prefix = F.slice("shared", 1, (shared - least_overlap + 1).cast("int")).alias("prefix")
+    return sets.select("node", size.alias("size"), shared.cast("bigint").alias("n_shared"), prefix, "sketch")
+
+
+def _postings(prefixes: DataFrame, threshold: float) -> DataFrame:
     """An `entry` for each `shingle` in a `node`'s prefix, where it must meet every set that it links with.
 
     If a shingle is the first that two sets share, their overlap is at most what is left of either from there on,
     which bounds the size of a partner by `max_partner`. A list's `hub` is the entry with the most room to spare,
-    and `tiles` is the number of parts that the list is dealt into.
+    `entries` is its length, and `tiles` the number of parts that it is dealt into.
     """
     part, whole = _exact(threshold)
-    size, shared = F.col("n_shingles"), F.size("shared")
-    least_overlap = F.ceil(part * size / whole)
-    prefixes = sets.select(
-        "node",
-        size.alias("size"),
-        shared.cast("bigint").alias("n_shared"),
-        F.posexplode(F.slice("shared", 1, (shared - least_overlap + 1).cast("int"))).alias("place", "shingle"),
-    )
+    shingles = prefixes.select("node", "size", "n_shared", F.posexplode("prefix").alias("place", "shingle"))
     max_partner = F.floor((F.col("n_shared") - F.col("place")) * (whole + part) / part) - F.col("size")
-    entries = prefixes.select("shingle", F.struct("node", "size", max_partner.alias("max_partner")).alias("entry"))
+    entries = shingles.select("shingle", F.struct("node", "size", max_partner.alias("max_partner")).alias("entry"))
     room = F.col("entry.max_partner") / F.col("entry.size")
     lists = entries.groupBy("shingle").agg(
         F.count("*").alias("entries"),
@@ -291,4 +305,4 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     needed = first_per_group(lists.where(F.col("entries") > 1), ["entries", "members", "smallest"], ["shingle"])
     with_partners = join_lookup(entries, needed, "shingle").where(F.col("entry.max_partner") >= F.col("smallest"))
     tiles = F.ceil(F.col("entries") / ENTRIES_PER_TILE).alias("tiles")
-    return with_partners.select("entry.node", "shingle", tiles, "entry", "hub")
+    return with_partners.select("entry.node", "shingle", "entries", tiles, "entry", "hub")
