@@ -1,13 +1,14 @@
 """The Jaccard join against the comparison of all pairs."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 from xxhash import xxh3_64_intdigest
 
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, words_of
 from threadmill.llm import jaccard_join
 from threadmill.llm.jaccard_join import drop_near_duplicates, similar_components, similar_pairs
@@ -125,6 +126,14 @@ def test_each_step_joins_only_the_segments_that_it_can_need(spark, monkeypatch):
     assert joined == [5, 3]
 
 
+def test_both_ends_of_the_pairs_share_one_shuffle_of_the_segments(spark, as_if_large, rows):
+    join = jaccard_join._Join.prepare(jaccard_join._profiles(documents(spark, rows), 5, 0.8), 0.8, 3)
+    links = join.links(join.hub_meetings())
+    assert links.collect()
+    final_plan = plan_of(links).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*ranks#", final_plan)) == 1
+
+
 def words_with_one_short_key():
     seen = {}
     for word in map(str, range(1_000_000)):

op1_ngram_jaccard_join: shuffle segments once for both ends of a pair

Symptom: Each comparison step wrote the same segments to two shuffles.
Evidence: One end of a pair was joined by node and the other by node and fragment, so Spark could not reuse the exchange: 2 x 13 and 2 x 4 MB on 0.10 GB.
Fix: Pairs are spread over the fragments first, and both ends are joined by node and fragment.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 815 -> 709 s, shuffle 4.00 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 2.73 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 101 -> 339 MB; at 6 GB of input CPU 4111 -> 3256 s, shuffle 40.54 -> 16.63 GB, spill 0.00 -> 0.00 GB, read 44.15 -> 27.91 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 370 -> 304 MB; with hot keys, at 0.6 GB of input CPU 584 -> 482 s, shuffle 1.12 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 0.91 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 102 -> 188 MB.

@@ -150,6 +150,7 @@ class _Join:
     """
 
     threshold: float
+    fragments: int
     nodes: DataFrame
     sketches: DataFrame
     segments: DataFrame
@@ -166,7 +167,7 @@ class _Join:
         postings = materialize(join_lookup(_postings(prefixes, threshold), sketches, "node").drop("node"))
         listed = postings.groupBy("entry.node").agg(F.max("entries").alias("longest_list"))
         compared = materialize(sets.select("node", "shared").join(listed, "node"))
-        return cls(threshold, nodes, sketches, materialize(_segments(compared, fragments)), postings)
+        return cls(threshold, fragments, nodes, sketches, materialize(_segments(compared, fragments)), postings)
 
     def meetings(self, some: DataFrame, others: DataFrame) -> DataFrame:
         """The entries `a` and `b` that stand in the same posting list and may link.
@@ -197,9 +198,11 @@ class _Join:
             (F.col("a.size") + F.col("b.size")).alias("sizes"),
         )
         segments = self.segments.select("node", "fragment", "ranks")
+        # Both ends are joined by node and fragment, so one shuffle of the segments serves the two joins.
         partial_overlaps = (
             pairs.distinct()
-            .join(segments.toDF("src", "fragment", "ours"), "src")
+            .withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(self.fragments - 1))))
+            .join(segments.toDF("src", "fragment", "ours"), ["src", "fragment"])
             .join(segments.toDF("dst", "fragment", "theirs"), ["dst", "fragment"])
             .withColumn("overlap", F.size(F.array_intersect("ours", "theirs")))
         )
