@@ -134,6 +134,14 @@ def test_both_ends_of_the_pairs_share_one_shuffle_of_the_segments(spark, as_if_l
     assert len(re.findall(r"FileScan parquet \[[^]]*ranks#", final_plan)) == 1
 
 
+def test_more_prefix_entries_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "ENTRIES_PER_TASK", 30)
+    sets = spark.range(10).selectExpr("id node", "100L n_shingles", "sequence(1L, 100L) shared", "0 sketch")
+    postings = jaccard_join._postings(jaccard_join._prefixes(sets, 0.8), 0.8)
+    assert re.search(r"hashpartitioning\(node#\d+L, 7\)", plan_of(postings))
+    assert rows_of(postings.select("node", "shingle")) == [(node, 1) for node in range(10)]
+
+
 def words_with_one_short_key():
     seen = {}
     for word in map(str, range(1_000_000)):

op1_ngram_jaccard_join: bound the prefix entries that a task sorts

Symptom: Since prefixes are stored apart from their sets, a task that builds posting lists held more rows than before.
Evidence: On 0.51 GB that stage ran in 7 tasks instead of 17, and its peak task memory rose from 25 to 50 MB. Larger file splits would raise it further.
Fix: Prefixes are dealt to as many tasks as give each about 100,000 entries. The join that picks the compared sets no longer shares a task with the aggregation before it.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 815 -> 709 s, shuffle 4.00 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 2.73 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 101 -> 339 MB; at 6 GB of input CPU 4111 -> 3256 s, shuffle 40.54 -> 16.63 GB, spill 0.00 -> 0.00 GB, read 44.15 -> 27.91 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 370 -> 304 MB; with hot keys, at 0.6 GB of input CPU 584 -> 482 s, shuffle 1.12 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 0.91 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 102 -> 188 MB.

@@ -16,6 +16,7 @@ whether or not its id is null or repeated.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import pairwise
@@ -30,12 +31,14 @@ from threadmill.llm.ngram_counts import Block, Corpus, Occurrences
 from threadmill.operators.graphs import connected_components
 from threadmill.operators.joins import join_lookup
 from threadmill.operators.ranking import first_per_group
+from threadmill.operators.statistics import total
 from threadmill.sources.workspace import materialize, stores_result
 
 WIDTH = 5
 THRESHOLD = 0.8
 FRAGMENTS = 8
 ENTRIES_PER_TILE = 4_096
+ENTRIES_PER_TASK = 100_000
 
 # A shingle's rank in the global order is its frequency class, followed by this many bits of its hash.
 _HASH_BITS = 56
@@ -166,7 +169,7 @@ class _Join:
         sketches = prefixes.select("node", "sketch")
         postings = materialize(join_lookup(_postings(prefixes, threshold), sketches, "node").drop("node"))
         listed = postings.groupBy("entry.node").agg(F.max("entries").alias("longest_list"))
-        compared = materialize(sets.select("node", "shared").join(listed, "node"))
+        compared = materialize(join_lookup(sets.select("node", "shared"), listed, "node"))
         return cls(threshold, fragments, nodes, sketches, materialize(_segments(compared, fragments)), postings)
 
     def meetings(self, some: DataFrame, others: DataFrame) -> DataFrame:
@@ -294,7 +297,10 @@ def _postings(prefixes: DataFrame, threshold: float) -> DataFrame:
     `entries` is its length, and `tiles` the number of parts that it is dealt into.
     """
     part, whole = _exact(threshold)
-    shingles = prefixes.select("node", "size", "n_shared", F.posexplode("prefix").alias("place", "shingle"))
+    # Stored prefixes are compact, so a task that took a whole file split of them would have millions of rows to sort.
+    (n_entries,) = prefixes.select(F.size("prefix").alias("entries")).agg(total("entries")).first()
+    dealt = prefixes.repartition(max(math.ceil(n_entries / ENTRIES_PER_TASK), 1), "node")
+    shingles = dealt.select("node", "size", "n_shared", F.posexplode("prefix").alias("place", "shingle"))
     max_partner = F.floor((F.col("n_shared") - F.col("place")) * (whole + part) / part) - F.col("size")
     entries = shingles.select("shingle", F.struct("node", "size", max_partner.alias("max_partner")).alias("entry"))
     room = F.col("entry.max_partner") / F.col("entry.size")
