@@ -62,16 +62,15 @@ def test_counts_add_up_over_many_small_blocks(spark, rows):
 
 
 def test_a_corpus_is_joined_to_its_own_counts_in_one_shuffle(spark, monkeypatch, rows):
-    corpus, plans, materialize = Corpus.from_documents(documents(spark, rows)), [], ngram_counts.materialize
+    corpus, stored, materialize = Corpus.from_documents(documents(spark, rows)), [], ngram_counts.materialize
 
     def recorded(table, options=None):
-        plans.append(plan_of(table))
+        stored.append(table)
         return materialize(table, options)
 
     monkeypatch.setattr(ngram_counts, "materialize", recorded)
-    corpus.join_own_repeats(3)
-    (plan,) = plans
-    assert plan.count("Exchange") == 1
+    joined = corpus.join_own_repeats(3)
+    assert [(table.columns, plan_of(table).count("Exchange")) for table in stored] == [(joined.columns, 1)]
 
 
 def test_own_counts_equal_those_from_a_stored_table(spark, rows):
